@@ -1,0 +1,22 @@
+"""The main path in one call: from landed CSV files to the tested marts."""
+
+from pyspark.sql import DataFrame
+
+from cabstand.plans.staging import DEFAULT_YEARS, Years
+from cabstand.quality.suite import run_checks
+from cabstand.services import SERVICES
+from cabstand.warehouse.external import define_csv_table
+from cabstand.warehouse.star_schema import StarSchema
+
+
+def build_from_csv(
+    star: StarSchema, lake: str, lookups: str, years: Years = DEFAULT_YEARS
+) -> DataFrame:
+    """Name the CSV files under ``lake``, build the star schema on them, and test it.
+
+    The results of the tests are stored as ``{star.name}_audit.quality_report`` and returned.
+    Every step replaces its output, so a run that was stopped is simply started again.
+    """
+    raw = star.layer("raw")
+    star.build({s: define_csv_table(raw, lake, s, years) for s in SERVICES}, lookups, years)
+    return star.layer("audit").replace_table("quality_report", run_checks(star.models()))
