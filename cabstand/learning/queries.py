@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.functions.times import within_years_sql
 from cabstand.learning import anomalies, demand, duration, tariff, tips
-from cabstand.plans.queries import read_trips
+from cabstand.plans.inputs import read_trips
 from cabstand.plans.staging import DEFAULT_YEARS
 from cabstand.scratch import materialize
 from cabstand.sinks.reports import report

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.plans import dimensions, fact, marts, sql, staging
+from cabstand.plans.inputs import read_trips, read_valid, read_zones
 from cabstand.plans.staging import DEFAULT_YEARS, Years
 from cabstand.scratch import scratch_folder
 from cabstand.services import GREEN, SERVICES, YELLOW
@@ -29,26 +30,6 @@ _TRIPS_BY_LABELS = """
 """
 
 
-def read_valid(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset's records that pass staging, repeats included."""
-    return staging.valid_records(read_records(spark, folder))
-
-
-def read_trips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The dataset's fact, narrowed to its key, the duration and ``columns``."""
-    return fact.distinct_trips(read_valid(spark, folder), *columns)
-
-
-def read_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset's zone dimension."""
-    return dimensions.dim_zones(read_lookup(spark, folder, "zone_lookup"))
-
-
-def read_payment_types(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset's payment type dimension."""
-    return dimensions.dim_payment_type(read_lookup(spark, folder, "payment_lookup"))
-
-
 def stg_yellow_trips(spark: SparkSession, folder: str, years: Years = DEFAULT_YEARS) -> DataFrame:
     """The plausible yellow records, renamed and exactly typed."""
     return staging.stage(read_raw(spark, folder, YELLOW), YELLOW, years)

@@ -9,7 +9,7 @@ from cabstand.lake.clean import LAKE_YEAR, clean_trips
 from cabstand.operators.joins import union_all
 from cabstand.plans.dimensions import dim_rate_code
 from cabstand.plans.fact import TRIP_KEY
-from cabstand.plans.queries import read_payment_types, read_trips, read_valid, read_zones
+from cabstand.plans.inputs import read_payment_types, read_trips, read_valid, read_zones
 from cabstand.plans.staging import rejected_records
 from cabstand.quality import checks, completeness, duplicates, profiles, revenue
 from cabstand.services import SERVICES

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabstand.plans.dimensions import dim_rate_code
 from cabstand.plans.fact import TRIP_KEY
-from cabstand.plans.queries import read_payment_types, read_trips, read_valid, read_zones
+from cabstand.plans.inputs import read_payment_types, read_trips, read_valid, read_zones
 from cabstand.reports import dashboard, estimates, routes, trends
 from cabstand.sinks.parquet import write_scratch_table
 from cabstand.sources.trips import read_records

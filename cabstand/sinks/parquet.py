@@ -10,6 +10,8 @@ from cabstand import filesystem
 from cabstand.scratch import scratch_folder
 from cabstand.sources.literals import inline_table
 
+_SMALL_INPUT_BYTES = 8 * 2**20
+
 
 def arrange(
     rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
@@ -22,7 +24,12 @@ def arrange(
     """
     if not partition_by and not cluster_by:
         return rows
-    balanced = rows.hint("rebalance", *(partition_by or cluster_by))
+    if partition_by and _input_bytes(rows) < _SMALL_INPUT_BYTES:
+        # Here the cost is per file, not per byte; rebalancing would leave all files to one task.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        balanced = rows.repartition(cores, *partition_by)
+    else:
+        balanced = rows.hint("rebalance", *(partition_by or cluster_by))
     return balanced.sortWithinPartitions(*partition_by, *cluster_by)
 
 
@@ -81,3 +88,9 @@ def write_load(
 def read_loads(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A table that grew by :func:`write_load`, with each row's ``load_id``."""
     return read_table(spark, folder, StructType([*schema, StructField("load_id", LongType())]))
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` is computed from; huge if Spark doesn't know it."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))

@@ -44,9 +44,13 @@ def define_csv_table(
 
 
 def define_parquet_table(database: Database, folder: str, service: Service) -> str:
-    """Name the service's Parquet table in a dataset folder, and return the qualified name."""
-    name = f"{service.name}_trips"
-    database.replace_external(name, table_path(folder, service), "parquet", service.parquet_schema)
+    """Name the service's raw table, or else its published months; return the qualified name."""
+    name, table = f"{service.name}_trips", table_path(folder, service)
+    if filesystem.exists(database.spark, table):
+        database.replace_external(name, table, "parquet", service.parquet_schema)
+    else:
+        months = f"{folder}/{service.name}/{service.name}_tripdata_*.parquet"
+        database.replace_external(name, months, "parquet", service.schema)
     return database.qualified(name)
 
 

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import union_all
-from cabstand.plans.queries import read_valid
+from cabstand.plans.inputs import read_valid
 from cabstand.plans.staging import DEFAULT_YEARS, Years
-from cabstand.quality.suite import run_checks
 from cabstand.scratch import scratch_folder, unique_name
 from cabstand.services import SERVICE_NAMES, SERVICES, YELLOW, Service
 from cabstand.session import run_each
@@ -21,7 +20,7 @@ from cabstand.sources.literals import inline_table
 from cabstand.sources.months import monthly_files
 from cabstand.sources.trips import read_raw, split_by_file
 from cabstand.warehouse import external, incremental
-from cabstand.warehouse.from_csv import build_from_csv
+from cabstand.warehouse.build import build_from_csv, build_from_parquet
 from cabstand.warehouse.layouts import LAYOUTS, RawTable, measure_scan
 from cabstand.warehouse.star_schema import StarSchema
 
@@ -34,7 +33,7 @@ def external_trip_tables(
 ) -> DataFrame:
     """Land the CSV files, name each service's files of some years, and total them by that name."""
     database, lake = Database.scratch(spark, "external"), scratch_folder(spark, "lake")
-    land_csv_files(read_deliveries(spark, folder), lake, gzip=False)
+    land_csv_files(read_deliveries(spark, folder), lake, gzip=True)
 
     def define(service: Service) -> DataFrame:
         table = spark.table(external.define_csv_table(database, lake, service, years))
@@ -51,7 +50,7 @@ def build_star_schema(spark: SparkSession, folder: str, years: Years = DEFAULT_Y
 
 def quality_report(spark: SparkSession, folder: str, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Build the star schema and run every data test on the published models."""
-    return run_checks(_built_star(spark, folder, years).models())
+    return _built_star(spark, folder, years).test()
 
 
 def csv_to_revenue_mart(
@@ -62,6 +61,7 @@ def csv_to_revenue_mart(
     star, lake = _scratch_star(spark), scratch_folder(spark, "lake")
     land_csv_files(read_deliveries(spark, folder).only(files), lake, gzip=False)
     build_from_csv(star, lake, folder, years)
+    star.test()
     return star.layer("marts").read("mart_month_revenue")
 
 
@@ -153,8 +153,7 @@ def _scratch_star(spark: SparkSession) -> StarSchema:
 
 def _built_star(spark: SparkSession, folder: str, years: Years) -> StarSchema:
     star = _scratch_star(spark)
-    raw = star.layer("raw")
-    star.build({s: external.define_parquet_table(raw, folder, s) for s in SERVICES}, folder, years)
+    build_from_parquet(star, folder, folder, years)
     return star
 
 

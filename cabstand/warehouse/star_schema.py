@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cabstand.operators.joins import union_all
 from cabstand.plans import dimensions, fact, marts, staging
 from cabstand.plans.staging import DEFAULT_YEARS, Years
+from cabstand.quality.suite import run_checks
 from cabstand.services import Service
 from cabstand.session import run_all
 from cabstand.sinks.catalog import Database
@@ -77,6 +78,10 @@ class StarSchema:
             ),
         )
 
+    def test(self) -> DataFrame:
+        """Run all data tests on the published models; store the report in the layer 'audit'."""
+        return self.layer("audit").replace_table("quality_report", run_checks(self.models()))
+
     def inventory(self) -> DataFrame:
         """Each model's layer, kind and number of rows, as published."""
         listed = inline_table(self.spark, MODEL_LAYERS.items(), "model string, layer string")
