@@ -17,6 +17,7 @@ from cabstand.quality.suite import QualityError
 from cabstand.services import SERVICE_NAMES
 from cabstand.session import get_session
 from cabstand.sinks.jdbc import BATCH_SIZE
+from cabstand.warehouse.layouts import LAYOUTS
 
 log = logging.getLogger("cabstand")
 
@@ -27,7 +28,7 @@ _POSITIONAL = {
 }
 
 _OPTIONS = {
-    "source": {"required": True, "help": "folder to read"},
+    "source": {"required": True, "help": "folder or file to read"},
     "target": {"required": True, "help": "folder to write"},
     "lake": {"required": True, "help": "folder of the lake"},
     "warehouse": {"required": True, "help": "folder of the warehouse's tables"},
@@ -42,6 +43,8 @@ _OPTIONS = {
     "months": {"default": "all", "help": "'all', or numbers such as 1,2,3"},
     "start_year": {"type": int, "default": DEFAULT_YEARS.start, "help": "first pickup year"},
     "end_year": {"type": int, "default": DEFAULT_YEARS.end, "help": "last pickup year"},
+    "as_text": {"action": "store_true", "help": "keep all columns as text"},
+    "layout": {"choices": LAYOUTS, "default": "partitioned", "help": "how the rows are stored"},
     "with_csv": {"action": "store_true", "help": "also publish the gzip CSV files"},
     "url": {"required": True, "help": "JDBC address of the database"},
     "properties": {"type": Path, "help": "JSON file with JDBC properties such as the user"},

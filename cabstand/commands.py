@@ -16,22 +16,27 @@ from cabstand.loading.database import ingest_months
 from cabstand.loading.merge import partitioned_merge, staged_merge
 from cabstand.loading.outcomes import require_success
 from cabstand.loading.publish import backfill
+from cabstand.loading.quarantine import load_with_quarantine
+from cabstand.loading.upsert import upsert_trips
 from cabstand.plans.sql import lookup_models, run_sql, trip_models
 from cabstand.plans.staging import Years
 from cabstand.products import catalogue
+from cabstand.quality.profiles import schema_report
 from cabstand.quality.suite import require_no_errors
 from cabstand.services import SERVICES, service_named
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.jdbc import Connection
 from cabstand.sinks.parquet import write_table
-from cabstand.sources.csv_files import CSV_EXTENSIONS, read_csv_files
+from cabstand.sources.csv_files import read_csv_months, read_undeclared_csv
 from cabstand.sources.json_documents import read_documents
 from cabstand.sources.lookups import LOOKUP_SCHEMAS, read_lookup
-from cabstand.sources.months import MonthlyFile, locate, monthly_files
+from cabstand.sources.months import MonthlyFile, monthly_files
 from cabstand.sources.trips import read_raw, with_shared_names
 from cabstand.streaming import figures, loads
 from cabstand.streaming.arrivals import drain, watch_raw, watch_records
 from cabstand.warehouse.build import build_from_csv, build_from_parquet
+from cabstand.warehouse.external import preview
+from cabstand.warehouse.layouts import RawTable
 from cabstand.warehouse.star_schema import StarSchema
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -57,6 +62,15 @@ def named_queries() -> dict[str, Query]:
     }
 
 
+def describe(spark: SparkSession, source: str, as_text: bool, output: str | None) -> None:
+    """Show the first rows of any CSV file and a table that fits it; optionally convert it."""
+    rows = read_undeclared_csv(spark, source, infer_types=not as_text)
+    if output:
+        rows = write_table(rows, output)
+    _show(preview(rows))
+    _show(schema_report(rows, "csv_table"))
+
+
 def publish(
     spark: SparkSession,
     source: str,
@@ -114,9 +128,34 @@ def merge_partitioned(
     """Land monthly CSV files in the lake, and insert their new rows into a table of days."""
     database = Database.create(spark, f"{name}_partitioned", f"{warehouse}/partitioned")
     files = monthly_files(service, year, months)
-    paths = list(locate(spark, source, files, CSV_EXTENSIONS).values())
-    delivered = read_csv_files(spark, paths, service_named(service))
-    require_success(partitioned_merge(database, delivered, lake, files))
+    require_success(partitioned_merge(database, read_csv_months(spark, source, files), lake, files))
+
+
+def quarantine(
+    spark: SparkSession, source: str, target: str, service: str, year: int, months: str
+) -> None:
+    """Load the good lines of damaged CSV files, and set the bad ones aside with a reason."""
+    delivered = read_csv_months(spark, source, monthly_files(service, year, months))
+    _, bad_lines = load_with_quarantine(delivered, target)
+    _show(bad_lines.groupBy("file_name", "reason", "column_name").count())
+
+
+def upsert(
+    spark: SparkSession, source: str, target: str, service: str, year: int, months: str
+) -> None:
+    """Merge months of raw Parquet trips into a table in which later files correct earlier ones."""
+    upsert_trips(_records_of(spark, source, monthly_files(service, year, months)), target)
+
+
+def store(
+    spark: SparkSession, source: str, warehouse: str, name: str, service: str, layout: str
+) -> None:
+    """Copy a service's raw Parquet trips into a plain, day-partitioned or clustered table."""
+    database = Database.create(spark, f"{name}_layouts", f"{warehouse}/layouts")
+    owner = service_named(service)
+    table = RawTable.store(database, read_raw(spark, source, owner), owner, layout)
+    if layout != "plain":
+        _show(table.partition_stats().orderBy(F.desc("total_rows")))
 
 
 def build(
@@ -147,11 +186,8 @@ def reload(
     spark: SparkSession, source: str, lake: str, service: str, year: int, month: int
 ) -> None:
     """Replace the clean lake's rows of one monthly file that was delivered again."""
-    file, owner = MonthlyFile(service, year, month), service_named(service)
-    raw = read_raw(spark, source, owner).where(F.col("source_file") == file.stem)
-    if raw.isEmpty():
-        raise FileNotFoundError(f"{source} holds no records of {file.stem}")
-    _show(upkeep.reload_file(with_shared_names(raw, owner), file, lake))
+    file = MonthlyFile(service, year, month)
+    _show(upkeep.reload_file(_records_of(spark, source, [file]), file, lake))
 
 
 def compact(spark: SparkSession, lake: str, target_bytes: int) -> None:
@@ -208,10 +244,14 @@ def query(spark: SparkSession, query_name: str, source: str, output: str | None)
 
 
 COMMANDS = (
+    describe,
     publish,
     ingest,
     merge_staged,
     merge_partitioned,
+    quarantine,
+    upsert,
+    store,
     build,
     clean,
     reload,
@@ -223,5 +263,14 @@ COMMANDS = (
 )
 
 
+def _records_of(spark: SparkSession, source: str, files: Sequence[MonthlyFile]) -> DataFrame:
+    """The records of some months of one service. Finding none is taken for a mistyped request."""
+    service, stems = service_named(files[0].service), [file.stem for file in files]
+    raw = read_raw(spark, source, service).where(F.col("source_file").isin(stems))
+    if raw.isEmpty():
+        raise FileNotFoundError(f"{source} holds no records of {', '.join(stems)}")
+    return with_shared_names(raw, service)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -64,7 +64,7 @@ def first_line(spark: SparkSession, path: str) -> str:
         content = unzip(stream) if path.endswith(".gz") else stream
         text = _java_class(spark, "java.io.InputStreamReader")(content, "UTF-8")
         line = _java_class(spark, "java.io.BufferedReader")(text).readLine()
-    return (line or "").removeprefix("﻿")
+    return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _java_class(spark: SparkSession, name: str) -> Any:

@@ -1,7 +1,8 @@
 """Exact arithmetic on money and distances.
 
-A sum of doubles depends on the order in which partitions meet. Amounts are therefore added as
-decimals and turned into doubles only for display.
+A sum of doubles depends on the order in which partitions meet, and a sum of decimals costs several
+times as much. Nearly all amounts are a modest number of whole cents, so those are added as
+integers and only the others as decimals. Totals become doubles last, for display.
 """
 
 from pyspark.sql import Column
@@ -9,30 +10,61 @@ from pyspark.sql import functions as F
 
 EXACT = "decimal(38,9)"
 
+# Below this many dollars, the cents of 900 billion amounts still fit a 64-bit sum.
+_MODEST_AMOUNT = 100_000
+
 
 def exact(amount: str) -> Column:
     """The column as an exact decimal."""
     return F.col(amount).cast(EXACT)
 
 
-def exact_sum(amount: str) -> Column:
-    """The exact sum, as a double; null without values."""
-    return F.sum(exact(amount)).cast("double")
+def decimal_sum_sql(amount: str) -> str:
+    """The exact sum of a numeric column, as a decimal; null without values."""
+    value = f"double({amount})"
+    cents = f"rint({value} * 100)"
+    is_usual = f"(abs({value}) < {_MODEST_AMOUNT} AND {cents} / 100 = {value})"
+    # One digit short of the widest decimal, so that adding the two parts loses no place.
+    usual, others = (
+        f"CAST({part} AS decimal(37,9))"
+        for part in (
+            f"sum(bigint({cents})) FILTER (WHERE {is_usual}) * 0.01",
+            f"sum(CAST({amount} AS {EXACT})) FILTER (WHERE NOT {is_usual})",
+        )
+    )
+    return f"coalesce({usual} + {others}, {usual}, {others})"
+
+
+def rounded_sum_sql(amount: str) -> str:
+    """The exact sum, rounded half away from zero to two places, as a double."""
+    return f"double(round({decimal_sum_sql(amount)}, 2))"
+
 
+def rounded_mean_sql(amount: str) -> str:
+    """The exact mean, rounded half away from zero to two places, as a double."""
+    # The narrower total leaves the quotient 14 places, enough to round a mean of 10^12 amounts.
+    mean = f"try_divide(CAST({decimal_sum_sql(amount)} AS decimal(33,9)), count({amount}))"
+    return f"double(round({mean}, 2))"
 
-def rounded(value: Column, places: int = 2) -> Column:
-    """A decimal rounded half away from zero, as a double."""
-    return F.round(value, places).cast("double")
+
+def decimal_sum(amount: str) -> Column:
+    """The exact sum as a decimal, for totals that are added up or compared further."""
+    return F.expr(decimal_sum_sql(amount))
+
+
+def exact_sum(amount: str) -> Column:
+    """The exact sum, as a double; null without values."""
+    return decimal_sum(amount).cast("double")
 
 
 def rounded_sum(amount: str) -> Column:
     """The exact sum, rounded to two places."""
-    return rounded(F.sum(exact(amount)))
+    return F.expr(rounded_sum_sql(amount))
 
 
 def rounded_mean(amount: str) -> Column:
     """The exact mean, rounded to two places."""
-    return rounded(F.avg(exact(amount)))
+    return F.expr(rounded_mean_sql(amount))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

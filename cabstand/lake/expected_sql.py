@@ -1,5 +1,6 @@
 """What the lake queries must return, stated independently in DuckDB's SQL over the dataset."""
 
+from cabstand.loading.expected_sql import WITH_BOUND_BY_NAME, trip_tables_from
 from cabstand.plans.expected_sql import WITH_TRIPS, mean_to_cents
 
 WITH_LAKE = f"""{WITH_TRIPS},
@@ -17,6 +18,9 @@ BUILD_CLEAN_LAKE = f"""{WITH_LAKE}
            total_amount, try_cast(payment_type AS INT) AS payment_type, service_type, year, month
     FROM lake"""
 
+CSV_TO_CLEAN_LAKE = f"""{WITH_BOUND_BY_NAME}, {trip_tables_from("converted")}
+    SELECT * FROM ({BUILD_CLEAN_LAKE})"""
+
 LAKE_SERVICE_REPORT = f"""{WITH_LAKE}
     SELECT service_type, count(*) AS total_trips, {mean_to_cents("trip_distance")} AS avg_distance,
            avg(seconds) / 60 AS avg_trip_minutes

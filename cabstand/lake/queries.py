@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.lake import reports
 from cabstand.lake.clean import LAKE_YEAR, append_year
-from cabstand.scratch import scratch_folder
+from cabstand.loading.publish import publish_months
+from cabstand.scratch import scratch_folder, working_folder
+from cabstand.services import SERVICE_NAMES
+from cabstand.sinks.csv_files import land_csv_files
+from cabstand.sources.dataset import read_deliveries
+from cabstand.sources.months import monthly_files
 
 
 def build_clean_lake(spark: SparkSession, folder: str, year: int = LAKE_YEAR) -> DataFrame:
@@ -12,6 +17,15 @@ def build_clean_lake(spark: SparkSession, folder: str, year: int = LAKE_YEAR) ->
     return append_year(spark, folder, scratch_folder(spark, "lake"), year)
 
 
+def csv_to_clean_lake(spark: SparkSession, folder: str, year: int = LAKE_YEAR) -> DataFrame:
+    """Publish a year's good CSV files as monthly Parquet, and clean those into a new lake."""
+    files = [file for name in SERVICE_NAMES for file in monthly_files(name, year)]
+    with working_folder(spark) as landed, working_folder(spark) as published:
+        land_csv_files(read_deliveries(spark, folder).only(files), landed, gzip=True)
+        publish_months(spark, landed, published, files)
+        return append_year(spark, published, scratch_folder(spark, "lake"), year)
+
+
 def lake_service_report(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the services in the stored lake by trips, distance and time."""
     return reports.service_report(build_clean_lake(spark, folder))

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from cabstand.functions.amounts import EXACT
+from cabstand.functions.amounts import rounded_mean_sql, rounded_sum_sql
 from cabstand.functions.times import duration_seconds_sql
 
 _BY_SERVICE = f"""
     SELECT service_type,
            count(*) AS total_trips,
-           double(round(avg(CAST(trip_distance AS {EXACT})), 2)) AS avg_distance,
+           {rounded_mean_sql("trip_distance")} AS avg_distance,
            avg({duration_seconds_sql()}) / 60 AS avg_trip_minutes
     FROM trips_data
     GROUP BY service_type
@@ -17,7 +17,7 @@ _BY_SERVICE = f"""
 
 _BY_MONTH = f"""
     SELECT year, month, service_type,
-           double(round(sum(CAST(total_amount AS {EXACT})), 2)) AS revenue
+           {rounded_sum_sql("total_amount")} AS revenue
     FROM trips_data
     GROUP BY ALL
     ORDER BY ALL

@@ -21,7 +21,7 @@ def fare_tariff_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The last year's trips with the duration predicted from the years before; errors are logged."""
+    """The last year's trips with a duration learned from the years before; errors are logged."""
     predictions, training = _predict_durations(spark, folder)
     report("trip_duration_errors", duration.duration_errors(predictions, training))
     return predictions

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.codes import STANDARD_RATE
-from cabstand.functions.times import duration_seconds_sql
+from cabstand.functions.times import day_of, duration_seconds_sql
 
 _ORDINARY_TRIP = (
     f"rate_code_id = {STANDARD_RATE} AND trip_distance <= 100 AND fare_amount <= 500"
@@ -15,9 +15,9 @@ _ORDINARY_TRIP = (
 
 # The variables as whole numbers: hundredths of a mile, seconds, and the fare in cents.
 _VARIABLES = {
-    "d": "bigint(round(trip_distance * 100))",
+    "d": "bigint(rint(trip_distance * 100))",
     "t": duration_seconds_sql(),
-    "f": "bigint(round(fare_amount * 100))",
+    "f": "bigint(rint(fare_amount * 100))",
 }
 
 # Below this share of its possible size, the determinant is rounding noise.
@@ -27,18 +27,22 @@ _SINGULAR = 1e-14
 def fit_tariffs(fact: DataFrame) -> DataFrame:
     """Per service and year, the least-squares tariff of the standard-rate trips, and its ``rmse``.
 
-    One aggregation gives the sums of products for all fits at once. They are summed and centred as
-    exact integers, so a fit that isn't unique is recognized, and gets nulls.
+    One pass gives the sums of products for all fits at once. They are summed and centred as
+    exact integers, so a fit that isn't unique is recognized, and gets nulls. An hour's sums fit
+    64 bits; only the hours are added up as decimals, which are slow.
     """
     pairs = list(combinations_with_replacement(_VARIABLES, 2))
     terms = {**{name: name for name in _VARIABLES}, **{a + b: f"{a} * {b}" for a, b in pairs}}
-    sums = [F.expr(f"sum(CAST({term} AS decimal(28))) AS {name}") for name, term in terms.items()]
+    hourly = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
+    yearly = [F.expr(f"sum(CAST({name} AS decimal(28))) AS {name}") for name in terms]
     group = ("service_type", "year", "trips")
     return (
         fact.where(_ORDINARY_TRIP)
         .withColumns({name: F.expr(value) for name, value in _VARIABLES.items()})
-        .groupBy("service_type", F.year("pickup_datetime").alias("year"))
-        .agg(F.count("*").alias("trips"), *sums)
+        .groupBy("service_type", day_of().alias("day"), F.hour("pickup_datetime"))
+        .agg(F.count("*").alias("trips"), *hourly)
+        .groupBy("service_type", F.year("day").alias("year"))
+        .agg(F.sum("trips").alias("trips"), *yearly)
         .selectExpr(
             *group,
             *(f"double({name}) / trips AS mean_{name}" for name in _VARIABLES),

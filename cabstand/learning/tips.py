@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.functions.amounts import exact
 from cabstand.functions.codes import CARD_PAYMENT
 from cabstand.learning.linear import LOGISTIC, ZonedLinearModel
 from cabstand.plans.fact import TRIP_KEY
@@ -24,7 +25,8 @@ _FEATURES = (
 def tipped_trips(fact: DataFrame) -> DataFrame:
     """The trips whose tip is on record, and whether it is ``generous``: a fifth of the fare."""
     recorded = f"payment_type_id = {CARD_PAYMENT} AND fare_amount > 0 AND tip_amount IS NOT NULL"
-    return fact.where(recorded).withColumn("generous", F.expr("tip_amount * 5 >= fare_amount"))
+    generous = exact("tip_amount") * 5 >= exact("fare_amount")
+    return fact.where(recorded).withColumn("generous", generous)
 
 
 def fit_tip_model(tipped: DataFrame) -> ZonedLinearModel:

@@ -96,6 +96,20 @@ _PRICED_FINGERPRINT = """md5(concat(
     regexp_replace(trip_distance::DECIMAL(30, 6)::VARCHAR, '[.]?0+$', '')))"""
 
 
+def trip_tables_from(rows: str) -> str:
+    """Defines ``yellow_trips`` and ``green_trips`` as the typed CSV lines named ``rows``."""
+    return ", ".join(
+        f"""{service}_trips AS (
+            SELECT * EXCLUDE (service_type, file_name)
+                     RENAME (pickup_datetime AS {prefix}_pickup_datetime,
+                             dropoff_datetime AS {prefix}_dropoff_datetime),
+                   split_part(file_name, '.', 1) AS source_file
+            FROM {rows} WHERE service_type = '{service}'
+        )"""
+        for service, prefix in (("yellow", "tpep"), ("green", "lpep"))
+    )
+
+
 def _merged(fails_run: str, fingerprint: str) -> str:
     return f"""{WITH_BOUND_BY_POSITION},
     requested AS (

@@ -22,6 +22,7 @@ from cabstand.operators.insert_only import rows_to_insert
 from cabstand.services import Service
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.csv_files import land_csv_files
+from cabstand.sinks.parquet import arrange
 from cabstand.sources.csv_binding import bind_by_position
 from cabstand.sources.csv_files import CsvFiles, read_lines
 from cabstand.sources.literals import inline_table
@@ -120,7 +121,7 @@ def _insert_new(database: Database, service: Service, incoming: DataFrame, by_da
         incoming = incoming.withColumn("pickup_date", day_of(service.column("pickup_datetime")))
         stored = possible_matches(stored, incoming, service, "pickup_date", day_of)
     new_rows = rows_to_insert(incoming, stored, "unique_row_id", "arrival")
-    database.append(target, new_rows, partition_by)
+    database.append(target, arrange(new_rows, partition_by))
 
 
 def _target(service: Service) -> str:

@@ -11,9 +11,9 @@ from cabstand.scratch import working_folder
 from cabstand.services import Service
 from cabstand.sinks.csv_files import land_csv_files
 from cabstand.sinks.swap import new_archive, partition_path, swap_in
-from cabstand.sources.csv_files import CSV_EXTENSIONS, read_csv_files
+from cabstand.sources.csv_files import read_csv_months
 from cabstand.sources.literals import inline_table
-from cabstand.sources.months import MonthlyFile, locate, monthly_files
+from cabstand.sources.months import MonthlyFile, monthly_files
 from cabstand.sources.trips import with_source_file
 
 
@@ -33,6 +33,7 @@ def publish_months(
     archive = new_archive(target)
 
     def publish(service: Service, own: list[MonthlyFile]) -> dict[MonthlyFile, Outcome]:
+        filesystem.make_folder(spark, f"{target}/{service.name}")
         with working_folder(spark, target) as staged:
             outcomes = take_in_by_name(spark, source, service, own, staged)
             good = [file for file, outcome in outcomes.items() if outcome.status == "ok"]
@@ -42,8 +43,7 @@ def publish_months(
                     inline_table(spark, [], service.schema).write.parquet(converted)
                 swap_in(spark, converted, target, f"{service.name}/{file.stem}.parquet", archive)
         if with_csv and good:
-            paths = list(locate(spark, source, good, CSV_EXTENSIONS).values())
-            originals = read_csv_files(spark, paths, service)
+            originals = read_csv_months(spark, source, good)
             land_csv_files(originals, target, gzip=True, under="{service}/csv")
         return outcomes
 

@@ -1,53 +1,51 @@
 """The load jobs, run on a dataset folder with their tables in scratch storage."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.amounts import exact_sum
 from cabstand.functions.times import day_of
 from cabstand.loading import database, inference, merge, publish, queue
-from cabstand.loading.outcomes import outcome_table
+from cabstand.loading.outcomes import Outcome, outcome_table
 from cabstand.loading.quarantine import load_with_quarantine
 from cabstand.loading.upsert import upsert_trips
 from cabstand.operators.joins import union_all
 from cabstand.plans.fact import TRIP_KEY
 from cabstand.plans.staging import Years
-from cabstand.scratch import scratch_folder, unique_name, working_folder
-from cabstand.services import FIELDS, SERVICE_NAMES, SERVICES, Service
+from cabstand.scratch import scratch_folder, working_folder
+from cabstand.services import FIELDS, SERVICE_NAMES, SERVICES, Service, service_named
 from cabstand.session import run_each
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.csv_files import land_csv_files
-from cabstand.sinks.jdbc import Connection
+from cabstand.sinks.jdbc import session_database
 from cabstand.sinks.parquet import write_scratch_table
 from cabstand.sinks.reports import report
 from cabstand.sources.dataset import read_deliveries, read_load_queue
+from cabstand.sources.literals import inline_table
 from cabstand.sources.months import monthly_files
 from cabstand.sources.trips import read_raw, split_by_file, unite, with_shared_names
 
 _BACKFILL_YEARS = Years(2019, 2021)
 
 
-def ingest_csv_to_database(
-    spark: SparkSession, folder: str, connection: Connection | None = None
-) -> DataFrame:
-    """Append the queued CSV files to a database, and total its tables by service and pickup day.
-
-    Without a connection the setting ``spark.cabstand.jdbc.url`` names the database. Failing that,
-    a new embedded Derby database is used, which only a local session's tasks can reach.
-    """
-    embedded = f"jdbc:derby:memory:{unique_name('trips')};create=true"
-    connection = connection or Connection(spark.conf.get("spark.cabstand.jdbc.url", embedded))
+def ingest_csv_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the queued CSV files to the session's database, and total its tables by pickup day."""
     files = list(read_load_queue(spark, folder).values())
-    with working_folder(spark) as source:
+    with session_database(spark) as connection, working_folder(spark) as source:
         land_csv_files(read_deliveries(spark, folder).only(files), source, gzip=True)
-        database.ingest_months(spark, source, files, connection)
-    loaded = [s for s in SERVICES if any(file.service == s.name for file in files)]
-    stored = unite({s: database.read_ingested(spark, connection, s) for s in loaded})
-    return stored.groupBy("service_type", day_of().alias("pickup_date")).agg(
-        F.count("*").alias("row_count"),
-        F.sum("passenger_count").alias("passengers"),
-        exact_sum("total_amount").alias("total_amount"),
-    )
+        _report(spark, "ingest_runs", database.ingest_months(spark, source, files, connection))
+        tables = {service: inline_table(spark, [], service.schema) for service in SERVICES}
+        for service in {service_named(file.service) for file in files}:
+            tables[service] = database.read_ingested(spark, connection, service)
+        days = unite(tables).groupBy("service_type", day_of().alias("pickup_date"))
+        totals = days.agg(
+            F.count("*").alias("row_count"),
+            F.sum("passenger_count").alias("passengers"),
+            exact_sum("total_amount").alias("total_amount"),
+        )
+        return write_scratch_table(totals, "ingested_days")
 
 
 def convert_csv_to_parquet(spark: SparkSession, folder: str, with_csv: bool = False) -> DataFrame:
@@ -55,7 +53,8 @@ def convert_csv_to_parquet(spark: SparkSession, folder: str, with_csv: bool = Fa
     lake = scratch_folder(spark, "lake")
     with working_folder(spark) as source:
         files = land_csv_files(read_deliveries(spark, folder), source, gzip=True)
-        publish.publish_months(spark, source, lake, files, with_csv)
+        outcomes = publish.publish_months(spark, source, lake, files, with_csv)
+    _report(spark, "converted_files", outcomes)
 
     def published(service: Service) -> DataFrame:
         return publish.read_published(spark, lake, service).selectExpr(
@@ -73,8 +72,7 @@ def backfill_months(spark: SparkSession, folder: str, years: Years = _BACKFILL_Y
     with working_folder(spark) as source:
         land_csv_files(read_deliveries(spark, folder).only(files), source, gzip=True)
         outcomes = publish.publish_months(spark, source, scratch_folder(spark, "lake"), files)
-    report = outcome_table(spark, outcomes).coalesce(1)
-    return write_scratch_table(report, "backfill_outcomes").drop("detail")
+    return _report(spark, "backfill_outcomes", outcomes).drop("detail")
 
 
 def staged_merge_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +81,7 @@ def staged_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     files = list(read_load_queue(spark, folder).values())
     with working_folder(spark) as source:
         land_csv_files(read_deliveries(spark, folder).only(files), source, gzip=False)
-        merge.staged_merge(targets, source, files)
+        _report(spark, "merge_runs", merge.staged_merge(targets, source, files))
     return _merged_trips(targets)
 
 
@@ -92,7 +90,8 @@ def partitioned_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     targets = Database.scratch(spark, "partitioned_merge")
     files = list(read_load_queue(spark, folder).values())
     lake = scratch_folder(spark, "lake")
-    merge.partitioned_merge(targets, read_deliveries(spark, folder), lake, files)
+    outcomes = merge.partitioned_merge(targets, read_deliveries(spark, folder), lake, files)
+    _report(spark, "merge_runs", outcomes)
     return _merged_trips(targets)
 
 
@@ -144,6 +143,10 @@ def csv_table_definitions(spark: SparkSession, folder: str) -> DataFrame:
     return inference.table_definitions(inferred)
 
 
+def _report(spark: SparkSession, name: str, outcomes: Sequence[Outcome]) -> DataFrame:
+    return report(name, outcome_table(spark, outcomes).coalesce(1))
+
+
 def _merged_trips(targets: Database) -> DataFrame:
     tags = ("unique_row_id", "filename")
     stored = union_all(with_shared_names(merge.read_merged(targets, s), s, *tags) for s in SERVICES)

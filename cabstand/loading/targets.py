@@ -10,7 +10,9 @@ from cabstand.functions.keys import identity_columns, trip_fingerprint
 from cabstand.functions.times import month_start
 from cabstand.operators.insert_only import rows_to_insert
 from cabstand.services import TIMES, Service
-from cabstand.sinks.parquet import read_loads, write_load
+from cabstand.sinks.parquet import arrange, read_loads, write_load
+
+_PARTITIONING = ("pickup_month",)
 
 
 def insert_new_trips(raw: DataFrame, service: Service, folder: str, load_id: int) -> None:
@@ -28,8 +30,8 @@ def insert_new_trips(raw: DataFrame, service: Service, folder: str, load_id: int
     earlier = read_target(raw.sparkSession, folder, service).where(F.col("load_id") < load_id)
     stored = possible_matches(earlier, incoming, service, "pickup_month", month_start)
     new_rows = rows_to_insert(incoming, stored, "unique_row_id", "arrival")
-    columns = _schema(service).names
-    write_load(new_rows.select(*columns), _table(folder, service), load_id, ["pickup_month"])
+    arranged = arrange(new_rows.select(*_schema(service).names), _PARTITIONING)
+    write_load(arranged, _table(folder, service), load_id, _PARTITIONING)
 
 
 def read_target(spark: SparkSession, folder: str, service: Service) -> DataFrame:

@@ -14,8 +14,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
     A node without outgoing edges passes its score evenly to all nodes. That, and the random jump,
     are routed through one extra node, so a step is a single join and sum that needs no total from
-    the step before. Several steps then run as one job, until the scores that a pass starts from
-    change by less than ``tolerance`` in all.
+    the step before. Several steps then run as one job, until the last of them changes the
+    scores by less than ``tolerance`` in all.
     """
     if not 0 < damping < 1:
         raise ValueError("the damping must lie between 0 and 1")
@@ -28,9 +28,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     while count and change > tolerance:
         moved = scores.select("state", "score")
         for _ in range(_STEPS_PER_PASS):
-            moved = _step(moved, moves)
-        before = scores.selectExpr("state", "score AS previous")
-        scores = materialize(moved.join(before, "state", "left"))
+            before, moved = moved, _step(moved, moves)
+        scores = materialize(moved.join(before.toDF("state", "previous"), "state", "left"))
         real = scores.where("size(state) = 1")
         change, total = real.selectExpr("sum(abs(score - previous))", "sum(score)").first()
     return scores.select(F.explode("state").alias("node"), (F.col("score") / total).alias("score"))
@@ -46,10 +45,10 @@ def _moves(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> Da
 
     The extra node keeps part of its score, which stops it from swinging back and forth.
     """
-    jump = f"{1 - damping!r}D"
+    follow, jump = f"{damping!r}D", f"{1 - damping!r}D"
     weighted = join_summary(edges, nodes, F.col("source") == F.col("node"))
     parts = [
-        weighted.selectExpr("array(source)", "array(target)", f"{damping!r}D * weight / out_weight"),
+        weighted.selectExpr("array(source)", "array(target)", f"{follow} * weight / out_weight"),
         nodes.selectExpr("array(node)", "array()", f"IF(out_weight IS NULL, 1D, {jump})"),
         nodes.selectExpr("array()", "array(node)", f"{damping / count!r}D"),
         nodes.limit(1).selectExpr("array()", "array()", jump),

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.functions.amounts import decimal_sum
+
 LOWER_QUARTILE = Fraction(1, 4)
 MEDIAN = Fraction(1, 2)
 UPPER_QUARTILE = Fraction(3, 4)
@@ -21,11 +23,11 @@ def values_at_ranks(
     """Per group of n rows: ``row_count``, and for each fraction q the value at rank ceil(q * n).
 
     Rows are first counted per distinct value, and only that histogram is ranked. For minutes or
-    cents it stays small however many rows a group has. The columns in ``sums`` are totalled along
-    the way. ``value`` must not be null.
+    cents it stays small however many rows a group has. The amounts in ``sums`` are totalled along
+    the way, as decimals. ``value`` must not be null.
     """
-    totals = [F.sum(name).alias(name) for name in sums]
-    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("row_count"), *totals)
+    subtotals = [decimal_sum(name).alias(name) for name in sums]
+    histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("row_count"), *subtotals)
     ascending = Window.partitionBy(*keys).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = histogram.select(
@@ -39,4 +41,5 @@ def values_at_ranks(
         ).alias(name)
         for name, q in fractions.items()
     ]
+    totals = [F.sum(name).alias(name) for name in sums]
     return ranked.groupBy(*keys).agg(F.sum("row_count").alias("row_count"), *picks, *totals)

@@ -11,7 +11,7 @@ _HOP_RANGE = 2**24
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For each ``source`` and other ``target`` it can reach: least ``length``, then fewest ``hops``.
+    """Per ``source`` and other ``target`` it can reach: least ``length``, then fewest ``hops``.
 
     ``edges`` has one row (source, target, length) per ordered pair of different nodes, with a
     whole, non-negative length. Each pass extends the best paths of exactly h hops by all best paths

@@ -9,6 +9,7 @@ from cabstand.functions.times import duration_minutes_sql, month_start
 from cabstand.operators.dedupe import least_per_key
 from cabstand.plans.staging import exactly_typed_sql
 from cabstand.services import GREEN, YELLOW
+from cabstand.sinks.parquet import arrange
 
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 TRIP_KEY = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
@@ -70,7 +71,7 @@ def distinct_trips(valid: DataFrame, *columns: str) -> DataFrame:
     """The fact's key, ``trip_duration`` and the given columns of :data:`PREFERENCE`.
 
     A column's value in the winning record depends only on the columns that rank before it, so
-    the later ones are neither read nor shuffled.
+    the later ones are neither read nor shuffled. Amounts keep the type they have in ``valid``.
     """
     deciding = PREFERENCE[: max((PREFERENCE.index(name) + 1 for name in columns), default=0)]
     records = valid.withColumnRenamed("payment_type", "payment_type_id")
@@ -81,21 +82,34 @@ def distinct_trips(valid: DataFrame, *columns: str) -> DataFrame:
         is_green = F.bool_or(F.col("service_type") == GREEN.name)
         service = F.when(is_green, GREEN.name).otherwise(YELLOW.name)
         trips = records.groupBy(*KEY_BY_VARIETY).agg(service.alias("service_type"))
-    return trips.selectExpr(
-        *TRIP_KEY, f"{duration_minutes_sql()} AS trip_duration", *map(exactly_typed_sql, columns)
-    )
+    return trips.selectExpr(*TRIP_KEY, f"{duration_minutes_sql()} AS trip_duration", *columns)
 
 
 def fact_trips(valid: DataFrame) -> DataFrame:
     """The whole fact, from valid records or the staged union, in one shuffle."""
-    derived = {
-        "trip_id": surrogate_key(TRIP_KEY),
-        "trip_type_description": trip_type_description(),
-        "store_and_fwd_description": store_and_fwd_description(),
-    }
-    return distinct_trips(valid, *PREFERENCE).withColumns(derived).select(*FACT_COLUMNS)
+    return _with_fact_columns(distinct_trips(valid, *PREFERENCE))
+
+
+def arranged_fact(valid: DataFrame) -> DataFrame:
+    """The whole fact with its ``pickup_month``, in the partitions and order in which it is stored.
+
+    The id, the descriptions and the decimals double a row's size, so they are added last, after
+    the rows have been shuffled and sorted.
+    """
+    trips = with_pickup_month(distinct_trips(valid, *PREFERENCE))
+    arranged = arrange(trips, FACT_PARTITIONING, FACT_CLUSTERING)
+    return _with_fact_columns(arranged, *FACT_PARTITIONING)
 
 
 def with_pickup_month(trips: DataFrame) -> DataFrame:
     """Add the column by which the stored fact is partitioned."""
     return trips.withColumn("pickup_month", month_start())
+
+
+def _with_fact_columns(trips: DataFrame, *carried: str) -> DataFrame:
+    derived = {
+        "trip_id": surrogate_key(TRIP_KEY),
+        "trip_type_description": trip_type_description(),
+        "store_and_fwd_description": store_and_fwd_description(),
+    }
+    return trips.withColumns(derived).selectExpr(*map(exactly_typed_sql, FACT_COLUMNS), *carried)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand import filesystem
 from cabstand.plans.dimensions import dim_payment_type, dim_zones
 from cabstand.plans.fact import TRIP_KEY, distinct_trips
-from cabstand.plans.staging import valid_records
+from cabstand.plans.staging import lightly_typed_sql, valid_records
 from cabstand.sources.lookups import read_lookup
 from cabstand.sources.trips import read_records
 
@@ -20,9 +20,10 @@ def read_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_trips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The fact, narrowed to its key, the duration and ``columns``."""
+    """The fact, narrowed to its key, the duration and ``columns``, with amounts as doubles."""
     if _is_warehouse(spark, folder):
-        return _stored(spark, folder, "fact_trips").select(*TRIP_KEY, "trip_duration", *columns)
+        fact = _stored(spark, folder, "fact_trips")
+        return fact.selectExpr(*TRIP_KEY, "trip_duration", *map(lightly_typed_sql, columns))
     return distinct_trips(read_valid(spark, folder), *columns)
 
 

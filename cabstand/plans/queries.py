@@ -7,7 +7,7 @@ from cabstand.plans.inputs import read_trips, read_valid, read_zones
 from cabstand.plans.staging import DEFAULT_YEARS, Years
 from cabstand.scratch import scratch_folder
 from cabstand.services import GREEN, SERVICES, YELLOW
-from cabstand.sinks.parquet import write_scratch_table
+from cabstand.sinks.parquet import arrange, write_scratch_table
 from cabstand.sources.lookups import export_lookup, read_lookup
 from cabstand.sources.trips import read_raw, read_records
 
@@ -47,8 +47,8 @@ def trips_union(spark: SparkSession, folder: str, years: Years = DEFAULT_YEARS)
 
 def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact, stored by pickup month and clustered by service and payment type."""
-    rows = fact.with_pickup_month(fact.fact_trips(read_valid(spark, folder)))
-    stored = write_scratch_table(rows, "fact_trips", fact.FACT_PARTITIONING, fact.FACT_CLUSTERING)
+    rows = fact.arranged_fact(read_valid(spark, folder))
+    stored = write_scratch_table(rows, "fact_trips", fact.FACT_PARTITIONING)
     return stored.select(*fact.FACT_COLUMNS)
 
 
@@ -67,14 +67,16 @@ def dim_zones(spark: SparkSession, folder: str) -> DataFrame:
 def mart_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The stored figures per month and service: the dashboard's main table."""
     mart = marts.month_revenue(read_trips(spark, folder, *marts.MONTH_MART_INPUTS))
-    return write_scratch_table(mart, "mart_month_revenue", cluster_by=marts.MONTH_MART_CLUSTERING)
+    clustered = arrange(mart, cluster_by=marts.MONTH_MART_CLUSTERING)
+    return write_scratch_table(clustered, "mart_month_revenue")
 
 
 def mart_zones_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The stored figures per service and pickup zone."""
     trips = read_trips(spark, folder, *marts.ZONE_MART_INPUTS)
     mart = marts.zones_stats(trips, read_zones(spark, folder))
-    return write_scratch_table(mart, "mart_zones_stats", cluster_by=marts.ZONE_MART_CLUSTERING)
+    clustered = arrange(mart, cluster_by=marts.ZONE_MART_CLUSTERING)
+    return write_scratch_table(clustered, "mart_zones_stats")
 
 
 def last_loaded_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,11 +103,16 @@ def exactly_typed_sql(column: str) -> str:
     return f"CAST({column} AS {EXACT}) AS {column}" if column in _AMOUNTS else column
 
 
+def lightly_typed_sql(column: str) -> str:
+    """The inverse of :func:`exactly_typed_sql`, which gives a stored amount back as a double."""
+    return f"double({column}) AS {column}" if column in _AMOUNTS else column
+
+
 def valid_records(records: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """The records with shared names that pass staging, repeats included.
 
     Amounts are still doubles. They compare like the decimals they stand for and are a third of
-    their size in a shuffle, so later steps convert them only where they add them up or store them.
+    their size in a shuffle, so later steps convert them only where they store them.
     """
     constants = {
         name: F.expr(f"IF(service_type = '{YELLOW.name}', {value}, {name})")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.amounts import rounded
 from cabstand.functions.csv_fields import is_plain_decimal_sql
 from cabstand.sources.json_documents import records_in
 
@@ -28,9 +27,9 @@ def keep_fields(documents: DataFrame, fields: Sequence[str] = DEFAULT_FIELDS) ->
 def export_fields(
     documents: DataFrame, folder: str, fields: Sequence[str] = DEFAULT_FIELDS
 ) -> DataFrame:
-    """Write :func:`keep_fields` as JSON Lines, null fields included, and read the export back."""
+    """Write :func:`keep_fields` to a new folder as JSON Lines, nulls included, and read it back."""
     products = keep_fields(documents, fields)
-    products.write.json(folder, "overwrite", ignoreNullFields=False)
+    products.write.json(folder, ignoreNullFields=False)
     return documents.sparkSession.read.schema(products.schema).json(folder)
 
 
@@ -54,5 +53,5 @@ def other_text_in(field: str) -> Column:
 
 def average_price_by_brand(products: DataFrame) -> DataFrame:
     """The exact mean of each brand's numeric prices, rounded to cents."""
-    mean = rounded(F.avg(number_in("price", "decimal(38,14)")))
+    mean = F.round(F.avg(number_in("price", "decimal(38,14)")), 2).cast("double")
     return products.groupBy(text_of("brand").alias("brand")).agg(mean.alias("avg_price"))

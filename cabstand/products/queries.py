@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabstand.products import catalogue
 from cabstand.scratch import scratch_folder
 from cabstand.sinks.parquet import write_scratch_table
-from cabstand.sources.dataset import read_table
+from cabstand.sources.dataset import read_input
 
 
 def product_fields_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,5 +28,5 @@ def avg_price_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
-    feeds = read_table(spark, folder, "product_feeds")
+    feeds = read_input(spark, folder, "product_feeds")
     return catalogue.export_fields(feeds, f"{scratch_folder(spark, 'export')}/products")

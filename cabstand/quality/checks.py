@@ -67,7 +67,7 @@ def impossible_durations(trips: DataFrame) -> DataFrame:
 
 
 def mart_fact_mismatches(mart: DataFrame, fact: DataFrame) -> DataFrame:
-    """The mart's rows whose trip count is not the fact's. Months only the fact has aren't listed."""
+    """The mart's rows whose trip count is not the fact's. Months that the mart lacks pass."""
     counted = fact.groupBy(*year_and_month(), "service_type").count()
     return (
         mart.join(counted, list(MONTH_KEY), "left")

@@ -27,7 +27,7 @@ def year_distribution(records: DataFrame) -> DataFrame:
 
 
 def quality_profile(records: DataFrame) -> DataFrame:
-    """Per service, even one without records, the nulls in critical columns and impossible values."""
+    """Per service, even an empty one, the nulls in critical columns and the impossible values."""
     counts = [F.expr(f"count_if({test})").alias(name) for name, test in _SUSPECT_VALUES.items()]
     found = records.groupBy("service_type").agg(*counts)
     return service_table(records.sparkSession).join(found, "service_type", "left").fillna(0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.amounts import exact
+from cabstand.functions.amounts import decimal_sum, exact, exact_sum
 from cabstand.functions.times import within_years_sql, year_and_month
 from cabstand.plans.fact import TRIP_KEY
 
@@ -27,15 +27,14 @@ def totals_against_charges(records: DataFrame) -> DataFrame:
     """
     # Whole cents are exact in a double, and far cheaper to add than ten decimals.
     charged = " + ".join(f"rint(coalesce({name}, 0) * 100)" for name in CHARGES)
-    gap_cents = F.expr(f"rint(total_amount * 100) - ({charged})")
     return (
         records.where("total_amount IS NOT NULL")
-        .withColumn("gap_cents", gap_cents)
+        .withColumn("gap", F.expr(f"(rint(total_amount * 100) - ({charged})) / 100"))
         .groupBy("service_type", "vendor_id")
         .agg(
             F.count("*").alias("row_count"),
-            F.count_if(F.col("gap_cents") != 0).alias("mismatched_rows"),
-            (F.sum(exact("gap_cents")) / 100).cast("double").alias("net_gap"),
+            F.count_if(F.col("gap") != 0).alias("mismatched_rows"),
+            exact_sum("gap").alias("net_gap"),
         )
     )
 
@@ -71,7 +70,7 @@ def reconcile_lake_with_fact(lake: DataFrame, fact: DataFrame, year: int) -> Dat
         return (
             trips.where(within_years_sql("pickup_datetime", year, year))
             .groupBy(F.month("pickup_datetime").alias("month"), "service_type")
-            .agg(F.count("*").alias(f"{side}_count"), F.sum(exact("total_amount")).alias(side))
+            .agg(F.count("*").alias(f"{side}_count"), decimal_sum("total_amount").alias(side))
         )
 
     both = totals(lake, "lake").join(totals(fact, "mart"), ["month", "service_type"], "full")

@@ -7,7 +7,7 @@ never meets a join as more than a few rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.amounts import exact_sum, ratio
+from cabstand.functions.amounts import decimal_sum, exact_sum, ratio
 from cabstand.functions.codes import vendor_name
 from cabstand.plans.dimensions import with_zone
 from cabstand.plans.fact import TRIP_KEY
@@ -44,19 +44,17 @@ def overview(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
     ``rollup_level`` adds 4 where the year is totalled over, 2 for the service, 1 for the borough.
     """
+    amounts = ("total_amount", "fare_amount", "trip_distance")
     cells = fact.groupBy(
         F.year("pickup_datetime").alias("year"), "service_type", "pickup_location_id"
-    ).agg(
-        F.count("*").alias("trips"),
-        *(F.sum(name).alias(name) for name in ("total_amount", "fare_amount", "trip_distance")),
-    )
+    ).agg(F.count("*").alias("trips"), *(decimal_sum(name).alias(name) for name in amounts))
     return (
         with_zone(cells, zones)
         .cube("year", "service_type", "pickup_borough")
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),
             F.sum("trips").alias("total_trips"),
-            exact_sum("total_amount").alias("total_revenue"),
+            F.sum("total_amount").cast("double").alias("total_revenue"),
             ratio(F.sum("fare_amount"), F.sum("trips")).alias("avg_fare"),
             ratio(F.sum("trip_distance"), F.sum("trips")).alias("avg_distance_miles"),
         )
@@ -67,7 +65,7 @@ def overview(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def top_pickup_zones(fact: DataFrame, zones: DataFrame, places: int = 5) -> DataFrame:
     """The highest-earning pickup zones of each service and borough, with their share of it."""
     earnings = fact.groupBy("service_type", "pickup_location_id").agg(
-        F.count("*").alias("total_pickups"), F.sum("total_amount").alias("revenue")
+        F.count("*").alias("total_pickups"), decimal_sum("total_amount").alias("revenue")
     )
     borough = Window.partitionBy("service_type", "pickup_borough")
     rank = F.row_number().over(borough.orderBy(F.desc("revenue"), "pickup_location_id"))
@@ -89,10 +87,11 @@ def top_pickup_zones(fact: DataFrame, zones: DataFrame, places: int = 5) -> Data
 
 def payment_mix(fact: DataFrame, payment_types: DataFrame) -> DataFrame:
     """How each service's trips, revenue and tips divide over the payment types."""
+    tips = F.zeroifnull(decimal_sum("tip_amount"))
     totals = fact.groupBy("service_type", "payment_type_id").agg(
         F.count("*").alias("trips"),
         exact_sum("total_amount").alias("total_revenue"),
-        ratio(F.zeroifnull(F.sum("tip_amount")), F.sum("fare_amount")).alias("tip_rate"),
+        ratio(tips, decimal_sum("fare_amount")).alias("tip_rate"),
     )
     service_trips = F.sum("trips").over(Window.partitionBy("service_type"))
     return totals.join(payment_types, "payment_type_id", "left").select(

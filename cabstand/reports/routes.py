@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.amounts import exact
 from cabstand.operators.joins import join_summary
 from cabstand.operators.pagerank import pagerank
 from cabstand.operators.ranks import LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE, values_at_ranks
@@ -25,12 +26,13 @@ def route_matrix(fact: DataFrame) -> DataFrame:
 def fare_outliers(fact: DataFrame, spreads: int = 3) -> DataFrame:
     """Trips whose fare exceeds their route's upper quartile by ``spreads`` interquartile ranges."""
     quartiles = {"q1": LOWER_QUARTILE, "q3": UPPER_QUARTILE}
-    limits = values_at_ranks(fact, ROUTE, "fare_amount", quartiles).selectExpr(
-        *ROUTE, f"q3 + {spreads} * (q3 - q1) AS fare_limit", "row_count AS route_trips"
+    limit = (exact("q3") + spreads * (exact("q3") - exact("q1"))).cast("double")
+    limits = values_at_ranks(fact, ROUTE, "fare_amount", quartiles).select(
+        *ROUTE, limit.alias("fare_limit"), F.col("row_count").alias("route_trips")
     )
-    outliers = join_summary(fact, limits, ROUTE).where("fare_amount > fare_limit")
-    amounts = [F.col(name).cast("double") for name in ("fare_amount", "fare_limit")]
-    return outliers.select(*TRIP_KEY, "service_type", *amounts, "route_trips")
+    fares = fact.withColumn("fare_amount", F.col("fare_amount").cast("double"))
+    outliers = join_summary(fares, limits, ROUTE).where("fare_amount > fare_limit")
+    return outliers.select(*TRIP_KEY, "service_type", "fare_amount", "fare_limit", "route_trips")
 
 
 def flow_rank(fact: DataFrame, damping: float = 0.85) -> DataFrame:

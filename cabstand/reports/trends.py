@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.amounts import ratio
+from cabstand.functions.amounts import decimal_sum, ratio
 from cabstand.functions.times import (
     clock_seconds,
     clock_time,
@@ -23,7 +23,7 @@ def revenue_growth(fact: DataFrame) -> DataFrame:
     The comparisons go by the calendar: if that month has no trips, the ratio is null.
     """
     months = fact.groupBy("service_type", *year_and_month()).agg(
-        F.sum("total_amount").alias("revenue")
+        decimal_sum("total_amount").alias("revenue")
     )
     by_month = Window.partitionBy("service_type").orderBy(F.expr("year * 12 + month"))
     this_year = Window.partitionBy("service_type", "year").orderBy("month")
@@ -46,7 +46,7 @@ def revenue_growth(fact: DataFrame) -> DataFrame:
 def daily_revenue(fact: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Trips and revenue of each service on every day of the years, with a seven-day mean."""
     days = fact.groupBy("service_type", day_of().alias("pickup_date")).agg(
-        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+        F.count("*").alias("trips"), decimal_sum("total_amount").alias("revenue")
     )
     week = Window.partitionBy("service_type").orderBy("pickup_date").rowsBetween(-6, 0)
     return (
@@ -72,7 +72,7 @@ def weekday_hour_demand(fact: DataFrame) -> DataFrame:
     ).agg(
         F.count("*").alias("trips"),
         F.sum("passenger_count").alias("passengers"),
-        ratio(F.sum("trip_distance"), F.sum(duration_seconds()) / 3600).alias("speed_mph"),
+        ratio(decimal_sum("trip_distance"), F.sum(duration_seconds()) / 3600).alias("speed_mph"),
     )
 
 

@@ -25,13 +25,34 @@ def get_session(
 ) -> SparkSession:
     """Return a session with adaptive execution on; ``settings`` override the defaults.
 
-    The jobs also accept any other session. They change none of its settings, and their results
-    depend on neither its time zone nor its ANSI mode.
+    The jobs also accept any other session: their results depend on neither its time zone nor its
+    ANSI mode.
     """
     builder = SparkSession.builder.appName("cabstand").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def tune_for_partitioned_tables(spark: SparkSession) -> None:
+    """Adjust two defaults that are costly with hundreds of folders, unless the session sets them.
+
+    Spark would list each folder in a task of its own, and would leave a few megabytes to one task
+    even when they go to hundreds of files. Neither setting affects any result.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    preferred = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    }
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def run_all(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that their Spark jobs share the executors."""
     with ThreadPoolExecutor(max_workers=8) as pool:

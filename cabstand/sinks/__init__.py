@@ -1 +1,4 @@
-"""Writers for Parquet folders, catalog tables, CSV files and relational databases."""
+"""Writers for Parquet folders, catalog tables, CSV files and relational databases.
+
+Parquet is written as the rows are laid out; :func:`cabstand.sinks.parquet.arrange` does that.
+"""

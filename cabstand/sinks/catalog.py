@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from cabstand import filesystem
 from cabstand.scratch import scratch_folder, unique_name, working_folder
-from cabstand.sinks.parquet import arrange
 from cabstand.sources.literals import inline_table
 
 
@@ -58,16 +57,11 @@ class Database:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
 
     def replace_table(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Create or replace a table from ``rows``, and return it as stored."""
-        arrange(rows, partition_by, cluster_by).write.saveAsTable(
-            self.qualified(table), "parquet", "overwrite", list(partition_by), path=self.path(table)
-        )
+        writer = rows.write.options(path=self.path(table), partitionOverwriteMode="static")
+        writer.saveAsTable(self.qualified(table), "parquet", "overwrite", list(partition_by))
         return self.read(table)
 
     def replace_external(
@@ -107,10 +101,9 @@ class Database:
             finally:
                 self.spark.sql(f"DROP TABLE {self.qualified(table)}")
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table, taking its columns from them by name."""
-        ordered = rows.select(*self.read(table).columns)
-        arrange(ordered, partition_by).write.insertInto(self.qualified(table))
+        rows.select(*self.read(table).columns).write.insertInto(self.qualified(table))
 
     def truncate(self, table: str) -> None:
         """Empty an unpartitioned table and keep its definition."""

@@ -8,10 +8,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cabstand import filesystem
 from cabstand.scratch import scratch_folder
+from cabstand.session import tune_for_partitioned_tables
 from cabstand.sources.literals import inline_table
 
-_SMALL_INPUT_BYTES = 8 * 2**20
-
 
 def arrange(
     rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
@@ -24,33 +23,21 @@ def arrange(
     """
     if not partition_by and not cluster_by:
         return rows
-    if partition_by and _input_bytes(rows) < _SMALL_INPUT_BYTES:
-        # Here the cost is per file, not per byte; rebalancing would leave all files to one task.
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        balanced = rows.repartition(cores, *partition_by)
-    else:
-        balanced = rows.hint("rebalance", *(partition_by or cluster_by))
+    if partition_by:
+        tune_for_partitioned_tables(rows.sparkSession)
+    balanced = rows.hint("rebalance", *(partition_by or cluster_by))
     return balanced.sortWithinPartitions(*partition_by, *cluster_by)
 
 
-def write_table(
-    rows: DataFrame,
-    folder: str,
-    partition_by: Sequence[str] = (),
-    cluster_by: Sequence[str] = (),
-    mode: str = "overwrite",
-) -> DataFrame:
-    """Write rows as Parquet and return the whole stored table, with the columns of ``rows``."""
-    arrange(rows, partition_by, cluster_by).write.parquet(folder, mode, list(partition_by))
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write rows as Parquet to a folder that doesn't exist yet, and return them as stored."""
+    rows.write.parquet(folder, partitionBy=list(partition_by))
     return read_table(rows.sparkSession, folder, rows.schema)
 
 
-def write_scratch_table(
-    rows: DataFrame, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-) -> DataFrame:
+def write_scratch_table(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """:func:`write_table` to a new folder that lasts until the application ends."""
-    folder = f"{scratch_folder(rows.sparkSession, 'table')}/{name}"
-    return write_table(rows, folder, partition_by, cluster_by)
+    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'table')}/{name}", partition_by)
 
 
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -81,16 +68,10 @@ def write_load(
 
     This makes an append safe to repeat: whatever an interrupted attempt left is overwritten.
     """
-    writer = arrange(rows, partition_by).write
+    writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(f"{folder}/load_id={load_id}", "overwrite", list(partition_by))
 
 
 def read_loads(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A table that grew by :func:`write_load`, with each row's ``load_id``."""
     return read_table(spark, folder, StructType([*schema, StructField("load_id", LongType())]))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The stored size of all that ``rows`` is computed from; huge if Spark doesn't know it."""
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(scans.apply(n).stats().sizeInBytes()) for n in range(scans.size()))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from cabstand import filesystem
 from cabstand.functions.file_names import scanned_file_sql
-from cabstand.services import Service
+from cabstand.services import Service, service_named
 from cabstand.sources.literals import inline_table
-from cabstand.sources.months import MonthlyFile
+from cabstand.sources.months import MonthlyFile, locate
 
 CSV_EXTENSIONS = (".csv.gz", ".csv")
 
@@ -28,7 +28,7 @@ _LARGEST_UNSPREAD_GZIP = 64 * 2**20
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Some CSV files: ``headers`` (file_name, header_line) and ``lines`` (file_name, line_text)."""
+    """CSV files: ``headers`` (file_name, header_line) and ``lines`` (file_name, line_text)."""
 
     headers: DataFrame
     lines: DataFrame
@@ -73,6 +73,12 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], service: Service)
     )
 
 
+def read_csv_months(spark: SparkSession, folder: str, files: Sequence[MonthlyFile]) -> CsvFiles:
+    """Those of some months of one service that ``folder`` has as CSV files."""
+    paths = locate(spark, folder, files, CSV_EXTENSIONS)
+    return read_csv_files(spark, list(paths.values()), service_named(files[0].service))
+
+
 def read_undeclared_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """Any CSV file with a header, for a first look: types are guessed, or all left as text."""
     reader = spark.read.options(header=True, escape='"', recursiveFileLookup=True)

@@ -13,17 +13,17 @@ TABLE_SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``{name}.parquet`` under its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> CsvFiles:
     """The monthly CSV files that were delivered as rows of text."""
-    return CsvFiles(read_table(spark, folder, "csv_files"), read_table(spark, folder, "csv_lines"))
+    return CsvFiles(read_input(spark, folder, "csv_files"), read_input(spark, folder, "csv_lines"))
 
 
 def read_load_queue(spark: SparkSession, folder: str) -> dict[int, MonthlyFile]:
     """The requested loads by run id, in order. There is one per request, not per trip."""
-    runs = sorted(read_table(spark, folder, "load_runs").collect())
+    runs = sorted(read_input(spark, folder, "load_runs").collect())
     return {run_id: MonthlyFile(service, year, month) for run_id, service, year, month in runs}

@@ -17,6 +17,7 @@ from cabstand.functions.file_names import file_period, file_stem, scanned_file_s
 from cabstand.operators.joins import union_all
 from cabstand.services import FIELDS, SERVICES, Service
 from cabstand.session import run_each
+from cabstand.sources.literals import inline_table
 
 _SHARED_NAMES = {
     "vendorid": "vendor_id",
@@ -46,9 +47,9 @@ def read_raw(spark: SparkSession, folder: str, service: Service) -> DataFrame:
     """One service's records under its declared schema, from the table or the monthly files."""
     if filesystem.exists(spark, table_path(folder, service)):
         return spark.read.schema(service.parquet_schema).parquet(table_path(folder, service))
-    months = filesystem.find(spark, folder, f"{service.name}/{service.name}_tripdata_*.parquet")
-    if not months:
+    if not filesystem.exists(spark, f"{folder}/{service.name}"):
         raise FileNotFoundError(f"{folder} holds no {service.name} trips")
+    months = filesystem.find(spark, folder, f"{service.name}/{service.name}_tripdata_*.parquet")
     return read_monthly_parquet(spark, [f"{folder}/{month}" for month in months], service)
 
 
@@ -58,10 +59,12 @@ def read_monthly_parquet(spark: SparkSession, paths: Sequence[str], service: Ser
     Stored types drift between months, and Parquet can't be read as a type it wasn't written in.
     Files with the same stored schema are therefore scanned together and then cast.
     """
+    if not paths:
+        return inline_table(spark, [], service.parquet_schema)
     alike = defaultdict(list)
     schemas = run_each(spark, lambda path: spark.read.parquet(path).schema, paths)
     for path, schema in zip(paths, schemas, strict=True):
-        alike[schema.simpleString()].append(path)
+        alike[schema.toDDL()].append(path)
     scans = (
         with_source_file(spark.read.schema(schema).parquet(*group), service)
         for schema, group in alike.items()

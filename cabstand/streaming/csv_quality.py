@@ -40,7 +40,7 @@ def quality_stream(lines: DataFrame, headers: DataFrame, folder: str) -> DataStr
             .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items()))
         )
         with working_folder(batch.sparkSession) as staged:
-            stored = write_table(verdicts, staged)
+            stored = write_table(verdicts, f"{staged}/verdicts")
             bad_lines = stored.where("reason IS NOT NULL").drop(*_COUNTS)
             write_load(bad_lines, f"{folder}/quarantine", batch_id)
             write_load(_per_file(stored), f"{folder}/counts", batch_id)

@@ -68,7 +68,7 @@ def hourly_pickups_stream(
     def update(batch: DataFrame, _: int) -> None:
         stored = _open_pickups(batch.sparkSession, folder)
         with working_folder(batch.sparkSession) as staged:
-            changed = write_table(batch, staged)
+            changed = write_table(batch, f"{staged}/changed")
             months = partitions_of(changed, _PICKUPS_PARTITIONING)
             touched = only_partitions(stored, _PICKUPS_PARTITIONING, months)
             rows = touched.join(changed, _ZONE_HOUR, "left_anti").unionByName(changed)

@@ -7,9 +7,10 @@ from cabstand.functions.amounts import exact_sum
 from cabstand.lake.clean import LAKE_PARTITIONING, read_lake
 from cabstand.loading.targets import read_target
 from cabstand.operators.joins import union_all
+from cabstand.plans.marts import MONTH_KEY
 from cabstand.scratch import scratch_folder
 from cabstand.services import SERVICES
-from cabstand.sources.dataset import TABLE_SCHEMAS, read_table
+from cabstand.sources.dataset import TABLE_SCHEMAS, read_input
 from cabstand.sources.trips import with_shared_names
 from cabstand.streaming import csv_quality, figures, loads
 from cabstand.streaming.arrivals import drain, watch_raw, watch_records, watch_table
@@ -22,8 +23,8 @@ def stream_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     stored = union_all(
         with_shared_names(read_target(spark, targets, s), s, "unique_row_id") for s in SERVICES
     )
-    amounts = ("fare_amount", "total_amount")
-    return stored.select("service_type", "unique_row_id", "source_file", "pickup_datetime", *amounts)
+    origin = ("service_type", "unique_row_id", "source_file")
+    return stored.select(*origin, "pickup_datetime", "fare_amount", "total_amount")
 
 
 def stream_clean_lake(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,7 @@ def stream_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     tables = scratch_folder(spark, "stream_revenue")
     drain(figures.month_revenue_stream(watch_records(spark, folder), tables))
     totals = ("total_trips", "total_passengers", "total_fare", "total_revenue")
-    return figures.read_month_revenue(spark, tables).select("year", "month", "service_type", *totals)
+    return figures.read_month_revenue(spark, tables).select(*MONTH_KEY, *totals)
 
 
 def stream_zone_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,5 +58,5 @@ def stream_csv_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Validate arriving CSV lines, and return the counts per file."""
     tables = scratch_folder(spark, "stream_quality")
     lines = watch_table(spark, f"{folder}/csv_lines.parquet", TABLE_SCHEMAS["csv_lines"])
-    drain(csv_quality.quality_stream(lines, read_table(spark, folder, "csv_files"), tables))
+    drain(csv_quality.quality_stream(lines, read_input(spark, folder, "csv_files"), tables))
     return csv_quality.read_counts(spark, tables)

@@ -1,6 +1,6 @@
 """What the warehouse queries must return, stated independently in DuckDB's SQL."""
 
-from cabstand.loading.expected_sql import WITH_BOUND_BY_POSITION
+from cabstand.loading.expected_sql import WITH_BOUND_BY_POSITION, trip_tables_from
 from cabstand.plans.expected_sql import KEY, MART_MONTH_REVENUE, WITH_TRIPS, fact_of
 
 _WITH_EXTERNAL = f"""{WITH_BOUND_BY_POSITION},
@@ -16,17 +16,7 @@ EXTERNAL_TRIP_TABLES = f"""{_WITH_EXTERNAL}
            sum(total_amount::DECIMAL(30, 6))::DOUBLE AS total_amount
     FROM external_rows GROUP BY ALL"""
 
-CSV_TO_REVENUE_MART = f"""{_WITH_EXTERNAL},
-    yellow_trips AS (
-        SELECT * EXCLUDE (service_type) RENAME (file_name AS source_file,
-               pickup_datetime AS tpep_pickup_datetime, dropoff_datetime AS tpep_dropoff_datetime)
-        FROM external_rows WHERE service_type = 'yellow'
-    ),
-    green_trips AS (
-        SELECT * EXCLUDE (service_type) RENAME (file_name AS source_file,
-               pickup_datetime AS lpep_pickup_datetime, dropoff_datetime AS lpep_dropoff_datetime)
-        FROM external_rows WHERE service_type = 'green'
-    )
+CSV_TO_REVENUE_MART = f"""{_WITH_EXTERNAL}, {trip_tables_from("external_rows")}
     SELECT * FROM ({MART_MONTH_REVENUE})"""
 
 BUILD_STAR_SCHEMA = f"""{WITH_TRIPS}

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from cabstand.functions.amounts import exact_sum
 from cabstand.functions.times import year_and_month
 from cabstand.plans.fact import (
-    FACT_CLUSTERING,
     FACT_PARTITIONING,
     PREFERENCE,
     TRIP_KEY,
-    fact_trips,
+    arranged_fact,
     with_pickup_month,
 )
 from cabstand.plans.marts import MONTH_KEY, MONTH_MART_CLUSTERING, month_revenue
-from cabstand.plans.staging import exactly_typed_sql
+from cabstand.plans.staging import lightly_typed_sql
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
 from cabstand.sinks.swap import open_table, replace_partitions
 
@@ -45,16 +44,14 @@ def merge_into_fact(valid: DataFrame, folder: str) -> Update:
     equals a full build in whatever order the records come, and merging them again changes nothing.
     """
     spark = valid.sparkSession
-    schema = with_pickup_month(fact_trips(valid)).schema
+    schema = arranged_fact(valid).schema
     months = partitions_of(with_pickup_month(valid), FACT_PARTITIONING)
     stored = open_table(spark, folder, schema, FACT_PARTITIONING)
-    incoming = valid.withColumnRenamed("payment_type", "payment_type_id").selectExpr(
-        *TRIP_KEY, *map(exactly_typed_sql, PREFERENCE)
-    )
-    rivals = only_partitions(stored, FACT_PARTITIONING, months).select(*incoming.columns)
-    merged = with_pickup_month(fact_trips(incoming.unionByName(rivals)))
-    arranged = arrange(merged, FACT_PARTITIONING, FACT_CLUSTERING)
-    previous = replace_partitions(arranged, folder, FACT_PARTITIONING)
+    competing = (*TRIP_KEY, *map(lightly_typed_sql, PREFERENCE))
+    incoming = valid.withColumnRenamed("payment_type", "payment_type_id").selectExpr(*competing)
+    rivals = only_partitions(stored, FACT_PARTITIONING, months).selectExpr(*competing)
+    merged = arranged_fact(incoming.unionByName(rivals))
+    previous = replace_partitions(merged, folder, FACT_PARTITIONING)
     table = open_table(spark, folder, schema, FACT_PARTITIONING)
     return Update([month for (month,) in months], previous, table)
 

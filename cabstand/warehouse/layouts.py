@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.times import day_of, within_days_sql
 from cabstand.services import Service
 from cabstand.sinks.catalog import Database
+from cabstand.sinks.parquet import arrange
 
 # Per layout: the columns it is partitioned by, and those each partition is sorted by.
 LAYOUTS = {
@@ -42,7 +43,7 @@ class RawTable:
         partition_by, cluster_by = LAYOUTS[layout]
         if partition_by:
             raw = raw.withColumn("pickup_date", day_of(service.column("pickup_datetime")))
-        database.replace_table(table.name, raw, partition_by, cluster_by)
+        database.replace_table(table.name, arrange(raw, partition_by, cluster_by), partition_by)
         return table
 
     @property

@@ -11,8 +11,9 @@ from cabstand.plans import dimensions, fact, marts, staging
 from cabstand.plans.staging import DEFAULT_YEARS, Years
 from cabstand.quality.suite import run_checks
 from cabstand.services import Service
-from cabstand.session import run_all
+from cabstand.session import run_all, run_each
 from cabstand.sinks.catalog import Database
+from cabstand.sinks.parquet import arrange
 from cabstand.sources.literals import inline_table
 from cabstand.sources.lookups import read_lookup
 from cabstand.sources.trips import unite
@@ -65,18 +66,7 @@ class StarSchema:
             lambda: self._publish_views(raw_tables, years),
             lambda: self._store_code_dimensions(lookups),
         )
-        tables = self.layer("marts")
-        trips, zones = tables.read("fact_trips"), tables.read("dim_zones")
-        run_all(
-            self.spark,
-            lambda: tables.replace_table("dim_vendor", dimensions.dim_vendor(trips)),
-            lambda: tables.replace_table(
-                "mart_month_revenue", marts.month_revenue(trips), (), marts.MONTH_MART_CLUSTERING
-            ),
-            lambda: tables.replace_table(
-                "mart_zones_stats", marts.zones_stats(trips, zones), (), marts.ZONE_MART_CLUSTERING
-            ),
-        )
+        self._store_summaries()
 
     def test(self) -> DataFrame:
         """Run all data tests on the published models; store the report in the layer 'audit'."""
@@ -95,9 +85,20 @@ class StarSchema:
 
     def _store_fact(self, raw_tables: Mapping[Service, str], years: Years) -> None:
         records = unite({service: self.spark.table(name) for service, name in raw_tables.items()})
-        rows = fact.with_pickup_month(fact.fact_trips(staging.valid_records(records, years)))
+        rows = fact.arranged_fact(staging.valid_records(records, years))
+        self.layer("marts").replace_table("fact_trips", rows, fact.FACT_PARTITIONING)
+
+    def _store_summaries(self) -> None:
         tables = self.layer("marts")
-        tables.replace_table("fact_trips", rows, fact.FACT_PARTITIONING, fact.FACT_CLUSTERING)
+        trips = tables.read("fact_trips")
+        by_month = marts.month_revenue(trips)
+        by_zone = marts.zones_stats(trips, tables.read("dim_zones"))
+        summaries = {
+            "dim_vendor": dimensions.dim_vendor(trips),
+            "mart_month_revenue": arrange(by_month, cluster_by=marts.MONTH_MART_CLUSTERING),
+            "mart_zones_stats": arrange(by_zone, cluster_by=marts.ZONE_MART_CLUSTERING),
+        }
+        run_each(self.spark, lambda name: tables.replace_table(name, summaries[name]), summaries)
 
     def _publish_views(self, raw_tables: Mapping[Service, str], years: Years) -> None:
         views = self.layer("staging")
