@@ -222,6 +222,7 @@ def sql(
     spark: SparkSession,
     statement: str,
     source: str,
+    lookups: str,
     parameters: dict[str, object],
     start_year: int,
     end_year: int,
@@ -229,8 +230,8 @@ def sql(
     """Run SQL over the named models of a dataset, with the code decoders as functions."""
     raw = {service: read_raw(spark, source, service) for service in SERVICES}
     models = trip_models(raw, Years(start_year, end_year))
-    lookups = (read_lookup(spark, source, name) for name in LOOKUP_SCHEMAS)
-    models |= lookup_models(models["fact_trips"], *lookups)
+    tables = (read_lookup(spark, lookups, name) for name in LOOKUP_SCHEMAS)
+    models |= lookup_models(models["fact_trips"], *tables)
     _show(run_sql(spark, statement, models, **parameters))
 
 

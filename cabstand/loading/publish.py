@@ -14,7 +14,7 @@ from cabstand.sinks.swap import new_archive, partition_path, swap_in
 from cabstand.sources.csv_files import read_csv_months
 from cabstand.sources.literals import inline_table
 from cabstand.sources.months import MonthlyFile, monthly_files
-from cabstand.sources.trips import with_source_file
+from cabstand.sources.trips import source_file_sql
 
 
 def publish_months(
@@ -67,4 +67,5 @@ def backfill(
 def read_published(spark: SparkSession, target: str, service: Service) -> DataFrame:
     """All months that were published for a service, with each row's ``source_file``."""
     months = [f"{target}/{n}" for n in filesystem.find(spark, target, f"{service.name}/*.parquet")]
-    return with_source_file(spark.read.schema(service.schema).parquet(*months), service)
+    scan = spark.read.schema(service.schema).parquet(*months)
+    return scan.selectExpr("*", f"{source_file_sql(service)} AS source_file")

@@ -9,11 +9,10 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand import filesystem
-from cabstand.functions.file_names import file_period, file_stem, scanned_file_sql
+from cabstand.functions.file_names import file_period, scanned_file_sql
 from cabstand.operators.joins import union_all
 from cabstand.services import FIELDS, SERVICES, Service
 from cabstand.session import run_each
@@ -38,45 +37,51 @@ def table_path(folder: str, service: Service) -> str:
     return f"{folder}/{service.name}_trips.parquet"
 
 
-def with_source_file(scan: DataFrame, service: Service) -> DataFrame:
-    """Tag the rows of a file scan with the monthly file that each is read from."""
-    return scan.withColumn("source_file", file_stem(F.expr(scanned_file_sql(service.name))))
+def source_file_sql(service: Service) -> str:
+    """The monthly file that a row is being read from, without its extensions."""
+    return f"substring_index({scanned_file_sql(service.name)}, '.', 1)"
 
 
 def read_raw(spark: SparkSession, folder: str, service: Service) -> DataFrame:
     """One service's records under its declared schema, from the table or the monthly files."""
+    declared = service.parquet_schema
     if filesystem.exists(spark, table_path(folder, service)):
-        return spark.read.schema(service.parquet_schema).parquet(table_path(folder, service))
-    if not filesystem.exists(spark, f"{folder}/{service.name}"):
-        raise FileNotFoundError(f"{folder} holds no {service.name} trips")
-    months = filesystem.find(spark, folder, f"{service.name}/{service.name}_tripdata_*.parquet")
-    return read_monthly_parquet(spark, [f"{folder}/{month}" for month in months], service)
+        return spark.read.schema(declared).parquet(table_path(folder, service))
+    scans = [
+        spark.read.schema(stored).parquet(paths).selectExpr(*declared_columns_sql(service, stored))
+        for paths, stored in months_by_schema(spark, folder, service).items()
+    ]
+    return union_all(scans) if scans else inline_table(spark, [], declared)
 
 
-def read_monthly_parquet(spark: SparkSession, paths: Sequence[str], service: Service) -> DataFrame:
-    """Monthly Parquet files under the service's declared schema.
+def months_by_schema(spark: SparkSession, folder: str, service: Service) -> dict[str, StructType]:
+    """A service's monthly Parquet files, as one path pattern for each schema they are stored in.
 
     Stored types drift between months, and Parquet can't be read as a type it wasn't written in.
     Files with the same stored schema are therefore scanned together and then cast.
     """
-    if not paths:
-        return inline_table(spark, [], service.parquet_schema)
+    own = f"{folder}/{service.name}"
+    if not filesystem.exists(spark, own):
+        raise FileNotFoundError(f"{folder} holds no {service.name} trips")
+    months = filesystem.find(spark, own, f"{service.name}_tripdata_*.parquet")
+    schemas = run_each(spark, lambda month: spark.read.parquet(f"{own}/{month}").schema, months)
     alike = defaultdict(list)
-    schemas = run_each(spark, lambda path: spark.read.parquet(path).schema, paths)
-    for path, schema in zip(paths, schemas, strict=True):
-        alike[schema.toDDL()].append(path)
-    scans = (
-        with_source_file(spark.read.schema(schema).parquet(*group), service)
-        for schema, group in alike.items()
-    )
-    return union_all(cast_columns(scan, service.parquet_schema) for scan in scans)
-
-
-def cast_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns in its types. Names match in any case, and absent columns are null."""
-    present = {name.lower() for name in rows.columns}
-    values = {name: F.col(name) if name in present else F.lit(None) for name in schema.names}
-    return rows.select([values[f.name].cast(f.dataType).alias(f.name) for f in schema])
+    for month, schema in zip(months, schemas, strict=True):
+        alike[schema].append(month)
+    return {f"{own}/{{{','.join(names)}}}": schema for schema, names in alike.items()}
+
+
+def declared_columns_sql(service: Service, stored: StructType) -> list[str]:
+    """The select list that gives a scan of monthly files the service's declared Parquet schema.
+
+    Names match in any case, absent columns are null, and ``source_file`` comes from the path.
+    """
+    values = {name.lower(): f"`{name}`" for name in stored.names}
+    values["source_file"] = source_file_sql(service)
+    return [
+        f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
+        for field in service.parquet_schema
+    ]
 
 
 def shared_columns_sql(service: Service, available: Sequence[str]) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cabstand import filesystem
 from cabstand.services import SERVICES, Service
-from cabstand.sources.trips import table_path, unite, with_source_file
+from cabstand.sources.trips import declared_columns_sql, months_by_schema, table_path, unite
 
 
 def watch_table(
@@ -29,18 +29,20 @@ def watch_raw(
     """A service's records under its declared schema, from its table or its landing folder.
 
     Monthly files may land anywhere below ``{folder}/{service}/``, and must appear in one step. The
-    column ``delivery`` tells apart files of the same name in different places.
+    column ``delivery`` tells apart files of the same name in different places. A stream has one
+    stored schema: that of the months which lie in the folder when it starts, else the declared one.
     """
-    schema = service.parquet_schema
+    declared = service.parquet_schema
     if filesystem.exists(spark, table_path(folder, service)):
-        table = watch_table(spark, table_path(folder, service), schema, files_per_batch)
+        table = watch_table(spark, table_path(folder, service), declared, files_per_batch)
         return table.withColumn("delivery", F.lit(""))
     filesystem.make_folder(spark, f"{folder}/{service.name}")
-    files = _reader(spark, schema, files_per_batch).parquet(
+    stored = next(iter(months_by_schema(spark, folder, service).values()), declared)
+    files = _reader(spark, stored, files_per_batch).parquet(
         f"{folder}/{service.name}", recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    place = F.substring_index("_metadata.file_path", f"/{service.name}_tripdata_", 1)
-    return with_source_file(files, service).withColumn("delivery", place)
+    place = f"substring_index(_metadata.file_path, '/{service.name}_tripdata_', 1)"
+    return files.selectExpr(*declared_columns_sql(service, stored), f"{place} AS delivery")
 
 
 def watch_records(

@@ -12,7 +12,7 @@ from cabstand.services import Service
 from cabstand.sinks.catalog import Database
 from cabstand.sources.csv_binding import good_lines_sql
 from cabstand.sources.csv_files import LINE_OPTIONS, LINE_SCHEMA
-from cabstand.sources.trips import table_path
+from cabstand.sources.trips import declared_columns_sql, months_by_schema, table_path
 
 
 def external_name(service: Service) -> str:
@@ -44,14 +44,20 @@ def define_csv_table(
 
 
 def define_parquet_table(database: Database, folder: str, service: Service) -> str:
-    """Name the service's raw table, or else its published months; return the qualified name."""
-    name, table = f"{service.name}_trips", table_path(folder, service)
-    if filesystem.exists(database.spark, table):
+    """Name the service's raw table, or else the monthly files it has now; return the name."""
+    spark, name = database.spark, f"{service.name}_trips"
+    if filesystem.exists(spark, table := table_path(folder, service)):
         database.replace_external(name, table, "parquet", service.parquet_schema)
-    else:
-        months = f"{folder}/{service.name}/{service.name}_tripdata_*.parquet"
-        database.replace_external(name, months, "parquet", service.schema)
-    return database.qualified(name)
+        return database.qualified(name)
+    scans = []
+    for number, (paths, stored) in enumerate(months_by_schema(spark, folder, service).items()):
+        database.replace_external(f"{name}_{number}", paths, "parquet", stored)
+        columns = ", ".join(declared_columns_sql(service, stored))
+        scans.append(f"SELECT {columns} FROM {database.qualified(name)}_{number}")
+    if not scans:
+        raise FileNotFoundError(f"{folder} holds no monthly Parquet files of {service.name} trips")
+    database.replace_view(f"{name}_monthly", " UNION ALL ".join(scans))
+    return database.qualified(f"{name}_monthly")
 
 
 def preview(table: DataFrame, rows: int = 10) -> DataFrame:
