@@ -7,6 +7,8 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from cabstand.commands import COMMANDS, RECORD_STREAMS, named_queries
 from cabstand.lake.upkeep import TARGET_FILE_BYTES
 from cabstand.loading.database import DEFAULT_TABLE
@@ -68,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        command(get_session(), **options)
+        command(SparkSession.getActiveSession() or get_session(), **options)
     except (LoadError, QualityError, FileNotFoundError, ValueError) as error:
         log.error("%s failed: %s", command.__name__, error)
         return 1

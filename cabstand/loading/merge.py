@@ -120,8 +120,8 @@ def _insert_new(database: Database, service: Service, incoming: DataFrame, by_da
     if by_day:
         incoming = incoming.withColumn("pickup_date", day_of(service.column("pickup_datetime")))
         stored = possible_matches(stored, incoming, service, "pickup_date", day_of)
-    new_rows = rows_to_insert(incoming, stored, "unique_row_id", "arrival")
-    database.append(target, arrange(new_rows, partition_by))
+    with rows_to_insert(incoming, stored, "unique_row_id", "arrival") as new_rows:
+        database.append(target, arrange(new_rows, partition_by))
 
 
 def _target(service: Service) -> str:

@@ -27,11 +27,12 @@ def insert_new_trips(raw: DataFrame, service: Service, folder: str, load_id: int
             "pickup_month": month_start(service.column("pickup_datetime")),
         }
     )
-    earlier = read_target(raw.sparkSession, folder, service).where(F.col("load_id") < load_id)
-    stored = possible_matches(earlier, incoming, service, "pickup_month", month_start)
-    new_rows = rows_to_insert(incoming, stored, "unique_row_id", "arrival")
-    arranged = arrange(new_rows.select(*_schema(service).names), _PARTITIONING)
-    write_load(arranged, _table(folder, service), load_id, _PARTITIONING)
+    stored = read_target(raw.sparkSession, folder, service).where(F.col("load_id") < load_id)
+    if load_id > 0:
+        stored = possible_matches(stored, incoming, service, "pickup_month", month_start)
+    with rows_to_insert(incoming, stored, "unique_row_id", "arrival") as new_rows:
+        arranged = arrange(new_rows.select(*_schema(service).names), _PARTITIONING)
+        write_load(arranged, _table(folder, service), load_id, _PARTITIONING)
 
 
 def read_target(spark: SparkSession, folder: str, service: Service) -> DataFrame:

@@ -1,26 +1,68 @@
 """Connected components of a graph of any size."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import join_summary
 from cabstand.scratch import materialize
 
+# With Arrow's default batches, a task holds a million links at a time.
+_BATCHES_PER_CHUNK = 100
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label each linked ``node`` with the least node of its ``component``.
 
-    ``links`` has two columns of one orderable type. A component's least node gets no row.
+    ``links`` has two columns of integer ids. Each task first merges the links of one range of ids,
+    which leaves little to do if nodes that lie close together are numbered close together. The
+    pieces are then joined across tasks, in a number of passes that grows with the logarithm of the
+    longest chain of pieces.
+    """
+    by_id = materialize(links.toDF("a", "b")).orderBy("a")
+    pieces = materialize(_merged_within_tasks(by_id))
+    nodes = pieces.groupBy("node").agg(F.min("piece").alias("least_piece"))
+    touching = join_summary(pieces, nodes, "node").where("piece > least_piece")
+    stars = _as_stars(touching.selectExpr("piece AS node", "least_piece AS other").distinct())
+    labelled = nodes.join(stars.toDF("least_piece", "centre"), "least_piece", "left")
+    return labelled.selectExpr("node", "coalesce(centre, least_piece) AS component")
+
+
+def _merged_within_tasks(links: DataFrame) -> DataFrame:
+    """Each ``node`` of each chunk of links, with the least node of its ``piece`` in that chunk."""
+
+    # A nested function travels with the task, so the executors don't need this package.
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            ends = np.concatenate(pa.Table.from_batches(chunk).columns, dtype=np.int64)
+            nodes, positions = np.unique(ends, return_inverse=True)
+            a, b = positions.reshape(2, -1)
+            parent = np.arange(len(nodes))
+            while (a != b).any():
+                np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+                while (parent[parent] != parent).any():
+                    parent = parent[parent]
+                a, b = parent[a], parent[b]
+            yield pa.record_batch([nodes, nodes[parent]], names=["node", "piece"])
+
+    return links.mapInArrow(merge, "node bigint, piece bigint")
+
+
+def _as_stars(edges: DataFrame) -> DataFrame:
+    """Relink edges from a ``node`` to a lesser ``other`` until each leads to its component's least.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). A chain of n nodes takes about log n passes, the number of edges
-    never grows, and no node's neighbours are gathered in one place.
+    MapReduce and Beyond" (2014). The number of edges never grows, and no node's neighbours are
+    gathered in one place.
     """
-    pairs = links.toDF("a", "b").where("a <> b")
-    edges = materialize(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS other"))
+    edges = materialize(edges)
     while not _forms_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("other", "component")
+    return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,18 +1,25 @@
 """The rows that a series of insert-only merges would add to a table."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import join_summary
+from cabstand.scratch import working_copy
 
 
-def rows_to_insert(incoming: DataFrame, stored: DataFrame, key: str, arrival: str) -> DataFrame:
-    """Keep the incoming rows whose key is neither stored nor part of an earlier arrival.
+@contextmanager
+def rows_to_insert(
+    incoming: DataFrame, stored: DataFrame, key: str, arrival: str
+) -> Iterator[DataFrame]:
+    """Lend the incoming rows whose key is neither stored nor part of an earlier arrival.
 
     ``arrival`` numbers the batches. Merging them one after another would insert, for each new
     key, all its rows in the first batch that has it. That is worked out for all batches at
     once, so the stored keys are read once rather than once per batch. Only keys that are claimed
-    twice take part in the join, and these are few unless a batch is loaded again.
+    twice take part in the join. They are written out first: Spark then knows their size, and if
+    they are few, as they are unless a batch is loaded again, it doesn't shuffle the rows at all.
     """
     claims = incoming.select(key, arrival, F.lit(False).alias("is_stored")).unionByName(
         stored.select(key, F.lit(True).alias("is_stored")), allowMissingColumns=True
@@ -27,4 +34,5 @@ def rows_to_insert(incoming: DataFrame, stored: DataFrame, key: str, arrival: st
         .where("first_arrival < last_arrival OR (is_stored AND first_arrival IS NOT NULL)")
     )
     too_late = F.expr(f"{key} = contested_key AND (is_stored OR {arrival} > first_arrival)")
-    return join_summary(incoming, contested, too_late, "left_anti")
+    with working_copy(contested) as sized:
+        yield incoming.join(sized, too_late, "left_anti")

@@ -9,6 +9,7 @@ from cabstand.operators.components import connected_components
 from cabstand.operators.joins import join_summary
 from cabstand.plans.fact import KEY_BY_VARIETY, ROUTE, TRIP_KEY
 from cabstand.scratch import materialize
+from cabstand.services import SERVICE_NAMES
 
 _BLOCK = ("vendor_id", *ROUTE)
 
@@ -20,13 +21,14 @@ _CELLS_PER_TILE = 100
 def repeated_trips(valid: DataFrame) -> DataFrame:
     """Each trip with several records: their number, services and files, and the range of totals.
 
-    The sets hold one entry per service and per monthly file, however many copies there are.
+    The set holds one entry per monthly file, however many copies there are.
     """
+    in_service = [F.bool_or(F.col("service_type") == name).cast("bigint") for name in SERVICE_NAMES]
     return (
         valid.groupBy(*KEY_BY_VARIETY)
         .agg(
             F.count("*").alias("copies"),
-            F.size(F.collect_set("service_type")).cast("bigint").alias("services"),
+            sum(in_service).alias("services"),
             F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
             F.min("total_amount").cast("double").alias("min_total"),
             F.max("total_amount").cast("double").alias("max_total"),
@@ -70,17 +72,17 @@ def near_duplicates(trips: DataFrame, seconds: int = 10) -> DataFrame:
     )
     cells = materialize(_in_cells(_with_possible_partner(timed, seconds), seconds))
     components = connected_components(_linked_cells(cells, seconds))
-    labelled = cells.join(components, F.col("cell") == F.col("node"), "left").select(
-        "cell", "trips", F.coalesce("component", "cell").alias("component")
+    labelled = materialize(
+        cells.join(components, "node", "left")
+        .where("component IS NOT NULL OR size(trips) > 1")
+        .select(*_BLOCK, "trips", F.coalesce("component", "node").alias("component"))
     )
-    groups = (
-        labelled.groupBy("component")
-        .agg(F.min(F.array_min("trips")).alias("first"), F.sum(F.size("trips")).alias("group_size"))
-        .where("group_size > 1")
+    groups = labelled.groupBy("component").agg(
+        F.min(F.array_min("trips")).alias("first"), F.sum(F.size("trips")).alias("group_size")
     )
     return (
         join_summary(labelled, groups, "component")
-        .selectExpr("cell.*", "inline(trips)", "first", "group_size")
+        .selectExpr(*_BLOCK, "inline(trips)", "first", "group_size")
         .selectExpr(
             *TRIP_KEY,
             "first.pickup_datetime AS group_pickup",
@@ -111,21 +113,24 @@ def _with_possible_partner(timed: DataFrame, seconds: int) -> DataFrame:
 
 
 def _in_cells(timed: DataFrame, seconds: int) -> DataFrame:
+    """One row per cell with its ``trips``, numbered in ``node`` so that neighbours lie close."""
     x, y = (F.floor(F.col(time) / (seconds + 1)) for time in ("start", "stop"))
-    cell = F.struct(x.alias("x"), y.alias("y"), *_BLOCK).alias("cell")
     trip = F.struct("start", "stop", "pickup_datetime", "dropoff_datetime")
-    return timed.groupBy(cell).agg(F.collect_list(trip).alias("trips"))
+    return (
+        timed.groupBy(x.alias("x"), y.alias("y"), *_BLOCK)
+        .agg(F.collect_list(trip).alias("trips"))
+        .orderBy(*_BLOCK, "x", "y")
+        .withColumn("node", F.monotonically_increasing_id())
+    )
 
 
 def _linked_cells(cells: DataFrame, seconds: int) -> DataFrame:
-    block = ", ".join(f"cell.{name}" for name in _BLOCK)
-    around = ", ".join(
-        f"struct(cell.x + {dx} AS x, cell.y + {dy} AS y, {block})" for dx, dy in _NEIGHBOURS
-    )
+    around = ", ".join(f"struct(x + {dx} AS x, y + {dy} AS y)" for dx, dy in _NEIGHBOURS)
+    seeking = cells.selectExpr("node", "trips", *_BLOCK, f"inline(array({around}))").alias("own")
+    adjacent = " AND ".join(f"own.{name} <=> other.{name}" for name in ("x", "y", *_BLOCK))
     close = f"abs(a.start - b.start) <= {seconds} AND abs(a.stop - b.stop) <= {seconds}"
     return (
-        cells.selectExpr("cell", "trips", f"explode(array({around})) AS neighbour")
-        .join(cells.toDF("neighbour", "others"), "neighbour")
-        .where(f"exists(trips, a -> exists(others, b -> {close}))")
-        .select("cell", "neighbour")
+        seeking.join(cells.alias("other"), F.expr(adjacent))
+        .where(f"exists(own.trips, a -> exists(other.trips, b -> {close}))")
+        .select("own.node", "other.node")
     )

@@ -47,9 +47,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the copy is columnar and has a known size, so later steps prune it and
     choose their joins by what it really holds.
     """
-    folder = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _copy(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a lasting stream piles nothing up."""
+    with working_folder(rows.sparkSession) as folder:
+        yield _copy(rows, folder)
+
+
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:

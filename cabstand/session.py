@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The application has one user, and isolated class loaders slow down compiling each plan.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

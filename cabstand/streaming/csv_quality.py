@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cabstand.scratch import working_folder
-from cabstand.sinks.parquet import read_loads, write_load, write_table
+from cabstand.scratch import working_copy
+from cabstand.sinks.parquet import read_loads, write_load
 from cabstand.sources.csv_binding import bind_by_name
 from cabstand.sources.csv_files import CsvFiles
 from cabstand.streaming.arrivals import checkpointed
@@ -39,8 +39,7 @@ def quality_stream(lines: DataFrame, headers: DataFrame, folder: str) -> DataStr
             .groupBy("file_name", "reason", "column_name", *evidence)
             .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items()))
         )
-        with working_folder(batch.sparkSession) as staged:
-            stored = write_table(verdicts, f"{staged}/verdicts")
+        with working_copy(verdicts) as stored:
             bad_lines = stored.where("reason IS NOT NULL").drop(*_COUNTS)
             write_load(bad_lines, f"{folder}/quarantine", batch_id)
             write_load(_per_file(stored), f"{folder}/counts", batch_id)

@@ -9,8 +9,8 @@ from cabstand.functions.amounts import exact_sum
 from cabstand.functions.times import hour_start, month_start
 from cabstand.plans.marts import MONTH_MART_SCHEMA
 from cabstand.plans.staging import DEFAULT_YEARS, Years, valid_records
-from cabstand.scratch import working_folder
-from cabstand.sinks.parquet import arrange, only_partitions, partitions_of, write_table
+from cabstand.scratch import working_copy
+from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
 from cabstand.sinks.swap import open_table, replace_partitions
 from cabstand.streaming.arrivals import checkpointed
 from cabstand.warehouse.incremental import MART_PARTITIONING, merge_into_fact, refresh_month_mart
@@ -67,8 +67,7 @@ def hourly_pickups_stream(
 
     def update(batch: DataFrame, _: int) -> None:
         stored = _open_pickups(batch.sparkSession, folder)
-        with working_folder(batch.sparkSession) as staged:
-            changed = write_table(batch, f"{staged}/changed")
+        with working_copy(batch) as changed:
             months = partitions_of(changed, _PICKUPS_PARTITIONING)
             touched = only_partitions(stored, _PICKUPS_PARTITIONING, months)
             rows = touched.join(changed, _ZONE_HOUR, "left_anti").unionByName(changed)

@@ -43,13 +43,10 @@ def test_rows_to_insert_equals_merging_batch_by_batch(spark):
         known |= {key for key, _ in batch}
         expected += batch
 
-    found = rows_to_insert(
-        inline_table(spark, incoming, "key int, arrival int"),
-        inline_table(spark, zip(stored), "key int"),
-        "key",
-        "arrival",
-    )
-    assert rows(found) == sorted(expected)
+    batches = inline_table(spark, incoming, "key int, arrival int")
+    table = inline_table(spark, zip(stored), "key int")
+    with rows_to_insert(batches, table, "key", "arrival") as found:
+        assert rows(found) == sorted(expected)
 
 
 def test_values_at_ranks_equal_those_of_the_sorted_group(spark):
@@ -64,15 +61,18 @@ def test_values_at_ranks_equal_those_of_the_sorted_group(spark):
     ]
 
 
-def test_components_follow_long_chains_stars_and_cycles(spark):
-    chain = random.Random(6).sample(range(100, 140), 40)
+@pytest.mark.parametrize("links_per_batch", [10_000, 1], ids=["one chunk", "several chunks"])
+def test_components_follow_long_chains_stars_and_cycles(spark, links_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
+    chain = random.Random(6).sample(range(100, 350), 250)
     links = [
         *zip(chain, chain[1:]),
         *((9, leaf) for leaf in range(5, 9)),
         *[(1, 2), (2, 3), (3, 1), (1, 2), (50, 50)],
     ]
-    found = connected_components(inline_table(spark, links, "a int, b int"))
-    members = {1: range(2, 4), 5: range(6, 10), 100: range(101, 140)}
+    found = connected_components(inline_table(session, links, "a int, b int"))
+    members = {1: range(1, 4), 5: range(5, 10), 50: [50], 100: range(100, 350)}
     assert rows(found) == [(node, least) for least in members for node in members[least]]
 
 
