@@ -24,7 +24,7 @@ from cabstand.warehouse.layouts import LAYOUTS
 log = logging.getLogger("cabstand")
 
 _POSITIONAL = {
-    "job": {"choices": ["merge", *RECORD_STREAMS], "help": "the table to keep current"},
+    "job": {"choices": ["merge", "merge-csv", *RECORD_STREAMS], "help": "what to keep current"},
     "statement": {"help": "SQL text; write parameters as :name"},
     "query_name": {"choices": named_queries(), "metavar": "NAME", "help": "see 'cabstand list'"},
 }

@@ -19,7 +19,7 @@ from cabstand.loading.publish import backfill
 from cabstand.loading.quarantine import load_with_quarantine
 from cabstand.loading.upsert import upsert_trips
 from cabstand.plans.sql import lookup_models, run_sql, trip_models
-from cabstand.plans.staging import Years
+from cabstand.plans.staging import Years, valid_records
 from cabstand.products import catalogue
 from cabstand.quality.profiles import schema_report
 from cabstand.quality.suite import require_no_errors
@@ -34,6 +34,7 @@ from cabstand.sources.months import MonthlyFile, monthly_files
 from cabstand.sources.trips import read_raw, with_shared_names
 from cabstand.streaming import figures, loads
 from cabstand.streaming.arrivals import drain, watch_raw, watch_records
+from cabstand.warehouse import incremental
 from cabstand.warehouse.build import build_from_csv, build_from_parquet
 from cabstand.warehouse.external import preview
 from cabstand.warehouse.layouts import RawTable
@@ -177,6 +178,22 @@ def build(
     require_no_errors(report)
 
 
+def refresh(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    service: str,
+    year: int,
+    months: str,
+    start_year: int,
+    end_year: int,
+) -> None:
+    """Merge months of raw Parquet trips into a fact and its revenue mart, and show what changed."""
+    records = _records_of(spark, source, monthly_files(service, year, months))
+    valid = valid_records(records, Years(start_year, end_year))
+    _show(incremental.mart_changes(incremental.refresh(valid, target)))
+
+
 def clean(spark: SparkSession, source: str, lake: str, year: int, services: Sequence[str]) -> None:
     """Clean a year of raw Parquet trips and append them to the partitioned lake."""
     _show(service_report(append_year(spark, source, lake, year, services)))
@@ -195,10 +212,12 @@ def compact(spark: SparkSession, lake: str, target_bytes: int) -> None:
     _show(upkeep.compact(spark, lake, target_bytes))
 
 
-def stream(spark: SparkSession, job: str, source: str, target: str, watch: bool) -> None:
-    """Bring a table up to date with the Parquet files that have arrived since the last run."""
+def stream(spark: SparkSession, job: str, source: str, target: str, name: str, watch: bool) -> None:
+    """Bring a table up to date with the monthly files that have arrived since the last run."""
     if job == "merge":
         writers = [loads.merge_stream(watch_raw(spark, source, s), s, target) for s in SERVICES]
+    elif job == "merge-csv":
+        writers = [loads.csv_merge_stream(Database.create(spark, f"{name}_merged", target), source)]
     else:
         writers = [RECORD_STREAMS[job](watch_records(spark, source), target)]
     if watch:
@@ -254,6 +273,7 @@ COMMANDS = (
     upsert,
     store,
     build,
+    refresh,
     clean,
     reload,
     compact,

@@ -11,6 +11,14 @@ def scanned_file_sql(service: str) -> str:
     return f"concat('{prefix}', substring_index({rest}, '/', 1))"
 
 
+def own_file(period: str) -> Column:
+    """The name, or its beginning, that a row's ``service_type`` gives its file of a ``period``.
+
+    Within one service's scan this is a constant, so a comparison with it reaches the files.
+    """
+    return F.concat("service_type", F.lit(f"_tripdata_{period}"))
+
+
 def file_stem(name: Column | str) -> Column:
     """The name without its extensions."""
     return F.substring_index(name, ".", 1)

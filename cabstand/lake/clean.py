@@ -7,9 +7,10 @@ marts' on purpose.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabstand.functions.file_names import file_period
+from cabstand.functions.file_names import own_file
 from cabstand.functions.times import within_years_sql
 from cabstand.services import SERVICE_NAMES, service_named
 from cabstand.sinks.parquet import arrange
@@ -54,7 +55,7 @@ def standardize(records: DataFrame) -> DataFrame:
 def clean_trips(records: DataFrame, year: int = LAKE_YEAR) -> DataFrame:
     """The lake's rows: the plausible records of the year's files whose pickup is in that year."""
     kept = (
-        records.where(file_period().startswith(f"{year:04d}-"))
+        records.where(F.col("source_file").startswith(own_file(f"{year:04d}-")))
         .where(within_years_sql("pickup_datetime", year, year))
         .where("trip_distance > 0 AND fare_amount >= 0 AND passenger_count > 0")
         .where("dropoff_datetime >= pickup_datetime")

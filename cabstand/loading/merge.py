@@ -19,7 +19,9 @@ from cabstand.loading.intake import take_in
 from cabstand.loading.outcomes import Outcome, load_by_service
 from cabstand.loading.targets import possible_matches
 from cabstand.operators.insert_only import rows_to_insert
-from cabstand.services import Service
+from cabstand.operators.joins import union_all
+from cabstand.plans.fact import TRIP_KEY
+from cabstand.services import SERVICES, Service
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.csv_files import land_csv_files
 from cabstand.sinks.parquet import arrange
@@ -27,6 +29,9 @@ from cabstand.sources.csv_binding import bind_by_position
 from cabstand.sources.csv_files import CsvFiles, read_lines
 from cabstand.sources.literals import inline_table
 from cabstand.sources.months import MonthlyFile
+from cabstand.sources.trips import with_shared_names
+
+Merge = Callable[[Database, str, Sequence[MonthlyFile]], list[Outcome]]
 
 
 @dataclass(frozen=True)
@@ -61,15 +66,20 @@ def staged_merge(database: Database, source: str, files: Sequence[MonthlyFile])
 def partitioned_merge(
     database: Database, delivered: CsvFiles, lake: str, files: Sequence[MonthlyFile]
 ) -> list[Outcome]:
-    """Land files in the lake as plain CSV, and merge them into tables partitioned by pickup day.
+    """Land files in the lake as plain CSV, and :func:`merge_into_days` from there."""
+    land_csv_files(delivered.only(files), lake, gzip=False)
+    return merge_into_days(database, lake, files)
+
+
+def merge_into_days(database: Database, source: str, files: Sequence[MonthlyFile]) -> list[Outcome]:
+    """Merge files into tables partitioned by pickup day, by a fingerprint without the amounts.
 
-    The fingerprint leaves out the amounts, so a corrected fare is ignored. So are surplus fields.
+    A corrected fare is therefore ignored. So are surplus fields.
     """
-    land_csv_files(delivered.only(files), lake, gzip=False)
 
     def merge(service: Service, own: list[MonthlyFile]) -> dict[MonthlyFile, Outcome]:
         with database.temporary_table(_staging_schema(service)) as staging:
-            return _merge(database, lake, service, own, staging, _PARTITIONED)
+            return _merge(database, source, service, own, staging, _PARTITIONED)
 
     return load_by_service(database.spark, files, merge)
 
@@ -81,6 +91,14 @@ def read_merged(database: Database, service: Service) -> DataFrame:
     return database.read(_target(service))
 
 
+def merged_trips(database: Database) -> DataFrame:
+    """Both services' targets as one table of each row's origin, identity and main measures."""
+    tags = ("unique_row_id", "filename")
+    stored = union_all(with_shared_names(read_merged(database, s), s, *tags) for s in SERVICES)
+    measures = ("passenger_count", "trip_distance", "fare_amount", "total_amount")
+    return stored.select("service_type", *tags, *TRIP_KEY, *measures)
+
+
 def _merge(
     database: Database,
     source: str,

@@ -11,6 +11,11 @@ from cabstand.sinks.swap import new_archive, swap_in
 from cabstand.sources.csv_binding import bind_by_name
 from cabstand.sources.csv_files import CsvFiles
 
+_TABLES = {
+    "trips": ("line_id", "file_name", "service_type", *FIELDS),
+    "quarantine": ("line_id", "file_name", "reason", "column_name", "line_text"),
+}
+
 
 def load_with_quarantine(files: CsvFiles, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write the typed good lines to ``trips`` and the bad ones to ``quarantine``; return both.
@@ -20,11 +25,6 @@ def load_with_quarantine(files: CsvFiles, folder: str) -> tuple[DataFrame, DataF
     or in neither. The tables replace earlier ones.
     """
     spark = files.lines.sparkSession
-    origin = [name for name in files.lines.columns if name != "line_text"]
-    tables = {
-        "trips": [*origin, "service_type", *FIELDS],
-        "quarantine": [*origin, "reason", "column_name", "line_text"],
-    }
     routed = bind_by_name(files).withColumns(
         {
             "table": F.expr("IF(reason IS NULL, 'trips', 'quarantine')"),
@@ -34,11 +34,11 @@ def load_with_quarantine(files: CsvFiles, folder: str) -> tuple[DataFrame, DataF
     archive = new_archive(folder)
     with working_folder(spark, folder) as staged:
         routed.write.parquet(staged, "append", ["table"])
-        for name in tables:
+        for name in _TABLES:
             filesystem.make_folder(spark, f"{staged}/table={name}")
             swap_in(spark, f"{staged}/table={name}", folder, name, archive)
     trips, quarantine = (
         read_table(spark, f"{folder}/{name}", routed.select(*columns).schema)
-        for name, columns in tables.items()
+        for name, columns in _TABLES.items()
     )
     return trips, quarantine

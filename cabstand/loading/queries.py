@@ -82,7 +82,7 @@ def staged_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     with working_folder(spark) as source:
         land_csv_files(read_deliveries(spark, folder).only(files), source, gzip=False)
         _report(spark, "merge_runs", merge.staged_merge(targets, source, files))
-    return _merged_trips(targets)
+    return merge.merged_trips(targets)
 
 
 def partitioned_merge_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ def partitioned_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     lake = scratch_folder(spark, "lake")
     outcomes = merge.partitioned_merge(targets, read_deliveries(spark, folder), lake, files)
     _report(spark, "merge_runs", outcomes)
-    return _merged_trips(targets)
+    return merge.merged_trips(targets)
 
 
 def merge_load_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,11 +144,4 @@ def csv_table_definitions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, name: str, outcomes: Sequence[Outcome]) -> DataFrame:
-    return report(name, outcome_table(spark, outcomes).coalesce(1))
-
-
-def _merged_trips(targets: Database) -> DataFrame:
-    tags = ("unique_row_id", "filename")
-    stored = union_all(with_shared_names(merge.read_merged(targets, s), s, *tags) for s in SERVICES)
-    measures = ("passenger_count", "trip_distance", "fare_amount", "total_amount")
-    return stored.select("service_type", *tags, *TRIP_KEY, *measures)
+    return report(name, outcome_table(spark, outcomes))

@@ -42,7 +42,9 @@ def work_queue(
     # A month that is requested again in the batch finds all its fingerprints taken.
     first_run = {file.stem: run_id for run_id, file in reversed(runs.items())}
     order = inline_table(spark, first_run.items(), "source_file string, arrival bigint")
-    requested = {service: raw[service].join(F.broadcast(order), "source_file") for service in raw}
+    # Unlike the join, the filter reaches the scan and spares it the other months.
+    is_requested = F.col("source_file").isin(list(first_run))
+    requested = {s: raw[s].where(is_requested).join(F.broadcast(order), "source_file") for s in raw}
     run_each(spark, lambda s: insert_new_trips(requested[s], s, folder, load_id), raw)
 
     written = (read_target(spark, folder, s).where(F.col("load_id") == load_id) for s in raw)

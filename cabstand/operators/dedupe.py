@@ -1,18 +1,24 @@
 """One row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def least_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], never_null: Collection[str] = ()
+) -> DataFrame:
     """Keep, per key, the row that is least by ``order_by``, nulls last; null keys are equal.
 
     The result has the key and ordering columns, so there are no ties to break. It is an
     aggregate, not a window: each task sends on one row per key, however many copies it read.
-    Spark sorts by the keys to do so, which is fastest with the most varied key first.
+    Spark sorts by the keys to do so, which is fastest with the most varied key first. Nulls are
+    ranked last by a flag, which the columns in ``never_null`` can do without.
     """
-    ranking = ", ".join(f"isnull({name}) AS {name}_is_null, {name}" for name in order_by)
+    ranking = ", ".join(
+        name if name in never_null else f"isnull({name}) AS {name}_is_null, {name}"
+        for name in order_by
+    )
     least = rows.groupBy(*keys).agg(F.expr(f"min(struct({ranking}))").alias("least"))
     return least.select(*keys, *(f"least.{name}" for name in order_by))

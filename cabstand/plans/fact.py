@@ -33,6 +33,8 @@ PREFERENCE = (
     "store_and_fwd_flag",
 )
 
+_FILLED_IN_VALID_RECORDS = PREFERENCE[: PREFERENCE.index("tip_amount")]
+
 FACT_COLUMNS = (
     "trip_id",
     "vendor_id",
@@ -76,7 +78,7 @@ def distinct_trips(valid: DataFrame, *columns: str) -> DataFrame:
     deciding = PREFERENCE[: max((PREFERENCE.index(name) + 1 for name in columns), default=0)]
     records = valid.withColumnRenamed("payment_type", "payment_type_id")
     if len(deciding) > 1:
-        trips = least_per_key(records, KEY_BY_VARIETY, deciding)
+        trips = least_per_key(records, KEY_BY_VARIETY, deciding, _FILLED_IN_VALID_RECORDS)
     else:
         # Unlike the least text, a flag can be aggregated in a hash table, without sorting.
         is_green = F.bool_or(F.col("service_type") == GREEN.name)

@@ -1,6 +1,8 @@
 """Data tests. Each returns its violations, so no rows means that it passes."""
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +36,10 @@ def unaccepted_values(
 
     Nulls pass. All columns are tested in one scan, and counted apart for each group of ``by``.
     """
-    bad = [
-        F.when(~F.col(name).isin(list(values)), F.col(name).cast("string")).alias(name)
-        for name, values in accepted.items()
-    ]
-    return _value_counts(rows.select(*by, *bad), by, "bad_value")
+    is_bad = {name: ~F.col(name).isin(list(values)) for name, values in accepted.items()}
+    bad = [F.when(is_bad[name], F.col(name).cast("string")).alias(name) for name in accepted]
+    offenders = rows.where(reduce(operator.or_, is_bad.values()))
+    return _value_counts(offenders.select(*by, *bad), by, "bad_value")
 
 
 def orphaned_keys(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ below one, so a later filter reuses the values instead of parsing the line again
 keep each generated method small enough for the JVM to compile, which more than doubles the speed.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -44,26 +44,17 @@ def bind_by_name(files: CsvFiles) -> DataFrame:
     has the lines' columns, ``service_type``, all trip fields, ``reason``, and in ``column_name``
     the header name of the leftmost bad value.
     """
-    kept = [*files.lines.columns, "service_type"]
-    reordered = ", ".join(f"get(fields, get(positions, {at}))" for at in range(len(FIELDS)))
-    bad_positions = ", ".join(
-        f"IF({is_bad}, get(positions, {at}), NULL)" for at, is_bad in enumerate(_ill_formed(FIELDS))
-    )
+    bad_positions = ", ".join(f"IF({_is_ill_formed(name)}, {name}_at, NULL)" for name in FIELDS)
     return (
         split_lines(files.lines)
         .join(_field_positions(files.headers), "file_name")
-        .selectExpr(
-            *kept,
-            "names",
-            "positions",
-            "size(fields) > size(names) AS surplus",
-            f"array({reordered}) AS fields",
-        )
+        .selectExpr("*", *(f"get(fields, {name}_at) AS {name}_text" for name in FIELDS))
         .selectExpr("*", _typed_fields({name: kind for name, (kind, _) in FIELDS.items()}))
         .selectExpr("*", _UNPACK)
-        .selectExpr("*", f"array_min(array({bad_positions})) AS bad_at")
+        .selectExpr("*", f"least({bad_positions}) AS bad_at", "size(fields) > width AS surplus")
         .selectExpr(
-            *kept,
+            *files.lines.columns,
+            "service_type",
             *FIELDS,
             "IF(surplus, 'surplus_fields', IF(bad_at IS NULL, NULL, 'bad_value')) AS reason",
             "IF(surplus, NULL, get(names, bad_at)) AS column_name",
@@ -99,18 +90,19 @@ def _positional_steps(service: Service, ignore_surplus: bool) -> list[list[str]]
     defects = {
         "missing_fields": f"size(fields) < {len(types)}",
         "surplus_fields": "FALSE" if ignore_surplus else f"size(fields) > {len(types)}",
-        "bad_value": " OR ".join(_ill_formed(types)),
+        "bad_value": " OR ".join(map(_is_ill_formed, types)),
     }
     reason = " ".join(f"WHEN {test} THEN '{name}'" for name, test in defects.items())
     return [
-        ["file_name", "fields", _typed_fields(types)],
-        ["file_name", "fields", _UNPACK],
+        ["*", *(f"get(fields, {at}) AS {name}_text" for at, name in enumerate(types))],
+        ["*", _typed_fields(types)],
+        ["*", _UNPACK],
         ["file_name", *types, f"CASE {reason} END AS reason"],
     ]
 
 
 def _field_positions(headers: DataFrame) -> DataFrame:
-    """Per file, the index of each trip field in its lines; negative or null if it has none."""
+    """Per file, each field's index in its lines as ``{name}_at``; negative or null if absent."""
 
     def position(field: str) -> str:
         names = " ".join(
@@ -118,22 +110,20 @@ def _field_positions(headers: DataFrame) -> DataFrame:
             for service in SERVICES
             if field in service.fields
         )
-        return f"int(array_position(names, CASE service_type {names} END)) - 1"
+        return f"int(array_position(names, CASE service_type {names} END)) - 1 AS {field}_at"
 
     return headers.select(
         "file_name",
         file_service("file_name").alias("service_type"),
         F.expr(split_fields_sql(fold_case_sql("header_line"))).alias("names"),
-    ).selectExpr("*", f"array({', '.join(map(position, FIELDS))}) AS positions")
+    ).selectExpr("*", "size(names) AS width", *map(position, FIELDS))
 
 
 def _typed_fields(types: Mapping[str, DataType]) -> str:
-    values = ", ".join(
-        f"{parse_field_sql(f'get(fields, {at})', data_type)} AS {name}"
-        for at, (name, data_type) in enumerate(types.items())
-    )
-    return f"array(struct({values})) AS typed"
+    """The values of the columns ``{name}_text``, packed for :data:`_UNPACK`."""
+    values = (f"{parse_field_sql(f'{name}_text', kind)} AS {name}" for name, kind in types.items())
+    return f"array(struct({', '.join(values)})) AS typed"
 
 
-def _ill_formed(names: Iterable[str]) -> list[str]:
-    return [f"({name} IS NULL AND get(fields, {at}) <> '')" for at, name in enumerate(names)]
+def _is_ill_formed(name: str) -> str:
+    return f"({name} IS NULL AND {name}_text <> '')"

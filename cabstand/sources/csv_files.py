@@ -23,12 +23,15 @@ CSV_EXTENSIONS = (".csv.gz", ".csv")
 LINE_SCHEMA = "line_text string"
 LINE_OPTIONS = {"header": "true", "sep": "\x1f\x1e", "quote": "", "recursiveFileLookup": "true"}
 
+# Lines are numbered as they are scanned, before any shuffle, so a retried task repeats its numbers.
+_LINE_ID = "monotonically_increasing_id() AS line_id"
+
 _LARGEST_UNSPREAD_GZIP = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """CSV files: ``headers`` (file_name, header_line) and ``lines`` (file_name, line_text)."""
+    """The ``headers`` (file_name, header_line) and ``lines`` (line_id, file_name, line_text)."""
 
     headers: DataFrame
     lines: DataFrame
@@ -59,7 +62,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], service: Service) -> D
     """
     reader = spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS)
     file_name = f"{scanned_file_sql(service.name)} AS file_name"
-    lines = reader.csv(list(paths)).selectExpr(file_name, "line_text")
+    lines = reader.csv(list(paths)).selectExpr(_LINE_ID, file_name, "line_text")
     sizes = (filesystem.file_size(spark, path) for path in paths if path.endswith(".gz"))
     return lines.hint("rebalance") if max(sizes, default=0) > _LARGEST_UNSPREAD_GZIP else lines
 

@@ -17,11 +17,11 @@ def records_in(documents: DataFrame, array: str | None) -> DataFrame:
     ``record``, a map from its own keys to variant values. A map can tell an absent key from a
     null, and a variant can tell 7 from "7". Bodies that aren't valid JSON give no rows.
     """
-    # The parser stops after the first value. Inside brackets, text after that value is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    # The parser ignores text after the first value. Within a pair, such text can't go unnoticed.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",null]")))
     values = F.try_variant_get(wrapped, "$", "array<variant>")
     path = "$" if array is None else f'$["{array}"]'
-    document = F.when(F.size("values") == 1, F.get("values", 0))
+    document = F.when(F.size("values") == 2, F.get("values", 0))
     records = F.try_variant_get(document, path, "array<map<string, variant>>")
     carried = [name for name in documents.columns if name != "body"]
     return (

@@ -9,10 +9,11 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand import filesystem
-from cabstand.functions.file_names import file_period, scanned_file_sql
+from cabstand.functions.file_names import own_file, scanned_file_sql
 from cabstand.operators.joins import union_all
 from cabstand.services import FIELDS, SERVICES, Service
 from cabstand.session import run_each
@@ -112,7 +113,8 @@ def unite(raw: Mapping[Service, DataFrame]) -> DataFrame:
 
 def split_by_file(records: DataFrame, period: str) -> tuple[DataFrame, DataFrame]:
     """The records of the files up to the month ``YYYY-MM``, and those of the later files."""
-    return records.where(file_period() <= period), records.where(file_period() > period)
+    is_earlier = F.col("source_file") <= own_file(period)
+    return records.where(is_earlier), records.where(~is_earlier)
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:

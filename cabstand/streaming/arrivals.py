@@ -10,9 +10,12 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cabstand import filesystem
-from cabstand.services import SERVICES, Service
+from cabstand.services import SERVICE_NAMES, SERVICES, Service
 from cabstand.sources.trips import declared_columns_sql, months_by_schema, table_path, unite
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_MONTH_IN_PATH = ".*/([a-z]+_tripdata_[^/]+)"
+
 
 def watch_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
@@ -52,6 +55,13 @@ def watch_records(
     return unite({s: watch_raw(spark, folder, s, files_per_batch) for s in SERVICES})
 
 
+def watch_csv_months(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each monthly CSV file that lands, once per part; no file is opened."""
+    months = f"{folder}/{{{','.join(SERVICE_NAMES)}}}/*_tripdata_*.{{csv,csv.gz}}"
+    files = spark.readStream.load(months, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    return files.select(F.regexp_extract("path", _MONTH_IN_PATH, 1).alias("file_name"))
+
+
 def drain(*writers: DataStreamWriter) -> None:
     """Process all that has arrived, side by side, and stop. A failure of any stream is raised."""
     streams = []

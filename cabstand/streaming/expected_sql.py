@@ -1,7 +1,7 @@
 """What the streams must end with, stated independently in DuckDB's SQL over the dataset."""
 
 from cabstand.lake.expected_sql import WITH_LAKE
-from cabstand.loading.expected_sql import TRIP_FINGERPRINT, WITH_BOUND_BY_NAME
+from cabstand.loading.expected_sql import STAGED_MERGE_LOAD, TRIP_FINGERPRINT, WITH_BOUND_BY_NAME
 from cabstand.plans.expected_sql import MART_MONTH_REVENUE, WITH_TRIPS
 
 STREAM_MERGE_LOAD = f"""{WITH_TRIPS}
@@ -10,6 +10,14 @@ STREAM_MERGE_LOAD = f"""{WITH_TRIPS}
     FROM records
     QUALIFY source_file = min(source_file) OVER (PARTITION BY service_type, unique_row_id)"""
 
+STREAM_CSV_MERGE_LOAD = f"""
+    WITH load_runs AS (
+        SELECT file_name AS run_id, split_part(file_name, '_', 1) AS service_type,
+               file_name[-14:-11]::INT AS file_year, file_name[-9:-8]::INT AS file_month
+        FROM csv_files
+    )
+    SELECT * FROM ({STAGED_MERGE_LOAD})"""
+
 STREAM_CLEAN_LAKE = f"""{WITH_LAKE}
     SELECT year, month, service_type, count(*) AS row_count,
            sum(trip_distance::DECIMAL(30, 2))::DOUBLE AS total_distance,

@@ -7,13 +7,12 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.amounts import exact_sum
 from cabstand.functions.times import hour_start, month_start
-from cabstand.plans.marts import MONTH_MART_SCHEMA
 from cabstand.plans.staging import DEFAULT_YEARS, Years, valid_records
 from cabstand.scratch import working_copy
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
 from cabstand.sinks.swap import open_table, replace_partitions
 from cabstand.streaming.arrivals import checkpointed
-from cabstand.warehouse.incremental import MART_PARTITIONING, merge_into_fact, refresh_month_mart
+from cabstand.warehouse import incremental
 
 _ZONE_HOUR = ["pickup_location_id", "hour_start"]
 _PICKUPS_PARTITIONING = ("pickup_month",)
@@ -34,18 +33,11 @@ def month_revenue_stream(
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        fact = merge_into_fact(batch, f"{folder}/fact_trips")
-        refresh_month_mart(fact, f"{folder}/mart_month_revenue")
+        incremental.refresh(batch, folder)
 
     return checkpointed(valid_records(records, years), folder).foreachBatch(update)
 
 
-def read_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart that :func:`month_revenue_stream` keeps."""
-    schema = StructType.fromDDL(MONTH_MART_SCHEMA)
-    return open_table(spark, f"{folder}/mart_month_revenue", schema, MART_PARTITIONING)
-
-
 def hourly_pickups_stream(
     records: DataFrame, folder: str, years: Years = DEFAULT_YEARS
 ) -> DataStreamWriter:

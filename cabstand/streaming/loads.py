@@ -6,9 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cabstand.functions.file_names import file_month_number
 from cabstand.lake.clean import LAKE_PARTITIONING, LAKE_YEAR, clean_trips
+from cabstand.loading.merge import Merge, staged_merge
+from cabstand.loading.outcomes import outcome_table
 from cabstand.loading.targets import insert_new_trips
 from cabstand.services import Service
-from cabstand.streaming.arrivals import checkpointed
+from cabstand.sinks.catalog import Database
+from cabstand.sinks.parquet import write_load
+from cabstand.sources.months import MonthlyFile
+from cabstand.streaming.arrivals import checkpointed, watch_csv_months
 
 
 def merge_stream(raw: DataFrame, service: Service, folder: str) -> DataStreamWriter:
@@ -28,6 +33,25 @@ def merge_stream(raw: DataFrame, service: Service, folder: str) -> DataStreamWri
     return checkpointed(ordered, folder, service.name).foreachBatch(merge)
 
 
+def csv_merge_stream(
+    database: Database, landing: str, merge: Merge = staged_merge
+) -> DataStreamWriter:
+    """Run a ``merge`` for each monthly CSV file that lands, in place of loads started by hand.
+
+    Files that arrive together are taken in order of their months. A bad file doesn't stop the
+    stream: every outcome is added to the table ``outcomes``. A replayed batch inserts nothing
+    twice, as its fingerprints are stored already.
+    """
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        files = sorted({MonthlyFile.named(name) for (name,) in batch.distinct().collect()})
+        outcomes = outcome_table(database.spark, merge(database, landing, files))
+        write_load(outcomes, database.path("outcomes"), batch_id)
+
+    months = watch_csv_months(database.spark, landing)
+    return checkpointed(months, database.folder).foreachBatch(load)
+
+
 def lake_stream(records: DataFrame, lake: str, year: int = LAKE_YEAR) -> DataStreamWriter:
     """Clean a stream of records into the lake. Spark's file log makes each row appear once."""
     writer = checkpointed(clean_trips(records, year), lake)

@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.amounts import exact_sum
 from cabstand.lake.clean import LAKE_PARTITIONING, read_lake
+from cabstand.loading.merge import merged_trips
 from cabstand.loading.targets import read_target
 from cabstand.operators.joins import union_all
 from cabstand.plans.marts import MONTH_KEY
-from cabstand.scratch import scratch_folder
+from cabstand.scratch import scratch_folder, working_folder
 from cabstand.services import SERVICES
-from cabstand.sources.dataset import TABLE_SCHEMAS, read_input
+from cabstand.sinks.catalog import Database
+from cabstand.sinks.csv_files import land_csv_files
+from cabstand.sources.dataset import TABLE_SCHEMAS, read_deliveries, read_input
 from cabstand.sources.trips import with_shared_names
 from cabstand.streaming import csv_quality, figures, loads
 from cabstand.streaming.arrivals import drain, watch_raw, watch_records, watch_table
+from cabstand.warehouse.incremental import read_month_mart
 
 
 def stream_merge_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,6 +31,15 @@ def stream_merge_load(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*origin, "pickup_datetime", "fare_amount", "total_amount")
 
 
+def stream_csv_merge_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the CSV files, let a stream find and merge them, and return both services' tables."""
+    targets = Database.scratch(spark, "stream_csv_merge")
+    with working_folder(spark) as landing:
+        land_csv_files(read_deliveries(spark, folder), landing, gzip=False)
+        drain(loads.csv_merge_stream(targets, landing))
+    return merged_trips(targets)
+
+
 def stream_clean_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Clean arriving trips into the lake, and total each of its partitions."""
     lake = scratch_folder(spark, "stream_lake")
@@ -44,7 +57,7 @@ def stream_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
     tables = scratch_folder(spark, "stream_revenue")
     drain(figures.month_revenue_stream(watch_records(spark, folder), tables))
     totals = ("total_trips", "total_passengers", "total_fare", "total_revenue")
-    return figures.read_month_revenue(spark, tables).select(*MONTH_KEY, *totals)
+    return read_month_mart(spark, tables).select(*MONTH_KEY, *totals)
 
 
 def stream_zone_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand.functions.amounts import exact_sum
 from cabstand.functions.times import year_and_month
@@ -20,7 +21,7 @@ from cabstand.plans.fact import (
     arranged_fact,
     with_pickup_month,
 )
-from cabstand.plans.marts import MONTH_KEY, MONTH_MART_CLUSTERING, month_revenue
+from cabstand.plans.marts import MONTH_KEY, MONTH_MART_CLUSTERING, MONTH_MART_SCHEMA, month_revenue
 from cabstand.plans.staging import lightly_typed_sql
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
 from cabstand.sinks.swap import open_table, replace_partitions
@@ -37,6 +38,18 @@ class Update:
     table: DataFrame
 
 
+def refresh(valid: DataFrame, folder: str) -> Update:
+    """Bring the fact and the revenue mart under ``folder`` up to date; return the mart's update."""
+    fact = merge_into_fact(valid, f"{folder}/fact_trips")
+    return refresh_month_mart(fact, f"{folder}/mart_month_revenue")
+
+
+def read_month_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue mart that :func:`refresh` keeps under ``folder``."""
+    schema = StructType.fromDDL(MONTH_MART_SCHEMA)
+    return open_table(spark, f"{folder}/mart_month_revenue", schema, MART_PARTITIONING)
+
+
 def merge_into_fact(valid: DataFrame, folder: str) -> Update:
     """Merge valid records into the fact stored in ``folder``, which may not exist yet.
 

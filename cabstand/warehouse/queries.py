@@ -137,14 +137,9 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Store the mart of the files up to a month, refresh it with the rest, and list the changes."""
     tables = scratch_folder(spark, "incremental")
-
-    def load(valid: DataFrame) -> incremental.Update:
-        fact = incremental.merge_into_fact(valid, f"{tables}/fact_trips")
-        return incremental.refresh_month_mart(fact, f"{tables}/mart_month_revenue")
-
     earlier, later = split_by_file(read_valid(spark, folder), stored_until)
-    load(earlier)
-    return incremental.mart_changes(load(later))
+    incremental.refresh(earlier, tables)
+    return incremental.mart_changes(incremental.refresh(later, tables))
 
 
 def _scratch_star(spark: SparkSession) -> StarSchema:

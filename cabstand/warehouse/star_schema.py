@@ -1,6 +1,6 @@
 """Building and publishing the star schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from cabstand.sinks.parquet import arrange
 from cabstand.sources.literals import inline_table
 from cabstand.sources.lookups import read_lookup
 from cabstand.sources.trips import unite
+from cabstand.warehouse.descriptions import described
 
 # The layer of each model. Only the marts are stored; the layers before them are views.
 MODEL_LAYERS = {
@@ -86,7 +87,7 @@ class StarSchema:
     def _store_fact(self, raw_tables: Mapping[Service, str], years: Years) -> None:
         records = unite({service: self.spark.table(name) for service, name in raw_tables.items()})
         rows = fact.arranged_fact(staging.valid_records(records, years))
-        self.layer("marts").replace_table("fact_trips", rows, fact.FACT_PARTITIONING)
+        self._store("fact_trips", rows, fact.FACT_PARTITIONING)
 
     def _store_summaries(self) -> None:
         tables = self.layer("marts")
@@ -98,7 +99,7 @@ class StarSchema:
             "mart_month_revenue": arrange(by_month, cluster_by=marts.MONTH_MART_CLUSTERING),
             "mart_zones_stats": arrange(by_zone, cluster_by=marts.ZONE_MART_CLUSTERING),
         }
-        run_each(self.spark, lambda name: tables.replace_table(name, summaries[name]), summaries)
+        run_each(self.spark, lambda name: self._store(name, summaries[name]), summaries)
 
     def _publish_views(self, raw_tables: Mapping[Service, str], years: Years) -> None:
         views = self.layer("staging")
@@ -110,12 +111,14 @@ class StarSchema:
         self.layer("intermediate").replace_view("trips_union", staging.trips_union_sql(staged))
 
     def _store_code_dimensions(self, lookups: str) -> None:
-        seeds, tables = self.layer("seeds"), self.layer("marts")
-
-        def seed(name: str) -> DataFrame:
-            return seeds.replace_table(name, read_lookup(self.spark, lookups, name))
+        seeds = self.layer("seeds")
+        zones, payments = (
+            seeds.replace_table(name, read_lookup(self.spark, lookups, name))
+            for name in ("zone_lookup", "payment_lookup")
+        )
+        self._store("dim_zones", dimensions.dim_zones(zones))
+        self._store("dim_payment_type", dimensions.dim_payment_type(payments))
+        self._store("dim_rate_code", dimensions.dim_rate_code(self.spark).coalesce(1))
 
-        zones, payments = seed("zone_lookup"), seed("payment_lookup")
-        tables.replace_table("dim_zones", dimensions.dim_zones(zones))
-        tables.replace_table("dim_payment_type", dimensions.dim_payment_type(payments))
-        tables.replace_table("dim_rate_code", dimensions.dim_rate_code(self.spark).coalesce(1))
+    def _store(self, model: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self.layer("marts").replace_table(model, described(rows), partition_by)

@@ -46,7 +46,8 @@ TRIPS = (
     trip("2019-11-05 08:00:00", vendorid=None),
     trip("2019-11-05 08:00:00", vendorid=None, file="2020-03", total_amount=11),
     trip("2019-11-05 08:00:00", vendorid=None, file="2020-11", service="green", total_amount=30),
-    # Ties that only late columns and nulls decide.
+    # An exact repeat, and ties that only late columns and nulls decide.
+    *[trip("2020-03-06 07:00:00")] * 2,
     trip("2020-03-06 08:00:00", tip_amount=None),
     trip("2020-03-06 08:00:00", ratecodeid=None, store_and_fwd_flag="y"),
     trip("2020-03-06 08:00:00", ratecodeid=None, store_and_fwd_flag=" Y"),

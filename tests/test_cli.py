@@ -61,6 +61,7 @@ def test_any_csv_file_is_described_and_converted(run, stored, capsys):
         ),
         ("quarantine --source ~/csv --target ~/t", "t/trips"),
         ("upsert --source ~/raw --target ~/t", "t"),
+        ("refresh --source ~/raw --target ~/t", "t/fact_trips"),
     ],
     ids=lambda text: text.split()[0],
 )

@@ -8,13 +8,17 @@ import pytest
 
 from cabstand.lake.clean import read_lake
 from cabstand.lake.upkeep import compact
+from cabstand.loading.merge import merge_into_days, merged_trips
 from cabstand.loading.targets import read_target
 from cabstand.services import YELLOW
+from cabstand.sinks.catalog import Database
 from cabstand.sources.dataset import TABLE_SCHEMAS
 from cabstand.sources.literals import inline_table
+from cabstand.sources.months import monthly_files
 from cabstand.streaming import csv_quality, figures, loads
 from cabstand.streaming.arrivals import drain, watch_raw, watch_records, watch_table
-from tests.support.builders import csv_header, csv_line, land_parquet, trip
+from cabstand.warehouse import incremental
+from tests.support.builders import csv_header, csv_line, land_csv, land_parquet, trip
 from tests.support.faults import stop_at
 from tests.support.results import rows, values
 
@@ -54,6 +58,26 @@ def test_a_merge_stream_keeps_the_first_file_of_each_trip(spark, landing, target
     assert values(read_target(spark, target, YELLOW), "total_amount") == [1, 1, 3]
 
 
+def test_a_csv_stream_merges_what_lands_and_reports_a_bad_file(spark, landing):
+    database = Database.scratch(spark, "landed")
+    march, april, may = monthly_files("yellow", 2020, [3, 4, 5])
+
+    def run() -> None:
+        drain(loads.csv_merge_stream(database, str(landing), merge_into_days))
+
+    run()
+    land_csv(landing, april, csv_line(total_amount=1))
+    run()
+    land_csv(landing, march, csv_line(total_amount=2), csv_line(vendorid=2, total_amount=3))
+    # This file is damaged on purpose.
+    land_csv(landing, may, csv_line(vendorid=4), "cut,short")
+    run_twice_without_commit(run, database.folder.removeprefix("file:"))
+
+    assert values(merged_trips(database), "total_amount") == [1, 3]
+    outcomes = spark.read.parquet(database.path("outcomes"))
+    assert rows(outcomes, "file_month", "status") == [(3, "ok"), (4, "ok"), (5, "error")]
+
+
 def test_a_lake_stream_keeps_repeats_and_adds_none(spark, landing, target):
     def run() -> None:
         drain(loads.lake_stream(watch_records(spark, str(landing), files_per_batch=1), target))
@@ -73,7 +97,7 @@ def test_a_later_record_displaces_a_counted_one_across_services(spark, landing,
         drain(figures.month_revenue_stream(watch_records(spark, str(landing)), target))
 
     def revenue() -> list[tuple]:
-        mart = figures.read_month_revenue(spark, target)
+        mart = incremental.read_month_mart(spark, target)
         return rows(mart, "month", "service_type", "total_trips", "total_revenue")
 
     land_parquet(landing, trip(), trip(), trip("2020-04-01 08:00:00"))
@@ -81,7 +105,7 @@ def test_a_later_record_displaces_a_counted_one_across_services(spark, landing,
     assert revenue() == [(3, "yellow", 1, 12), (4, "yellow", 1, 12)]
 
     land_parquet(landing, trip(service="green", file="2020-09", total_amount=30))
-    with stop_at(figures, "refresh_month_mart"):
+    with stop_at(incremental, "refresh_month_mart"):
         run()
     run()
     assert revenue() == [(3, "green", 1, 30), (4, "yellow", 1, 12)]

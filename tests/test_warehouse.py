@@ -48,6 +48,11 @@ def test_only_the_marts_are_stored(spark, star):
         assert kind == ("EXTERNAL" if layer == "marts" else "VIEW")
 
 
+def test_the_catalog_describes_the_stored_columns(spark, star):
+    columns = spark.catalog.listColumns(f"{star.name}_marts.fact_trips")
+    assert all(column.description for column in columns)
+
+
 def test_the_fact_is_stored_by_month_in_order_of_service_and_payment(star):
     (file,) = Path(star.folder).glob("marts/fact_trips/pickup_month=2020-03-01/*.parquet")
     stored = pq.read_table(file, columns=["service_type", "payment_type_id"])
