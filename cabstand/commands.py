@@ -190,8 +190,8 @@ def refresh(
 ) -> None:
     """Merge months of raw Parquet trips into a fact and its revenue mart, and show what changed."""
     records = _records_of(spark, source, monthly_files(service, year, months))
-    valid = valid_records(records, Years(start_year, end_year))
-    _show(incremental.mart_changes(incremental.refresh(valid, target)))
+    fact = incremental.merge_into_fact(valid_records(records, Years(start_year, end_year)), target)
+    _show(incremental.mart_changes(incremental.refresh_month_mart(fact, target)))
 
 
 def clean(spark: SparkSession, source: str, lake: str, year: int, services: Sequence[str]) -> None:

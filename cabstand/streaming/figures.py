@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.amounts import exact_sum
 from cabstand.functions.times import hour_start, month_start
+from cabstand.plans.fact import TRIP_KEY
+from cabstand.plans.marts import MONTH_MART_INPUTS
 from cabstand.plans.staging import DEFAULT_YEARS, Years, valid_records
 from cabstand.scratch import working_copy
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
@@ -25,17 +27,20 @@ _PICKUPS_SCHEMA = (
 def month_revenue_stream(
     records: DataFrame, folder: str, years: Years = DEFAULT_YEARS
 ) -> DataStreamWriter:
-    """Keep the fact and the monthly revenue mart under ``folder`` current.
+    """Keep the monthly revenue mart under ``folder`` current.
 
     A later record can displace a counted one, even of the other service, and a streaming sum cannot
-    take anything back. So each batch is merged into the stored fact, and the months it touched are
-    summed again. Both steps give the same result when a batch is replayed.
+    take anything back. So each batch is merged into a table of the counted trips, and the months it
+    touched are summed again. Both steps give the same result when a batch is replayed.
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        incremental.refresh(batch, folder)
+        trips = incremental.merge_into_counted_trips(batch, folder)
+        incremental.refresh_month_mart(trips, folder)
 
-    return checkpointed(valid_records(records, years), folder).foreachBatch(update)
+    # A batch has all of its stream's columns, whatever is done with it, so they are pruned here.
+    needed = valid_records(records, years).select(*TRIP_KEY, *MONTH_MART_INPUTS)
+    return checkpointed(needed, folder).foreachBatch(update)
 
 
 def hourly_pickups_stream(

@@ -4,7 +4,7 @@ The pickup is part of a trip's key, so all records of a trip fall in one pickup
 however late their rows, therefore change only the months in which they have valid records.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,9 +19,16 @@ from cabstand.plans.fact import (
     PREFERENCE,
     TRIP_KEY,
     arranged_fact,
+    distinct_trips,
     with_pickup_month,
 )
-from cabstand.plans.marts import MONTH_KEY, MONTH_MART_CLUSTERING, MONTH_MART_SCHEMA, month_revenue
+from cabstand.plans.marts import (
+    MONTH_KEY,
+    MONTH_MART_CLUSTERING,
+    MONTH_MART_INPUTS,
+    MONTH_MART_SCHEMA,
+    month_revenue,
+)
 from cabstand.plans.staging import lightly_typed_sql
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
 from cabstand.sinks.swap import open_table, replace_partitions
@@ -38,52 +45,45 @@ class Update:
     table: DataFrame
 
 
-def refresh(valid: DataFrame, folder: str) -> Update:
-    """Bring the fact and the revenue mart under ``folder`` up to date; return the mart's update."""
-    fact = merge_into_fact(valid, f"{folder}/fact_trips")
-    return refresh_month_mart(fact, f"{folder}/mart_month_revenue")
-
-
-def read_month_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """The revenue mart that :func:`refresh` keeps under ``folder``."""
-    schema = StructType.fromDDL(MONTH_MART_SCHEMA)
-    return open_table(spark, f"{folder}/mart_month_revenue", schema, MART_PARTITIONING)
-
-
 def merge_into_fact(valid: DataFrame, folder: str) -> Update:
-    """Merge valid records into the fact stored in ``folder``, which may not exist yet.
+    """Merge valid records into the fact under ``folder``, which may not exist yet.
 
     A stored trip competes with new records by the same rule as in a full build. The outcome
     equals a full build in whatever order the records come, and merging them again changes nothing.
     """
-    spark = valid.sparkSession
-    schema = arranged_fact(valid).schema
-    months = partitions_of(with_pickup_month(valid), FACT_PARTITIONING)
-    stored = open_table(spark, folder, schema, FACT_PARTITIONING)
-    competing = (*TRIP_KEY, *map(lightly_typed_sql, PREFERENCE))
-    incoming = valid.withColumnRenamed("payment_type", "payment_type_id").selectExpr(*competing)
-    rivals = only_partitions(stored, FACT_PARTITIONING, months).selectExpr(*competing)
-    merged = arranged_fact(incoming.unionByName(rivals))
-    previous = replace_partitions(merged, folder, FACT_PARTITIONING)
-    table = open_table(spark, folder, schema, FACT_PARTITIONING)
-    return Update([month for (month,) in months], previous, table)
+    return _merge(valid, f"{folder}/fact_trips", PREFERENCE, arranged_fact)
+
+
+def merge_into_counted_trips(valid: DataFrame, folder: str) -> Update:
+    """:func:`merge_into_fact` for a much smaller table, with only what the monthly mart reads."""
+
+    def counted(records: DataFrame) -> DataFrame:
+        trips = distinct_trips(records, *MONTH_MART_INPUTS)
+        return arrange(with_pickup_month(trips), FACT_PARTITIONING)
 
+    return _merge(valid, f"{folder}/counted_trips", MONTH_MART_INPUTS, counted)
 
-def refresh_month_mart(fact: Update, folder: str) -> Update:
-    """Recompute the months of the stored revenue mart that an update of the fact touched."""
-    rows = month_revenue(fact.table.where(F.col("pickup_month").isin(list(fact.months))))
+
+def refresh_month_mart(trips: Update, folder: str) -> Update:
+    """Recompute those months of the revenue mart under ``folder`` that a merge of trips touched."""
+    mart, rows = f"{folder}/mart_month_revenue", month_revenue(_rewritten(trips))
     arranged = arrange(rows, MART_PARTITIONING, MONTH_MART_CLUSTERING)
-    previous = replace_partitions(arranged, folder, MART_PARTITIONING)
-    table = open_table(rows.sparkSession, folder, rows.schema, MART_PARTITIONING)
-    return Update(fact.months, previous, table)
+    previous = replace_partitions(arranged, mart, MART_PARTITIONING)
+    return Update(trips.months, previous, read_month_mart(rows.sparkSession, folder))
+
+
+def read_month_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue mart that :func:`refresh_month_mart` keeps under ``folder``."""
+    schema = StructType.fromDDL(MONTH_MART_SCHEMA)
+    return open_table(spark, f"{folder}/mart_month_revenue", schema, MART_PARTITIONING)
 
 
 def fact_changes(fact: Update) -> DataFrame:
     """Per pickup month: trips before and after an update, how many are new or have a new total."""
     before = fact.previous.selectExpr("pickup_month", "trip_id", "total_amount AS old_total")
-    rewritten = fact.table.where(F.col("pickup_month").isin(list(fact.months)))
     changed = (
-        rewritten.join(before, ["trip_id", "pickup_month"], "left")
+        _rewritten(fact)
+        .join(before, ["trip_id", "pickup_month"], "left")
         .groupBy("pickup_month")
         .agg(
             F.count_if(F.isnull("old_total")).alias("inserted"),
@@ -130,3 +130,23 @@ def mart_changes(mart: Update) -> DataFrame:
             "new_revenue",
         )
     )
+
+
+def _merge(
+    valid: DataFrame, table: str, columns: Sequence[str], build: Callable[[DataFrame], DataFrame]
+) -> Update:
+    """``build`` the touched months of a table of trips from their stored rows and the new ones."""
+    spark = valid.sparkSession
+    competing = (*TRIP_KEY, *map(lightly_typed_sql, columns))
+    incoming = valid.withColumnRenamed("payment_type", "payment_type_id").selectExpr(*competing)
+    schema = build(incoming).schema
+    months = partitions_of(with_pickup_month(incoming), FACT_PARTITIONING)
+    stored = open_table(spark, table, schema, FACT_PARTITIONING)
+    rivals = only_partitions(stored, FACT_PARTITIONING, months).selectExpr(*competing)
+    previous = replace_partitions(build(incoming.unionByName(rivals)), table, FACT_PARTITIONING)
+    merged = open_table(spark, table, schema, FACT_PARTITIONING)
+    return Update([month for (month,) in months], previous, merged)
+
+
+def _rewritten(trips: Update) -> DataFrame:
+    return trips.table.where(F.col("pickup_month").isin(list(trips.months)))

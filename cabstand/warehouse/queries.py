@@ -126,10 +126,10 @@ def fact_incremental_merge(
     spark: SparkSession, folder: str, stored_until: str = "2019-12"
 ) -> DataFrame:
     """Store the fact of the files up to a month, merge in the rest, and report what changed."""
-    fact = f"{scratch_folder(spark, 'incremental')}/fact_trips"
+    tables = scratch_folder(spark, "incremental")
     earlier, later = split_by_file(read_valid(spark, folder), stored_until)
-    incremental.merge_into_fact(earlier, fact)
-    return incremental.fact_changes(incremental.merge_into_fact(later, fact))
+    incremental.merge_into_fact(earlier, tables)
+    return incremental.fact_changes(incremental.merge_into_fact(later, tables))
 
 
 def mart_incremental_refresh(
@@ -137,9 +137,10 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Store the mart of the files up to a month, refresh it with the rest, and list the changes."""
     tables = scratch_folder(spark, "incremental")
-    earlier, later = split_by_file(read_valid(spark, folder), stored_until)
-    incremental.refresh(earlier, tables)
-    return incremental.mart_changes(incremental.refresh(later, tables))
+    for valid in split_by_file(read_valid(spark, folder), stored_until):
+        trips = incremental.merge_into_counted_trips(valid, tables)
+        mart = incremental.refresh_month_mart(trips, tables)
+    return incremental.mart_changes(mart)
 
 
 def _scratch_star(spark: SparkSession) -> StarSchema:

@@ -94,7 +94,7 @@ def test_a_stopped_and_repeated_merge_equals_a_full_build(spark, tmp_path):
     late = [trip("2019-02-01 08:00:00", total_amount=5), trip(total_amount=99), trip(vendorid=2)]
     arrivals, folder = valid_records(records(spark, *late)), str(tmp_path)
     incremental.merge_into_fact(valid_records(records(spark, *stored)), folder)
-    january = data_files(tmp_path / "pickup_month=2019-01-01")
+    january = data_files(tmp_path / "fact_trips/pickup_month=2019-01-01")
 
     with stop_at(filesystem, "rename", 3):
         incremental.merge_into_fact(arrivals, folder)
@@ -102,7 +102,7 @@ def test_a_stopped_and_repeated_merge_equals_a_full_build(spark, tmp_path):
 
     assert sorted(update.months) == [date(2019, 2, 1), date(2020, 3, 1)]
     assert rows(update.table, *FACT_COLUMNS) == rows(fact(spark, *stored, *late))
-    assert data_files(tmp_path / "pickup_month=2019-01-01") == january
+    assert data_files(tmp_path / "fact_trips/pickup_month=2019-01-01") == january
 
 
 def test_a_mart_row_is_deleted_when_its_only_trip_changes_service(spark, tmp_path):
