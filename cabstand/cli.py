@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cabstand.commands import COMMANDS, RECORD_STREAMS, named_queries
@@ -19,6 +20,7 @@ from cabstand.quality.suite import QualityError
 from cabstand.services import SERVICE_NAMES
 from cabstand.session import get_session
 from cabstand.sinks.jdbc import BATCH_SIZE
+from cabstand.sources.csv_files import mute_header_warnings
 from cabstand.warehouse.layouts import LAYOUTS
 
 log = logging.getLogger("cabstand")
@@ -69,9 +71,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session()
+    mute_header_warnings(spark)
     try:
-        command(SparkSession.getActiveSession() or get_session(), **options)
-    except (LoadError, QualityError, FileNotFoundError, ValueError) as error:
+        command(spark, **options)
+    except (LoadError, QualityError, AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s failed: %s", command.__name__, error)
         return 1
     return 0

@@ -1,5 +1,6 @@
 """Listing and renaming through Hadoop's client, so that any address Spark can read works."""
 
+from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
 
@@ -45,6 +46,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def pattern_of(paths: Sequence[str]) -> str:
+    """One glob pattern for some paths that lie in the same folder."""
+    names = ",".join(path.rpartition("/")[2] for path in paths)
+    return f"{paths[0].rpartition('/')[0]}/{{{names}}}"
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path, which must be free."""
     system, old = hadoop_path(spark, source)

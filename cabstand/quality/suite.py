@@ -1,14 +1,15 @@
-"""The data tests of the star schema, run as one query."""
+"""The data tests of the star schema, and the report of their outcomes."""
 
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cabstand.operators.joins import union_all
 from cabstand.quality import checks
 from cabstand.services import SERVICE_NAMES
+from cabstand.session import run_all
 from cabstand.sources.literals import inline_table
 
 Models = Mapping[str, DataFrame]
@@ -33,6 +34,10 @@ _REQUIRED = {
 
 _RATE_CODE_GROUPS = ("Standard", "Airport", "Outer zone", "Special", "Unknown")
 
+_REPORT_SCHEMA = (
+    "model string, column_name string, check_name string, failures bigint, status string"
+)
+
 
 class QualityError(RuntimeError):
     """Data tests of the severity 'error' failed."""
@@ -104,31 +109,25 @@ STAR_SCHEMA_CHECKS = (
 def run_checks(models: Models, suite: Sequence[Check] = STAR_SCHEMA_CHECKS) -> DataFrame:
     """One row per check with its ``failures`` and its ``status``: 'pass' or else its severity.
 
-    A failing check stops nothing. The conditions on one model's rows share a single scan.
+    A failing check stops nothing. The checks run side by side, and the conditions on one model's
+    rows share a single scan.
     """
-    conditions: dict[str, dict[int, str]] = {}
-    found = []
-    for number, check in enumerate(suite):
+    spark = models[suite[0].model].sparkSession
+    conditions: dict[str, list[Check]] = defaultdict(list)
+    counts = []
+    for check in suite:
         if isinstance(check.failing, str):
-            conditions.setdefault(check.model, {})[number] = check.failing
+            conditions[check.model].append(check)
         else:
-            tagged = (f"{number} AS number", f"{check.weight} AS failures")
-            found.append(check.failing(models).selectExpr(*tagged))
-    found += [_failing_rows(models[model], tests) for model, tests in conditions.items()]
-    failures = union_all(found).groupBy("number").agg(F.sum("failures").alias("failures"))
-
-    listed = inline_table(
-        failures.sparkSession,
-        [(number, c.model, c.column, c.name, c.severity) for number, c in enumerate(suite)],
-        "number int, model string, column_name string, check_name string, severity string",
-    )
-    return listed.join(failures, "number", "left").selectExpr(
-        "model",
-        "column_name",
-        "check_name",
-        "coalesce(failures, 0L) AS failures",
-        "IF(failures > 0, severity, 'pass') AS status",
-    )
+            counts.append(partial(_count_violations, models, check))
+    counts += [partial(_count_bad_rows, models[name], own) for name, own in conditions.items()]
+    failures = ChainMap(*run_all(spark, *counts))
+
+    def verdict(check: Check) -> tuple:
+        status = check.severity if failures[check] else "pass"
+        return check.model, check.column, check.name, failures[check], status
+
+    return inline_table(spark, map(verdict, suite), _REPORT_SCHEMA).coalesce(1)
 
 
 def require_no_errors(report: DataFrame) -> None:
@@ -141,7 +140,13 @@ def require_no_errors(report: DataFrame) -> None:
         raise QualityError("; ".join(sorted(errors)))
 
 
-def _failing_rows(model: DataFrame, conditions: Mapping[int, str]) -> DataFrame:
-    numbers = ", ".join(f"IF({test}, {number}, NULL)" for number, test in conditions.items())
-    offenders = model.where(" OR ".join(f"({test})" for test in conditions.values()))
-    return offenders.selectExpr(f"explode(array({numbers})) AS number", "1 AS failures")
+def _count_violations(models: Models, check: Check) -> dict[Check, int]:
+    (failures,) = check.failing(models).selectExpr(f"coalesce(sum({check.weight}), 0)").first()
+    return {check: failures}
+
+
+def _count_bad_rows(model: DataFrame, conditions: Sequence[Check]) -> dict[Check, int]:
+    # The filter lets the scan skip what the files' statistics already clear.
+    offenders = model.where(" OR ".join(f"({check.failing})" for check in conditions))
+    counts = offenders.selectExpr(*(f"count_if({check.failing})" for check in conditions))
+    return dict(zip(conditions, counts.first(), strict=True))

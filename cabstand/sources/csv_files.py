@@ -88,6 +88,12 @@ def read_undeclared_csv(spark: SparkSession, path: str, infer_types: bool = True
     return reader.csv(path, inferSchema=infer_types)
 
 
+def mute_header_warnings(spark: SparkSession) -> None:
+    """Stop this process from warning that each file's header differs from :data:`LINE_SCHEMA`."""
+    configurator = spark._jvm.org.apache.logging.log4j.core.config.Configurator
+    configurator.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
+
+
 def _header(spark: SparkSession, path: str) -> str:
     for pattern in ("[^_.]*/[^_.]*", "[^_.]*"):
         if parts := filesystem.find(spark, path, pattern):

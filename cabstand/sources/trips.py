@@ -49,14 +49,16 @@ def read_raw(spark: SparkSession, folder: str, service: Service) -> DataFrame:
     if filesystem.exists(spark, table_path(folder, service)):
         return spark.read.schema(declared).parquet(table_path(folder, service))
     scans = [
-        spark.read.schema(stored).parquet(paths).selectExpr(*declared_columns_sql(service, stored))
-        for paths, stored in months_by_schema(spark, folder, service).items()
+        spark.read.schema(stored).parquet(*paths).selectExpr(*declared_columns_sql(service, stored))
+        for stored, paths in months_by_schema(spark, folder, service).items()
     ]
     return union_all(scans) if scans else inline_table(spark, [], declared)
 
 
-def months_by_schema(spark: SparkSession, folder: str, service: Service) -> dict[str, StructType]:
-    """A service's monthly Parquet files, as one path pattern for each schema they are stored in.
+def months_by_schema(
+    spark: SparkSession, folder: str, service: Service
+) -> dict[StructType, list[str]]:
+    """The paths of a service's monthly Parquet files, by the schema that they are stored in.
 
     Stored types drift between months, and Parquet can't be read as a type it wasn't written in.
     Files with the same stored schema are therefore scanned together and then cast.
@@ -64,12 +66,13 @@ def months_by_schema(spark: SparkSession, folder: str, service: Service) -> dict
     own = f"{folder}/{service.name}"
     if not filesystem.exists(spark, own):
         raise FileNotFoundError(f"{folder} holds no {service.name} trips")
-    months = filesystem.find(spark, own, f"{service.name}_tripdata_*.parquet")
-    schemas = run_each(spark, lambda month: spark.read.parquet(f"{own}/{month}").schema, months)
+    names = filesystem.find(spark, own, f"{service.name}_tripdata_*.parquet")
+    paths = [f"{own}/{name}" for name in names]
+    schemas = run_each(spark, lambda path: spark.read.parquet(path).schema, paths)
     alike = defaultdict(list)
-    for month, schema in zip(months, schemas, strict=True):
-        alike[schema].append(month)
-    return {f"{own}/{{{','.join(names)}}}": schema for schema, names in alike.items()}
+    for path, schema in zip(paths, schemas, strict=True):
+        alike[schema].append(path)
+    return alike
 
 
 def declared_columns_sql(service: Service, stored: StructType) -> list[str]:

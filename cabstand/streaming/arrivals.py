@@ -21,9 +21,8 @@ def watch_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a Parquet table, one file or a growing folder, as a stream."""
-    folder, _, name = path.rpartition("/")
-    # A stream's path must be a folder or a pattern, so the name is given as a pattern.
-    return _reader(spark, schema, files_per_batch).parquet(f"{folder}/{{{name}}}")
+    # A stream's path must be a folder or a pattern, and the table may be a single file.
+    return _reader(spark, schema, files_per_batch).parquet(filesystem.pattern_of([path]))
 
 
 def watch_raw(
@@ -40,7 +39,7 @@ def watch_raw(
         table = watch_table(spark, table_path(folder, service), declared, files_per_batch)
         return table.withColumn("delivery", F.lit(""))
     filesystem.make_folder(spark, f"{folder}/{service.name}")
-    stored = next(iter(months_by_schema(spark, folder, service).values()), declared)
+    stored = next(iter(months_by_schema(spark, folder, service)), declared)
     files = _reader(spark, stored, files_per_batch).parquet(
         f"{folder}/{service.name}", recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )

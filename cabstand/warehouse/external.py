@@ -50,10 +50,11 @@ def define_parquet_table(database: Database, folder: str, service: Service) -> s
         database.replace_external(name, table, "parquet", service.parquet_schema)
         return database.qualified(name)
     scans = []
-    for number, (paths, stored) in enumerate(months_by_schema(spark, folder, service).items()):
-        database.replace_external(f"{name}_{number}", paths, "parquet", stored)
+    for number, (stored, paths) in enumerate(months_by_schema(spark, folder, service).items()):
+        alike = f"{name}_{number}"
+        database.replace_external(alike, filesystem.pattern_of(paths), "parquet", stored)
         columns = ", ".join(declared_columns_sql(service, stored))
-        scans.append(f"SELECT {columns} FROM {database.qualified(name)}_{number}")
+        scans.append(f"SELECT {columns} FROM {database.qualified(alike)}")
     if not scans:
         raise FileNotFoundError(f"{folder} holds no monthly Parquet files of {service.name} trips")
     database.replace_view(f"{name}_monthly", " UNION ALL ".join(scans))

@@ -49,6 +49,7 @@ def test_any_csv_file_is_described_and_converted(run, stored, capsys):
     assert run("describe --source ~/zone_lookup.csv --output ~/zones") == 0
     assert "id INT,borough STRING" in capsys.readouterr().out
     assert stored("zones", "id") == [10]
+    assert run("describe --source ~/absent.csv") == 1
 
 
 @pytest.mark.parametrize(
