@@ -9,10 +9,12 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand import filesystem
 from cabstand.functions.amounts import exact_sum
 from cabstand.lake.clean import LAKE_PARTITIONING, clean_trips, lake_schema, read_lake
+from cabstand.scratch import materialize
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
 from cabstand.sinks.swap import finish_pending, replace_partitions
 from cabstand.sources.literals import inline_table
@@ -71,27 +73,22 @@ def compact(spark: SparkSession, lake: str, target_bytes: int = TARGET_FILE_BYTE
         raise ValueError("the target file size must be positive")
     _require_batch_lake(spark, lake)
     finish_pending(spark, lake, LAKE_PARTITIONING)
-    files_before, files_wanted = {}, {}
-    for *partition, files, size in _partition_sizes(spark, lake).collect():
-        files_before[tuple(partition)] = files
-        if math.ceil(size / target_bytes) < files:
-            files_wanted[tuple(partition)] = math.ceil(size / target_bytes)
+    before = materialize(_file_counts(spark, lake))
+    files_wanted = {
+        tuple(partition): math.ceil(size / target_bytes)
+        for *partition, files, size in before.collect()
+        if math.ceil(size / target_bytes) < files
+    }
     if files_wanted:
         replace_partitions(_dealt_to_files(spark, lake, files_wanted), lake, LAKE_PARTITIONING)
 
-    counts = [(*partition, files) for partition, files in files_before.items()]
-    before = inline_table(spark, counts, f"{_PARTITION_SCHEMA}, files_before bigint")
-    after = (
-        _scan(spark, lake)
-        .groupBy(*LAKE_PARTITIONING)
-        .agg(
-            F.count("*").alias("row_count"),
-            exact_sum("total_amount").alias("revenue"),
-            F.count_distinct("_metadata.file_name").alias("files_after"),
-        )
-    )
-    return after.join(before, list(LAKE_PARTITIONING)).select(
-        *LAKE_PARTITIONING, "row_count", "revenue", "files_before", "files_after"
+    key = list(LAKE_PARTITIONING)
+    return (
+        read_lake(spark, lake)
+        .groupBy(key)
+        .agg(F.count("*").alias("row_count"), exact_sum("total_amount").alias("revenue"))
+        .join(before.selectExpr(*key, "files AS files_before"), key)
+        .join(_file_counts(spark, lake).selectExpr(*key, "files AS files_after"), key)
     )
 
 
@@ -107,7 +104,7 @@ def _dealt_to_files(spark: SparkSession, lake: str, files_wanted: dict[tuple, in
         f"{_PARTITION_SCHEMA}, files int, first_task int",
     )
     position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    rows = _scan(spark, lake).withColumn("position", position)
+    rows = spark.read.schema(lake_schema()).parquet(lake).withColumn("position", position)
     return (
         only_partitions(rows, LAKE_PARTITIONING, files_wanted)
         .join(F.broadcast(plan), list(LAKE_PARTITIONING))
@@ -118,14 +115,13 @@ def _dealt_to_files(spark: SparkSession, lake: str, files_wanted: dict[tuple, in
     )
 
 
-def _partition_sizes(spark: SparkSession, lake: str) -> DataFrame:
-    file = ("_metadata.file_name", "_metadata.file_size")
-    files = _scan(spark, lake).select(*LAKE_PARTITIONING, *file).distinct()
-    return files.groupBy(*LAKE_PARTITIONING).agg(F.count("*"), F.sum("file_size"))
-
-
-def _scan(spark: SparkSession, lake: str) -> DataFrame:
-    return spark.read.schema(lake_schema()).parquet(lake)
+def _file_counts(spark: SparkSession, lake: str) -> DataFrame:
+    """Each partition's ``files`` and ``bytes``, from the listing alone."""
+    listing = spark.read.format("binaryFile").load(lake)
+    files = listing.to(StructType.fromDDL(f"{_PARTITION_SCHEMA}, length bigint"))
+    return files.groupBy(*LAKE_PARTITIONING).agg(
+        F.count("*").alias("files"), F.sum("length").alias("bytes")
+    )
 
 
 def _require_batch_lake(spark: SparkSession, lake: str) -> None:

@@ -1,10 +1,12 @@
 """The load jobs: what they store, what they report, and how they recover from a stop."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cabstand import filesystem
 from cabstand.loading import queue
 from cabstand.loading.database import ingest_months, read_ingested
+from cabstand.loading.intake import take_in
 from cabstand.loading.merge import partitioned_merge, read_merged, staged_merge
 from cabstand.loading.outcomes import LoadError
 from cabstand.loading.publish import backfill, publish_months, read_published
@@ -61,6 +63,22 @@ def test_a_backfill_tries_every_month_before_it_fails(spark, source, tmp_path):
     }
 
 
+def test_a_file_that_is_no_archive_fails_only_its_own_month(spark, source, tmp_path):
+    # This stands for an error page that was saved in place of the file.
+    land_csv(tmp_path / "source", JUNE).write_text("<html>Not found</html>")
+    good, bad = publish_months(spark, source, str(tmp_path / "lake"), [MARCH, JUNE])
+    assert (good.status, bad.status) == ("ok", "error")
+    assert "GZIP" in bad.detail
+
+
+def test_a_failure_that_is_no_files_fault_is_raised(spark, source):
+    def stage(paths: list[str]) -> None:
+        spark.sql("SELECT raise_error('no space left')").collect()
+
+    with pytest.raises(PySparkException, match="no space left"):
+        take_in(spark, source, [MARCH], stage, read_verdicts=pytest.fail)
+
+
 def test_publishing_again_after_a_stop_doubles_nothing(spark, source, tmp_path):
     lake = str(tmp_path / "lake")
     with stop_at(filesystem, "rename", 2):
