@@ -55,6 +55,7 @@ _OPTIONS = {
     "table": {"default": DEFAULT_TABLE, "help": "name of the database table"},
     "batch_size": {"type": int, "default": BATCH_SIZE, "help": "rows per insert"},
     "target_bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "size of a good file"},
+    "files_per_batch": {"type": int, "help": "work off a backlog in steps; merges take it whole"},
     "watch": {"action": "store_true", "help": "keep running instead of stopping when caught up"},
     "fields": {"nargs": "+", "default": DEFAULT_FIELDS, "help": "product keys to keep"},
     "parameters": {"type": json.loads, "default": {}, "help": "JSON object of parameter values"},

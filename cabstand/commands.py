@@ -212,14 +212,22 @@ def compact(spark: SparkSession, lake: str, target_bytes: int) -> None:
     _show(upkeep.compact(spark, lake, target_bytes))
 
 
-def stream(spark: SparkSession, job: str, source: str, target: str, name: str, watch: bool) -> None:
+def stream(
+    spark: SparkSession,
+    job: str,
+    source: str,
+    target: str,
+    name: str,
+    files_per_batch: int | None,
+    watch: bool,
+) -> None:
     """Bring a table up to date with the monthly files that have arrived since the last run."""
     if job == "merge":
         writers = [loads.merge_stream(watch_raw(spark, source, s), s, target) for s in SERVICES]
     elif job == "merge-csv":
         writers = [loads.csv_merge_stream(Database.create(spark, f"{name}_merged", target), source)]
     else:
-        writers = [RECORD_STREAMS[job](watch_records(spark, source), target)]
+        writers = [RECORD_STREAMS[job](watch_records(spark, source, files_per_batch), target)]
     if watch:
         for writer in writers:
             writer.start()

@@ -50,7 +50,7 @@ def anomaly_scores(fact: DataFrame, threshold: float = 6.0) -> DataFrame:
 
     What is normal is learned per group of peers, as the median and the quartiles of the signal,
     which the anomalies themselves can't shift. A deviation is in robust standard deviations, and is
-    zero where there are too few peers to judge. Scores from ``threshold`` up are flagged.
+    zero where there are too few peers to tell. Scores from ``threshold`` up are flagged.
     """
     trips = materialize(_measured(fact))
     norms = materialize(_norms(trips))

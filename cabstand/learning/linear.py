@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +25,15 @@ class Family:
     that expectation tells about an offset, and ``prior`` is how much is needed to halve shrinkage.
     """
 
-    estimator: Callable[[], LinearRegression | LogisticRegression]
+    estimator: Callable[[], GeneralizedLinearRegression | LogisticRegression]
     mean: Callable[[Column], Column]
     information: Callable[[Column], Column]
     prior: float
 
 
+# Unlike LinearRegression, this estimator makes no second pass for a training summary.
 LEAST_SQUARES = Family(
-    estimator=lambda: LinearRegression(solver="normal", regParam=1e-4),
+    estimator=lambda: GeneralizedLinearRegression(family="gaussian", regParam=1e-4),
     mean=lambda score: score,
     information=lambda mean: F.lit(1.0),
     prior=10.0,

@@ -90,7 +90,7 @@ WITH_BOUND_BY_NAME = f"""{_with_bound("header")},
 TRIP_FINGERPRINT = """md5(concat(vendor_id, pickup_datetime || '+00', dropoff_datetime || '+00',
                                  pickup_location_id, dropoff_location_id))"""
 
-_PRICED_FINGERPRINT = """md5(concat(
+PRICED_FINGERPRINT = """md5(concat(
     vendor_id, pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id,
     regexp_replace(fare_amount::DECIMAL(30, 6)::VARCHAR, '[.]?0+$', ''),
     regexp_replace(trip_distance::DECIMAL(30, 6)::VARCHAR, '[.]?0+$', '')))"""
@@ -146,7 +146,7 @@ BACKFILL_MONTHS = f"""{WITH_BOUND_BY_NAME}
     LEFT JOIN (SELECT DISTINCT file_name, TRUE AS is_bad FROM bad) USING (file_name)
     LEFT JOIN (SELECT file_name, count(*) AS n FROM converted GROUP BY ALL) USING (file_name)"""
 
-STAGED_MERGE_LOAD = _merged("surplus <> 0 OR bad_column IS NOT NULL", _PRICED_FINGERPRINT)
+STAGED_MERGE_LOAD = _merged("surplus <> 0 OR bad_column IS NOT NULL", PRICED_FINGERPRINT)
 
 PARTITIONED_MERGE_LOAD = _merged("surplus < 0 OR bad_column IS NOT NULL", TRIP_FINGERPRINT)
 

@@ -77,13 +77,10 @@ def distinct_trips(valid: DataFrame, *columns: str) -> DataFrame:
     """
     deciding = PREFERENCE[: max((PREFERENCE.index(name) + 1 for name in columns), default=0)]
     records = valid.withColumnRenamed("payment_type", "payment_type_id")
-    if len(deciding) > 1:
-        trips = least_per_key(records, KEY_BY_VARIETY, deciding, _FILLED_IN_VALID_RECORDS)
+    if set(deciding) <= {"service_type", "total_amount"}:
+        trips = _least_service_and_total(records)
     else:
-        # Unlike the least text, a flag can be aggregated in a hash table, without sorting.
-        is_green = F.bool_or(F.col("service_type") == GREEN.name)
-        service = F.when(is_green, GREEN.name).otherwise(YELLOW.name)
-        trips = records.groupBy(*KEY_BY_VARIETY).agg(service.alias("service_type"))
+        trips = least_per_key(records, KEY_BY_VARIETY, deciding, _FILLED_IN_VALID_RECORDS)
     return trips.selectExpr(*TRIP_KEY, f"{duration_minutes_sql()} AS trip_duration", *columns)
 
 
@@ -108,6 +105,16 @@ def with_pickup_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("pickup_month", month_start())
 
 
+def _least_service_and_total(records: DataFrame) -> DataFrame:
+    """The winner's first two columns from a flag and two numbers, which need no sorting."""
+    is_green = F.col("service_type") == GREEN.name
+    green_total = F.min(F.when(is_green, F.col("total_amount")))
+    return records.groupBy(*KEY_BY_VARIETY).agg(
+        F.when(F.bool_or(is_green), GREEN.name).otherwise(YELLOW.name).alias("service_type"),
+        F.coalesce(green_total, F.min("total_amount")).alias("total_amount"),
+    )
+
+
 def _with_fact_columns(trips: DataFrame, *carried: str) -> DataFrame:
     derived = {
         "trip_id": surrogate_key(TRIP_KEY),

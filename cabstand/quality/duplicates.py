@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.keys import trip_fingerprint
+from cabstand.functions.amounts import exact_sum
+from cabstand.functions.file_names import file_month_number
+from cabstand.functions.keys import priced_fingerprint, trip_fingerprint
 from cabstand.functions.times import clock_seconds
 from cabstand.operators.components import connected_components
 from cabstand.operators.joins import join_summary
@@ -55,6 +57,32 @@ def fingerprint_collisions(records: DataFrame) -> DataFrame:
     )
 
 
+def compare_merge_keys(records: DataFrame) -> DataFrame:
+    """Per service and fingerprint, what merging all files in order would store and skip.
+
+    The 'trip' fingerprint skips later corrections, and the 'priced' one stores them as further
+    trips. The difference in rows and revenue is what the choice between the two merges costs.
+    """
+    keys = F.create_map(
+        F.lit("trip"), trip_fingerprint(TRIP_KEY), F.lit("priced"), priced_fingerprint(TRIP_KEY)
+    )
+    merge = ("service_type", "fingerprint")
+    is_first = F.col("file") == F.min("file").over(Window.partitionBy("id", *merge))
+    return (
+        records.select("*", F.explode(keys).alias("fingerprint", "id"))
+        .groupBy("id", *merge, file_month_number().alias("file"))
+        .agg(F.count("*").alias("copies"), exact_sum("total_amount").alias("total"))
+        .withColumn("is_first", is_first)
+        .withColumn("stored_total", F.when(F.col("is_first"), F.col("total")))
+        .groupBy(*merge)
+        .agg(
+            F.expr("sum(IF(is_first, copies, 0))").alias("stored_rows"),
+            F.expr("sum(IF(is_first, 0, copies))").alias("skipped_rows"),
+            exact_sum("stored_total").alias("stored_revenue"),
+        )
+    )
+
+
 def near_duplicates(trips: DataFrame, seconds: int = 10) -> DataFrame:
     """Group distinct trips of one vendor and route whose times both differ by at most ``seconds``.
 

@@ -1,7 +1,7 @@
 """What the quality queries must return, stated independently in DuckDB's SQL over the dataset."""
 
 from cabstand.lake.expected_sql import WITH_LAKE
-from cabstand.loading.expected_sql import TRIP_FINGERPRINT
+from cabstand.loading.expected_sql import PRICED_FINGERPRINT, TRIP_FINGERPRINT
 from cabstand.plans.expected_sql import KEY, TRIP_TABLES, WITH_TRIPS
 
 RAW_YEAR_DISTRIBUTION = f"""{WITH_TRIPS}
@@ -120,6 +120,18 @@ FINGERPRINT_COLLISIONS = f"""{WITH_TRIPS},
            min(source_file) AS first_file
     FROM tagged JOIN colliding USING (service_type, unique_row_id) GROUP BY ALL"""
 
+MERGE_KEY_COMPARISON = f"""{WITH_TRIPS},
+    keyed AS (
+        SELECT *, 'trip' AS fingerprint, {TRIP_FINGERPRINT} AS id FROM records
+        UNION ALL SELECT *, 'priced', {PRICED_FINGERPRINT} FROM records
+    )
+    SELECT service_type, fingerprint, count(*) FILTER (place = 1) AS stored_rows,
+           count(*) FILTER (place > 1) AS skipped_rows,
+           (sum(total_amount::DECIMAL(30, 2)) FILTER (place = 1))::DOUBLE AS stored_revenue
+    FROM (SELECT *, rank() OVER (PARTITION BY service_type, fingerprint, id ORDER BY source_file)
+                    AS place FROM keyed)
+    GROUP BY ALL"""
+
 NEAR_DUPLICATE_TRIPS = f"""WITH RECURSIVE {TRIP_TABLES},
     trips AS MATERIALIZED (
         SELECT row_number() OVER (ORDER BY pickup_datetime, dropoff_datetime) AS id, *

@@ -114,6 +114,11 @@ def fingerprint_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.fingerprint_collisions(read_records(spark, folder))
 
 
+def merge_key_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows and revenue that each of the two load fingerprints would store, to choose one."""
+    return duplicates.compare_merge_keys(read_records(spark, folder))
+
+
 def near_duplicate_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of fact trips that differ only by seconds on their clocks."""
     return duplicates.near_duplicates(read_trips(spark, folder))

@@ -11,6 +11,9 @@ from cabstand.scratch import scratch_folder
 from cabstand.session import tune_for_partitioned_tables
 from cabstand.sources.literals import inline_table
 
+# Spark gathers and splits whole shuffle buckets. With this many, few partitions share one.
+_FEWEST_BUCKETS = 2000
+
 
 def arrange(
     rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
@@ -21,11 +24,15 @@ def arrange(
     that holds much of the table is not written by a single task. Sorting lets readers skip row
     groups and pages by their statistics.
     """
-    if not partition_by and not cluster_by:
-        return rows
     if partition_by:
-        tune_for_partitioned_tables(rows.sparkSession)
-    balanced = rows.hint("rebalance", *(partition_by or cluster_by))
+        spark = rows.sparkSession
+        tune_for_partitioned_tables(spark)
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_BUCKETS)
+        balanced = rows.hint("rebalance", buckets, *partition_by)
+    elif cluster_by:
+        balanced = rows.hint("rebalance", *cluster_by)
+    else:
+        return rows
     return balanced.sortWithinPartitions(*partition_by, *cluster_by)
 
 

@@ -49,7 +49,7 @@ def samples() -> Path:
 
 @pytest.fixture(scope="session")
 def large_sample(samples: Path) -> str:
-    """Enough trips to judge estimates and learned models by."""
+    """Enough trips to measure the error of estimates and learned models."""
     return str(samples / "sf0.01")
 
 

@@ -102,7 +102,7 @@ def test_the_lake_is_built_reloaded_and_compacted(run, stored):
 
 def test_published_months_can_be_streamed(run, stored):
     assert run(f"publish --source ~/csv --lake ~/published {MARCH}") == 0
-    assert run("stream lake --source ~/published --target ~/lake") == 0
+    assert run("stream lake --source ~/published --target ~/lake --files-per-batch 1") == 0
     assert stored("lake", "passenger_count") == [1]
 
 
