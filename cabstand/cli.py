@@ -36,7 +36,7 @@ _OPTIONS = {
     "target": {"required": True, "help": "folder to write"},
     "lake": {"required": True, "help": "folder of the lake"},
     "warehouse": {"required": True, "help": "folder of the warehouse's tables"},
-    "lookups": {"required": True, "help": "folder with zone_lookup and payment_lookup"},
+    "lookups": {"help": "folder with zone_lookup and payment_lookup, if not the source"},
     "name": {"default": "trips", "help": "first part of the catalog schemas' names"},
     "output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
     "source_format": {"choices": ["csv", "parquet"], "default": "csv", "help": "of the raw trips"},

@@ -9,16 +9,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand import filesystem
 from cabstand.lake import upkeep
-from cabstand.lake.clean import append_year
-from cabstand.lake.reports import service_report
+from cabstand.lake.clean import append_year, read_lake
+from cabstand.lake.reports import revenue_by_month, service_report
+from cabstand.loading import queue
 from cabstand.loading.database import ingest_months
 from cabstand.loading.merge import partitioned_merge, staged_merge
 from cabstand.loading.outcomes import require_success
 from cabstand.loading.publish import backfill
 from cabstand.loading.quarantine import load_with_quarantine
 from cabstand.loading.upsert import upsert_trips
-from cabstand.plans.sql import lookup_models, run_sql, trip_models
+from cabstand.plans.inputs import read_models
+from cabstand.plans.sql import run_sql
 from cabstand.plans.staging import Years, valid_records
 from cabstand.products import catalogue
 from cabstand.quality.profiles import schema_report
@@ -28,8 +31,8 @@ from cabstand.sinks.catalog import Database
 from cabstand.sinks.jdbc import Connection
 from cabstand.sinks.parquet import write_table
 from cabstand.sources.csv_files import read_csv_months, read_undeclared_csv
+from cabstand.sources.dataset import read_load_queue
 from cabstand.sources.json_documents import read_documents
-from cabstand.sources.lookups import LOOKUP_SCHEMAS, read_lookup
 from cabstand.sources.months import MonthlyFile, monthly_files
 from cabstand.sources.trips import read_raw, with_shared_names
 from cabstand.streaming import figures, loads
@@ -132,6 +135,13 @@ def merge_partitioned(
     require_success(partitioned_merge(database, read_csv_months(spark, source, files), lake, files))
 
 
+def work_queue(spark: SparkSession, source: str, target: str) -> None:
+    """Finish the pending merge loads of a dataset's table ``load_runs``, and show their ledger."""
+    raw = {service: read_raw(spark, source, service) for service in SERVICES}
+    queue.work_queue(spark, raw, read_load_queue(spark, source), target)
+    _show(queue.read_ledger(spark, target).orderBy(F.desc("run_id")))
+
+
 def quarantine(
     spark: SparkSession, source: str, target: str, service: str, year: int, months: str
 ) -> None:
@@ -163,7 +173,7 @@ def build(
     spark: SparkSession,
     source: str,
     source_format: str,
-    lookups: str,
+    lookups: str | None,
     warehouse: str,
     name: str,
     start_year: int,
@@ -172,7 +182,7 @@ def build(
     """Build the star schema and run its data tests; errors fail the command, warnings don't."""
     build_from = build_from_csv if source_format == "csv" else build_from_parquet
     star = StarSchema(spark, name, warehouse)
-    build_from(star, source, lookups, Years(start_year, end_year))
+    build_from(star, source, lookups or source, Years(start_year, end_year))
     report = star.test()
     _show(report.where("status <> 'pass'"))
     require_no_errors(report)
@@ -199,6 +209,15 @@ def clean(spark: SparkSession, source: str, lake: str, year: int, services: Sequ
     _show(service_report(append_year(spark, source, lake, year, services)))
 
 
+def lake_report(spark: SparkSession, lake: str) -> None:
+    """Compare the services in a stored lake, and show its revenue by month."""
+    if not filesystem.exists(spark, lake):
+        raise FileNotFoundError(f"there is no lake at {lake}")
+    trips = read_lake(spark, lake)
+    _show(service_report(trips))
+    _show(revenue_by_month(trips))
+
+
 def reload(
     spark: SparkSession, source: str, lake: str, service: str, year: int, month: int
 ) -> None:
@@ -249,16 +268,13 @@ def sql(
     spark: SparkSession,
     statement: str,
     source: str,
-    lookups: str,
+    lookups: str | None,
     parameters: dict[str, object],
     start_year: int,
     end_year: int,
 ) -> None:
-    """Run SQL over the named models of a dataset, with the code decoders as functions."""
-    raw = {service: read_raw(spark, source, service) for service in SERVICES}
-    models = trip_models(raw, Years(start_year, end_year))
-    tables = (read_lookup(spark, lookups, name) for name in LOOKUP_SCHEMAS)
-    models |= lookup_models(models["fact_trips"], *tables)
+    """Run SQL over the models of a dataset or a built warehouse, with the code decoders."""
+    models = read_models(spark, source, lookups or source, Years(start_year, end_year))
     _show(run_sql(spark, statement, models, **parameters))
 
 
@@ -277,12 +293,14 @@ COMMANDS = (
     ingest,
     merge_staged,
     merge_partitioned,
+    work_queue,
     quarantine,
     upsert,
     store,
     build,
     refresh,
     clean,
+    lake_report,
     reload,
     compact,
     stream,

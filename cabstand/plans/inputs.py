@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand import filesystem
 from cabstand.plans.dimensions import dim_payment_type, dim_zones
 from cabstand.plans.fact import TRIP_KEY, distinct_trips
-from cabstand.plans.staging import lightly_typed_sql, valid_records
-from cabstand.sources.lookups import read_lookup
-from cabstand.sources.trips import read_records
+from cabstand.plans.sql import lookup_models, trip_models
+from cabstand.plans.staging import DEFAULT_YEARS, Years, lightly_typed_sql, valid_records
+from cabstand.services import SERVICES
+from cabstand.sources.lookups import LOOKUP_SCHEMAS, read_lookup
+from cabstand.sources.trips import read_raw, read_records
 
 
 def read_valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +43,18 @@ def read_payment_types(spark: SparkSession, folder: str) -> DataFrame:
     return dim_payment_type(read_lookup(spark, folder, "payment_lookup"))
 
 
+def read_models(
+    spark: SparkSession, folder: str, lookups: str, years: Years = DEFAULT_YEARS
+) -> dict[str, DataFrame]:
+    """A warehouse's stored tables, or all models of a raw dataset and its lookups, by name."""
+    if _is_warehouse(spark, folder):
+        tables = filesystem.find(spark, f"{folder}/marts", "[^_.]*")
+        return {table: _stored(spark, folder, table) for table in tables}
+    models = trip_models({service: read_raw(spark, folder, service) for service in SERVICES}, years)
+    seeds = (read_lookup(spark, lookups, name) for name in LOOKUP_SCHEMAS)
+    return models | lookup_models(models["fact_trips"], *seeds)
+
+
 def _is_warehouse(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(spark, f"{folder}/marts/fact_trips")
 

@@ -5,9 +5,9 @@ the two loses rows that exist nowhere else, and it cannot empty a partition at a
 partitions are written in full, marked as pending by one rename, and then swapped in. A swap that
 was cut short is finished the next time the table is opened.
 
-Nothing is deleted: the previous files stay under ``_replaced``, where readers don't look, until
-the storage's retention rule expires them. A table takes one writer at a time, and its file system
-must rename folders atomically.
+Nothing is deleted: the previous files stay under ``_replaced``, where readers don't look, and tell
+a job's report what has changed. A table takes one writer at a time, and its file system must rename
+folders atomically.
 """
 
 from collections.abc import Iterable, Sequence

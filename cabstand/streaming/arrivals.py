@@ -2,6 +2,7 @@
 
 Each job in this package returns a writer whose checkpoint lies beside its output. ``drain`` it from
 a schedule, or ``start()`` it to keep watching; either way it goes on from where it last stopped.
+A stream knows files by their path, so it doesn't notice one that is overwritten in place.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ def watch_records(
 def watch_csv_months(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of each monthly CSV file that lands, once per part; no file is opened."""
     months = f"{folder}/{{{','.join(SERVICE_NAMES)}}}/*_tripdata_*.{{csv,csv.gz}}"
-    files = spark.readStream.load(months, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    files = _reader(spark, _FILE_SCHEMA).load(months, "binaryFile", recursiveFileLookup=True)
     return files.select(F.regexp_extract("path", _MONTH_IN_PATH, 1).alias("file_name"))
 
 
@@ -79,7 +80,8 @@ def checkpointed(stream: DataFrame, folder: str, name: str = "stream") -> DataSt
 
 
 def _reader(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file dated a week older than the newest, as a copied month may be.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

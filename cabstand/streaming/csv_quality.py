@@ -1,5 +1,7 @@
 """Validating CSV lines as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -25,17 +27,20 @@ _QUARANTINE = (
 )
 
 
-def quality_stream(lines: DataFrame, headers: DataFrame, folder: str) -> DataStreamWriter:
+def quality_stream(
+    lines: DataFrame, read_headers: Callable[[], DataFrame], folder: str
+) -> DataStreamWriter:
     """Check a stream of lines against the files' headers; store counts and quarantine bad lines.
 
     Each batch is parsed once, into one row per bad line and one per file for its good lines. Both
-    tables grow by numbered loads, so a replayed batch replaces itself.
+    tables grow by numbered loads, so a replayed batch replaces itself. The headers are read anew
+    for each batch; a file's header must be there before its lines arrive.
     """
     evidence = [F.expr(f"IF(reason IS NULL, NULL, {c}) AS {c}") for c in ("line_id", "line_text")]
 
     def check(batch: DataFrame, batch_id: int) -> None:
         verdicts = (
-            bind_by_name(CsvFiles(headers, batch).spread())
+            bind_by_name(CsvFiles(read_headers(), batch).spread())
             .groupBy("file_name", "reason", "column_name", *evidence)
             .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _COUNTS.items()))
         )

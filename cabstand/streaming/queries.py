@@ -71,5 +71,5 @@ def stream_csv_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Validate arriving CSV lines, and return the counts per file."""
     tables = scratch_folder(spark, "stream_quality")
     lines = watch_table(spark, f"{folder}/csv_lines.parquet", TABLE_SCHEMAS["csv_lines"])
-    drain(csv_quality.quality_stream(lines, read_input(spark, folder, "csv_files"), tables))
+    drain(csv_quality.quality_stream(lines, lambda: read_input(spark, folder, "csv_files"), tables))
     return csv_quality.read_counts(spark, tables)

@@ -9,6 +9,7 @@ from cabstand.cli import main
 from cabstand.scratch import unique_name
 from cabstand.sinks.jdbc import session_database
 from cabstand.sources.months import MonthlyFile
+from tests.support.awkward import REQUESTS
 from tests.support.builders import csv_line, land_csv, land_parquet, trip
 from tests.support.results import rows, values
 
@@ -71,6 +72,11 @@ def test_a_load_stores_the_requested_month(run, stored, command, table):
     assert stored(table, "total_amount") == [12]
 
 
+def test_a_datasets_load_queue_is_worked_off(run, stored, awkward):
+    assert run(f"work-queue --source {awkward} --target ~/t") == 0
+    assert len(stored("t/ledger", "run_id")) == len(REQUESTS)
+
+
 def test_a_month_is_ingested_into_the_named_table(spark, run):
     with session_database(spark) as connection:
         assert run(f"ingest --source ~/csv {MARCH} --url '{connection.url}' --table march") == 0
@@ -89,6 +95,7 @@ def test_a_null_vendor_fails_a_build_but_an_unknown_zone_does_not(run, stored, s
     options = f"--lookups ~ --warehouse ~/w --name {unique_name('cli')}"
     assert run(f"build --source {source} {options}") == exit_code
     assert "warn" in stored("w/audit/quality_report", "status")
+    assert run("sql 'SELECT * FROM fact_trips NATURAL JOIN dim_vendor' --source ~/w") == 0
 
 
 def test_the_lake_is_built_reloaded_and_compacted(run, stored):
@@ -97,6 +104,8 @@ def test_the_lake_is_built_reloaded_and_compacted(run, stored):
     assert run(f"{reload} --month 3") == 0
     assert run(f"{reload} --month 9") == 1
     assert run("compact --lake ~/lake") == 0
+    assert run("lake-report --lake ~/lake") == 0
+    assert run("lake-report --lake ~/pond") == 1
     assert stored("lake", "service_type") == ["green", "yellow"]
 
 

@@ -1,5 +1,6 @@
 """The streams, fed over several batches, stopped in the middle of one, and started again."""
 
+import os
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
@@ -92,6 +93,20 @@ def test_a_lake_stream_keeps_repeats_and_adds_none(spark, landing, target):
         compact(spark, target)
 
 
+def test_a_file_with_an_old_modification_time_is_not_overlooked(spark, landing, target):
+    def run() -> None:
+        drain(loads.lake_stream(watch_records(spark, str(landing)), target))
+
+    land_parquet(landing, trip())
+    run()
+    land_parquet(landing, trip("2020-01-01 08:00:00"))
+    years_ago = datetime(2020, 2, 1).timestamp()
+    os.utime(landing / "yellow/yellow_tripdata_2020-01.parquet", (years_ago, years_ago))
+    run()
+
+    assert values(read_lake(spark, target), "month") == [1, 3]
+
+
 def test_a_later_record_displaces_a_counted_one_across_services(spark, landing, target):
     def run() -> None:
         drain(figures.month_revenue_stream(watch_records(spark, str(landing)), target))
@@ -136,7 +151,7 @@ def test_line_counts_run_on_and_bad_lines_are_quarantined_once(spark, landing, t
 
     def run() -> None:
         lines = watch_table(spark, str(landing), TABLE_SCHEMAS["csv_lines"])
-        drain(csv_quality.quality_stream(lines, headers, target))
+        drain(csv_quality.quality_stream(lines, lambda: headers, target))
 
     # Lines 2 and 5 are damaged on purpose.
     deliver({1: csv_line(vendorid=None), 2: csv_line(fare_amount="ten"), 3: " "})
