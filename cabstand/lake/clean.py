@@ -14,7 +14,7 @@ from cabstand.functions.file_names import own_file
 from cabstand.functions.times import within_years_sql
 from cabstand.services import SERVICE_NAMES, service_named
 from cabstand.sinks.parquet import arrange
-from cabstand.sinks.swap import finish_pending, open_table
+from cabstand.sinks.swap import finish_pending, read_current
 from cabstand.sources.trips import read_raw, unite
 
 LAKE_YEAR = 2020
@@ -84,5 +84,5 @@ def append_year(
 
 def read_lake(spark: SparkSession, lake: str, with_source_file: bool = False) -> DataFrame:
     """The lake at a folder or object-store address, with its partition columns."""
-    rows = open_table(spark, lake, lake_schema(), LAKE_PARTITIONING)
+    rows = read_current(spark, lake, lake_schema(), LAKE_PARTITIONING)
     return rows if with_source_file else rows.drop("source_file")

@@ -33,7 +33,7 @@ def reload_file(records: DataFrame, file: MonthlyFile, lake: str) -> DataFrame:
     partition of the lake: its rows before and after, those removed and added, and its revenue.
     """
     spark = records.sparkSession
-    _require_batch_lake(spark, lake)
+    _prepare_rewrite(spark, lake)
     is_own = F.col("source_file").eqNullSafe(file.stem)
     stored = read_lake(spark, lake, with_source_file=True)
     fresh = clean_trips(records.withColumn("source_file", F.lit(file.stem)), file.year)
@@ -71,8 +71,7 @@ def compact(spark: SparkSession, lake: str, target_bytes: int = TARGET_FILE_BYTE
     """
     if target_bytes < 1:
         raise ValueError("the target file size must be positive")
-    _require_batch_lake(spark, lake)
-    finish_pending(spark, lake, LAKE_PARTITIONING)
+    _prepare_rewrite(spark, lake)
     before = materialize(_file_counts(spark, lake))
     files_wanted = {
         tuple(partition): math.ceil(size / target_bytes)
@@ -124,6 +123,7 @@ def _file_counts(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
-def _require_batch_lake(spark: SparkSession, lake: str) -> None:
+def _prepare_rewrite(spark: SparkSession, lake: str) -> None:
     if filesystem.exists(spark, f"{lake}/_spark_metadata"):
         raise ValueError(f"{lake} is written by a stream, whose log must keep naming its files")
+    finish_pending(spark, lake, LAKE_PARTITIONING)

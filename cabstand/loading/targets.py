@@ -1,4 +1,7 @@
-"""Insert-only tables of typed records, whose loads can be repeated after a stop."""
+"""Insert-only tables of typed records, whose loads can be repeated after a stop.
+
+A table belongs to one queue or to one stream, which numbers its loads.
+"""
 
 from collections.abc import Callable
 

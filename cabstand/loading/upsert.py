@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabstand.plans.fact import KEY_BY_VARIETY, with_pickup_month
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
-from cabstand.sinks.swap import open_table, replace_partitions
+from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
 
 _PARTITIONING = ("pickup_month",)
 
@@ -22,7 +22,7 @@ def upsert_trips(records: DataFrame, folder: str) -> DataFrame:
     """
     spark = records.sparkSession
     incoming = with_pickup_month(records.withColumn("first_file", F.col("source_file")))
-    stored = open_table(spark, folder, incoming.schema, _PARTITIONING)
+    stored = open_for_update(spark, folder, incoming.schema, _PARTITIONING)
     touched = only_partitions(stored, _PARTITIONING, partitions_of(incoming, _PARTITIONING))
 
     tie_break = [name for name in records.columns if name not in (*KEY_BY_VARIETY, *_PRECEDENCE)]
@@ -37,4 +37,4 @@ def upsert_trips(records: DataFrame, folder: str) -> DataFrame:
         .select(*incoming.columns)
     )
     replace_partitions(arrange(merged, _PARTITIONING), folder, _PARTITIONING)
-    return open_table(spark, folder, incoming.schema, _PARTITIONING)
+    return read_current(spark, folder, incoming.schema, _PARTITIONING)

@@ -3,7 +3,7 @@
 Spark's dynamic overwrite deletes a partition before it moves the new one in, so a stop between
 the two loses rows that exist nowhere else, and it cannot empty a partition at all. Here the new
 partitions are written in full, marked as pending by one rename, and then swapped in. A swap that
-was cut short is finished the next time the table is opened.
+was cut short is finished by the next writer; until then :func:`read_current` sees through it.
 
 Nothing is deleted: the previous files stay under ``_replaced``, where readers don't look, and tell
 a job's report what has changed. A table takes one writer at a time, and its file system must rename
@@ -13,6 +13,7 @@ folders atomically.
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand import filesystem
@@ -22,10 +23,23 @@ from cabstand.sinks.parquet import read_table
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def open_table(
+def read_current(
     spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str]
 ) -> DataFrame:
-    """Read a table that is maintained by :func:`replace_partitions`; empty if it is absent."""
+    """A table as its last change made it, even if that swap was cut short; nothing is moved."""
+    table = read_table(spark, folder, schema)
+    if not (pending := _pending_partitions(spark, folder, partition_by)):
+        return table
+    names = (F.ifnull(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in partition_by)
+    path = F.format_string(partition_path(partition_by, ["%s"] * len(partition_by)), *names)
+    untouched = table.where(~path.isin(pending))
+    return untouched.union(read_table(spark, f"{folder}/_pending/new", schema))
+
+
+def open_for_update(
+    spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str]
+) -> DataFrame:
+    """Finish a table's pending swap and read it, as its writer must before computing from it."""
     finish_pending(spark, folder, partition_by)
     return read_table(spark, folder, schema)
 
@@ -53,8 +67,7 @@ def finish_pending(spark: SparkSession, folder: str, partition_by: Sequence[str]
     pending = f"{folder}/_pending"
     if not filesystem.exists(spark, pending):
         return None
-    pattern = "/".join(f"{column}=*" for column in partition_by)
-    for partition in filesystem.find(spark, f"{pending}/new", pattern):
+    for partition in _pending_partitions(spark, folder, partition_by):
         swap_in(spark, f"{pending}/new/{partition}", folder, partition, f"{pending}/old")
     archive = new_archive(folder)
     filesystem.rename(spark, pending, archive)
@@ -77,3 +90,8 @@ def partition_path(columns: Sequence[str], values: Sequence) -> str:
     """The folder that Spark gives a partition whose values are numbers, dates, words or null."""
     names = (_NULL_PARTITION if value is None else value for value in values)
     return "/".join(f"{column}={name}" for column, name in zip(columns, names, strict=True))
+
+
+def _pending_partitions(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> list[str]:
+    pattern = partition_path(partition_by, ["*"] * len(partition_by))
+    return filesystem.find(spark, f"{folder}/_pending/new", pattern)

@@ -12,7 +12,7 @@ from cabstand.plans.marts import MONTH_MART_INPUTS
 from cabstand.plans.staging import DEFAULT_YEARS, Years, valid_records
 from cabstand.scratch import working_copy
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
-from cabstand.sinks.swap import open_table, replace_partitions
+from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
 from cabstand.streaming.arrivals import checkpointed
 from cabstand.warehouse import incremental
 
@@ -63,7 +63,7 @@ def hourly_pickups_stream(
     )
 
     def update(batch: DataFrame, _: int) -> None:
-        stored = _open_pickups(batch.sparkSession, folder)
+        stored = open_for_update(batch.sparkSession, folder, batch.schema, _PICKUPS_PARTITIONING)
         with working_copy(batch) as changed:
             months = partitions_of(changed, _PICKUPS_PARTITIONING)
             touched = only_partitions(stored, _PICKUPS_PARTITIONING, months)
@@ -75,8 +75,5 @@ def hourly_pickups_stream(
 
 def read_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """The table that :func:`hourly_pickups_stream` keeps."""
-    return _open_pickups(spark, folder).drop(*_PICKUPS_PARTITIONING)
-
-
-def _open_pickups(spark: SparkSession, folder: str) -> DataFrame:
-    return open_table(spark, folder, StructType.fromDDL(_PICKUPS_SCHEMA), _PICKUPS_PARTITIONING)
+    stored = read_current(spark, folder, StructType.fromDDL(_PICKUPS_SCHEMA), _PICKUPS_PARTITIONING)
+    return stored.drop(*_PICKUPS_PARTITIONING)

@@ -31,7 +31,7 @@ from cabstand.plans.marts import (
 )
 from cabstand.plans.staging import lightly_typed_sql
 from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
-from cabstand.sinks.swap import open_table, replace_partitions
+from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
 
 MART_PARTITIONING = ("year", "month")
 
@@ -75,7 +75,7 @@ def refresh_month_mart(trips: Update, folder: str) -> Update:
 def read_month_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue mart that :func:`refresh_month_mart` keeps under ``folder``."""
     schema = StructType.fromDDL(MONTH_MART_SCHEMA)
-    return open_table(spark, f"{folder}/mart_month_revenue", schema, MART_PARTITIONING)
+    return read_current(spark, f"{folder}/mart_month_revenue", schema, MART_PARTITIONING)
 
 
 def fact_changes(fact: Update) -> DataFrame:
@@ -141,10 +141,10 @@ def _merge(
     incoming = valid.withColumnRenamed("payment_type", "payment_type_id").selectExpr(*competing)
     schema = build(incoming).schema
     months = partitions_of(with_pickup_month(incoming), FACT_PARTITIONING)
-    stored = open_table(spark, table, schema, FACT_PARTITIONING)
+    stored = open_for_update(spark, table, schema, FACT_PARTITIONING)
     rivals = only_partitions(stored, FACT_PARTITIONING, months).selectExpr(*competing)
     previous = replace_partitions(build(incoming.unionByName(rivals)), table, FACT_PARTITIONING)
-    merged = open_table(spark, table, schema, FACT_PARTITIONING)
+    merged = read_current(spark, table, schema, FACT_PARTITIONING)
     return Update([month for (month,) in months], previous, merged)
 
 

@@ -15,7 +15,7 @@ from cabstand.sinks import jdbc
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.csv_files import land_csv_files
 from cabstand.sinks.parquet import arrange, only_partitions, read_loads, write_load, write_table
-from cabstand.sinks.swap import open_table, replace_partitions
+from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
 from cabstand.sources.csv_files import read_csv_months
 from cabstand.sources.literals import inline_table
 from cabstand.sources.months import monthly_files
@@ -62,17 +62,20 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, table, tmp_path):
     replace_partitions(table((1, 1), (2, 2), (None, 3)), folder, ["day"])
     previous = replace_partitions(table((1, 10), (4, 40)), folder, ["day"], emptied=[(None,)])
     assert rows(previous) == [(None, 3), (1, 1)]
-    assert rows(open_table(spark, folder, previous.schema, ["day"])) == [(1, 10), (2, 2), (4, 40)]
+    assert rows(read_current(spark, folder, previous.schema, ["day"])) == [(1, 10), (2, 2), (4, 40)]
 
 
 @pytest.mark.parametrize("rename", range(1, 7))
 def test_a_stop_at_any_rename_leaves_all_old_or_all_new_rows(spark, table, tmp_path, rename):
-    folder, change = str(tmp_path), table((1, 10), (2, 20))
-    replace_partitions(table((1, 1), (2, 2), (3, 3)), folder, ["day"])
+    folder, change = str(tmp_path), table((1, 10), (None, 20))
+    replace_partitions(table((1, 1), (None, 2), (3, 3)), folder, ["day"])
     with stop_at(filesystem, "rename", rename):
         replace_partitions(change, folder, ["day"])
-    stored = open_table(spark, folder, change.schema, ["day"])
-    assert values(stored, "value") == ([1, 2, 3] if rename == 1 else [3, 10, 20])
+    expected, left_behind = [1, 2, 3] if rename == 1 else [3, 10, 20], data_files(tmp_path)
+
+    assert values(read_current(spark, folder, change.schema, ["day"]), "value") == expected
+    assert data_files(tmp_path) == left_behind
+    assert values(open_for_update(spark, folder, change.schema, ["day"]), "value") == expected
 
 
 def test_a_catalog_table_is_replaced_in_full_and_found_again_by_its_files(spark, table):
