@@ -40,11 +40,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def tune_for_partitioned_tables(spark: SparkSession) -> None:
-    """Adjust two defaults that are costly with hundreds of folders, unless the session sets them.
+    """Adjust two defaults that cost a single machine dearly when a table has hundreds of folders.
 
     Spark would list each folder in a task of its own, and would leave a few megabytes to one task
-    even when they go to hundreds of files. Neither setting affects any result.
+    even when they go to hundreds of files. Neither setting affects any result. A session's own
+    values, and a cluster's defaults, are left alone.
     """
+    if not is_local(spark):
+        return
     cores = spark.sparkContext.defaultParallelism
     preferred = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),

@@ -17,7 +17,6 @@ _JVM_OPTIONS = (
     "-XX:+UseParallelGC",
     "-XX:+IgnoreUnrecognizedVMOptions",
     "-XX:+UseTransparentHugePages",
-    "-Dderby.stream.error.field=java.lang.System.err",
 )
 
 
