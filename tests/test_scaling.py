@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from cabstand.commands import named_queries
 from cabstand.lake.clean import clean_trips
+from cabstand.operators.insert_only import rows_to_insert
 from cabstand.operators.joins import join_summary
 from cabstand.plans.fact import fact_trips
 from cabstand.plans.inputs import read_trips, read_valid
+from cabstand.services import YELLOW
 from cabstand.sinks.parquet import arrange, write_table
+from cabstand.sources import csv_files
+from cabstand.sources.csv_binding import bind_by_position
+from cabstand.sources.months import MonthlyFile
 from cabstand.sources.trips import read_records, split_by_file
+from tests.support.builders import csv_line, land_csv
 from tests.support.results import data_files, plan_of
 
 ROWS = 90_000
@@ -56,6 +62,22 @@ def test_a_hot_key_is_joined_to_its_summary_by_several_tasks(skewed):
     assert largest_task(joined) < ROWS / 9
 
 
+def test_a_hot_fingerprint_is_merged_by_several_tasks(miniature, skewed):
+    incoming = skewed.selectExpr("*", "IF(payload % 50 = 0, 2, 1) AS arrival")
+    stored = miniature.range(10).toDF("key")
+    with rows_to_insert(incoming, stored, "key", "arrival") as new_rows:
+        assert largest_task(new_rows) < ROWS / 9
+
+
+def test_a_large_gzip_file_is_parsed_by_several_tasks(miniature, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_LARGEST_UNSPREAD_GZIP", 1000)
+    month = MonthlyFile("yellow", 2020, 3)
+    land_csv(tmp_path, month, *(csv_line(extra=number) for number in range(ROWS // 3)))
+    lines = csv_files.read_csv_months(miniature, str(tmp_path), [month]).lines
+    parsed = bind_by_position(lines, YELLOW).selectExpr("extra AS payload")
+    assert largest_task(parsed) < ROWS / 9
+
+
 def test_the_fact_takes_one_shuffle_and_merges_copies_before_it(spark, dataset):
     steps = operators(fact_trips(read_valid(spark, dataset)))
     assert steps.count("Exchange") == 1
