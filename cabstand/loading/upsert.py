@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.plans.fact import KEY_BY_VARIETY, with_pickup_month
-from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
+from cabstand.sinks.parquet import arrange, touched_by
 from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
 
 _PARTITIONING = ("pickup_month",)
@@ -23,7 +23,7 @@ def upsert_trips(records: DataFrame, folder: str) -> DataFrame:
     spark = records.sparkSession
     incoming = with_pickup_month(records.withColumn("first_file", F.col("source_file")))
     stored = open_for_update(spark, folder, incoming.schema, _PARTITIONING)
-    touched = only_partitions(stored, _PARTITIONING, partitions_of(incoming, _PARTITIONING))
+    touched = touched_by(stored, _PARTITIONING, incoming)
 
     tie_break = [name for name in records.columns if name not in (*KEY_BY_VARIETY, *_PRECEDENCE)]
     merged = (

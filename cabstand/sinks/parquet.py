@@ -68,6 +68,13 @@ def only_partitions(
     return table.where(F.struct(*partition_by).isin(wanted) if wanted else F.lit(False))
 
 
+def touched_by(table: DataFrame, partition_by: Sequence[str], changes: DataFrame) -> DataFrame:
+    """The table's partitions that ``changes`` fall in. An empty table spares reading those."""
+    if table.isEmpty():
+        return table
+    return only_partitions(table, partition_by, partitions_of(changes, partition_by))
+
+
 def write_load(
     rows: DataFrame, folder: str, load_id: int, partition_by: Sequence[str] = ()
 ) -> None:

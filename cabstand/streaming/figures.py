@@ -11,7 +11,7 @@ from cabstand.plans.fact import TRIP_KEY
 from cabstand.plans.marts import MONTH_MART_INPUTS
 from cabstand.plans.staging import DEFAULT_YEARS, Years, valid_records
 from cabstand.scratch import working_copy
-from cabstand.sinks.parquet import arrange, only_partitions, partitions_of
+from cabstand.sinks.parquet import arrange, touched_by
 from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
 from cabstand.streaming.arrivals import checkpointed
 from cabstand.warehouse import incremental
@@ -65,8 +65,7 @@ def hourly_pickups_stream(
     def update(batch: DataFrame, _: int) -> None:
         stored = open_for_update(batch.sparkSession, folder, batch.schema, _PICKUPS_PARTITIONING)
         with working_copy(batch) as changed:
-            months = partitions_of(changed, _PICKUPS_PARTITIONING)
-            touched = only_partitions(stored, _PICKUPS_PARTITIONING, months)
+            touched = touched_by(stored, _PICKUPS_PARTITIONING, changed)
             rows = touched.join(changed, _ZONE_HOUR, "left_anti").unionByName(changed)
             replace_partitions(arrange(rows, _PICKUPS_PARTITIONING), folder, _PICKUPS_PARTITIONING)
 
