@@ -63,6 +63,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or folder byte for byte to a free path, which may lie on another file system."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    ends = (*hadoop_path(spark, source), *hadoop_path(spark, target))
+    utilities = _java_class(spark, "org.apache.hadoop.fs.FileUtil")
+    if not utilities.copy(*ends, False, spark._jsc.hadoopConfiguration()):
+        raise OSError(f"could not copy {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    system, resolved = hadoop_path(spark, path)
+    with closing(system.create(resolved)) as stream:
+        stream.write(content)
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a plain or gzip text file; empty if the file is."""
     system, resolved = hadoop_path(spark, path)

@@ -4,6 +4,11 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A Bloom filter has at most 2 ** 21 words of 64 bits, and a key sets four bits of one of them.
+_FILTER_WORD = "shiftrightunsigned(key_hash, 64 - 21)"
+_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {6 * n}) & 63))" for n in range(4))
 
 
 def join_summary(
@@ -19,6 +24,20 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), condition, how)
 
 
+def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys ``others`` has too, and a few more, without shuffling ``rows``.
+
+    This goes before an exact join. It broadcasts a blocked Bloom filter, whose size is bounded
+    however many keys there are: beyond some ten million it only lets more rows through. The key
+    columns must have the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    words = others.select(key_hash).groupBy(F.expr(_FILTER_WORD).alias("filter_word"))
+    bloom = words.agg(F.bit_or(F.expr(_FILTER_BITS)).alias("filter_bits"))
+    is_set = F.expr(f"filter_word = {_FILTER_WORD} AND ({_FILTER_BITS}) & ~filter_bits = 0")
+    return rows.select("*", key_hash).join(F.broadcast(bloom), is_set, "left_semi").drop("key_hash")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
