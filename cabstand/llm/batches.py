@@ -3,7 +3,6 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
 from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -15,7 +14,7 @@ from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.filesystem import hadoop_path
+from cabstand import filesystem
 from cabstand.llm.tables import text_or_empty
 from cabstand.scratch import scratch_folder, unique_name
 
@@ -71,10 +70,8 @@ def ship_package(spark: SparkSession) -> None:
         for name, source in _sources(resources.files("cabstand"), "cabstand"):
             archive.writestr(name, source)
     address = f"{scratch_folder(spark, 'code')}/{unique_name('cabstand')}.zip"
-    system, path = hadoop_path(spark, address)
-    with closing(system.create(path)) as stream:
-        stream.write(content.getvalue())
-    spark.sparkContext.addPyFile(system.makeQualified(path).toString())
+    filesystem.write_bytes(spark, address, content.getvalue())
+    spark.sparkContext.addPyFile(filesystem.absolute(spark, address))
 
 
 def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
