@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_ROUNDS = 30
+_MOST_STEPS = 300
+_SETTLED = 1e-5
 
 # Every rate is estimated as if this many more documents had shown the rate expected without them.
 _PRIOR_DOCUMENTS = 1.0
@@ -37,13 +38,15 @@ class LabelModel:
         """Fit patterns of 0 and 1 that occur ``counts`` times.
 
         A pattern's label is NaN where it is unknown, as all may be; known ones anchor the classes.
-        At first, two votes are taken to mean class 1.
+        At first, more votes only make class 1 likelier: a certain start could never be unlearned.
         """
-        beliefs = (votes.sum(axis=1) >= 2).astype(float)
-        for _ in range(_ROUNDS):
-            beliefs = np.where(np.isnan(labels), beliefs, labels)
+        guesses = 0.99 - 0.98 * 0.75 ** votes.sum(axis=1)
+        for _ in range(_MOST_STEPS):
+            beliefs = np.where(np.isnan(labels), guesses, labels)
             model = cls._most_likely(votes.astype(float), counts * [1 - beliefs, beliefs])
-            beliefs = model.posterior(votes)
+            before, guesses = guesses, model.posterior(votes)
+            if counts @ np.abs(guesses - before) <= _SETTLED * counts.sum():
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
