@@ -76,16 +76,16 @@ def score_quality(docs: DataFrame, log_odds: Column, host: Column, path: Column)
             F.zeroifnull(log_odds.cast("double")).alias("log_odds"),
         )
     ).withColumn("text_score", probability(F.col("log_odds")))
-    paths = lasting_table(_sums_by_path(evidence))
-    corpus_share, host_strength, path_strength = _priors(paths)
-    host_prior = _posterior("host_good - good", "host_n - n", host_strength, F.lit(corpus_share))
-    path_prior = _posterior("good - text_score", "n - 1", path_strength, host_prior)
+    sums = lasting_table(_sums_by_path(evidence))
+    corpus_share, host_strength, path_strength = _priors(sums)
+    paths = lasting_table(_with_host_priors(sums, corpus_share, host_strength, path_strength))
+    path_prior = F.expr("(good - text_score + strength * host_prior) / (n - 1 + strength)")
     standing = _log_odds(path_prior) - _log_odds(F.lit(corpus_share))
     return evidence.join(paths, ["host", "path"]).select(
         "doc_id",
         probability(F.col("log_odds") + standing).alias("score"),
         "text_score",
-        host_prior.alias("host_prior"),
+        "host_prior",
         path_prior.alias("path_prior"),
     )
 
@@ -139,13 +139,26 @@ def _priors(paths: DataFrame) -> tuple[float, float, float]:
     return (sums.good + 1) / (sums.n + 2), host_strength, path_strength
 
 
-def _variance(squares: float, freedom: float) -> float:
-    return max(squares, 0.0) / freedom if freedom > 0.5 else 0.0
+def _with_host_priors(
+    paths: DataFrame, corpus_share: float, host_strength: float, path_strength: float
+) -> DataFrame:
+    """Add the Beta prior that a path gets from its host's other paths: its mean and ``strength``.
 
+    However large a path is, it tells at most ``path_strength`` documents' worth about its host. In
+    turn, a path's prior is weakened by what remains uncertain about the host.
+    """
+    weighed = paths.withColumn("weight", 1 / (1 / F.col("n") + 1 / path_strength))
+    hosts = weighed.groupBy("host").agg(
+        F.sum("weight").alias("all_weight"), F.expr("sum(weight * good / n)").alias("all_good")
+    )
+    known = F.expr("all_weight - weight") + host_strength
+    good = F.expr("all_good - weight * good / n") + host_strength * corpus_share
+    prior = {"host_prior": good / known, "strength": 1 / (1 / known + 1 / path_strength)}
+    return join_summary(weighed, hosts, "host").withColumns(prior)
 
-def _posterior(good: str, n: str, strength: float, prior: Column) -> Column:
-    """The mean of a Beta posterior."""
-    return (F.expr(good) + strength * prior) / (F.expr(n) + strength)
+
+def _variance(squares: float, freedom: float) -> float:
+    return max(squares, 0.0) / freedom if freedom > 0.5 else 0.0
 
 
 def _log_odds(share: Column) -> Column:
