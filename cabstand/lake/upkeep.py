@@ -40,7 +40,7 @@ def reload_file(records: DataFrame, file: MonthlyFile, lake: str) -> DataFrame:
     own = stored.where(is_own & (F.col("service_type") == file.service))
     touched = partitions_of(own.where(F.col("year") == file.year).union(fresh), LAKE_PARTITIONING)
     others = only_partitions(stored, LAKE_PARTITIONING, touched).where(~is_own)
-    rows = arrange(others.unionByName(fresh), LAKE_PARTITIONING, ["source_file"])
+    rows = arrange(others.unionByName(fresh), LAKE_PARTITIONING, sort_by=["source_file"])
     previous = replace_partitions(rows, lake, LAKE_PARTITIONING, emptied=touched)
 
     removed = previous.where(is_own).groupBy(*LAKE_PARTITIONING).count()
@@ -125,5 +125,5 @@ def _file_counts(spark: SparkSession, lake: str) -> DataFrame:
 
 def _prepare_rewrite(spark: SparkSession, lake: str) -> None:
     if filesystem.exists(spark, f"{lake}/_spark_metadata"):
-        raise ValueError(f"{lake} is written by a stream, whose log must keep naming its files")
+        raise ValueError(f"{lake} has the log of Spark's file sink, which must keep its files")
     finish_pending(spark, lake, LAKE_PARTITIONING)

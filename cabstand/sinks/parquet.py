@@ -16,24 +16,31 @@ _FEWEST_BUCKETS = 2000
 
 
 def arrange(
-    rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Order rows for a write, so that each partition gets few files, sorted by ``cluster_by``.
+    """Order rows for a write, so that each partition gets few files and a large one many tasks.
 
-    Rebalancing gathers small partitions into one task and splits large ones over many, so a day
-    that holds much of the table is not written by a single task. Sorting lets readers skip row
-    groups and pages by their statistics.
+    Rows with equal ``cluster_by`` values are kept together across a partition's files, so readers
+    skip most files by their footers. ``sort_by`` only orders the rows within each file, which
+    spares the pass that samples the ranges.
     """
+    spark, order = rows.sparkSession, [*partition_by, *cluster_by, *sort_by]
     if partition_by:
-        spark = rows.sparkSession
         tune_for_partitioned_tables(spark)
+    if partition_by and cluster_by:
+        # The task that a row comes from splits a hot value, even if all its rows are the same.
+        spread = rows.withColumn("source_task", F.spark_partition_id())
+        ranged = spread.repartitionByRange(*partition_by, *cluster_by, "source_task")
+        rows = ranged.drop("source_task")
+    elif partition_by:
         buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_BUCKETS)
-        balanced = rows.hint("rebalance", buckets, *partition_by)
+        rows = rows.hint("rebalance", buckets, *partition_by)
     elif cluster_by:
-        balanced = rows.hint("rebalance", *cluster_by)
-    else:
-        return rows
-    return balanced.sortWithinPartitions(*partition_by, *cluster_by)
+        rows = rows.hint("rebalance", *cluster_by)
+    return rows.sortWithinPartitions(*order) if order else rows
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -67,7 +67,7 @@ def merge_into_counted_trips(valid: DataFrame, folder: str) -> Update:
 def refresh_month_mart(trips: Update, folder: str) -> Update:
     """Recompute those months of the revenue mart under ``folder`` that a merge of trips touched."""
     mart, rows = f"{folder}/mart_month_revenue", month_revenue(_rewritten(trips))
-    arranged = arrange(rows, MART_PARTITIONING, MONTH_MART_CLUSTERING)
+    arranged = arrange(rows, MART_PARTITIONING, sort_by=MONTH_MART_CLUSTERING)
     previous = replace_partitions(arranged, mart, MART_PARTITIONING)
     return Update(trips.months, previous, read_month_mart(rows.sparkSession, folder))
 

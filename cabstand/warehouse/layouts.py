@@ -1,7 +1,7 @@
 """Raw trips stored plain, partitioned by day or also clustered by vendor, and what each saves."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,9 @@ from cabstand.functions.times import day_of, within_days_sql
 from cabstand.services import Service
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.parquet import arrange
+from cabstand.sources.footers import unskipped_bytes
 
-# Per layout: the columns it is partitioned by, and those each partition is sorted by.
+# Per layout: the columns it is partitioned by, and those each partition is clustered by.
 LAYOUTS = {
     "plain": ((), ()),
     "partitioned": (("pickup_date",), ()),
@@ -69,6 +70,18 @@ class RawTable:
         """One vendor's trips in the range."""
         return self.between(first, last).where(F.col("vendorid") == vendor)
 
+    def vendor_bytes(self, first: date, last: date, vendor: int | None = None) -> tuple[int, int]:
+        """The files, and the bytes in them, that a look at some days' vendors cannot skip."""
+        rows = self.database.read(self.name)
+        bounds = {} if vendor is None else {"vendorid": (vendor, vendor)}
+        if "pickup_date" in rows.columns:
+            rows = self.between(first, last)
+        else:
+            times = datetime.combine(first, time.min), datetime.combine(last, time.max)
+            bounds[self.service.column("pickup_datetime")] = times
+        sizes = unskipped_bytes(rows.select("_metadata.file_path").distinct(), ["vendorid"], bounds)
+        return tuple(sizes.selectExpr("count_if(bytes > 0)", "zeroifnull(sum(bytes))").first())
+
     def partition_stats(self) -> DataFrame:
         """The rows and stored bytes of each day. Only the files' footers are read."""
         files = (

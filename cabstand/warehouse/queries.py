@@ -99,24 +99,27 @@ def clustered_vendor_count(
 
 
 def layout_scan_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """What the two vendor queries read from each layout of the yellow trips, as Spark measures it.
+    """What the two vendor queries read from each layout of the yellow trips.
 
-    Partitioning shows in fewer files and bytes. Clustering shows in fewer rows read, once a day
-    is larger than one Parquet page of 20,000 rows.
+    Partitioning shows in fewer files opened. Clustering shows in fewer files with data to fetch
+    and fewer bytes fetched once a day fills several files or row groups, and in fewer rows read
+    once it is larger than one Parquet page of 20,000 rows.
     """
     costs = []
     for table in _yellow_tables(spark, folder, LAYOUTS):
         _, whole = measure_scan(table.database.read(table.name).select())
-        scans = {
-            "vendors_in_date_range": table.between(*_ONE_MONTH).select("vendorid"),
-            "vendor_trip_count": table.vendor_trips(1, *_NINETEEN_MONTHS).select(),
-        }
-        for query, scan in scans.items():
-            matches, cost = measure_scan(scan)
-            costs.append((query, table.layout, *whole, *cost, matches))
+        for query, days, vendor in (
+            ("vendors_in_date_range", _ONE_MONTH, None),
+            ("vendor_trip_count", _NINETEEN_MONTHS, 1),
+        ):
+            scan = table.between(*days) if vendor is None else table.vendor_trips(vendor, *days)
+            matches, cost = measure_scan(scan.select("vendorid"))
+            fetched = table.vendor_bytes(*days, vendor)
+            costs.append((query, table.layout, *whole, *cost, *fetched, matches))
     schema = (
         "query string, layout string, table_files bigint, table_bytes bigint, table_rows bigint,"
-        " files_read bigint, bytes_in_files_read bigint, rows_read bigint, rows_matched bigint"
+        " files_read bigint, bytes_in_files_read bigint, rows_read bigint,"
+        " files_fetched bigint, bytes_fetched bigint, rows_matched bigint"
     )
     shares = F.try_divide("rows_read", "table_rows")
     return inline_table(spark, costs, schema).withColumn("share_of_rows_read", shares)
