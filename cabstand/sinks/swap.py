@@ -5,12 +5,17 @@ the two loses rows that exist nowhere else, and it cannot empty a partition at a
 partitions are written in full, marked as pending by one rename, and then swapped in. A swap that
 was cut short is finished by the next writer; until then :func:`read_current` sees through it.
 
-Nothing is deleted: the previous files stay under ``_replaced``, where readers don't look, and tell
-a job's report what has changed. A table takes one writer at a time, and its file system must rename
-folders atomically.
+The previous files move to ``_replaced``, where readers don't look, and tell a job's report what has
+changed. A run, such as a stream, clears what it wrote itself from all but its last few changes of a
+table; the session setting ``spark.cabstand.keptChanges`` says how many, by default 2. Files of
+earlier runs are never removed, so a run leaves one old copy of each partition that it touched.
+
+A table takes one writer at a time, and its file system must rename folders atomically.
 """
 
+from collections import defaultdict, deque
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +25,22 @@ from cabstand import filesystem
 from cabstand.scratch import unique_name, working_folder
 from cabstand.sinks.parquet import read_table
 
+KEPT_CHANGES = "spark.cabstand.keptChanges"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass
+class _OwnWork:
+    """The data files that this run wrote to a table, and the archives that it made there."""
+
+    files: set[str] = field(default_factory=set)
+    archives: deque[str] = field(default_factory=deque)
+
+
+_own_work: dict[str, _OwnWork] = defaultdict(_OwnWork)
+
+
 def read_current(
     spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str]
 ) -> DataFrame:
@@ -52,18 +70,22 @@ def replace_partitions(
     ``rows`` may be computed from the table itself, and is written as it is arranged. The
     partitions whose values are listed in ``emptied`` are replaced even if no row falls in them.
     """
-    spark = rows.sparkSession
+    spark, own = rows.sparkSession, _own_work[folder]
     finish_pending(spark, folder, partition_by)
     with working_folder(spark, folder) as change:
         rows.write.partitionBy(*partition_by).parquet(f"{change}/new")
         for values in emptied:
             filesystem.make_folder(spark, f"{change}/new/{partition_path(partition_by, values)}")
+        own.files.update(data_files(spark, f"{change}/new", partition_by))
         filesystem.rename(spark, change, f"{folder}/_pending")
-    return read_table(spark, finish_pending(spark, folder, partition_by), rows.schema)
+    own.archives.append(finish_pending(spark, folder, partition_by))
+    while len(own.archives) > max(int(spark.conf.get(KEPT_CHANGES, "2")), 1):
+        _clear_own_files(spark, own.archives.popleft(), own.files, partition_by)
+    return read_table(spark, f"{own.archives[-1]}/old", rows.schema)
 
 
 def finish_pending(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> str | None:
-    """Swap in the table's pending partitions, if any, and say where the previous ones now lie."""
+    """Swap in the table's pending partitions, if any, and name the archive of that change."""
     pending = f"{folder}/_pending"
     if not filesystem.exists(spark, pending):
         return None
@@ -71,7 +93,7 @@ def finish_pending(spark: SparkSession, folder: str, partition_by: Sequence[str]
         swap_in(spark, f"{pending}/new/{partition}", folder, partition, f"{pending}/old")
     archive = new_archive(folder)
     filesystem.rename(spark, pending, archive)
-    return f"{archive}/old"
+    return archive
 
 
 def swap_in(spark: SparkSession, source: str, folder: str, name: str, archive: str) -> None:
@@ -92,6 +114,24 @@ def partition_path(columns: Sequence[str], values: Sequence) -> str:
     return "/".join(f"{column}={name}" for column, name in zip(columns, names, strict=True))
 
 
+def data_files(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> list[str]:
+    """The files in a folder's partitions, as paths within the folder."""
+    partitions = partition_path(partition_by, ["*"] * len(partition_by))
+    return filesystem.find(spark, folder, f"{partitions}/*")
+
+
+def _clear_own_files(
+    spark: SparkSession, archive: str, own_files: set[str], partition_by: Sequence[str]
+) -> None:
+    """Remove this run's files from an archive that it made, and the archive if that is all."""
+    held = set(data_files(spark, f"{archive}/old", partition_by))
+    own = [f"{archive}/old/{name}" for name in held & own_files]
+    for address in [archive] if held <= own_files else own:
+        system, path = filesystem.hadoop_path(spark, address)
+        system.delete(path, True)
+    own_files -= held
+
+
 def _pending_partitions(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> list[str]:
     pattern = partition_path(partition_by, ["*"] * len(partition_by))
     return filesystem.find(spark, f"{folder}/_pending/new", pattern)

@@ -10,12 +10,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from cabstand import filesystem, scratch
-from cabstand.session import tune_for_partitioned_tables
+from cabstand.session import setting, tune_for_partitioned_tables
 from cabstand.sinks import jdbc
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.csv_files import land_csv_files
 from cabstand.sinks.parquet import arrange, only_partitions, read_loads, write_load, write_table
-from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
+from cabstand.sinks.swap import KEPT_CHANGES, open_for_update, read_current, replace_partitions
 from cabstand.sources.csv_files import read_csv_months
 from cabstand.sources.literals import inline_table
 from cabstand.sources.months import monthly_files
@@ -65,6 +65,18 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, table, tmp_path):
     assert rows(read_current(spark, folder, previous.schema, ["day"])) == [(1, 10), (2, 2), (4, 40)]
 
 
+def test_a_run_clears_its_own_replaced_files_and_none_of_an_earlier_run(spark, table, tmp_path):
+    folder = tmp_path / "t"
+    write_table(table((1, 0), (2, 0)), str(folder), ["day"])
+    with setting(spark, KEPT_CHANGES, "1"):
+        for cells in ([(1, 1)], [(1, 2), (2, 2)], [(1, 3)], [(1, 4)]):
+            previous = replace_partitions(table(*cells), str(folder), ["day"])
+    archived = (pq.ParquetFile(file).read() for file in folder.glob("_replaced/**/*.parquet"))
+    assert sorted(file["value"][0].as_py() for file in archived) == [0, 0, 3]
+    assert rows(previous) == [(1, 3)]
+    assert spark.conf.get(KEPT_CHANGES, None) is None
+
+
 @pytest.mark.parametrize("rename", range(1, 7))
 def test_a_stop_at_any_rename_leaves_all_old_or_all_new_rows(spark, table, tmp_path, rename):
     folder, change = str(tmp_path), table((1, 10), (None, 20))
@@ -140,7 +152,7 @@ def test_a_cluster_gets_no_machine_local_folder_or_database(spark, monkeypatch):
 
 
 def test_tuning_leaves_a_sessions_own_settings_alone(spark):
-    own, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    own.conf.set(setting, "5m")
+    own, name = spark.newSession(), "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    own.conf.set(name, "5m")
     tune_for_partitioned_tables(own)
-    assert own.conf.get(setting) == "5m"
+    assert own.conf.get(name) == "5m"
