@@ -20,7 +20,6 @@ from cabstand.quality.suite import QualityError
 from cabstand.services import SERVICE_NAMES
 from cabstand.session import get_session
 from cabstand.sinks.jdbc import BATCH_SIZE
-from cabstand.sources.csv_files import mute_header_warnings
 from cabstand.warehouse.layouts import LAYOUTS
 
 log = logging.getLogger("cabstand")
@@ -38,7 +37,7 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse's tables"},
     "lookups": {"help": "folder with zone_lookup and payment_lookup, if not the source"},
     "name": {"default": "trips", "help": "first part of the catalog schemas' names"},
-    "output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
+    "output": {"help": "new folder for the whole result as Parquet; else 100 rows are shown"},
     "source_format": {"choices": ["csv", "parquet"], "default": "csv", "help": "of the raw trips"},
     "service": {"required": True, "choices": SERVICE_NAMES},
     "services": {"nargs": "+", "choices": SERVICE_NAMES, "default": SERVICE_NAMES},
@@ -73,7 +72,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or get_session()
-    mute_header_warnings(spark)
     try:
         command(spark, **options)
     except (LoadError, QualityError, AnalysisException, FileNotFoundError, ValueError) as error:

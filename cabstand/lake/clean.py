@@ -57,7 +57,7 @@ def clean_trips(records: DataFrame, year: int = LAKE_YEAR) -> DataFrame:
     kept = (
         records.where(F.col("source_file").startswith(own_file(f"{year:04d}-")))
         .where(within_years_sql("pickup_datetime", year, year))
-        .where("trip_distance > 0 AND fare_amount >= 0 AND passenger_count > 0")
+        .where("trip_distance > 0 AND fare_amount >= 0 AND has_passengers")
         .where("dropoff_datetime >= pickup_datetime")
     )
     return standardize(kept)
@@ -77,7 +77,7 @@ def append_year(
     """
     raw = {service: read_raw(spark, source, service) for service in map(service_named, services)}
     finish_pending(spark, lake, LAKE_PARTITIONING)
-    rows = arrange(clean_trips(unite(raw), year), LAKE_PARTITIONING, ["source_file"])
+    rows = arrange(clean_trips(unite(raw), year), LAKE_PARTITIONING, sort_by=["source_file"])
     rows.write.parquet(lake, "append", list(LAKE_PARTITIONING))
     return read_lake(spark, lake)
 

@@ -20,7 +20,7 @@ def upsert_trips(records: DataFrame, folder: str) -> DataFrame:
     earliest file that had the trip. Both are plain extremes, so files may be applied in any order
     and more than once. Only the pickup months that the records fall in are read and rewritten.
     """
-    spark = records.sparkSession
+    spark, records = records.sparkSession, records.drop("has_passengers")
     incoming = with_pickup_month(records.withColumn("first_file", F.col("source_file")))
     stored = open_for_update(spark, folder, incoming.schema, _PARTITIONING)
     touched = touched_by(stored, _PARTITIONING, incoming)

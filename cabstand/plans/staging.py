@@ -136,7 +136,7 @@ def trips_union(records: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
 def rejected_records(records: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
     """The records that staging drops, with the names of all broken rules in ``reasons``."""
     broken = ", ".join(f"IF({rule}, NULL, '{name}')" for name, rule in staging_rules(years).items())
-    rejected = records.where(f"({is_valid_sql(years)}) IS NOT TRUE")
+    rejected = records.where(f"({is_valid_sql(years)}) IS NOT TRUE").drop("has_passengers")
     return rejected.withColumn("reasons", F.expr(f"concat_ws(',', {broken})"))
 
 

@@ -18,14 +18,6 @@ from cabstand.sources.months import MonthlyFile, locate
 
 CSV_EXTENSIONS = (".csv.gz", ".csv")
 
-# With no quote character and a separator that text doesn't contain, Spark's CSV reader drops
-# each file's header and hands over the other lines whole.
-LINE_SCHEMA = "line_text string"
-LINE_OPTIONS = {"header": "true", "sep": "\x1f\x1e", "quote": "", "recursiveFileLookup": "true"}
-
-# Lines are numbered as they are scanned, before any shuffle, so a retried task repeats its numbers.
-_LINE_ID = "monotonically_increasing_id() AS line_id"
-
 _LARGEST_UNSPREAD_GZIP = 64 * 2**20
 
 
@@ -55,18 +47,46 @@ class CsvFiles:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], service: Service) -> DataFrame:
-    """The lines after the header of each of a service's monthly files, with its ``file_name``.
+    """The lines after the header of each of a service's monthly files, as :func:`lines_sql`.
 
     Only one task can unzip a gzip file. The lines of a large one are spread over the cluster
     before they are parsed, which is most of the work.
     """
-    reader = spark.read.schema(LINE_SCHEMA).options(**LINE_OPTIONS)
-    file_name = f"{scanned_file_sql(service.name)} AS file_name"
-    lines = reader.csv(list(paths)).selectExpr(_LINE_ID, file_name, "line_text")
+    text = spark.read.text(list(paths), recursiveFileLookup=True)
+    lines = spark.sql(lines_sql("{scan}"), scan=text.selectExpr(*scanned_line_sql(service)))
     sizes = (filesystem.file_size(spark, path) for path in paths if path.endswith(".gz"))
     return lines.hint("rebalance") if max(sizes, default=0) > _LARGEST_UNSPREAD_GZIP else lines
 
 
+def scanned_line_sql(service: Service) -> list[str]:
+    """The select list over a text scan of monthly files that :func:`lines_sql` needs."""
+    return [
+        f"{scanned_file_sql(service.name)} AS file_name",
+        "_metadata.file_path AS part",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS scan_id",
+        "value AS line_text",
+    ]
+
+
+def lines_sql(scan: str) -> str:
+    """A query for the ``line_id``, ``file_name`` and ``line_text`` of all but the files' headers.
+
+    Spark's CSV reader would drop lines of control characters along with the header, so the files
+    are read as text. That knows no line numbers: a first pass, which parses nothing, finds where
+    each split begins, and ``line_id`` then counts a month's lines from its header as 1.
+    """
+    earlier = "sum(count(*)) OVER (PARTITION BY file_name ORDER BY part, split_start) - count(*)"
+    return f"""
+        SELECT /*+ BROADCAST(splits) */
+            earlier_lines + scan_id - first_id + 1 AS line_id, file_name, line_text
+        FROM {scan} AS scanned JOIN (
+            SELECT part, split_start, min(scan_id) AS first_id, {earlier} AS earlier_lines
+            FROM {scan} GROUP BY file_name, part, split_start
+        ) AS splits USING (part, split_start)
+        WHERE split_start > 0 OR scan_id > first_id"""
+
+
 def read_csv_files(spark: SparkSession, paths: Sequence[str], service: Service) -> CsvFiles:
     """The headers and lines of a service's monthly files."""
     headers = [(path.rpartition("/")[2], _header(spark, path)) for path in paths]
@@ -88,12 +108,6 @@ def read_undeclared_csv(spark: SparkSession, path: str, infer_types: bool = True
     return reader.csv(path, inferSchema=infer_types)
 
 
-def mute_header_warnings(spark: SparkSession) -> None:
-    """Stop this process from warning that each file's header differs from :data:`LINE_SCHEMA`."""
-    configurator = spark._jvm.org.apache.logging.log4j.core.config.Configurator
-    configurator.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
-
-
 def _header(spark: SparkSession, path: str) -> str:
     for pattern in ("[^_.]*/[^_.]*", "[^_.]*"):
         if parts := filesystem.find(spark, path, pattern):

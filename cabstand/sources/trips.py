@@ -17,7 +17,6 @@ from cabstand.functions.file_names import own_file, scanned_file_sql
 from cabstand.operators.joins import union_all
 from cabstand.services import FIELDS, SERVICES, Service
 from cabstand.session import run_each
-from cabstand.sources.literals import inline_table
 
 _SHARED_NAMES = {
     "vendorid": "vendor_id",
@@ -45,29 +44,55 @@ def source_file_sql(service: Service) -> str:
 
 def read_raw(spark: SparkSession, folder: str, service: Service) -> DataFrame:
     """One service's records under its declared schema, from the table or the monthly files."""
-    declared = service.parquet_schema
     if filesystem.exists(spark, table_path(folder, service)):
-        return spark.read.schema(declared).parquet(table_path(folder, service))
-    scans = [
-        spark.read.schema(stored).parquet(*paths).selectExpr(*declared_columns_sql(service, stored))
-        for stored, paths in months_by_schema(spark, folder, service).items()
-    ]
-    return union_all(scans) if scans else inline_table(spark, [], declared)
+        return spark.read.schema(service.parquet_schema).parquet(table_path(folder, service))
+    return read_months(spark, month_paths(spark, folder, service), service)
 
 
-def months_by_schema(
-    spark: SparkSession, folder: str, service: Service
-) -> dict[StructType, list[str]]:
-    """The paths of a service's monthly Parquet files, by the schema that they are stored in.
+def read_months(
+    spark: SparkSession, paths: Sequence[str], service: Service, *more: str
+) -> DataFrame:
+    """Monthly files, or parts of them, under the declared schema, however each one is stored.
 
-    Stored types drift between months, and Parquet can't be read as a type it wasn't written in.
-    Files with the same stored schema are therefore scanned together and then cast.
+    ``more`` are further select items, which may use the files' ``_metadata``.
     """
+    alike = by_schema(spark, paths) or {service.parquet_schema: []}
+    return union_all(
+        spark.read.schema(stored)
+        .parquet(*own)
+        .selectExpr(*declared_columns_sql(service, stored), *more)
+        for stored, own in alike.items()
+    )
+
+
+def read_as_stored(spark: SparkSession, folder: str, service: Service) -> dict[str, DataFrame]:
+    """A service's table, or else each of its monthly files, by name and in its own schema."""
+    table = table_path(folder, service)
+    paths = [table] if filesystem.exists(spark, table) else month_paths(spark, folder, service)
+    tables = run_each(spark, lambda path: spark.read.parquet(path), paths)
+    return dict(zip(map(stem_of, paths), tables, strict=True))
+
+
+def stem_of(path: str) -> str:
+    """The name of a table or monthly file, without its folder and extension."""
+    return path.rpartition("/")[2].partition(".")[0]
+
+
+def month_paths(spark: SparkSession, folder: str, service: Service) -> list[str]:
+    """Where a folder has a service's monthly Parquet files."""
     own = f"{folder}/{service.name}"
     if not filesystem.exists(spark, own):
         raise FileNotFoundError(f"{folder} holds no {service.name} trips")
     names = filesystem.find(spark, own, f"{service.name}_tripdata_*.parquet")
-    paths = [f"{own}/{name}" for name in names]
+    return [f"{own}/{name}" for name in names]
+
+
+def by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[StructType, list[str]]:
+    """The paths of Parquet files, by the schema that they are stored in.
+
+    Stored types drift between months, and Parquet can't be read as a type it wasn't written in.
+    Files with the same stored schema are therefore scanned together and then cast.
+    """
     schemas = run_each(spark, lambda path: spark.read.parquet(path).schema, paths)
     alike = defaultdict(list)
     for path, schema in zip(paths, schemas, strict=True):
@@ -97,14 +122,15 @@ def shared_columns_sql(service: Service, available: Sequence[str]) -> list[str]:
         if field not in service.fields and value not in present:
             value = "NULL"
         columns.append(f"try_cast({value} AS {type_name}) AS {_SHARED_NAMES.get(field, field)}")
-    return columns
+    return [*columns, "passenger_count > 0 AS has_passengers"]
 
 
 def with_shared_names(raw: DataFrame, service: Service, *carried: str) -> DataFrame:
     """A service's records in the shape common to both, tagged with ``service_type``.
 
-    Codes and passengers become integers, and columns that the service lacks are null. No row is
-    dropped and no value cleaned. Of any further columns, those named in ``carried`` stay.
+    Codes and passengers become integers, and columns that the service lacks are null.
+    ``has_passengers`` also holds for a count too large for that. No row is dropped and no value
+    cleaned. Of any further columns, those named in ``carried`` stay.
     """
     return raw.selectExpr(*shared_columns_sql(service, raw.columns), *carried)
 

@@ -5,19 +5,42 @@ a schedule, or ``start()`` it to keep watching; either way it goes on from where
 A stream knows files by their path, so it doesn't notice one that is overwritten in place.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cabstand import filesystem
+from cabstand.operators.joins import union_all
 from cabstand.services import SERVICE_NAMES, SERVICES, Service
-from cabstand.sources.trips import declared_columns_sql, months_by_schema, table_path, unite
+from cabstand.sources.trips import read_months, table_path, unite
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _MONTH_IN_PATH = ".*/([a-z]+_tripdata_[^/]+)"
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream of Parquet ``files``, and how to ``read`` a batch of them as declared.
+
+    Spark would give a stream of rows one stored schema for good, but months differ in their columns
+    and types. So the stream carries only the paths, and each file is read as it is stored.
+    """
+
+    files: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+
+    def each_batch(
+        self, handle: Callable[[DataFrame, int], None], folder: str, name: str = "stream"
+    ) -> DataStreamWriter:
+        """A :func:`checkpointed` writer that hands on each batch's rows and number."""
+        writer = checkpointed(self.files, folder, name)
+        return writer.foreachBatch(lambda files, number: handle(self.read(files), number))
+
+
 def watch_table(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -28,31 +51,39 @@ def watch_table(
 
 def watch_raw(
     spark: SparkSession, folder: str, service: Service, files_per_batch: int | None = None
-) -> DataFrame:
+) -> Arrivals:
     """A service's records under its declared schema, from its table or its landing folder.
 
     Monthly files may land anywhere below ``{folder}/{service}/``, and must appear in one step. The
-    column ``delivery`` tells apart files of the same name in different places. A stream has one
-    stored schema: that of the months which lie in the folder when it starts, else the declared one.
+    column ``delivery`` tells apart files of the same name in different places.
     """
-    declared = service.parquet_schema
-    if filesystem.exists(spark, table_path(folder, service)):
-        table = watch_table(spark, table_path(folder, service), declared, files_per_batch)
-        return table.withColumn("delivery", F.lit(""))
-    filesystem.make_folder(spark, f"{folder}/{service.name}")
-    stored = next(iter(months_by_schema(spark, folder, service)), declared)
-    files = _reader(spark, stored, files_per_batch).parquet(
-        f"{folder}/{service.name}", recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    is_table = filesystem.exists(spark, table_path(folder, service))
+    if is_table:
+        watched = filesystem.pattern_of([table_path(folder, service)])
+    else:
+        filesystem.make_folder(spark, watched := f"{folder}/{service.name}")
+    files = _reader(spark, _FILE_SCHEMA, files_per_batch).load(
+        watched, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    place = f"substring_index(_metadata.file_path, '/{service.name}_tripdata_', 1)"
-    return files.selectExpr(*declared_columns_sql(service, stored), f"{place} AS delivery")
 
+    def read(batch: DataFrame) -> DataFrame:
+        paths = [row.path for row in batch.where(F.col("service") == service.name).collect()]
+        if is_table:
+            table = batch.sparkSession.read.schema(service.parquet_schema).parquet(*paths)
+            return table.withColumn("delivery", F.lit(""))
+        place = f"substring_index(_metadata.file_path, '/{service.name}_tripdata_', 1) AS delivery"
+        return read_months(batch.sparkSession, paths, service, place)
 
-def watch_records(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
+    return Arrivals(files.select("path", F.lit(service.name).alias("service")), read)
+
+
+def watch_records(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Arrivals:
     """Both services' records as one stream, with shared names."""
-    return unite({s: watch_raw(spark, folder, s, files_per_batch) for s in SERVICES})
+    each = {service: watch_raw(spark, folder, service, files_per_batch) for service in SERVICES}
+    return Arrivals(
+        union_all(own.files for own in each.values()),
+        lambda batch: unite({service: own.read(batch) for service, own in each.items()}),
+    )
 
 
 def watch_csv_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,27 +5,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cabstand.functions.amounts import exact_sum
+from cabstand.functions.amounts import EXACT, decimal_sum
 from cabstand.functions.times import hour_start, month_start
-from cabstand.plans.fact import TRIP_KEY
-from cabstand.plans.marts import MONTH_MART_INPUTS
 from cabstand.plans.staging import DEFAULT_YEARS, Years, valid_records
 from cabstand.scratch import working_copy
 from cabstand.sinks.parquet import arrange, touched_by
 from cabstand.sinks.swap import open_for_update, read_current, replace_partitions
-from cabstand.streaming.arrivals import checkpointed
+from cabstand.streaming.arrivals import Arrivals
 from cabstand.warehouse import incremental
 
 _ZONE_HOUR = ["pickup_location_id", "hour_start"]
 _PICKUPS_PARTITIONING = ("pickup_month",)
 _PICKUPS_SCHEMA = (
     "pickup_location_id bigint, hour_start timestamp_ntz,"
-    " pickups bigint, passengers bigint, revenue double, pickup_month date"
+    f" pickups bigint, passengers bigint, revenue {EXACT}, last_batch bigint, pickup_month date"
 )
 
 
 def month_revenue_stream(
-    records: DataFrame, folder: str, years: Years = DEFAULT_YEARS
+    records: Arrivals, folder: str, years: Years = DEFAULT_YEARS
 ) -> DataStreamWriter:
     """Keep the monthly revenue mart under ``folder`` current.
 
@@ -35,44 +33,52 @@ def month_revenue_stream(
     """
 
     def update(batch: DataFrame, _: int) -> None:
-        trips = incremental.merge_into_counted_trips(batch, folder)
+        trips = incremental.merge_into_counted_trips(valid_records(batch, years), folder)
         incremental.refresh_month_mart(trips, folder)
 
-    # A batch has all of its stream's columns, whatever is done with it, so they are pruned here.
-    needed = valid_records(records, years).select(*TRIP_KEY, *MONTH_MART_INPUTS)
-    return checkpointed(needed, folder).foreachBatch(update)
+    return records.each_batch(update, folder)
 
 
 def hourly_pickups_stream(
-    records: DataFrame, folder: str, years: Years = DEFAULT_YEARS
+    records: Arrivals, folder: str, years: Years = DEFAULT_YEARS
 ) -> DataStreamWriter:
     """Keep a table of pickups, passengers and revenue per zone and hour of the pickup.
 
-    The state is one row per zone and hour of the model's years, however many trips there are. Each
-    batch emits the new totals of the hours it changed, and these replace the stored ones.
+    The table is the only state: one row per zone and hour, however many trips there are. A batch's
+    totals are added to the months that it touches in one swap. Rows remember the last batch that
+    changed them, so a replayed one is not added twice.
     """
-    totals = (
-        valid_records(records, years)
-        .groupBy("pickup_location_id", hour_start().alias("hour_start"))
-        .agg(
-            F.count("*").alias("pickups"),
-            F.sum("passenger_count").alias("passengers"),
-            exact_sum("total_amount").alias("revenue"),
-        )
-        .withColumn("pickup_month", month_start("hour_start"))
-    )
 
-    def update(batch: DataFrame, _: int) -> None:
-        stored = open_for_update(batch.sparkSession, folder, batch.schema, _PICKUPS_PARTITIONING)
-        with working_copy(batch) as changed:
-            touched = touched_by(stored, _PICKUPS_PARTITIONING, changed)
-            rows = touched.join(changed, _ZONE_HOUR, "left_anti").unionByName(changed)
-            replace_partitions(arrange(rows, _PICKUPS_PARTITIONING), folder, _PICKUPS_PARTITIONING)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        schema = StructType.fromDDL(_PICKUPS_SCHEMA)
+        stored = open_for_update(batch.sparkSession, folder, schema, _PICKUPS_PARTITIONING)
+        with working_copy(_hourly_totals(valid_records(batch, years), batch_id)) as added:
+            touched = touched_by(stored, _PICKUPS_PARTITIONING, added)
+            if touched.where(F.col("last_batch") >= batch_id).isEmpty():
+                rows = arrange(_added_up(touched.unionByName(added)), _PICKUPS_PARTITIONING)
+                replace_partitions(rows, folder, _PICKUPS_PARTITIONING)
 
-    return checkpointed(totals, folder).outputMode("update").foreachBatch(update)
+    return records.each_batch(update, folder)
 
 
 def read_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
     """The table that :func:`hourly_pickups_stream` keeps."""
     stored = read_current(spark, folder, StructType.fromDDL(_PICKUPS_SCHEMA), _PICKUPS_PARTITIONING)
-    return stored.drop(*_PICKUPS_PARTITIONING)
+    return stored.select(*_ZONE_HOUR, "pickups", "passengers", F.col("revenue").cast("double"))
+
+
+def _hourly_totals(valid: DataFrame, batch_id: int) -> DataFrame:
+    totals = valid.groupBy("pickup_location_id", hour_start().alias("hour_start")).agg(
+        F.count("*").alias("pickups"),
+        F.sum("passenger_count").alias("passengers"),
+        decimal_sum("total_amount").alias("revenue"),
+        F.lit(batch_id).cast("bigint").alias("last_batch"),
+    )
+    return totals.withColumn("pickup_month", month_start("hour_start"))
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*_ZONE_HOUR, *_PICKUPS_PARTITIONING).agg(
+        *(F.sum(name).alias(name) for name in ("pickups", "passengers", "revenue")),
+        F.max("last_batch").alias("last_batch"),
+    )

@@ -10,13 +10,14 @@ from cabstand.loading.merge import Merge, staged_merge
 from cabstand.loading.outcomes import outcome_table
 from cabstand.loading.targets import insert_new_trips
 from cabstand.services import Service
+from cabstand.sinks.appends import Appender
 from cabstand.sinks.catalog import Database
-from cabstand.sinks.parquet import write_load
+from cabstand.sinks.parquet import arrange, write_load
 from cabstand.sources.months import MonthlyFile
-from cabstand.streaming.arrivals import checkpointed, watch_csv_months
+from cabstand.streaming.arrivals import Arrivals, checkpointed, watch_csv_months
 
 
-def merge_stream(raw: DataFrame, service: Service, folder: str) -> DataStreamWriter:
+def merge_stream(raw: Arrivals, service: Service, folder: str) -> DataStreamWriter:
     """Merge each file of a :func:`watch_raw` stream into the service's insert-only table.
 
     The table is the only state. A watermark would drop months that arrive late, and state without
@@ -27,10 +28,9 @@ def merge_stream(raw: DataFrame, service: Service, folder: str) -> DataStreamWri
     arrival = F.shiftleft(file_month_number().cast("bigint"), 32) + delivery
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        insert_new_trips(batch, service, folder, batch_id)
+        insert_new_trips(batch.withColumn("arrival", arrival), service, folder, batch_id)
 
-    ordered = raw.withColumn("arrival", arrival)
-    return checkpointed(ordered, folder, service.name).foreachBatch(merge)
+    return raw.each_batch(merge, folder, service.name)
 
 
 def csv_merge_stream(
@@ -52,7 +52,15 @@ def csv_merge_stream(
     return checkpointed(months, database.folder).foreachBatch(load)
 
 
-def lake_stream(records: DataFrame, lake: str, year: int = LAKE_YEAR) -> DataStreamWriter:
-    """Clean a stream of records into the lake. Spark's file log makes each row appear once."""
-    writer = checkpointed(clean_trips(records, year), lake)
-    return writer.format("parquet").option("path", lake).partitionBy(*LAKE_PARTITIONING)
+def lake_stream(records: Arrivals, lake: str, year: int = LAKE_YEAR) -> DataStreamWriter:
+    """Clean arriving records into the lake, each row once.
+
+    The lake stays a plain table, so it can be compacted or reloaded between two runs.
+    """
+    appender = Appender(lake, LAKE_PARTITIONING)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = arrange(clean_trips(batch, year), LAKE_PARTITIONING, sort_by=["source_file"])
+        appender.append(rows, batch_id)
+
+    return records.each_batch(append, lake)

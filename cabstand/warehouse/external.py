@@ -6,13 +6,12 @@ from pyspark.sql.types import StructType
 
 from cabstand import filesystem
 from cabstand.functions.amounts import exact_sum
-from cabstand.functions.file_names import scanned_file_sql
 from cabstand.plans.staging import DEFAULT_YEARS, Years
 from cabstand.services import Service
 from cabstand.sinks.catalog import Database
 from cabstand.sources.csv_binding import good_lines_sql
-from cabstand.sources.csv_files import LINE_OPTIONS, LINE_SCHEMA
-from cabstand.sources.trips import declared_columns_sql, months_by_schema, table_path
+from cabstand.sources.csv_files import lines_sql, scanned_line_sql
+from cabstand.sources.trips import by_schema, declared_columns_sql, month_paths, table_path
 
 
 def external_name(service: Service) -> str:
@@ -31,15 +30,15 @@ def define_csv_table(
     """
     name, folder = external_name(service), f"{lake}/{service.name}"
     filesystem.make_folder(database.spark, folder)
-    schema = StructType.fromDDL(LINE_SCHEMA)
-    database.replace_external(f"{name}_lines", folder, "csv", schema, **LINE_OPTIONS)
+    schema = StructType().add("value", "string")
+    database.replace_external(f"{name}_lines", folder, "text", schema, recursiveFileLookup="true")
     any_year = "|".join(map(str, years))
-    lines = (
-        f"SELECT {scanned_file_sql(service.name)} AS file_name, line_text"
+    scan = (
+        f"(SELECT {', '.join(scanned_line_sql(service))}"
         f" FROM {database.qualified(name)}_lines WHERE _metadata.file_path"
-        f" RLIKE '/{service.name}/{service.name}_tripdata_({any_year})-[0-9]+[.]csv'"
+        f" RLIKE '/{service.name}/{service.name}_tripdata_({any_year})-[0-9]+[.]csv')"
     )
-    database.replace_view(name, good_lines_sql(lines, service))
+    database.replace_view(name, good_lines_sql(lines_sql(scan), service))
     return database.qualified(name)
 
 
@@ -49,8 +48,8 @@ def define_parquet_table(database: Database, folder: str, service: Service) -> s
     if filesystem.exists(spark, table := table_path(folder, service)):
         database.replace_external(name, table, "parquet", service.parquet_schema)
         return database.qualified(name)
-    scans = []
-    for number, (stored, paths) in enumerate(months_by_schema(spark, folder, service).items()):
+    scans, months = [], by_schema(spark, month_paths(spark, folder, service))
+    for number, (stored, paths) in enumerate(months.items()):
         alike = f"{name}_{number}"
         database.replace_external(alike, filesystem.pattern_of(paths), "parquet", stored)
         columns = ", ".join(declared_columns_sql(service, stored))

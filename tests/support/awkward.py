@@ -95,6 +95,12 @@ CSV_FILES = {
         "# no comment",
     ],
     "yellow_tripdata_2020-07.csv.gz": [csv_header(), "1,2020-07-01 09:00:00"],
+    # Lines that look blank but are not, and one with control characters in its last amount.
+    "yellow_tripdata_2020-08.csv.gz": [csv_header(), csv_line(), "\t"],
+    "yellow_tripdata_2020-09.csv.gz": [csv_header(), csv_line(), "\0\0\0"],
+    "yellow_tripdata_2020-10.csv.gz": [csv_header(), csv_line(), "\x1a"],
+    "yellow_tripdata_2020-12.csv.gz": [csv_header(), csv_line(total_amount="\x1f\x1e12")],
+    "yellow_tripdata_2021-01.csv.gz": [csv_header(), csv_header()],
     "green_tripdata_2020-03.csv.gz": [csv_header(GREEN), csv_line(service="green")],
     "green_tripdata_2020-04.csv.gz": [csv_header(GREEN)],
     "green_tripdata_2020-05.csv.gz": [
@@ -103,7 +109,10 @@ CSV_FILES = {
     ],
 }
 
-REQUESTS = (*(("yellow", month) for month in (4, 3, 5, 6, 4, 7, 11)), ("green", 3), ("green", 4))
+REQUESTS = (
+    *(("yellow", month) for month in (8, 9, 10, 12, 4, 3, 5, 6, 4, 7, 11)),
+    *(("green", month) for month in (3, 4)),
+)
 
 FEEDS = (
     None,

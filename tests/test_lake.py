@@ -40,6 +40,11 @@ def test_the_lake_keeps_more_than_staging_but_only_its_own_years_files(spark):
     assert values(clean_trips(records(spark, *kept, *dropped)), "vendor_id") == [1] * len(kept)
 
 
+def test_a_passenger_count_too_large_to_store_is_null_in_the_lake(spark):
+    huge = records(spark, trip(passenger_count=1e30), trip(passenger_count=-1e30))
+    assert values(clean_trips(huge), "passenger_count") == [None]
+
+
 def test_an_unknown_service_is_rejected(spark, awkward, tmp_path):
     with pytest.raises(ValueError, match="unknown service"):
         append_year(spark, awkward, str(tmp_path), services=["blue"])

@@ -121,3 +121,18 @@ def test_literal_tables_take_constants_and_calendars_include_both_ends(spark):
     assert rows(inline_table(spark, [(1, 3)], "day int, passengers int", month=12)) == [(1, 3, 12)]
     calendar = service_calendar(spark, date(2020, 2, 28), date(2020, 3, 1))
     assert values(calendar, "day(pickup_date)") == [1, 1, 28, 28, 29, 29]
+
+
+def test_a_file_read_in_many_splits_loses_only_its_first_line(spark, tmp_path):
+    # The lines are damaged on purpose: the header again, and some of control characters.
+    lines = ["a,b", "\t", "\0", "\x1a", "1\x1f\x1e2", ""] * 200
+    (tmp_path / "green").mkdir()
+    for file in (JANUARY, FEBRUARY):
+        (tmp_path / f"green/{file.stem}.csv").write_text("\n".join(lines) + "\n")
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    own.conf.set("spark.sql.files.openCostInBytes", "0")
+
+    read = read_csv_months(own, str(tmp_path), [JANUARY, FEBRUARY]).lines
+
+    assert rows(read, "line_id", "line_text") == sorted([*enumerate(lines[1:], 2)] * 2)

@@ -5,9 +5,11 @@ from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from cabstand.lake.clean import read_lake
+from cabstand import filesystem
+from cabstand.lake.clean import clean_trips, read_lake
 from cabstand.lake.upkeep import compact
 from cabstand.loading.merge import merge_into_days, merged_trips
 from cabstand.loading.targets import read_target
@@ -16,10 +18,11 @@ from cabstand.sinks.catalog import Database
 from cabstand.sources.dataset import TABLE_SCHEMAS
 from cabstand.sources.literals import inline_table
 from cabstand.sources.months import monthly_files
+from cabstand.sources.trips import read_records
 from cabstand.streaming import csv_quality, figures, loads
 from cabstand.streaming.arrivals import drain, watch_raw, watch_records, watch_table
 from cabstand.warehouse import incremental
-from tests.support.builders import csv_header, csv_line, land_csv, land_parquet, trip
+from tests.support.builders import csv_header, csv_line, land_csv, land_parquet, raw_table, trip
 from tests.support.faults import stop_at
 from tests.support.results import rows, values
 
@@ -89,8 +92,57 @@ def test_a_lake_stream_keeps_repeats_and_adds_none(spark, landing, target):
     run_twice_without_commit(run, target)
 
     assert values(read_lake(spark, target), "month") == [1, 3, 3, 12]
-    with pytest.raises(ValueError, match="written by a stream"):
-        compact(spark, target)
+
+
+@pytest.mark.parametrize("rename", [1, 2, 3])
+def test_a_streamed_lake_is_compacted_between_a_stop_and_a_restart(spark, landing, target, rename):
+    def run() -> None:
+        drain(loads.lake_stream(watch_records(spark, str(landing), files_per_batch=1), target))
+
+    land_parquet(landing, trip(), trip(file="2020-04"))
+    run()
+    land_parquet(landing, trip(file="2020-05"), trip("2020-05-01 08:00:00"))
+    with stop_at(filesystem, "rename", rename):
+        run()
+    assert rows(compact(spark, target), "files_before > 1", "files_after") == [(True, 1)]
+    run()
+
+    assert values(read_lake(spark, target), "month") == [3, 3, 3, 5]
+
+
+@pytest.mark.parametrize("deliveries", [[[1, 2, 3]], [[1], [3, 2]], [[3], [2], [1]]])
+def test_streams_equal_the_batch_jobs_when_months_differ(spark, landing, tmp_path, deliveries):
+    source, (lake, mart, hours, merged) = str(landing), (str(tmp_path / name) for name in "abcd")
+    (landing / "yellow").mkdir(parents=True)
+    for months in deliveries:
+        for month in months:
+            table = raw_table(YELLOW, [trip(f"2020-0{month}-05 10:00:00", passenger_count=2)])
+            if month == 1:
+                table = table.drop_columns("total_amount")
+            if month == 2:
+                whole = table["passenger_count"].cast("int32")
+                table = table.drop_columns("passenger_count").append_column("Passenger_Count", whole)
+            pq.write_table(table, landing / f"yellow/yellow_tripdata_2020-0{month}.parquet")
+        drain(
+            loads.lake_stream(watch_records(spark, source), lake),
+            figures.month_revenue_stream(watch_records(spark, source), mart),
+            figures.hourly_pickups_stream(watch_records(spark, source), hours),
+            loads.merge_stream(watch_raw(spark, source, YELLOW), YELLOW, merged),
+        )
+
+    assert rows(read_lake(spark, lake, True)) == rows(clean_trips(read_records(spark, source)))
+    totals = rows(incremental.read_month_mart(spark, mart), "month", "total_revenue")
+    assert totals == [(2, 12), (3, 12)]
+    assert rows(figures.read_hourly_pickups(spark, hours), "passengers", "revenue") == [(2, 12)] * 2
+    stored = rows(read_target(spark, merged, YELLOW), "total_amount", "passenger_count")
+    assert stored == [(None, 2), (12, 2), (12, 2)]
+
+
+def test_ten_batches_leave_only_the_last_two_archives(spark, landing, target):
+    land_parquet(landing, *(trip(file=f"2020-{month:02d}") for month in range(1, 11)))
+    drain(figures.hourly_pickups_stream(watch_records(spark, str(landing), 1), target))
+    assert values(figures.read_hourly_pickups(spark, target), "pickups") == [10]
+    assert len(os.listdir(f"{target}/_replaced")) == 2
 
 
 def test_a_file_with_an_old_modification_time_is_not_overlooked(spark, landing, target):
