@@ -3,6 +3,9 @@
 A row is inserted if the table lacks its fingerprint, so loading a file again adds nothing. Rows
 are never updated, and repeats within a new file are all kept. Fields bind by position. Several
 requests are merged in one job, with the result of merging them one by one in the given order.
+
+Tables are partitioned by pickup. A merge reads the fingerprints of the partitions that its rows
+fall in and shuffles hardly more of them than it brings, so its cost doesn't follow the history.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand import filesystem
 from cabstand.functions.file_names import file_stem
 from cabstand.functions.keys import identity_columns, priced_fingerprint, trip_fingerprint
-from cabstand.functions.times import day_of
+from cabstand.functions.times import day_of, month_start
 from cabstand.loading.intake import take_in
 from cabstand.loading.outcomes import Outcome, load_by_service
 from cabstand.loading.targets import possible_matches
@@ -38,11 +42,12 @@ Merge = Callable[[Database, str, Sequence[MonthlyFile]], list[Outcome]]
 class _Rules:
     fingerprint: Callable[[Sequence[str]], Column]
     ignore_surplus: bool
-    by_day: bool
+    partition: str
+    partition_of: Callable[[str], Column]
 
 
-_STAGED = _Rules(priced_fingerprint, ignore_surplus=False, by_day=False)
-_PARTITIONED = _Rules(trip_fingerprint, ignore_surplus=True, by_day=True)
+_STAGED = _Rules(priced_fingerprint, False, "pickup_month", month_start)
+_PARTITIONED = _Rules(trip_fingerprint, True, "pickup_date", day_of)
 
 
 def staged_merge(database: Database, source: str, files: Sequence[MonthlyFile]) -> list[Outcome]:
@@ -122,24 +127,24 @@ def _merge(
 
     outcomes = take_in(spark, source, files, stage, read_verdicts)
     good = [f"{file.stem}.csv" for file in dict.fromkeys(files) if outcomes[file].status == "ok"]
-    order = inline_table(spark, enumerate(good), "arrival int, filename string")
-    incoming = database.read(staging).join(F.broadcast(order), "filename")
-    _insert_new(database, service, incoming, rules.by_day)
+    target, schema = _target(service), _target_schema(service)
+    schema.add(rules.partition, "date", metadata={"comment": "Day or month of the pickup"})
+    database.create_if_absent(target, schema, [rules.partition])
+    if good:
+        order = inline_table(spark, enumerate(good), "arrival int, filename string")
+        incoming = database.read(staging).join(F.broadcast(order), "filename")
+        _insert_new(database, service, incoming, rules)
     return outcomes
 
 
-def _insert_new(database: Database, service: Service, incoming: DataFrame, by_day: bool) -> None:
-    target, schema = _target(service), _target_schema(service)
-    partition_by = ["pickup_date"] if by_day else []
-    if by_day:
-        schema.add("pickup_date", "date", metadata={"comment": "Day of the pickup"})
-    database.create_if_absent(target, schema, partition_by)
+def _insert_new(database: Database, service: Service, staged: DataFrame, rules: _Rules) -> None:
+    target, partition, partition_of = _target(service), rules.partition, rules.partition_of
+    incoming = staged.withColumn(partition, partition_of(service.column("pickup_datetime")))
     stored = database.read(target)
-    if by_day:
-        incoming = incoming.withColumn("pickup_date", day_of(service.column("pickup_datetime")))
-        stored = possible_matches(stored, incoming, service, "pickup_date", day_of)
+    if filesystem.find(database.spark, database.path(target), f"{partition}=*"):
+        stored = possible_matches(stored, incoming, service, partition, partition_of)
     with rows_to_insert(incoming, stored, "unique_row_id", "arrival") as new_rows:
-        database.append(target, arrange(new_rows, partition_by))
+        database.append(target, arrange(new_rows, [partition]))
 
 
 def _target(service: Service) -> str:

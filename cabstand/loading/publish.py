@@ -1,6 +1,7 @@
 """Converting monthly CSV files to typed Parquet and publishing them in the lake."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +10,11 @@ from cabstand.loading.intake import STAGED_PARTITIONING, take_in_by_name
 from cabstand.loading.outcomes import Outcome, load_by_service, require_success
 from cabstand.scratch import working_folder
 from cabstand.services import Service
-from cabstand.sinks.csv_files import land_csv_files
+from cabstand.session import run_each
 from cabstand.sinks.swap import new_archive, partition_path, swap_in
-from cabstand.sources.csv_files import read_csv_months
+from cabstand.sources.csv_files import CSV_EXTENSIONS
 from cabstand.sources.literals import inline_table
-from cabstand.sources.months import MonthlyFile, monthly_files
+from cabstand.sources.months import MonthlyFile, locate, monthly_files
 from cabstand.sources.trips import source_file_sql
 
 
@@ -28,7 +29,7 @@ def publish_months(
 
     All months of a service are converted in one job, into a hidden working folder. Only a month
     without a bad line is then renamed into place, replacing an earlier copy; nothing of the others
-    remains. ``with_csv`` also publishes the good months as gzip CSV under ``{service}/csv/``.
+    remains. ``with_csv`` also copies the good months' files, as they are, to ``{service}/csv/``.
     """
     archive = new_archive(target)
 
@@ -42,9 +43,9 @@ def publish_months(
                 if outcomes[file].rows == 0:
                     inline_table(spark, [], service.schema).write.parquet(converted)
                 swap_in(spark, converted, target, f"{service.name}/{file.stem}.parquet", archive)
-        if with_csv and good:
-            originals = read_csv_months(spark, source, good)
-            land_csv_files(originals, target, gzip=True, under="{service}/csv")
+        if with_csv:
+            originals = locate(spark, source, good, CSV_EXTENSIONS).values()
+            run_each(spark, partial(_publish_original, spark, service, target, archive), originals)
         return outcomes
 
     return load_by_service(spark, files, publish)
@@ -69,3 +70,12 @@ def read_published(spark: SparkSession, target: str, service: Service) -> DataFr
     months = [f"{target}/{n}" for n in filesystem.find(spark, target, f"{service.name}/*.parquet")]
     scan = spark.read.schema(service.schema).parquet(*months)
     return scan.selectExpr("*", f"{source_file_sql(service)} AS source_file")
+
+
+def _publish_original(
+    spark: SparkSession, service: Service, target: str, archive: str, path: str
+) -> None:
+    name = path.rpartition("/")[2]
+    with working_folder(spark, target) as staged:
+        filesystem.copy(spark, path, f"{staged}/{name}")
+        swap_in(spark, f"{staged}/{name}", target, f"{service.name}/csv/{name}", archive)

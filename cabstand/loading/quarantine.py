@@ -1,9 +1,12 @@
 """Loading the good lines of damaged CSV files, rather than losing whole months."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand import filesystem
+from cabstand.functions.file_names import file_stem
 from cabstand.scratch import working_folder
 from cabstand.services import FIELDS
 from cabstand.sinks.parquet import read_table
@@ -22,21 +25,24 @@ def load_with_quarantine(files: CsvFiles, folder: str) -> tuple[DataFrame, DataF
 
     A bad line keeps its text, with the ``reason`` and the ``column_name`` at fault. One job parses
     each line once and sends it to one of the two tables under ``folder``, so no line is in both
-    or in neither. The tables replace earlier ones.
+    or in neither. A file replaces its own earlier lines in both, and leaves other files' alone.
     """
     spark = files.lines.sparkSession
     routed = bind_by_name(files).withColumns(
         {
             "table": F.expr("IF(reason IS NULL, 'trips', 'quarantine')"),
+            "stem": file_stem("file_name"),
             "line_text": F.expr("IF(reason IS NULL, NULL, line_text)"),
         }
     )
     archive = new_archive(folder)
     with working_folder(spark, folder) as staged:
-        routed.write.parquet(staged, "append", ["table"])
-        for name in _TABLES:
-            filesystem.make_folder(spark, f"{staged}/table={name}")
-            swap_in(spark, f"{staged}/table={name}", folder, name, archive)
+        routed.write.parquet(staged, "append", ["table", "stem"])
+        stems = files.headers.select(file_stem("file_name")).distinct().collect()
+        for name, (stem,) in product(_TABLES, stems):
+            part = f"{name}/stem={stem}"
+            filesystem.make_folder(spark, f"{staged}/table={part}")
+            swap_in(spark, f"{staged}/table={part}", folder, part, archive)
     trips, quarantine = (
         read_table(spark, f"{folder}/{name}", routed.select(*columns).schema)
         for name, columns in _TABLES.items()

@@ -14,7 +14,7 @@ from cabstand.loading.upsert import upsert_trips
 from cabstand.operators.joins import union_all
 from cabstand.plans.fact import TRIP_KEY
 from cabstand.plans.staging import Years
-from cabstand.scratch import scratch_folder, working_folder
+from cabstand.scratch import scratch_folder, unique_name, working_folder
 from cabstand.services import FIELDS, SERVICE_NAMES, SERVICES, Service, service_named
 from cabstand.session import run_each
 from cabstand.sinks.catalog import Database
@@ -31,14 +31,16 @@ _BACKFILL_YEARS = Years(2019, 2021)
 
 
 def ingest_csv_to_database(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the queued CSV files to the session's database, and total its tables by pickup day."""
+    """Append the queued CSV files to new tables of the session's database; total them by day."""
     files = list(read_load_queue(spark, folder).values())
+    table = unique_name(database.DEFAULT_TABLE)
     with session_database(spark) as connection, working_folder(spark) as source:
         land_csv_files(read_deliveries(spark, folder).only(files), source, gzip=True)
-        _report(spark, "ingest_runs", database.ingest_months(spark, source, files, connection))
+        outcomes = database.ingest_months(spark, source, files, connection, table)
+        _report(spark, "ingest_runs", outcomes)
         tables = {service: inline_table(spark, [], service.schema) for service in SERVICES}
         for service in {service_named(file.service) for file in files}:
-            tables[service] = database.read_ingested(spark, connection, service)
+            tables[service] = database.read_ingested(spark, connection, service, table)
         days = unite(tables).groupBy("service_type", day_of().alias("pickup_date"))
         totals = days.agg(
             F.count("*").alias("row_count"),

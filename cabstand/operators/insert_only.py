@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.joins import possibly_in
 from cabstand.scratch import working_copy
 
 
@@ -17,10 +18,13 @@ def rows_to_insert(
 
     ``arrival`` numbers the batches. Merging them one after another would insert, for each new
     key, all its rows in the first batch that has it. That is worked out for all batches at
-    once, so the stored keys are read once rather than once per batch. Only keys that are claimed
-    twice take part in the join. They are written out first: Spark then knows their size, and if
-    they are few, as they are unless a batch is loaded again, it doesn't shuffle the rows at all.
+    once, so the stored keys are read once rather than once per batch, and only those that may be
+    among the incoming ones are shuffled. Only keys that are claimed twice take part in the join.
+    They are written out first: Spark then knows their size, and if they are few, as they are
+    unless a batch is loaded again, it doesn't shuffle the rows at all.
     """
+    if not stored.isEmpty():
+        stored = possibly_in(stored.select(key), incoming, [key])
     claims = incoming.select(key, arrival, F.lit(False).alias("is_stored")).unionByName(
         stored.select(key, F.lit(True).alias("is_stored")), allowMissingColumns=True
     )

@@ -11,10 +11,12 @@ from cabstand.loading.merge import partitioned_merge, read_merged, staged_merge
 from cabstand.loading.outcomes import LoadError
 from cabstand.loading.publish import backfill, publish_months, read_published
 from cabstand.loading.quarantine import load_with_quarantine
-from cabstand.loading.queries import csv_table_definitions
+from cabstand.loading.queries import csv_table_definitions, ingest_csv_to_database
 from cabstand.loading.targets import read_target
 from cabstand.loading.upsert import upsert_trips
+from cabstand.scratch import unique_name
 from cabstand.services import YELLOW
+from cabstand.session import setting
 from cabstand.sinks.catalog import Database
 from cabstand.sinks.jdbc import session_database
 from cabstand.sources.csv_files import read_csv_months
@@ -55,12 +57,14 @@ def test_a_backfill_tries_every_month_before_it_fails(spark, source, tmp_path):
         ("error", None),
     ]
     assert [path.name for path in lake.iterdir()] == ["yellow"]
-    assert {str(path.relative_to(lake)) for path in lake.rglob("*tripdata*")} == {
+    assert {str(path.relative_to(lake)) for path in lake.rglob("[!.]*tripdata*")} == {
         f"yellow/{MARCH.stem}.parquet",
         f"yellow/{JUNE.stem}.parquet",
         f"yellow/csv/{MARCH.stem}.csv.gz",
         f"yellow/csv/{JUNE.stem}.csv.gz",
     }
+    delivered = tmp_path / f"source/yellow/{MARCH.stem}.csv.gz"
+    assert (lake / "yellow/csv" / delivered.name).read_bytes() == delivered.read_bytes()
 
 
 def test_a_file_that_is_no_archive_fails_only_its_own_month(spark, source, tmp_path):
@@ -105,10 +109,26 @@ def test_a_staged_merge_takes_a_correction_as_a_new_row_and_a_replay_as_nothing(
     target = read_merged(database, YELLOW)
     assert [outcome.status for outcome in outcomes] == ["error", "ok", "ok"]
     assert values(target, "fare_amount") == [4, 9, 10, 10]
-    assert target.columns == ["unique_row_id", "filename", *YELLOW.schema.names]
+    assert target.columns == ["unique_row_id", "filename", *YELLOW.schema.names, "pickup_month"]
     assert database.read("yellow_tripdata_staging").isEmpty()
 
 
+def test_a_staged_merge_reads_no_stored_month_that_it_does_not_touch(spark, source, tmp_path):
+    database = Database.create(spark, unique_name("staged"), str(tmp_path / "tables"))
+    land_csv(tmp_path / "source", JUNE, csv_line("2020-06-01 08:00:00"))
+    staged_merge(database, source, [MARCH])
+    # The file that must not be opened is damaged on purpose.
+    next(tmp_path.glob("tables/yellow_tripdata/*/*.parquet")).write_bytes(b"no parquet")
+    for file, status in ((JULY, "skip"), (JUNE, "ok")):
+        assert [outcome.status for outcome in staged_merge(database, source, [file])] == [status]
+
+
+def test_two_ingests_into_one_database_agree(spark, awkward):
+    with session_database(spark) as database, setting(spark, "spark.cabstand.jdbc.url", database.url):
+        first, second = (rows(ingest_csv_to_database(spark, awkward)) for _ in range(2))
+    assert first and first == second
+
+
 def test_a_partitioned_merge_ignores_a_correction_and_describes_its_table(spark, source, tmp_path):
     database, lake = Database.scratch(spark, "partitioned"), tmp_path / "lake"
     for files in ([MARCH], [MAY, APRIL, MARCH]):
@@ -178,6 +198,16 @@ def test_every_line_is_either_loaded_or_quarantined(spark, awkward, tmp_path):
     assert sorted(loaded + set_aside) == not_blank
 
 
+def test_a_quarantined_month_replaces_only_its_own_lines(spark, source, tmp_path):
+    def load(*files):
+        return load_with_quarantine(read_csv_months(spark, source, files), str(tmp_path / "out"))
+
+    assert rows(load(APRIL, MAY)[1], "file_name", "line_id") == [(f"{MAY.stem}.csv.gz", 3)]
+    land_csv(tmp_path / "source", MAY, csv_line(fare_amount=7))
+    trips, set_aside = load(MAY)
+    assert values(trips, "fare_amount") == [4, 7, 9] and set_aside.isEmpty()
+
+
 def test_an_inferred_table_definition_can_be_run(spark, awkward):
     definitions = dict(rows(csv_table_definitions(spark, awkward)))
     spark.sql(definitions["green_tripdata_2020-05.csv.gz"])

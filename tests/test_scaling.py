@@ -1,7 +1,9 @@
 """The shape of the plans, and how the work spreads when one key holds a third of the rows."""
 
 import re
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +11,18 @@ from pyspark.sql import functions as F
 from cabstand.commands import named_queries
 from cabstand.lake.clean import clean_trips
 from cabstand.operators.insert_only import rows_to_insert
-from cabstand.operators.joins import join_summary
+from cabstand.operators.joins import join_summary, possibly_in
+from cabstand.operators.running import with_total_before
 from cabstand.plans.fact import fact_trips
 from cabstand.plans.inputs import read_trips, read_valid
 from cabstand.services import YELLOW
+from cabstand.sinks.catalog import Database
 from cabstand.sinks.parquet import arrange, write_table
 from cabstand.sources import csv_files
 from cabstand.sources.csv_binding import bind_by_position
 from cabstand.sources.months import MonthlyFile
 from cabstand.sources.trips import read_records, split_by_file
+from cabstand.warehouse.layouts import RawTable
 from tests.support.builders import csv_line, land_csv
 from tests.support.results import data_files, plan_of
 
@@ -57,6 +62,44 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
     assert len(data_files(tmp_path / "t/is_hot=true")) >= 3
 
 
+def test_a_much_repeated_row_of_a_clustered_table_is_written_by_several_tasks(miniature, tmp_path):
+    same = miniature.range(0, 10 * ROWS, numPartitions=12).selectExpr("id DIV 1e9BD AS day", "day AS v")
+    write_table(arrange(same, ["day"], ["v"]), str(tmp_path / "t"), ["day"])
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("t/*/*.parquet")]
+    assert max(sizes) <= sum(sizes) / 3
+
+
+def test_clustering_lets_a_vendors_scan_skip_most_files_of_a_large_day(miniature):
+    raw = miniature.range(0, ROWS, numPartitions=12).selectExpr(
+        "TIMESTAMP_NTZ '2020-03-05 10:00:00' AS tpep_pickup_datetime",
+        "xxhash64(id) AS payload",
+        "pmod(payload, 4) AS vendorid",
+    )
+    database, day = Database.scratch(miniature, "layouts"), date(2020, 3, 5)
+    unclustered, clustered = (
+        RawTable.store(database, raw, YELLOW, layout) for layout in ("partitioned", "clustered")
+    )
+    files, fetched = clustered.vendor_bytes(day, day, vendor=1)
+    assert 1 < files < clustered.vendor_bytes(day, day)[0] / 2
+    assert fetched < unclustered.vendor_bytes(day, day, vendor=1)[1] / 4
+
+
+def test_a_history_ten_times_as_long_sends_hardly_more_keys_to_a_merge(spark):
+    incoming = spark.range(-1000, 1000)
+    for history in (50_000, 500_000):
+        passing = possibly_in(spark.range(history), incoming, ["id"])
+        assert passing.where("id < 1000").count() == 1000 <= passing.count() <= 1005
+
+
+def test_a_hot_groups_running_total_is_exact_and_spread_over_tasks(miniature):
+    steps = miniature.range(0, ROWS, numPartitions=12).selectExpr(
+        "IF(id % 3 = 0, NULL, id % 3) AS key", "id DIV 3 AS step", "xxhash64(id) AS payload"
+    )
+    summed = with_total_before(steps, ["key"], [F.col("step")], "step")
+    assert summed.where("total_before = step * (step - 1) / 2").count() == ROWS
+    assert largest_task(summed.where("total_before >= 0")) < ROWS / 5
+
+
 def test_a_hot_key_is_joined_to_its_summary_by_several_tasks(skewed):
     joined = join_summary(skewed, skewed.groupBy("key").count().where("count > 1"), "key")
     assert largest_task(joined) < ROWS / 9
