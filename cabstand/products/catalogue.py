@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.csv_fields import is_plain_decimal_sql
-from cabstand.sources.json_documents import records_in
+from cabstand.sources.json_documents import records_in, repeated_keys_allowed
 
 DEFAULT_FIELDS = ("brand", "price")
 ABSENT = "N/A"
@@ -28,8 +28,9 @@ def export_fields(
     documents: DataFrame, folder: str, fields: Sequence[str] = DEFAULT_FIELDS
 ) -> DataFrame:
     """Write :func:`keep_fields` to a new folder as JSON Lines, nulls included, and read it back."""
-    products = keep_fields(documents, fields)
-    products.write.json(folder, ignoreNullFields=False)
+    with repeated_keys_allowed(documents.sparkSession):
+        products = keep_fields(documents, fields)
+        products.write.json(folder, ignoreNullFields=False)
     return documents.sparkSession.read.schema(products.schema).json(folder)
 
 
@@ -52,6 +53,19 @@ def other_text_in(field: str) -> Column:
 
 
 def average_price_by_brand(products: DataFrame) -> DataFrame:
-    """The exact mean of each brand's numeric prices, rounded to cents."""
-    mean = F.round(F.avg(number_in("price", "decimal(38,14)")), 2).cast("double")
-    return products.groupBy(text_of("brand").alias("brand")).agg(mean.alias("avg_price"))
+    """The mean of all of each brand's numeric prices, rounded half away from zero to cents.
+
+    Prices are added as decimals of 22 places and divided in whole cents, so the mean is rounded
+    once. A total too large for that has no cents as a double either, and is divided as one.
+    """
+    price, exact = number_in("price"), number_in("price", "decimal(37,22)")
+    sums = products.groupBy(text_of("brand").alias("brand")).agg(
+        F.count(price).cast("decimal(14,0)").alias("n"),
+        F.try_sum(exact).try_cast("decimal(37,22)").alias("exact"),
+        F.zeroifnull(F.sum(F.when(exact.isNull(), price))).alias("huge"),
+        F.sum(price).alias("rough"),
+    )
+    cents = "int(sign(exact)) * ((abs(exact) + n * 0.005) DIV (n * 0.01))"
+    large = "round(try_divide(coalesce(exact + huge, rough), n), 2)"
+    mean = f"IF(huge = 0 AND exact IS NOT NULL, {cents} / 100, {large})"
+    return sums.selectExpr("brand", f"{mean} AS avg_price")

@@ -1,8 +1,12 @@
 """JSON documents and the records inside them."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.session import setting
+
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file, with its ``file_name`` and its ``body``, which may span many lines."""
@@ -10,12 +14,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return files.select("_metadata.file_name", F.col("value").alias("body"))
 
 
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, an object that repeats a key is valid and has the key's last value."""
+    return setting(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def records_in(documents: DataFrame, array: str | None) -> DataFrame:
     """One row per object in each body's top-level key ``array``, or in the body itself if None.
 
     In place of ``body`` the result has ``record_index``, the object's position from 0, and
     ``record``, a map from its own keys to variant values. A map can tell an absent key from a
-    null, and a variant can tell 7 from "7". Bodies that aren't valid JSON give no rows.
+    null, and a variant can tell 7 from "7". Bodies that aren't valid JSON give no rows. Make and
+    run the result under :func:`repeated_keys_allowed`, or Spark takes a repeated key for invalid.
     """
     # The parser ignores text after the first value. Within a pair, such text can't go unnoticed.
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",null]")))

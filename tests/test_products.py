@@ -4,7 +4,7 @@ import json
 
 from cabstand.products import catalogue, queries
 from cabstand.sources.literals import inline_table
-from tests.support.results import data_files
+from tests.support.results import data_files, rows
 
 
 def test_the_export_keeps_types_and_tells_an_absent_key_from_a_null(spark, tmp_path):
@@ -28,3 +28,25 @@ def test_brands_come_dearest_first_and_those_without_a_price_last(spark, awkward
         ("Refund", -0.01),
         ("", None),
     ]
+
+
+def prices_in(spark, tmp_path, *products: str) -> list[tuple]:
+    body = f'{{"products": [{", ".join(products)}]}}'
+    documents = inline_table(spark, [(body,)], "body string")
+    exported = catalogue.export_fields(documents, str(tmp_path / "out"))
+    return rows(catalogue.average_price_by_brand(exported))
+
+
+def test_a_repeated_key_has_its_last_value_and_costs_no_product(spark, tmp_path):
+    own = spark.newSession()
+    products = ('{"brand": "A", "price": 1, "price": 2}', '{"price": 3, "stock": 1, "stock": 1}')
+    assert prices_in(own, tmp_path, *products) == [("A", 2), ("N/A", 3)]
+    assert own.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_no_price_is_too_large_or_too_fine_for_the_mean(spark, tmp_path):
+    prices = [("fine", "0.004999999999999999"), ("huge", "1e30"), ("mixed", "1e30"), ("mixed", "2")]
+    prices += [("sum", "900000000000000")] * 20
+    products = (f'{{"brand": "{brand}", "price": {price}}}' for brand, price in prices)
+    expected = [("fine", 0), ("huge", 1e30), ("mixed", 5e29), ("sum", 9e14)]
+    assert prices_in(spark, tmp_path, *products) == expected
