@@ -21,9 +21,11 @@ ANOMALY_INPUTS = (
     "tolls_amount",
 )
 
-_FEWEST_PEERS = 8
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 
+# A signal's usual spread counts as much as this many trips of a group's own.
+_SPREAD_PRIOR_TRIPS = 8
+
 
 @dataclass(frozen=True)
 class _Signal:
@@ -49,8 +51,9 @@ def anomaly_scores(fact: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Each trip's deviation on five signals, their length as a score, and the strongest of them.
 
     What is normal is learned per group of peers, as the median and the quartiles of the signal,
-    which the anomalies themselves can't shift. A deviation is in robust standard deviations, and is
-    zero where there are too few peers to tell. Scores from ``threshold`` up are flagged.
+    which the anomalies themselves can't shift. The fewer peers there are, the more their norm
+    leans on that of all groups, and a trip without any is held against all trips. A deviation is
+    in robust standard deviations. Scores from ``threshold`` up are flagged.
     """
     trips = materialize(_measured(fact))
     norms = materialize(_norms(trips))
@@ -58,10 +61,7 @@ def anomaly_scores(fact: DataFrame, threshold: float = 6.0) -> DataFrame:
         own = norms.where(F.col("signal") == index).drop("signal")
         names = [f"{name}_{part}" for part in ("peers", "median", "spread")]
         trips = trips.join(own.toDF(*names), f"{name}_peers", "left")
-    deviations = [
-        f"coalesce(({name} - {name}_median) / greatest({name}_spread, {s.least_spread}), 0) {name}"
-        for name, s in _SIGNALS.items()
-    ]
+    deviations = [f"coalesce(({s} - {s}_median) / {s}_spread, 0) AS {s}" for s in _SIGNALS]
     score = f"sqrt({' + '.join(f'{name} * {name}' for name in _SIGNALS)})"
     strongest = f"greatest({', '.join(f'abs({name})' for name in _SIGNALS)})"
     named = " ".join(f"WHEN abs({name}) THEN '{name}'" for name in _SIGNALS)
@@ -97,9 +97,37 @@ def _norms(measured: DataFrame) -> DataFrame:
     cells = ", ".join(f"{index}, {name}_peers, {name}" for index, name in enumerate(_SIGNALS))
     values = measured.selectExpr(f"stack({len(_SIGNALS)}, {cells}) AS (signal, peers, value)")
     ranks = {"lower": LOWER_QUARTILE, "median": MEDIAN, "upper": UPPER_QUARTILE}
-    spread = f"(upper - lower) / {_QUARTILE_RANGE_OF_NORMAL} AS spread"
-    return (
-        values_at_ranks(values, ["peers", "signal"], "value", ranks)
-        .where(F.col("row_count") >= _FEWEST_PEERS)
-        .selectExpr("signal", "peers", "median", spread)
+    groups = values_at_ranks(values, ["peers", "signal"], "value", ranks).selectExpr(
+        "*",
+        f"(upper - lower) / {_QUARTILE_RANGE_OF_NORMAL} AS own_spread",
+        # The quartiles of up to three values are their extremes, which an anomaly would set.
+        "greatest(row_count - 3, 0) AS spread_trips",
+        f"array({', '.join(f'{s.least_spread}D' for s in _SIGNALS.values())})[signal] AS least",
+    )
+    return _shrunk(materialize(groups))
+
+
+def _shrunk(groups: DataFrame) -> DataFrame:
+    """Each group's median and spread, drawn toward those of its whole signal.
+
+    The overall centre is worth ``pull`` trips: the variance within groups over that between them.
+    A trip helps to set its own group's median, so it is expected that much closer to it.
+    """
+    within = "greatest(try_divide(sum(spread_trips * own_spread), sum(spread_trips)), max(least))"
+    centre = "sum(row_count * median) / sum(row_count)"
+    between = f"sum(row_count * median * median) / sum(row_count) - pow({centre}, 2)"
+    overall = groups.groupBy("signal").agg(
+        F.expr(within).alias("usual_spread"),
+        F.expr(centre).alias("centre"),
+        F.expr(f"pow({within}, 2) / greatest({between}, pow(max(least), 2))").alias("pull"),
+    )
+    spread = (
+        f"(spread_trips * own_spread + {_SPREAD_PRIOR_TRIPS} * usual_spread)"
+        f" / (spread_trips + {_SPREAD_PRIOR_TRIPS})"
+    )
+    return groups.join(F.broadcast(overall), "signal").selectExpr(
+        "signal",
+        "peers",
+        "(row_count * median + pull * centre) / (row_count + pull) AS median",
+        f"greatest({spread}, least) * sqrt(1 - 1 / (row_count + pull)) AS spread",
     )

@@ -1,11 +1,12 @@
 """Predicting which card trips end with a generous tip."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.amounts import exact
 from cabstand.functions.codes import CARD_PAYMENT
 from cabstand.learning.linear import LOGISTIC, ZonedLinearModel
+from cabstand.operators.running import with_total_before
 from cabstand.plans.fact import TRIP_KEY
 
 # Neither the tip nor the total, which contains it, may be among these.
@@ -42,13 +43,13 @@ def predict_tips(model: ZonedLinearModel, tipped: DataFrame) -> DataFrame:
 def area_under_curve(predictions: DataFrame) -> DataFrame:
     """The chance that a generous trip is scored above another, ties counting half, as ``auc``.
 
-    Scores are compared to four places, so only 10,001 levels are sorted, not the trips.
+    The exact scores are ranked, in ranges that each take a task of their own.
     """
-    levels = predictions.groupBy(F.rint(F.col("probability") * 10_000).alias("level")).agg(
+    levels = predictions.groupBy("probability").agg(
         F.count_if("generous").alias("generous"), F.count_if(~F.col("generous")).alias("others")
     )
-    others_below = F.sum("others").over(Window.orderBy("level")) - F.col("others") / 2
-    return levels.withColumn("others_below", others_below).selectExpr(
+    ranked = with_total_before(levels, [], [F.col("probability")], "others")
+    return ranked.withColumn("others_below", F.expr("total_before + others / 2")).selectExpr(
         "coalesce(sum(generous + others), 0) AS trips",
         "coalesce(sum(generous), 0) AS generous_trips",
         "try_divide(sum(generous * others_below), double(sum(generous)) * sum(others)) AS auc",

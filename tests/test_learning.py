@@ -170,6 +170,27 @@ def test_planted_faults_are_flagged_with_their_cause(spark):
     ]
 
 
+def test_a_detour_stands_out_on_a_route_with_three_trips(spark):
+    rare = [
+        trip(f"2020-02-0{day} 10:00:00", dolocationid=77, trip_distance=miles)
+        for day, miles in enumerate((6, 6.2, 40), 1)
+    ]
+    scores = anomalies.anomaly_scores(fact(spark, *ordinary_trips(60), *rare))
+    found = rows(scores.where("dropoff_location_id = 77"), "pickup_datetime", "distance_for_route")
+    first, second, detour = (deviation for _, deviation in found)
+    assert max(abs(first), abs(second)) < 2 and detour > 4
+
+
+def test_the_area_under_the_curve_tells_apart_the_closest_scores(spark):
+    draw = np.random.default_rng(0)
+    generous = draw.random(2000) < 0.3
+    scores = 0.5 + (draw.integers(300, size=2000) + 60 * generous) * 1e-9
+    cells = zip(generous.tolist(), scores.tolist())
+    predictions = inline_table(spark, cells, "generous boolean, probability double")
+    expected = (np.sign(scores[generous, None] - scores[~generous]).mean() + 1) / 2
+    assert tips.area_under_curve(predictions).first().auc == pytest.approx(expected, abs=1e-12)
+
+
 def test_every_trip_gets_a_finite_anomaly_score_and_few_are_flagged(spark, dataset):
     scored = rows(queries.trip_anomaly_scores(spark, dataset), "anomaly_score", "is_anomaly")
     scores, flagged = np.array(scored, dtype=float).T
