@@ -15,6 +15,7 @@ from cabstand.plans.staging import LONGEST_TRIP_MINUTES
 IMPOSSIBLE_MEASURES = (
     "trip_distance <= 0 OR fare_amount < 0 OR total_amount < 0 OR passenger_count < 0"
 )
+IMPOSSIBLE_DURATION = f"trip_duration NOT BETWEEN 1 AND {LONGEST_TRIP_MINUTES}"
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -63,7 +64,7 @@ def impossible_measures(trips: DataFrame) -> DataFrame:
 
 def impossible_durations(trips: DataFrame) -> DataFrame:
     """Per service, how many rows have a ``trip_duration`` under a minute or over a day."""
-    invalid = trips.where(f"trip_duration NOT BETWEEN 1 AND {LONGEST_TRIP_MINUTES}")
+    invalid = trips.where(IMPOSSIBLE_DURATION)
     return invalid.groupBy("service_type").agg(F.count("*").alias("trips_with_invalid_duration"))
 
 

@@ -74,9 +74,10 @@ def column_profile(table: DataFrame) -> DataFrame:
 
 def schema_report(table: DataFrame, name: str) -> DataFrame:
     """One row with a table's numbers of columns and rows, and a statement that would create it."""
+    definition = f"CREATE TABLE {name.replace('-', '_')} ({table.schema.toDDL()}) USING parquet"
     return table.agg(
         F.lit(name).alias("table_name"),
         F.lit(len(table.columns)).alias("column_count"),
         F.count("*").alias("row_count"),
-        F.lit(f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet").alias("definition"),
+        F.lit(definition).alias("definition"),
     )

@@ -12,9 +12,9 @@ from cabstand.plans.fact import TRIP_KEY
 from cabstand.plans.inputs import read_payment_types, read_trips, read_valid, read_zones
 from cabstand.plans.staging import rejected_records
 from cabstand.quality import checks, completeness, duplicates, profiles, revenue
-from cabstand.services import SERVICES
+from cabstand.services import SERVICES, Service
 from cabstand.sinks.parquet import write_scratch_table
-from cabstand.sources.trips import read_raw, read_records
+from cabstand.sources.trips import read_as_stored, read_raw, read_records
 
 _RECORD = ("service_type", "source_file", *TRIP_KEY)
 _AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
@@ -31,21 +31,25 @@ def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Type, nulls, distinct values and range of every raw column."""
-    return union_all(
-        profiles.column_profile(read_raw(spark, folder, service)).select(
-            F.lit(service.name).alias("service_type"), "*"
-        )
-        for service in SERVICES
-    )
+    """Type, nulls, distinct values and range of every raw column.
+
+    A table is profiled as it is stored, and monthly files as the table they are read as.
+    """
+
+    def profile(service: Service) -> DataFrame:
+        stored = read_as_stored(spark, folder, service).get(f"{service.name}_trips")
+        columns = profiles.column_profile(stored or read_raw(spark, folder, service))
+        return columns.select(F.lit(service.name).alias("service_type"), "*")
+
+    return union_all(map(profile, SERVICES))
 
 
 def raw_schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The size and the definition of each service's raw table."""
-    return union_all(
-        profiles.schema_report(read_raw(spark, folder, service), f"{service.name}_trips")
-        for service in SERVICES
-    )
+    """The size and the stored definition of each service's raw table, or of each monthly file."""
+    tables = [item for s in SERVICES for item in read_as_stored(spark, folder, s).items()]
+    if not tables:
+        raise FileNotFoundError(f"{folder} holds no trips")
+    return union_all(profiles.schema_report(table, name) for name, table in tables)
 
 
 def check_unique_trips(spark: SparkSession, folder: str) -> DataFrame:

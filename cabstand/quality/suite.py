@@ -1,7 +1,7 @@
 """The data tests of the star schema, and the report of their outcomes."""
 
 from collections import ChainMap, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from cabstand.quality import checks
 from cabstand.services import SERVICE_NAMES
-from cabstand.session import run_all
+from cabstand.session import run_each
 from cabstand.sources.literals import inline_table
 
 Models = Mapping[str, DataFrame]
@@ -48,7 +48,7 @@ class Check:
     """A data test of a model, or of one of its columns.
 
     ``failing`` is either an SQL condition that a bad row meets, or a function from all models to
-    the violations. A violation is one failure, unless ``weight`` names a column with its number.
+    the violations. ``tally`` is the SQL aggregate that counts the failures among those.
     """
 
     model: str
@@ -56,7 +56,7 @@ class Check:
     name: str
     failing: str | Callable[[Models], DataFrame]
     severity: str = "error"
-    weight: str = "1"
+    tally: str = "count(*)"
 
 
 def not_null(model: str, column: str) -> Check:
@@ -71,32 +71,37 @@ def unique(model: str, column: str) -> Check:
 
 def accepted_values(model: str, column: str, values: Sequence) -> Check:
     """Fails once per distinct value outside the list."""
+    outside = f"{column} NOT IN ({', '.join(map(repr, values))})"
+    return Check(model, column, "accepted_values", outside, tally=f"count(DISTINCT {column})")
 
-    def unaccepted(models: Models) -> DataFrame:
-        return checks.unaccepted_values(models[model], {column: values})
 
-    return Check(model, column, "accepted_values", unaccepted)
-
-
-def relationships(model: str, column: str, parent: str) -> Check:
-    """Warns once per row whose value is not a key of the parent model."""
+def relationships(model: str, parents: Mapping[str, str]) -> Iterator[Check]:
+    """For each foreign key, warns once per row whose value is not a key of its parent model."""
 
     def orphans(models: Models) -> DataFrame:
-        return checks.orphaned_keys(models[model], {column: models[parent]})
+        return checks.orphaned_keys(models[model], {key: models[p] for key, p in parents.items()})
 
-    return Check(model, column, "relationships", orphans, severity="warn", weight="row_count")
+    for column in parents:
+        tally = f"sum(row_count) FILTER (WHERE column_name = '{column}')"
+        yield Check(model, column, "relationships", orphans, "warn", tally)
 
 
 STAR_SCHEMA_CHECKS = (
     *(unique(model, columns[0]) for model, columns in _REQUIRED.items()),
     *(not_null(model, column) for model, columns in _REQUIRED.items() for column in columns),
     not_null("trips_union", "service_type"),
-    *(relationships("fact_trips", column, parent) for column, parent in FOREIGN_KEYS.items()),
+    *relationships("fact_trips", FOREIGN_KEYS),
     accepted_values("trips_union", "service_type", SERVICE_NAMES),
     accepted_values("fact_trips", "service_type", SERVICE_NAMES),
     accepted_values("dim_rate_code", "rate_code_group", _RATE_CODE_GROUPS),
     Check("fact_trips", "", "measures", checks.IMPOSSIBLE_MEASURES),
-    Check("fact_trips", "", "duration", lambda m: checks.impossible_durations(m["fact_trips"])),
+    Check(
+        "fact_trips",
+        "",
+        "duration",
+        checks.IMPOSSIBLE_DURATION,
+        tally="count(DISTINCT struct(service_type))",
+    ),
     Check(
         "mart_month_revenue",
         "",
@@ -109,19 +114,14 @@ STAR_SCHEMA_CHECKS = (
 def run_checks(models: Models, suite: Sequence[Check] = STAR_SCHEMA_CHECKS) -> DataFrame:
     """One row per check with its ``failures`` and its ``status``: 'pass' or else its severity.
 
-    A failing check stops nothing. The checks run side by side, and the conditions on one model's
-    rows share a single scan.
+    A failing check stops nothing. The checks run side by side. The conditions on one model's rows
+    share a single scan, and so do the checks that have the same function.
     """
     spark = models[suite[0].model].sparkSession
-    conditions: dict[str, list[Check]] = defaultdict(list)
-    counts = []
+    scans: dict[object, list[Check]] = defaultdict(list)
     for check in suite:
-        if isinstance(check.failing, str):
-            conditions[check.model].append(check)
-        else:
-            counts.append(partial(_count_violations, models, check))
-    counts += [partial(_count_bad_rows, models[name], own) for name, own in conditions.items()]
-    failures = ChainMap(*run_all(spark, *counts))
+        scans[check.model if isinstance(check.failing, str) else check.failing].append(check)
+    failures = ChainMap(*run_each(spark, partial(_count_failures, models), scans.values()))
 
     def verdict(check: Check) -> tuple:
         status = check.severity if failures[check] else "pass"
@@ -140,13 +140,13 @@ def require_no_errors(report: DataFrame) -> None:
         raise QualityError("; ".join(sorted(errors)))
 
 
-def _count_violations(models: Models, check: Check) -> dict[Check, int]:
-    (failures,) = check.failing(models).selectExpr(f"coalesce(sum({check.weight}), 0)").first()
-    return {check: failures}
-
-
-def _count_bad_rows(model: DataFrame, conditions: Sequence[Check]) -> dict[Check, int]:
-    # The filter lets the scan skip what the files' statistics already clear.
-    offenders = model.where(" OR ".join(f"({check.failing})" for check in conditions))
-    counts = offenders.selectExpr(*(f"count_if({check.failing})" for check in conditions))
-    return dict(zip(conditions, counts.first(), strict=True))
+def _count_failures(models: Models, sharing: Sequence[Check]) -> dict[Check, int]:
+    first = sharing[0]
+    if isinstance(first.failing, str):
+        # The filter lets the scan skip what the files' statistics already clear.
+        found = models[first.model].where(" OR ".join(f"({check.failing})" for check in sharing))
+        tallies = [f"{check.tally} FILTER (WHERE {check.failing})" for check in sharing]
+    else:
+        found, tallies = first.failing(models), [check.tally for check in sharing]
+    counts = found.selectExpr(*(f"zeroifnull({tally})" for tally in tallies)).first()
+    return dict(zip(sharing, counts, strict=True))

@@ -95,3 +95,12 @@ def test_the_schema_report_counts_columns_and_rows(spark, awkward):
     assert (green.column_count, yellow.column_count) == (21, 20)
     assert green.row_count + yellow.row_count == len(TRIPS)
     assert "lpep_pickup_datetime TIMESTAMP_NTZ" in green.definition
+
+
+def test_the_schema_report_and_the_profile_show_what_is_really_stored(spark, tmp_path):
+    yellow, green = (raw_table(service, TRIPS) for service in SERVICES)
+    pq.write_table(yellow.select(range(17)), tmp_path / "yellow_trips.parquet")
+    pq.write_table(green.append_column("note", green[0]), tmp_path / "green_trips.parquet")
+    report = queries.raw_schema_report(spark, str(tmp_path))
+    assert [row.column_count for row in sorted(report.collect())] == [22, 17]
+    assert queries.raw_column_profile(spark, str(tmp_path)).count() == 22 + 17
