@@ -15,6 +15,7 @@ from cabstand.lake.clean import append_year, read_lake
 from cabstand.lake.reports import revenue_by_month, service_report
 from cabstand.loading import queue
 from cabstand.loading.database import ingest_months
+from cabstand.loading.drift import unite_months
 from cabstand.loading.merge import partitioned_merge, staged_merge
 from cabstand.loading.outcomes import require_success
 from cabstand.loading.publish import backfill
@@ -38,6 +39,7 @@ from cabstand.sources.trips import read_raw, with_shared_names
 from cabstand.streaming import figures, loads
 from cabstand.streaming.arrivals import drain, watch_raw, watch_records
 from cabstand.warehouse import incremental
+from cabstand.warehouse.audit import audit_warehouse
 from cabstand.warehouse.build import build_from_csv, build_from_parquet
 from cabstand.warehouse.external import preview
 from cabstand.warehouse.layouts import RawTable
@@ -135,11 +137,11 @@ def merge_partitioned(
     require_success(partitioned_merge(database, read_csv_months(spark, source, files), lake, files))
 
 
-def work_queue(spark: SparkSession, source: str, target: str) -> None:
+def work_queue(spark: SparkSession, source: str, target: str, output: str | None) -> None:
     """Finish the pending merge loads of a dataset's table ``load_runs``, and show their ledger."""
     raw = {service: read_raw(spark, source, service) for service in SERVICES}
     queue.work_queue(spark, raw, read_load_queue(spark, source), target)
-    _show(queue.read_ledger(spark, target).orderBy(F.desc("run_id")))
+    _deliver(queue.read_ledger(spark, target).orderBy(F.desc("run_id")), output)
 
 
 def quarantine(
@@ -158,15 +160,27 @@ def upsert(
     upsert_trips(_records_of(spark, source, monthly_files(service, year, months)), target)
 
 
+def unite(spark: SparkSession, source: str, target: str, output: str | None) -> None:
+    """Unite drifting Parquet months in one table per service, and show which values are lost."""
+    report = unite_months(spark, source, target)
+    _deliver(report.orderBy(F.desc("lost_values"), "source_file", "column_name"), output)
+
+
 def store(
-    spark: SparkSession, source: str, warehouse: str, name: str, service: str, layout: str
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    name: str,
+    service: str,
+    layout: str,
+    output: str | None,
 ) -> None:
     """Copy a service's raw Parquet trips into a plain, day-partitioned or clustered table."""
     database = Database.create(spark, f"{name}_layouts", f"{warehouse}/layouts")
     owner = service_named(service)
     table = RawTable.store(database, read_raw(spark, source, owner), owner, layout)
     if layout != "plain":
-        _show(table.partition_stats().orderBy(F.desc("total_rows")))
+        _deliver(table.partition_stats().orderBy(F.desc("total_rows")), output)
 
 
 def build(
@@ -188,6 +202,13 @@ def build(
     require_no_errors(report)
 
 
+def audit(spark: SparkSession, warehouse: str, output: str | None) -> None:
+    """Run the data tests on a stored warehouse, without a build; errors fail the command."""
+    report = audit_warehouse(spark, warehouse)
+    _deliver(report.orderBy(F.desc("regressed"), F.desc("failures")), output)
+    require_no_errors(report)
+
+
 def refresh(
     spark: SparkSession,
     source: str,
@@ -272,19 +293,19 @@ def sql(
     parameters: dict[str, object],
     start_year: int,
     end_year: int,
+    output: str | None,
 ) -> None:
-    """Run SQL over the models of a dataset or a built warehouse, with the code decoders."""
-    models = read_models(spark, source, lookups or source, Years(start_year, end_year))
-    _show(run_sql(spark, statement, models, **parameters))
+    """Run SQL over the models of a dataset or a warehouse, or over a clean lake as ``trips``."""
+    if filesystem.find(spark, source, "year=*"):
+        views = {"trips": read_lake(spark, source)}
+    else:
+        views = read_models(spark, source, lookups or source, Years(start_year, end_year))
+    _deliver(run_sql(spark, statement, views, **parameters), output)
 
 
 def query(spark: SparkSession, query_name: str, source: str, output: str | None) -> None:
     """Run a named query on a dataset folder, or a report on a built warehouse."""
-    result = named_queries()[query_name](spark, source)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    _deliver(named_queries()[query_name](spark, source), output)
 
 
 COMMANDS = (
@@ -296,8 +317,10 @@ COMMANDS = (
     work_queue,
     quarantine,
     upsert,
+    unite,
     store,
     build,
+    audit,
     refresh,
     clean,
     lake_report,
@@ -319,5 +342,13 @@ def _records_of(spark: SparkSession, source: str, files: Sequence[MonthlyFile])
     return with_shared_names(raw, service)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    """Write the whole result to the new folder ``output``, or else show its first rows."""
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

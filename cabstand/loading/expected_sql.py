@@ -16,7 +16,7 @@ def _typed(sql_type: str, *names: str) -> str:
     )
 
 
-_FILES_AND_LINES = f"""
+FILES_AND_LINES = f"""
     files AS (
         SELECT file_name, split_part(file_name, '_', 1) AS service_type,
                file_name[-14:-11]::INT AS file_year, file_name[-9:-8]::INT AS file_month,
@@ -38,14 +38,14 @@ _FILES_AND_LINES = f"""
         FROM csv_lines JOIN files USING (file_name) WHERE replace(line_text, ' ', '') <> ''
     )"""
 
-_IS_DECIMAL = "regexp_full_match(value, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)')"
-_IS_TIME = "coalesce(strftime(try_cast(value AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = value, FALSE)"
-_FITS_BIGINT = "try_cast(split_part(value, '.', 1) AS BIGINT) IS NOT NULL"
+IS_DECIMAL = "regexp_full_match(value, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)')"
+IS_TIME = "coalesce(strftime(try_cast(value AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') = value, FALSE)"
+FITS_BIGINT = "try_cast(split_part(value, '.', 1) AS BIGINT) IS NOT NULL"
 
 
 def _with_bound(names: str) -> str:
     """Defines ``bound``: one typed row per line, whose fields are called by the list ``names``."""
-    return f"""WITH {_FILES_AND_LINES},
+    return f"""WITH {FILES_AND_LINES},
     cells AS (
         SELECT line_id, position, lower({names}[position]) AS name,
                regexp_replace(name, '^.pep_', '') AS field, nullif(fields[position], '') AS value
@@ -56,10 +56,10 @@ def _with_bound(names: str) -> str:
         SELECT line_id,
                arg_min(name, position) FILTER (value IS NOT NULL AND NOT CASE
                    WHEN field = 'store_and_fwd_flag' THEN TRUE
-                   WHEN field LIKE '%datetime' THEN {_IS_TIME}
+                   WHEN field LIKE '%datetime' THEN {IS_TIME}
                    WHEN regexp_matches(field, '(id|type|count)$')
-                       THEN regexp_full_match(value, '-?[0-9]+([.]0+)?') AND {_FITS_BIGINT}
-                   ELSE {_IS_DECIMAL} END) AS bad_column,
+                       THEN regexp_full_match(value, '-?[0-9]+([.]0+)?') AND {FITS_BIGINT}
+                   ELSE {IS_DECIMAL} END) AS bad_column,
                {_typed("BIGINT", "vendorid")},
                {_typed("TIMESTAMP", "pickup_datetime", "dropoff_datetime")},
                {_typed("BIGINT", "passenger_count")},
@@ -178,7 +178,7 @@ CSV_QUARANTINE = f"""{WITH_BOUND_BY_NAME}
            if(surplus > 0, NULL, bad_column) AS column_name, line_text
     FROM bad"""
 
-CSV_INFERRED_SCHEMA = f"""WITH {_FILES_AND_LINES},
+CSV_INFERRED_SCHEMA = f"""WITH {FILES_AND_LINES},
     columns AS (
         SELECT file_name, position, header[position] AS column_name,
                list_position(standard, lower(header[position])) AS standard_position
@@ -191,9 +191,9 @@ CSV_INFERRED_SCHEMA = f"""WITH {_FILES_AND_LINES},
     SELECT file_name, position::INT AS column_position, column_name,
            CASE WHEN count(value) = 0 THEN 'string'
                 WHEN count(value) = count_if(regexp_full_match(value, '-?[0-9]+')
-                                             AND {_FITS_BIGINT}) THEN 'bigint'
-                WHEN count(value) = count_if({_IS_DECIMAL}) THEN 'double'
-                WHEN count(value) = count_if({_IS_TIME}) THEN 'timestamp'
+                                             AND {FITS_BIGINT}) THEN 'bigint'
+                WHEN count(value) = count_if({IS_DECIMAL}) THEN 'double'
+                WHEN count(value) = count_if({IS_TIME}) THEN 'timestamp'
                 ELSE 'string' END AS inferred_type,
            standard_position, count(line_id) AS row_count,
            count(line_id) - count(value) AS null_count

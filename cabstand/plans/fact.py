@@ -86,7 +86,7 @@ def distinct_trips(valid: DataFrame, *columns: str) -> DataFrame:
 
 def fact_trips(valid: DataFrame) -> DataFrame:
     """The whole fact, from valid records or the staged union, in one shuffle."""
-    return _with_fact_columns(distinct_trips(valid, *PREFERENCE))
+    return with_fact_columns(distinct_trips(valid, *PREFERENCE))
 
 
 def arranged_fact(valid: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def arranged_fact(valid: DataFrame) -> DataFrame:
     """
     trips = with_pickup_month(distinct_trips(valid, *PREFERENCE))
     arranged = arrange(trips, FACT_PARTITIONING, FACT_CLUSTERING)
-    return _with_fact_columns(arranged, *FACT_PARTITIONING)
+    return with_fact_columns(arranged, *FACT_PARTITIONING)
 
 
 def with_pickup_month(trips: DataFrame) -> DataFrame:
@@ -105,6 +105,16 @@ def with_pickup_month(trips: DataFrame) -> DataFrame:
     return trips.withColumn("pickup_month", month_start())
 
 
+def with_fact_columns(trips: DataFrame, *carried: str) -> DataFrame:
+    """Trips in the columns and types of the fact, followed by the columns ``carried``."""
+    derived = {
+        "trip_id": surrogate_key(TRIP_KEY),
+        "trip_type_description": trip_type_description(),
+        "store_and_fwd_description": store_and_fwd_description(),
+    }
+    return trips.withColumns(derived).selectExpr(*map(exactly_typed_sql, FACT_COLUMNS), *carried)
+
+
 def _least_service_and_total(records: DataFrame) -> DataFrame:
     """The winner's first two columns from a flag and two numbers, which need no sorting."""
     is_green = F.col("service_type") == GREEN.name
@@ -113,12 +123,3 @@ def _least_service_and_total(records: DataFrame) -> DataFrame:
         F.when(F.bool_or(is_green), GREEN.name).otherwise(YELLOW.name).alias("service_type"),
         F.coalesce(green_total, F.min("total_amount")).alias("total_amount"),
     )
-
-
-def _with_fact_columns(trips: DataFrame, *carried: str) -> DataFrame:
-    derived = {
-        "trip_id": surrogate_key(TRIP_KEY),
-        "trip_type_description": trip_type_description(),
-        "store_and_fwd_description": store_and_fwd_description(),
-    }
-    return trips.withColumns(derived).selectExpr(*map(exactly_typed_sql, FACT_COLUMNS), *carried)

@@ -3,16 +3,58 @@
 Every step replaces its output, so a run that was stopped is simply started again.
 """
 
-from cabstand.plans.staging import DEFAULT_YEARS, Years
-from cabstand.services import SERVICES
+import json
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabstand import filesystem
+from cabstand.plans.staging import DEFAULT_YEARS, Years, trips_union
+from cabstand.services import SERVICES, Service
+from cabstand.sources.csv_binding import bind_by_position
+from cabstand.sources.csv_files import read_csv_months
+from cabstand.sources.months import monthly_files
+from cabstand.sources.trips import read_raw, unite
 from cabstand.warehouse.external import define_csv_table, define_parquet_table
 from cabstand.warehouse.star_schema import StarSchema
 
+_ORIGIN_FILE = "_origin.json"
+
+
+@dataclass(frozen=True)
+class Origin:
+    """The raw trips behind a warehouse. It is kept there, as the views may die with the catalog."""
+
+    source: str
+    source_format: str
+    start_year: int
+    end_year: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, warehouse: str) -> "Origin":
+        """What the warehouse at an address was last built from."""
+        if not filesystem.exists(spark, path := f"{warehouse}/{_ORIGIN_FILE}"):
+            raise FileNotFoundError(f"there is no built warehouse at {warehouse}")
+        return cls(**json.loads(filesystem.first_line(spark, path)))
+
+    def trips_union(self, spark: SparkSession) -> DataFrame:
+        """The rows of the view of that name, in any session."""
+        years = Years(self.start_year, self.end_year)
+        return trips_union(unite({s: self._raw(spark, s, years) for s in SERVICES}), years)
+
+    def _raw(self, spark: SparkSession, service: Service, years: Years) -> DataFrame:
+        if self.source_format == "parquet":
+            return read_raw(spark, self.source, service)
+        files = [file for year in years for file in monthly_files(service.name, year)]
+        lines = read_csv_months(spark, self.source, files).lines
+        return bind_by_position(lines, service).where("reason IS NULL")
+
 
 def build_from_csv(star: StarSchema, lake: str, lookups: str, years: Years = DEFAULT_YEARS) -> None:
     """Name the CSV files that have landed under ``lake``, and build the star schema on them."""
     raw = star.layer("raw")
     star.build({s: define_csv_table(raw, lake, s, years) for s in SERVICES}, lookups, years)
+    _record_origin(star, lake, "csv", years)
 
 
 def build_from_parquet(
@@ -21,3 +63,10 @@ def build_from_parquet(
     """Name the raw Parquet trips in ``folder``, and build the star schema on them."""
     raw = star.layer("raw")
     star.build({s: define_parquet_table(raw, folder, s) for s in SERVICES}, lookups, years)
+    _record_origin(star, folder, "parquet", years)
+
+
+def _record_origin(star: StarSchema, source: str, source_format: str, years: Years) -> None:
+    origin = Origin(filesystem.absolute(star.spark, source), source_format, years.start, years.end)
+    content = json.dumps(asdict(origin)).encode()
+    filesystem.write_bytes(star.spark, f"{star.folder}/{_ORIGIN_FILE}", content)

@@ -127,3 +127,25 @@ def test_sql_and_named_queries_run_on_a_folder(run, stored, capsys):
     assert "Hill" in capsys.readouterr().out
     assert run("query trips_per_month --source ~/raw --output ~/out") == 0
     assert stored("out", "trips") == [1, 1]
+
+
+def test_sql_writes_its_whole_result_and_reads_a_lake(run, stored):
+    assert run("clean --source ~/raw --lake ~/lake --year 2020") == 0
+    statement = "SELECT explode(sequence(1, 150)) AS n FROM trips"
+    assert run(f"sql '{statement}' --source ~/lake --output ~/out") == 0
+    assert len(stored("out", "n")) == 300
+
+
+def test_an_audit_fails_on_errors_but_not_on_warnings(run, stored, tmp_path):
+    assert run("audit --warehouse ~/w") == 1
+    assert run(f"build --source ~/csv --lookups ~ --warehouse ~/w --name {unique_name('w')}") == 0
+    assert run("audit --warehouse ~/w --output ~/out") == 0
+    assert set(stored("out", "status")) == {"pass", "warn"}
+    (file,) = tmp_path.glob("w/marts/fact_trips/*/*.parquet")
+    file.with_name("again.parquet").write_bytes(file.read_bytes())
+    assert run("audit --warehouse ~/w") == 1
+
+
+def test_drifting_months_are_united(run, stored):
+    assert run("unite --source ~/raw --target ~/united") == 0
+    assert stored("united/green_tripdata", "passenger_count") == [1]

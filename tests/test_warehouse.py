@@ -1,5 +1,6 @@
 """The published star schema, its incremental upkeep, and the layouts of the raw trips."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from cabstand import filesystem
 from cabstand.plans import expected_sql as model_sql
 from cabstand.plans.fact import FACT_COLUMNS
 from cabstand.plans.staging import Years, valid_records
+from cabstand.quality.suite import run_checks
 from cabstand.reports import expected_sql as report_sql
 from cabstand.reports import queries as reports
 from cabstand.scratch import unique_name
@@ -18,6 +20,7 @@ from cabstand.services import YELLOW
 from cabstand.sinks.catalog import Database
 from cabstand.sources.months import MonthlyFile
 from cabstand.warehouse import expected_sql, incremental, queries
+from cabstand.warehouse.audit import audit_warehouse
 from cabstand.warehouse.build import build_from_parquet
 from cabstand.warehouse.external import define_csv_table
 from cabstand.warehouse.star_schema import MODEL_LAYERS, StarSchema
@@ -66,6 +69,39 @@ def test_a_report_reads_a_built_warehouse_as_it_does_raw_trips(spark, star, awkw
     assert_matches_sql(result, getattr(report_sql, report.upper()), awkward)
 
 
+def test_a_copied_warehouse_is_audited_without_its_catalog_and_left_as_it_was(
+    spark, star, awkward, tmp_path
+):
+    copy = shutil.copytree(star.folder, tmp_path / "copy")
+    stored = data_files(copy / "marts")
+
+    first = audit_warehouse(spark.newSession(), str(copy))
+
+    assert data_files(copy / "marts") == stored
+    assert set(rows(first, "failures_before", "regressed")) == {(None, False)}
+    as_built = first.drop("failures_before", "regressed")
+    assert_matches_sql(as_built, expected_sql.QUALITY_REPORT, awkward)
+
+    (codes,) = copy.glob("marts/dim_rate_code/*.parquet")
+    shutil.copy(codes, codes.with_name("again.parquet"))
+    second, third = (audit_warehouse(spark, str(copy)).where("regressed") for _ in range(2))
+    assert rows(second) == [("dim_rate_code", "rate_code_id", "unique", 0, 7, "error", True)]
+    assert third.isEmpty()
+
+
+def test_the_data_tests_scan_the_fact_four_times(spark, star):
+    seen, models = spark.sparkContext.accumulator(0), star.models()
+    trips = models["fact_trips"]
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    run_checks(models | {"fact_trips": trips.mapInArrow(counting, trips.schema)})
+    assert seen.value == 4 * trips.count()
+
+
 def test_the_star_schema_is_built_from_monthly_parquet_files(spark, awkward, tmp_path):
     land_parquet(tmp_path / "raw", trip(), trip(file="2020-04"), trip(service="green", vendorid=2))
     star = StarSchema(spark, unique_name("monthly"), str(tmp_path / "warehouse"))
