@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.file_names import file_month_number
 from cabstand.functions.times import day_of, month_number, year_and_month
-from cabstand.plans.fact import distinct_trips
-from cabstand.plans.staging import DEFAULT_YEARS, Years, is_valid_sql, valid_records
+from cabstand.plans.fact import KEY_BY_VARIETY
+from cabstand.plans.staging import DEFAULT_YEARS, Years, is_valid_sql
+from cabstand.services import SERVICE_NAMES
 from cabstand.sources.literals import service_calendar
 
 
@@ -41,18 +42,25 @@ def load_gaps(records: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
 
 
 def raw_to_fact_funnel(records: DataFrame, years: Years = DEFAULT_YEARS) -> DataFrame:
-    """Per service and pickup month: raw records, split into rejected, duplicate and kept."""
-    month = ("service_type", *year_and_month())
-    is_rejected = F.expr(f"({is_valid_sql(years)}) IS NOT TRUE")
-    raw = records.select(*month, is_rejected.alias("is_rejected"))
-    kept = distinct_trips(valid_records(records, years), "service_type").select(*month)
+    """Per service and pickup month: raw records, split into rejected, duplicate and kept.
+
+    One pass counts each service's records of each valid trip, and its rejected ones of each month.
+    A trip is kept for the first service by name that has it, as in the fact.
+    """
+    services = sorted(SERVICE_NAMES)
+    judged = records.select("*", F.expr(f"({is_valid_sql(years)}) IS TRUE").alias("is_valid"))
+    trip = (F.when(F.col("is_valid"), F.col(name)) for name in KEY_BY_VARIETY)
+    counts = F.array(*(F.count_if(F.col("service_type") == name) for name in services))
+    present = F.map_filter("counts", lambda _, count: count > 0)
     return (
-        raw.unionByName(kept, allowMissingColumns=True)
+        judged.groupBy(*trip, *year_and_month(), "is_valid")
+        .agg(F.map_from_arrays(F.lit(services), counts).alias("counts"))
+        .select("*", F.posexplode(present).alias("rank", "service_type", "n"))
         .groupBy("service_type", "year", "month")
         .agg(
-            F.count("is_rejected").alias("raw_rows"),
-            F.count_if("is_rejected").alias("rejected_rows"),
-            F.count_if(F.isnull("is_rejected")).alias("fact_rows"),
+            F.sum("n").alias("raw_rows"),
+            F.expr("sum(IF(is_valid, 0, n))").alias("rejected_rows"),
+            F.expr("count_if(is_valid AND rank = 0)").alias("fact_rows"),
         )
         .selectExpr(
             "* EXCEPT (fact_rows)",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.amounts import decimal_sum, exact, exact_sum
 from cabstand.functions.times import within_years_sql, year_and_month
+from cabstand.operators.joins import possibly_in
 from cabstand.plans.fact import TRIP_KEY
 
 CHARGES = (
@@ -43,11 +44,14 @@ def match_reversals(records: DataFrame) -> DataFrame:
     """Per service and pickup month: negative records, and how many cancel a charge of their trip.
 
     Reversals and charges are counted per trip and amount. The lesser count is the number of
-    pairs, so no record is used twice and no pair is ever formed.
+    pairs, so no record is used twice and no pair is ever formed. Only the charges that may have a
+    reversal are shuffled.
     """
+    key = ["service_type", *TRIP_KEY, "amount"]
+    entries = records.where("total_amount <> 0").withColumn("amount", F.abs("total_amount"))
     sides = (
-        records.where("total_amount <> 0")
-        .groupBy("service_type", *TRIP_KEY, F.abs("total_amount").alias("amount"))
+        possibly_in(entries, entries.where("total_amount < 0"), key)
+        .groupBy(key)
         .agg(
             F.count_if(F.col("total_amount") < 0).alias("reversals"),
             F.count_if(F.col("total_amount") > 0).alias("charges"),

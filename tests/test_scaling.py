@@ -63,8 +63,9 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
 
 
 def test_a_much_repeated_row_of_a_clustered_table_is_written_by_several_tasks(miniature, tmp_path):
-    same = miniature.range(0, 10 * ROWS, numPartitions=12).selectExpr("id DIV 1e9BD AS day", "day AS v")
-    write_table(arrange(same, ["day"], ["v"]), str(tmp_path / "t"), ["day"])
+    many = miniature.range(1, 10 * ROWS, numPartitions=12)
+    same = many.selectExpr("int(sign(id)) AS day", "day AS vendor")
+    write_table(arrange(same, ["day"], ["vendor"]), str(tmp_path / "t"), ["day"])
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("t/*/*.parquet")]
     assert max(sizes) <= sum(sizes) / 3
 
@@ -142,6 +143,15 @@ def test_a_choice_of_files_reaches_the_scan(spark, dataset):
     assert "StringStartsWith(source_file,yellow_tripdata_2020-)" in plan_of(clean_trips(records))
 
 
+def test_charges_are_filtered_by_the_reversals_before_their_shuffle(spark, dataset):
+    steps = operators(named_queries()["reversal_matching"](spark, dataset))
+    assert steps[-steps[::-1].index("BroadcastHashJoin") :].count("Exchange") == 2
+
+
+def test_the_funnel_scans_each_service_once(spark, dataset):
+    assert operators(named_queries()["raw_to_fact_funnel"](spark, dataset)).count("Scan") == 2
+
+
 def test_a_date_range_opens_only_its_days(spark, awkward):
     plan = plan_of(named_queries()["vendors_in_date_range"](spark, awkward))
     assert re.search(r"^PartitionFilters: .*pickup_date#\d+ >= 2019-06-01", plan, re.MULTILINE)
@@ -159,7 +169,7 @@ def test_a_date_range_opens_only_its_days(spark, awkward):
         ("trips_star_join", 1),
         ("approx_fare_quantiles", 1),
         ("approx_distinct_trips", 2),
-        ("reversal_matching", 2),
+        ("raw_to_fact_funnel", 2),
         ("weekday_hour_demand", 2),
         ("dashboard_overview", 3),
         ("route_matrix", 3),
