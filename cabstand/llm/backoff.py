@@ -153,8 +153,8 @@ def _score(model: Backoff, n_words: int, stored: pa.Table, answers: pa.Table) ->
         fits = places >= order - 1
         own = (np.frombuffer(c["elsewhere"], c["kind"]) for c in cells if c["order"] == order)
         elsewhere = np.concatenate([np.zeros(0), *own])
-        counts = np.zeros(len(words))
-        counts[fits] = _in_other_rows(ngram_hashes(words, places, order)[fits], rows[fits], elsewhere)
+        ngrams, counts = ngram_hashes(words, places, order), np.zeros(len(words))
+        counts[fits] = _in_other_rows(ngrams[fits], rows[fits], elsewhere)
         if order == 1:
             is_unseen = counts == 0
         else:

@@ -3,7 +3,8 @@
 WARC_ROUND_TRIP = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 held AS (
-    SELECT *, if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
+    SELECT *,
+           if(strlen(payload) >= 1000, max(page_id) OVER (PARTITION BY payload), page_id) AS holder
     FROM payloads)
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
        if(holder = page_id, 'response', 'revisit') AS record_type,
@@ -26,8 +27,8 @@ texts AS (SELECT doc_id, {_NORMAL_WORDS} AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts),
 ahead AS (
     SELECT doc_id, place,
-           list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
-           AS coming
+           list(word) OVER (PARTITION BY doc_id ORDER BY place
+                            ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS coming
     FROM words),
 phrases AS (
     SELECT doc_id, place, array_to_string(coming[:n], ' ') AS phrase

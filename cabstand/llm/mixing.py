@@ -69,18 +69,19 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     with working_tables(docs.sparkSession) as store:
         plan = _plan(store(drawn.drop("row")), mix)
     epochs = F.expr("explode(IF(copies > 0, sequence(1, copies), NULL)) AS epoch")
-    copied = _with_copies(drawn, plan).select("row", epochs)
-    return copied.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    numbered = F.col("row").withField("epoch", F.col("epoch")).alias("row")
+    return _with_copies(drawn, plan).select("row", epochs).select(numbered).select("row.*")
 
 
 def _drawn(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each whole ``row`` with its ``source``, ``size`` and sampling ``key``."""
     bits = F.xxhash64(F.lit(mix.seed), F.col("doc_id").cast("long"), text_or_empty())
+    uniform = (F.shiftrightunsigned(bits, 64 - _UNIFORM_BITS) + 0.5) / 2**_UNIFORM_BITS
     split = docs.select(
         F.struct("*").alias("row"),
         F.col("source").cast("string").alias("source"),
         F.regexp_extract_all(text_or_empty(), F.lit(_WORD), 0).alias("words"),
-        ((F.shiftrightunsigned(bits, 64 - _UNIFORM_BITS) + 0.5) / 2**_UNIFORM_BITS).alias("uniform"),
+        uniform.alias("uniform"),
         F.expr(mix.quality or "NULL").cast("double").alias("quality"),
     )
     richness = F.log(F.size(F.array_distinct("words")) + 2) / F.log(F.size("words") + 2)
@@ -91,7 +92,7 @@ def _drawn(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _plan(drawn: DataFrame, mix: Mix) -> DataFrame:
-    """Per ``source``: its size, target, complete ``epochs`` and the ``last_key`` taken once more."""
+    """Per ``source``: its size, target, whole ``epochs`` and the ``last_key`` taken once more."""
     with working_tables(drawn.sparkSession) as store:
         targets = _targets(drawn, mix, store)
         keys = drawn.groupBy("source", "key").agg(F.sum("size").alias("size"))

@@ -104,8 +104,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     held_out = F.expr("crc32(string(doc_id)) % 3 <=> 1")
     scores = ToxicityModel.fit(docs, labels.where(~held_out)).score(docs)
-    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def site_quality_scores(spark: SparkSession, folder: str) -> DataFrame:

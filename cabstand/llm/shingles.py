@@ -1,4 +1,4 @@
-"""Array steps of near-duplicate search: shingle sets, their sketches, and comparing a few of them."""
+"""Array steps of near-duplicate search: shingle sets, sketches, and comparing a few of them."""
 
 import hashlib
 from functools import cache

@@ -43,9 +43,9 @@ _STRONGEST_PRIOR = 1e12
 def fit_quality_classifier(
     docs: DataFrame, labels: DataFrame, most_examples: int = MOST_EXAMPLES
 ) -> TextClassifier:
-    """Learn ``labels`` (``doc_id``, ``quality``) from the shape and words of ``most_examples`` texts.
+    """Learn ``labels`` (``doc_id``, ``quality``) from the shape and the words of texts.
 
-    Null labels are ignored, and several for one id are averaged.
+    At most ``most_examples`` are used. Null labels are ignored, and several for one id averaged.
     """
     targets = labels.selectExpr("doc_id", "double(quality) AS target")
     with working_tables(docs.sparkSession) as store:
@@ -128,7 +128,8 @@ def _priors(paths: DataFrame) -> tuple[float, float, float]:
         sums.by_path - sums.by_host - (sums.n_paths - sums.n_hosts) * within,
         sums.n - sums.path_shares,
     )
-    by_chance = (sums.n_hosts - 1) * within + (sums.path_shares - sums.path_sizes / sums.n) * of_paths
+    by_chance = (sums.n_hosts - 1) * within
+    by_chance += (sums.path_shares - sums.path_sizes / sums.n) * of_paths
     of_hosts = _variance(
         sums.by_host - sums.good**2 / sums.n - by_chance, sums.n - sums.host_sizes / sums.n
     )

@@ -75,8 +75,8 @@ class Voters:
         hits, listed, words = self._hits(texts)
         percent = 100 * listed / np.maximum(words.counts(), 1)
         size = np.log1p(words.counts()) / 5
-        totals = (np.log1p(listed), np.minimum(listed, 2), np.log1p(percent), np.minimum(percent, 1))
-        return np.column_stack([np.log1p(hits), *totals, size]), words
+        damped = np.log1p(np.column_stack([hits, listed, percent]))
+        return np.column_stack([damped, np.minimum(listed, 2), np.minimum(percent, 1), size]), words
 
     def _hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, Words]:
         """Per text: the hits of each list and pattern, and the words that are on any list."""
@@ -107,7 +107,8 @@ def induce_terms(examples: DataFrame, most_terms: int = MOST_TERMS) -> tuple[str
     chance = examples.agg(F.try_divide(F.sum(length * F.col("target")), F.sum(length))).first()[0]
     if not chance or chance >= _LEAST_PRECISION:
         return ()
-    counts = map_batches(examples.fillna({"text": ""}), _uses, "term string, toxic double, n double")
+    texts = examples.fillna({"text": ""})
+    counts = map_batches(texts, _uses, "term string, toxic double, n double")
     terms = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     ratio = F.expr(
         f"toxic * ln(toxic / n / {chance})"
@@ -136,9 +137,10 @@ def _uses(examples: Batches) -> Batches:
             terms, owners = _terms_of(words.vocabulary)
             encoded = terms.dictionary_encode()
             rows, ids, _ = words.frequencies()
+            terms_by_word = pa.table({"word": owners, "term": encoded.indices})
             uses = (
                 pa.table({"row": rows, "word": ids})
-                .join(pa.table({"word": owners, "term": encoded.indices}), "word", use_threads=False)
+                .join(terms_by_word, "word", use_threads=False)
                 .group_by(["row", "term"], use_threads=False)
                 .aggregate([([], "count_all")])
             )

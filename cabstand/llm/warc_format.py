@@ -86,7 +86,7 @@ class Archive:
                 yield first + found
 
     def _follow_chain(self, start: int) -> None:
-        """Require records back to back from ``start``, for longer than a stored block or to the end.
+        """Require records back to back, for longer than a stored block or up to the end.
 
         A payload may itself be an archive whose members show verbatim in the file and decode well.
         But they can only do so within one stored block, and never up to the file's end.

@@ -29,10 +29,11 @@ def base_measures(text: str | None) -> tuple:
     words = tuple(words_of(text))
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     counts = Counter(grams(words, 3))
-    repeated = {at + k for at, gram in enumerate(grams(words, 3)) if counts[gram] > 1 for k in range(3)}
+    starts = [start for start, gram in enumerate(grams(words, 3)) if counts[gram] > 1]
+    repeated = len({start + offset for start in starts for offset in range(3)})
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    failed = len(words) < 50 or 100 * repeated > 50 * len(words)
+    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def contamination(text: str | None, items: Sequence[tuple], n: int = 10) -> tuple:

@@ -28,8 +28,8 @@ def test_scores_are_those_of_plain_counting(spark, model):
 def test_shuffled_words_are_more_perplexing_than_usual_ones(spark):
     usual = "the cat sat on the mat and the dog lay by the door"
     texts = [usual, " ".join(sorted(usual.split())), *(f"{usual} {n}" for n in range(5))]
-    (_, fluent), (_, shuffled), *_ = rows(score_fluency(documents(spark, texts)), "doc_id", "perplexity")
-    assert shuffled > 5 * fluent
+    perplexities = dict(rows(score_fluency(documents(spark, texts)), "doc_id", "perplexity"))
+    assert perplexities[1] > 5 * perplexities[0]
 
 
 def test_rows_with_null_or_repeated_ids_are_scored_as_documents_of_their_own(spark):

@@ -56,7 +56,7 @@ def test_hits_are_those_of_a_plain_search(spark, benchmark, matching):
 def test_spans_are_cut_and_all_else_stays_as_it_was(spark, benchmark):
     texts = [None, "", "No hit;  here.", f"-- Ask: {QUESTION} Then TWO-words, end.", "two words!"]
     cut = cut_contamination(with_clashing_columns(documents(spark, texts)), benchmark)
-    assert [text for _, text in rows(cut, "doc_id", "text")] == [*texts[:3], "-- Ask: Then end.", ""]
+    assert rows(cut, "doc_id", "text") == list(enumerate([*texts[:3], "-- Ask: Then end.", ""]))
     assert corpora.keeps_clashing_columns(cut)
 
 

@@ -38,7 +38,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, table, mi
 
     assert sum(map(len, by_source.values())) == len(table)
     for source, own in by_source.items():
-        assert (own[0].source_size, own[0].target) == (sizes[source], pytest.approx(targets[source]))
+        assert own[0].source_size == sizes[source]
+        assert own[0].target == pytest.approx(targets[source])
         missed = abs(sum(row.taken for row in own) - targets[source])
         assert missed <= max(row.size for row in own) / 2
         copies = [row.copies for row in own]

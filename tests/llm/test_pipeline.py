@@ -43,7 +43,8 @@ def test_each_stage_removes_its_case_and_clean_documents_reach_the_mix(spark, fo
     assert corpora.keeps_clashing_columns(mixed)
     assert mixed.where("n_chars != length(text)").isEmpty()
     texts = {row.doc_id: row.text for row in mixed.collect()}
-    assert (texts.pop(114).strip(), texts.pop(116).strip()) == (prose(60).strip(), prose(61).strip())
+    assert texts.pop(114).strip() == prose(60).strip()
+    assert texts.pop(116).strip() == prose(61).strip()
     assert texts.items() <= clean.items() and len(texts) >= 18
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand.llm import expected_sql, queries
+from cabstand.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS
 from tests.support.results import assert_matches_sql, rows
@@ -71,6 +72,11 @@ def test_every_document_gets_one_sound_row(spark, corpus, texts, query, holds):
     assert rows(query(spark, corpus), "doc_id", holds) == [(doc_id, True) for doc_id in texts]
 
 
+def test_the_command_line_writes_a_whole_result(spark, corpus, texts, tmp_path):
+    main(["compression_quality", "--source", corpus, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(texts)
+
+
 def test_toxicity_is_found_in_held_out_documents_without_their_labels(spark, samples, tmp_path):
     sample = samples / "sf0.1"
     labels = queries.read_table(spark, str(sample), "labels")
@@ -78,8 +84,10 @@ def test_toxicity_is_found_in_held_out_documents_without_their_labels(spark, sam
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     shutil.copy(sample / "documents.parquet", tmp_path)
 
-    judged = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id")
+    scores = queries.toxicity_scores(spark, str(tmp_path)).where("held_out")
 
+    # Junk documents keep their label even where the junk has replaced all their abuse.
+    judged = scores.join(labels.where("quality = 1"), "doc_id")
     found = "sum(predicted * toxic)"
     ((precision, recall),) = rows(judged, f"{found} / sum(predicted)", f"{found} / sum(toxic)")
     assert precision > 0.95 and recall > 0.95

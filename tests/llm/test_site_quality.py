@@ -29,10 +29,10 @@ def test_the_classifier_is_right_on_held_out_documents(spark, large_sample):
 
 def test_an_undecided_document_follows_its_site_as_far_as_the_site_is_known(spark):
     draw = np.random.default_rng(0)
-    shares = {f"h{n}.example/p{k}": draw.beta(*((8, 1), (1, 3))[n % 2]) for n in range(30) for k in (0, 1)}
-    sites = [(site, share, 40) for site, share in shares.items()]
+    kinds = [(8, 1), (1, 3)] * 15
+    sites = [(f"h{n}.example/{p}", draw.beta(*k), 40) for n, k in enumerate(kinds) for p in "ab"]
     sites += [("good.example/a", 1, 200), ("spam.example/a", 0, 200), ("tiny.example/a", 0, 1)]
-    sites += [("good.example/forum", 0, 50)]
+    sites += [("good.example/b", 1, 50), ("good.example/c", 1, 50), ("good.example/forum", 0, 50)]
     table = [
         (None, f"https://www.{site}/page", 4.0 if draw.random() < share else -4.0)
         for site, share, size in sites
@@ -78,7 +78,8 @@ def test_odd_rows_each_get_a_score(spark):
 
 def test_the_classifier_takes_odd_texts_and_labels(spark):
     docs = with_ids(spark, [*enumerate(ODD_TEXTS), (None, prose(1, 150_000)), (1, "again")])
-    labels = inline_table(spark, [(0, 0), (1, 1), (1, 0), (2, None), (None, 1)], "doc_id long, quality int")
+    cells = [(0, 0), (1, 1), (1, 0), (2, None), (None, 1)]
+    labels = inline_table(spark, cells, "doc_id long, quality int")
     for known in (labels, labels.limit(0)):
         found = docs.select(fit_quality_classifier(docs, known).log_odds(docs))
         assert np.isfinite(found.collect()).all()

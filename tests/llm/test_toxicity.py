@@ -1,5 +1,7 @@
 """The label model on simulated voters, and the toxicity model on held-out documents."""
 
+from itertools import compress
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -23,7 +25,8 @@ def abusive(seed: int, slurs: list[str]) -> str:
 def test_without_labels_the_label_model_finds_accuracies_and_a_copied_voter():
     draw = np.random.default_rng(0)
     truth = draw.random(50_000) < 0.2
-    rates = np.where(truth[:, None], [0.9, 0.8, 0.7, 0.6, 0.8, 0.5], [0.02, 0.05, 0.01, 0.1, 0.03, 0.2])
+    hits, false_alarms = [0.9, 0.8, 0.7, 0.6, 0.8, 0.5], [0.02, 0.05, 0.01, 0.1, 0.03, 0.2]
+    rates = np.where(truth[:, None], hits, false_alarms)
     votes = (draw.random(rates.shape) < rates).astype(int)
     votes = np.column_stack([votes, votes[:, 5]])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
@@ -41,7 +44,7 @@ def test_lexicons_and_patterns_fire_on_whole_words_only():
     voters = Voters(terms=("zorg", "blip "))
     # The abuse is made up for the test.
     texts = ["You're such an IDIOT.", "Zorgish blip", "foolproof blips, a classic scrap"]
-    fired = [{n for n, vote in zip(voters.names, own) if vote} for own in voters.votes(pa.array(texts))]
+    fired = [set(compress(voters.names, own)) for own in voters.votes(pa.array(texts))]
     assert {"insult", "name_calling"} <= fired[0]
     assert "at_least_2_and_1.0%" in fired[1]
     assert not fired[2]
