@@ -36,6 +36,7 @@ from cabstand.operators.joins import join_summary, union_all
 # A passage is the part of a row's text from byte ``base`` on; ``start`` also counts in the text.
 _PASSAGE_KEY = [*ROW_KEY, "base"]
 _RUNS = "id long, mark long, base long, copies long, start long, n long, anchor long"
+_FETCHED = "id long, mark long, base long, copies long, anchor long, bucket_size long, bytes binary"
 _UNIQUE = "id long, mark long, start long, stop long"
 
 
@@ -123,12 +124,11 @@ def _with_bucket_sizes(runs: DataFrame) -> DataFrame:
 
 
 def _with_bytes(runs: DataFrame, passages: DataFrame, depth: int) -> DataFrame:
-    """The runs as passages of their own. A repeated row serves a run twice, which is true of it."""
+    """The runs as passages of their own, each fetched once however often its row is repeated."""
     wanted = F.collect_list(F.struct("start", "n", "copies", "anchor", "bucket_size"))
     requests = runs.groupBy(*_PASSAGE_KEY).agg(wanted.alias("wanted"))
-    schema = "id long, mark long, base long, copies long, anchor long, bucket_size long, bytes binary"
-    asked = passages.drop("copies").join(requests, _PASSAGE_KEY)
-    return map_batches(asked, partial(_fetch, depth), schema)
+    asked = passages.drop("copies").dropDuplicates(_PASSAGE_KEY).join(requests, _PASSAGE_KEY)
+    return map_batches(asked, partial(_fetch, depth), _FETCHED)
 
 
 def _joined_up(unique: DataFrame) -> DataFrame:
@@ -146,8 +146,8 @@ def _runs(depth: int, reach: int, passages: Batches) -> Batches:
             data, lengths = batches.unpack(part["bytes"], np.uint8)
             content, offsets = data.tobytes(), np.cumsum(lengths) - lengths
             for positions, counts, anchors in anchored_runs(data, lengths, depth, reach):
-                stretches = map(slice, positions.tolist(), (positions + counts + depth - 1).tolist())
-                digests = b"".join(map(xxhash.xxh3_128_digest, map(content.__getitem__, stretches)))
+                bounds = zip(positions.tolist(), (positions + counts + depth - 1).tolist())
+                digests = b"".join([xxhash.xxh3_128_digest(content[a:b]) for a, b in bounds])
                 high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
                 rows = np.searchsorted(offsets, positions, side="right") - 1
                 own = {name: part[name].to_numpy()[rows] for name in (*_PASSAGE_KEY, "copies")}
