@@ -4,7 +4,7 @@ Each month is read in the schema of its own file and converted on its own, so no
 A value survives if it is well-formed for its declared type, whatever type it is stored in.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +87,7 @@ def _value_sql(stored: T.StructField, declared: T.DataType) -> str:
     return "NULL"
 
 
-def _column_types(months: Mapping[T.StructType, Sequence[str]], service: Service) -> Iterator[tuple]:
+def _column_types(months: Mapping[T.StructType, list[str]], service: Service) -> Iterator[tuple]:
     def types(schema: T.StructType) -> dict[str, str]:
         fields = _by_name(schema).items()
         return {name: own.dataType.simpleString().removesuffix("_ntz") for name, own in fields}
@@ -113,7 +113,7 @@ def _kept_figures(table: DataFrame, service: Service) -> DataFrame:
     figures = []
     for field in service.schema:
         total = exact_sum(field.name) if isinstance(field.dataType, T.NumericType) else F.lit(None)
-        figures.append(F.struct(F.count(field.name).alias("n"), total.cast("double").alias("total")))
+        figures.append(F.struct(F.count(field.name), total).cast("struct<n: long, total: double>"))
     kept = F.map_from_arrays(F.lit(service.schema.names), F.array(*figures))
     return table.groupBy("source_file").agg(kept.alias("kept"))
 

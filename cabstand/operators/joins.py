@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # A Bloom filter has at most 2 ** 21 words of 64 bits, and a key sets four bits of one of them.
 _FILTER_WORD = "shiftrightunsigned(key_hash, 64 - 21)"
-_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {6 * n}) & 63))" for n in range(4))
+_FILTER_BITS = " | ".join(f"(1L << int((key_hash >> {6 * n}) & 63))" for n in range(4))
 
 
 def join_summary(

@@ -124,7 +124,7 @@ def test_a_staged_merge_reads_no_stored_month_that_it_does_not_touch(spark, sour
 
 
 def test_two_ingests_into_one_database_agree(spark, awkward):
-    with session_database(spark) as database, setting(spark, "spark.cabstand.jdbc.url", database.url):
+    with session_database(spark) as shared, setting(spark, "spark.cabstand.jdbc.url", shared.url):
         first, second = (rows(ingest_csv_to_database(spark, awkward)) for _ in range(2))
     assert first and first == second
 

@@ -121,7 +121,8 @@ def test_streams_equal_the_batch_jobs_when_months_differ(spark, landing, tmp_pat
                 table = table.drop_columns("total_amount")
             if month == 2:
                 whole = table["passenger_count"].cast("int32")
-                table = table.drop_columns("passenger_count").append_column("Passenger_Count", whole)
+                table = table.drop_columns("passenger_count")
+                table = table.append_column("Passenger_Count", whole)
             pq.write_table(table, landing / f"yellow/yellow_tripdata_2020-0{month}.parquet")
         drain(
             loads.lake_stream(watch_records(spark, source), lake),
