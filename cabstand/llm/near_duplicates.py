@@ -30,7 +30,7 @@ from cabstand.llm import shingles
 from cabstand.llm.batches import Batches, map_groups, runs, text_column, unpack
 from cabstand.llm.tables import Store, keyed, lasting_table, working_tables
 from cabstand.operators.components import connected_components
-from cabstand.operators.joins import join_summary, union_all
+from cabstand.operators.joins import join_summary, possibly_in, union_all
 
 _BRANCHES = 4
 _STEP_SURVIVAL = 0.4
@@ -134,7 +134,7 @@ def _links(rows: DataFrame, sets: DataFrame, similarity: Similarity, store: Stor
     """Confirmed links from ``id`` to ``other`` that span the components of distinct sets."""
     members = store(_first_level(sets, similarity))
     suspects = store(_in_blocks(members, sets, similarity))
-    texts = rows.join(suspects, "id", "left_semi")
+    texts = possibly_in(rows, suspects, ["id"]).join(suspects, "id", "left_semi")
     whole_set = text_column(texts, partial(shingles.packed_sets, similarity.shingle_words), "binary")
     full_sets = store(texts.dropDuplicates().select("id", whole_set.alias("shingles")))
 
