@@ -14,7 +14,8 @@ worked off in two passes, neither of which makes a row for each pair:
    its documents lie outside its largest class. Those are screened against the whole node by their
    sketches, and the documents that pass meet on full sets, once for each pair of blocks.
 
-A node that branching fails to shrink is screened exhaustively as well, in tiles of bounded size.
+A node that branching fails to shrink is screened exhaustively as well, in tiles of bounded size
+and together with its counterparts in the other trees.
 """
 
 import math
@@ -149,7 +150,8 @@ def _links(rows: DataFrame, sets: DataFrame, similarity: Similarity, store: Stor
     classed = suspects.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
     leaves = _leaves(members.select("node", "id").join(classed, "id"), similarity, store)
     screen = partial(_screen, similarity.fewest_agreements)
-    meetings = map_groups(_tiles(leaves, similarity), "tile", screen, "id long, block long")
+    tiles = _tiles(store(_pooled(leaves, similarity)), similarity)
+    meetings = map_groups(tiles, "tile", screen, "id long, block long")
     return first_links.union(confirmed(meetings.distinct()))
 
 
@@ -226,21 +228,26 @@ def _child(branch: int, similarity: Similarity) -> Column:
     return F.xxhash64("node", F.lit(branch), *(F.substring("tokens", at, width) for at in places))
 
 
+def _pooled(leaves: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make one leaf of the large ones around a class, which every tree and branch finds again."""
+    pool = F.when(F.col("size") > similarity.node_size, F.xxhash64("main_class"))
+    node = F.coalesce(pool, "node").alias("node")
+    is_outsider = (F.col("class") != F.col("main_class")).alias("is_outsider")
+    return leaves.select(node, "id", "tokens", "block", "class", is_outsider).distinct()
+
+
 def _tiles(leaves: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal each leaf to tiles, so that each outsider shares one with every other member.
 
-    The outsiders fill the first few parts of a leaf and the main class the rest. A tile is two
-    parts, of which at least one holds outsiders.
+    The outsiders fill the first few parts of a leaf and the main class the rest, block by block.
+    A tile is two parts, of which at least one holds outsiders.
     """
-    few = similarity.node_size
-    parted = leaves.selectExpr(
-        "*",
-        "class != main_class AS is_outsider",
-        f"ceil(outsiders / {few}) AS outer_parts",
-        f"ceil((size - outsiders) / {few}) AS inner_parts",
-        "IF(is_outsider, pmod(xxhash64(id), outer_parts),"
-        " outer_parts + pmod(xxhash64(id), inner_parts)) AS part",
+    counts = {"outer_parts": "count_if(is_outsider)", "inner_parts": "count_if(NOT is_outsider)"}
+    sizes = leaves.groupBy("node").agg(
+        *(F.ceil(F.expr(n) / similarity.node_size).alias(name) for name, n in counts.items())
     )
+    part = "IF(is_outsider, pmod(block, outer_parts), outer_parts + pmod(block, inner_parts))"
+    parted = join_summary(leaves, sizes, "node").withColumn("part", F.expr(part))
     partners = "array_remove(sequence(0, outer_parts - 1 + IF(is_outsider, inner_parts, 0)), part)"
     tile = "xxhash64(node, least(part, partner), greatest(part, partner)) AS tile"
     paired = parted.withColumn("partner", F.explode(F.expr(partners)))
