@@ -107,10 +107,11 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with working_tables(docs.sparkSession) as store:
         sketched = store(rows.select("id", sketch_column.alias("own")).select("id", "own.*"))
         linkable = sketched.where("id IS NOT NULL AND n_shingles > 0")
-        firsts = linkable.groupBy("digest").agg(F.min("id").alias("first"))
-        sets = store(join_summary(linkable, firsts, "digest").drop("digest"))
-        copies = sets.where("id > first").select("id", F.col("first").alias("other"))
-        links = _links(rows, sets.where("id = first").drop("first"), similarity, store)
+        alike = linkable.groupBy("digest", "n_shingles", "tokens")
+        sets = store(alike.agg(F.min("id").alias("id")))
+        firsts = sets.select("digest", F.col("id").alias("other"))
+        copies = linkable.join(firsts, "digest").where("id > other").select("id", "other")
+        links = _links(rows, sets.drop("digest"), similarity, store)
         components = connected_components(links.unionByName(copies)).toDF("id", "component")
         labelled = sketched.join(components, "id", "left").selectExpr(
             "id AS doc_id", "n_shingles", "coalesce(component, id) AS component_id"
@@ -171,7 +172,7 @@ def _first_level(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _in_blocks(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``tokens`` and the one ``block`` of each ``id`` that shares any node."""
-    gathered = members.groupBy("id").agg(F.min("least").alias("least")).join(sets.distinct(), "id")
+    gathered = members.groupBy("id").agg(F.min("least").alias("least")).join(sets, "id")
     sizes = gathered.groupBy("least").agg(_n_blocks(similarity))
     return join_summary(gathered, sizes, "least").select("id", "tokens", _block_of("least"))
 
