@@ -1,7 +1,6 @@
 """Connected components of a graph of any size."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,20 +10,22 @@ from pyspark.sql import functions as F
 from cabstand.operators.joins import join_summary
 from cabstand.scratch import materialize
 
-# With Arrow's default batches, a task holds a million links at a time.
-_BATCHES_PER_CHUNK = 100
+LINKS_PER_CHUNK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, chunk_links: int = LINKS_PER_CHUNK) -> DataFrame:
     """Label each linked ``node`` with the least node of its ``component``.
 
     ``links`` has two columns of integer ids. Each task first merges the links of one range of ids,
-    which leaves little to do if nodes that lie close together are numbered close together. The
-    pieces are then joined across tasks, in a number of passes that grows with the logarithm of the
-    longest chain of pieces.
+    ``chunk_links`` at a time, which leaves little to do if nodes that lie close together are
+    numbered close together. The pieces are then joined across chunks, if there are several, in a
+    number of passes that grows with the logarithm of the longest chain of pieces.
     """
-    by_id = materialize(links.toDF("a", "b")).orderBy("a")
-    pieces = materialize(_merged_within_tasks(by_id))
+    stored = materialize(links.toDF("a", "b"))
+    if stored.count() <= chunk_links:
+        merged = _merged_within_tasks(stored.coalesce(1), chunk_links)
+        return materialize(merged.toDF("node", "component"))
+    pieces = materialize(_merged_within_tasks(stored.orderBy("a"), chunk_links))
     nodes = pieces.groupBy("node").agg(F.min("piece").alias("least_piece"))
     touching = join_summary(pieces, nodes, "node").where("piece > least_piece")
     stars = _as_stars(touching.selectExpr("piece AS node", "least_piece AS other").distinct())
@@ -32,12 +33,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labelled.selectExpr("node", "coalesce(centre, least_piece) AS component")
 
 
-def _merged_within_tasks(links: DataFrame) -> DataFrame:
+def _merged_within_tasks(links: DataFrame, chunk_links: int) -> DataFrame:
     """Each ``node`` of each chunk of links, with the least node of its ``piece`` in that chunk."""
 
-    # A nested function travels with the task, so the executors don't need this package.
+    # Nested functions travel with the task, so the executors don't need this package.
+    def next_chunk(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        chunk, size = [], 0
+        while size < chunk_links and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+            size += len(batch)
+        return chunk
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        while chunk := next_chunk(batches):
             ends = np.concatenate(pa.Table.from_batches(chunk).columns, dtype=np.int64)
             nodes, positions = np.unique(ends, return_inverse=True)
             a, b = positions.reshape(2, -1)

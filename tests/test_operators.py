@@ -61,17 +61,17 @@ def test_values_at_ranks_equal_those_of_the_sorted_group(spark):
     ]
 
 
-@pytest.mark.parametrize("links_per_batch", [10_000, 1], ids=["one chunk", "several chunks"])
-def test_components_follow_long_chains_stars_and_cycles(spark, links_per_batch):
+@pytest.mark.parametrize("chunk_links", [1_000_000, 100], ids=["one chunk", "several chunks"])
+def test_components_follow_long_chains_stars_and_cycles(spark, chunk_links):
     session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
     chain = random.Random(6).sample(range(100, 350), 250)
     links = [
         *zip(chain, chain[1:]),
         *((9, leaf) for leaf in range(5, 9)),
         *[(1, 2), (2, 3), (3, 1), (1, 2), (50, 50)],
     ]
-    found = connected_components(inline_table(session, links, "a int, b int"))
+    found = connected_components(inline_table(session, links, "a int, b int"), chunk_links)
     members = {1: range(1, 4), 5: range(5, 10), 50: [50], 100: range(100, 350)}
     assert rows(found) == [(node, least) for least in members for node in members[least]]
 
