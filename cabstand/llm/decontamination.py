@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cabstand.llm.tables import ROW_KEY, keyed, lasting_table, text_or_empty, working_tables
 from cabstand.operators.joins import union_all
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Java looks listed characters up in a table, but would try ranges one after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 
 _HIT_WORDS = "array_sort(array_distinct(flatten(transform(hits, h -> sequence(h.first, h.last)))))"
