@@ -7,6 +7,7 @@ an object store that Arrow supports.
 import base64
 import hashlib
 import math
+import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -133,8 +134,13 @@ def _uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(resolved).toUri().toASCIIString()
 
 
+def _arrow_path(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for an address as Hadoop spells it."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=string.punctuation))
+
+
 def _write_files(folder: str, date: str, archive_bytes: int, batches: Batches) -> Batches:
-    system, base = FileSystem.from_uri(folder)
+    system, base = _arrow_path(folder)
     members = (
         _member(date, **page)
         for batch in batches
@@ -190,7 +196,7 @@ def _read_splits(split_bytes: int, schema: pa.Schema, batches: Batches) -> Batch
 
 
 def _records_of(file: str, length: int, start: int, split_bytes: int) -> Iterator[Record]:
-    system, path = FileSystem.from_uri(quote(file, safe=string.punctuation))
+    system, path = _arrow_path(file)
     with system.open_input_file(path) as stream:
         try:
             yield from Archive(stream, length).records(start, min(start + split_bytes, length))
