@@ -44,8 +44,8 @@ def packed_sets(shingle_words: int, texts: pa.Array) -> pa.Array:
 def sketches(shingle_words: int, n_tokens: int, texts: pa.Array) -> pa.Array:
     """Per text: ``n_shingles``, a ``digest`` of the whole set, and its minwise ``tokens``.
 
-    A token is the low bits of the least shingle under one random permutation. Two sets agree in it
-    with a probability of their Jaccard similarity.
+    A token is the least shingle under one random permutation, folded to 16 bits. Two sets agree in
+    it with a probability of their Jaccard similarity.
     """
     sets = shingle_sets(shingle_words, texts)
     sizes = np.array([len(own) for own in sets])
@@ -56,7 +56,7 @@ def sketches(shingle_words: int, n_tokens: int, texts: pa.Array) -> pa.Array:
         for multiplier in _multipliers(n_tokens)
     ]
     tokens = np.zeros((len(sets), n_tokens), TOKEN)
-    tokens[sizes > 0] = np.transpose(least)
+    tokens[sizes > 0] = np.transpose([own ^ own >> 16 for own in least])
     return struct_of(
         n_shingles=sizes,
         digest=[hashlib.sha256(own).digest()[:16] for own in sets],
