@@ -39,7 +39,7 @@ class Matching:
     """
 
     window_words: int = 10
-    broadcast_windows: int = 4_000_000
+    broadcast_windows: int = 2_000_000
 
 
 def find_contamination(
@@ -80,8 +80,8 @@ def cut_contamination(
     is_hit, text = F.col("n_hit").isNotNull(), F.col("row.text")
     pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     cut = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.expr(_BETWEEN_SPANS))
-    row = F.col("row").withField("text", F.when(is_hit, cut).otherwise(text))
-    return rows.withColumn("pieces", F.when(is_hit, pieces)).select(row.alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.when(is_hit, cut).otherwise(text)).alias("row")
+    return rows.withColumn("pieces", F.when(is_hit, pieces)).select(row).select("row.*")
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -118,7 +118,7 @@ def _words() -> Column:
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), _words())
     sized = items.withColumn("length", F.nullifzero(F.least(F.size("words"), F.lit(window_words))))
-    return _each_window(sized).select("item_id", "length", "hash", "window").distinct()
+    return _each_window(sized).drop("words", "first").distinct()
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
@@ -132,11 +132,21 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 def _each_window(texts: DataFrame) -> DataFrame:
     firsts = F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)
     window = F.slice("words", F.col("first"), F.col("length"))
-    columns = {"hash": F.xxhash64(window), "window": F.array_join(window, " ")}
+    ends = (F.element_at("words", F.expr(place)) for place in ("first", "first + length - 1"))
+    columns = {
+        "ends_hash": F.xxhash64("length", *ends),
+        "hash": F.xxhash64(window),
+        "window": F.array_join(window, " "),
+    }
     return texts.withColumn("first", F.explode(firsts)).withColumns(columns)
 
 
 def _passing(scanned: DataFrame, windows: DataFrame) -> DataFrame:
-    """The document windows with the hash of one of ``windows``. Only these are spelled out."""
-    hashes = F.broadcast(windows.select("hash").distinct())
-    return scanned.join(hashes, "hash", "left_semi").select(*ROW_KEY, "first", "window")
+    """The document windows with the hashes of one of ``windows``.
+
+    Spark computes a column only for the rows that get as far as its use. So few windows have more
+    than their first and last word hashed, and only those that pass are spelled out.
+    """
+    for name in ("ends_hash", "hash"):
+        scanned = scanned.join(F.broadcast(windows.select(name).distinct()), name, "left_semi")
+    return scanned.select(*ROW_KEY, "first", "window")
