@@ -41,8 +41,11 @@ _FEWEST_TOKENS = 128
 # So many trees also cut their large nodes into blocks, whose overlap joins up a huge class.
 _JOINING_TREES = 2
 
+# In a block, a document counts as one for each so many of its shingles.
 _SHINGLES_PER_DOCUMENT = 4096
 
+_LINKS = "id long, other long"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -137,12 +140,12 @@ def _links(rows: DataFrame, sets: DataFrame, similarity: Similarity, store: Stor
     members = store(_first_level(sets, similarity))
     suspects = store(_in_blocks(members, sets, similarity))
     texts = possibly_in(rows, suspects, ["id"]).join(suspects, "id", "left_semi")
-    whole_set = text_column(texts, partial(shingles.packed_sets, similarity.shingle_words), "binary")
-    full_sets = store(texts.dropDuplicates().select("id", whole_set.alias("shingles")))
+    packed = text_column(texts, partial(shingles.packed_sets, similarity.shingle_words), "binary")
+    full_sets = store(texts.dropDuplicates().select("id", packed.alias("shingles")))
 
     def confirmed(meetings: DataFrame) -> DataFrame:
         compare = partial(_spanning_links, similarity.percent)
-        return store(map_groups(meetings.join(full_sets, "id"), "block", compare, "id long, other long"))
+        return store(map_groups(meetings.join(full_sets, "id"), "block", compare, _LINKS))
 
     large = members.where(f"tree < {_JOINING_TREES} AND n_blocks > 1")
     overlapping = large.select("id", _block_of("node"))
@@ -208,7 +211,7 @@ def _leaves(members: DataFrame, similarity: Similarity, store: Store) -> DataFra
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
-    """Members of nodes across blocks and classes, with ``size``, ``main_class`` and ``outsiders``."""
+    """The members of the nodes that span blocks and classes, with the figures of their node."""
     classes = members.groupBy("node", "class").agg(
         F.count("*").alias("size"), F.min("block").alias("low"), F.max("block").alias("high")
     )
@@ -230,9 +233,12 @@ def _child(branch: int, similarity: Similarity) -> Column:
 
 
 def _pooled(leaves: DataFrame, similarity: Similarity) -> DataFrame:
-    """Make one leaf of the large ones around a class, which every tree and branch finds again."""
-    pool = F.when(F.col("size") > similarity.node_size, F.xxhash64("main_class"))
-    node = F.coalesce(pool, "node").alias("node")
+    """Make one leaf of those around a class, which every tree and branch finds again.
+
+    These are the large leaves, and the small ones of which the class is a quarter or more.
+    """
+    is_around = f"size > {similarity.node_size} OR 4 * (size - outsiders) >= size"
+    node = F.expr(f"IF({is_around}, xxhash64(main_class), node) AS node")
     is_outsider = (F.col("class") != F.col("main_class")).alias("is_outsider")
     return leaves.select(node, "id", "tokens", "block", "class", is_outsider).distinct()
 
@@ -271,7 +277,8 @@ def _screen(fewest_agreements: int, tiles: pa.RecordBatch) -> Batches:
         for own, other, matrix in ((outsiders, tile, passes), (tile, outsiders, passes.T)):
             for block in np.unique(blocks[other][matrix.any(axis=0)]):
                 meets = matrix[:, blocks[other] == block].any(axis=1)
-                meetings.update(zip(ids[own][meets].tolist(), (blocks[own][meets] + block).tolist()))
+                names = blocks[own][meets] + block
+                meetings.update(zip(ids[own][meets].tolist(), names.tolist()))
     yield _pairs(list(meetings), "block")
 
 
