@@ -17,6 +17,7 @@ from cabstand.llm.classifier import MOST_EXAMPLES, TextClassifier, probability,
 from cabstand.llm.label_model import LabelModel
 from cabstand.llm.tables import working_tables
 from cabstand.llm.voters import Voters, induce_terms
+from cabstand.operators.joins import join_summary
 
 # The counts of all vote patterns are gathered in one place, and there can be 2 ** voters of them.
 MOST_VOTERS = 20
@@ -46,14 +47,16 @@ class ToxicityModel:
         """
         if len(voters.names) > MOST_VOTERS:
             raise ValueError(f"{len(voters.names)} voters are more than {MOST_VOTERS}")
-        known = labels.selectExpr("doc_id", "double(toxic) AS target").dropna()
+        present = labels.selectExpr("doc_id", "double(toxic) AS target").dropna()
+        known = present.groupBy("doc_id").agg(F.round(F.avg("target")).alias("target"))
         with working_tables(docs.sparkSession) as store:
-            induced = induce_terms(sample(docs, known, most_examples, store))
-            voters = replace(voters, terms=voters.terms + induced)
-            voted = store(docs.select("doc_id", _ballot(docs, voters).alias("ballot")))
-            label_model = _fit_label_model(voted, known, len(voters.names))
-            posteriors = voted.select("doc_id", _posterior(label_model).alias("target"))
-            examples = sample(docs, posteriors, most_examples, store)
+            induced = induce_terms(sample(docs, known, most_examples, store), store)
+            voters = replace(voters, terms=(*voters.terms, *induced))
+            ballots = docs.select("doc_id", _ballot(docs, voters).alias("ballot"))
+            voted = store(join_summary(ballots, known, "doc_id", "left"))
+            label_model = _fit_label_model(voted, len(voters.names))
+            posterior = F.coalesce("target", _posterior(label_model)).alias("target")
+            examples = sample(docs, voted.select("doc_id", posterior), most_examples, store)
             return cls(voters, label_model, TextClassifier.fit(voters.measures, examples))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -70,10 +73,9 @@ def _ballot(docs: DataFrame, voters: Voters) -> Column:
     return text_column(docs, lambda texts: pa.array(voters.votes(texts) @ bits), "long")
 
 
-def _fit_label_model(voted: DataFrame, known: DataFrame, n_voters: int) -> LabelModel:
-    labels = known.groupBy("doc_id").agg(F.round(F.avg("target")).alias("label"))
-    patterns = voted.join(labels, "doc_id", "left").groupBy("ballot", "label").count().toArrow()
-    patterns = patterns.sort_by([("ballot", "ascending"), ("label", "ascending")])
+def _fit_label_model(voted: DataFrame, n_voters: int) -> LabelModel:
+    patterns = voted.groupBy("ballot", "target").count().toArrow()
+    patterns = patterns.sort_by([("ballot", "ascending"), ("target", "ascending")])
     ballots, labelled, counts = (column.to_numpy() for column in patterns.columns)
     return LabelModel.fit(ballots[:, None] >> np.arange(n_voters) & 1, counts, labelled)
 

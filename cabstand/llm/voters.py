@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.llm.batches import Batches, map_batches, slices
+from cabstand.llm.batches import Batches, map_batches, slices, text_column
+from cabstand.llm.shingles import TOKEN, sketches
+from cabstand.llm.tables import Store
 from cabstand.llm.words import Words, hash_strings, plain
 
 # Common English words of abuse, by kind.
@@ -33,6 +36,9 @@ MOST_TERMS = 2000
 _STEM_LENGTHS = range(3, 9)
 _LEXICON_PARTS = 6
 
+# A stray word in a long text is no vote: a list must make up this share of the words.
+_LEAST_SHARE = 0.0005
+
 # Voters on all listed words together: the fewest hits, and their least share of a text's words.
 _DENSITIES = ((1, 0.02), (2, 0.002), (2, 0.01), (4, 0.005))
 
@@ -43,6 +49,9 @@ _LEAST_LOG_LIKELIHOOD_RATIO = 12.0
 # So many different words with one stem count in a text, so that no single text decides.
 _MOST_USES_PER_TEXT = 4
 
+_COPY_SHINGLE_WORDS = 3
+_COPY_TOKENS = 7
+
 
 @dataclass(frozen=True)
 class Voters:
@@ -68,7 +77,8 @@ class Voters:
         """A row for each text with 1 where a voter fires."""
         hits, listed, words = self._hits(texts)
         dense = ((listed >= n) & (listed >= share * words.counts()) for n, share in _DENSITIES)
-        return np.column_stack([hits > 0, *dense]).astype(np.uint8)
+        fired = hits > _LEAST_SHARE * words.counts()[:, None]
+        return np.column_stack([fired, *dense]).astype(np.uint8)
 
     def measures(self, texts: pa.Array) -> tuple[np.ndarray, Words]:
         """For a classifier: how often and how densely the voters hit, and the texts' words."""
@@ -98,16 +108,17 @@ class Voters:
         return np.column_stack(hits), np.bincount(rows, minlength=len(texts)), words
 
 
-def induce_terms(examples: DataFrame, most_terms: int = MOST_TERMS) -> tuple[str, ...]:
+def induce_terms(examples: DataFrame, store: Store, most_terms: int = MOST_TERMS) -> list[str]:
     """Up to ``most_terms`` stems and words that mark the examples whose ``target`` is 1.
 
-    This is how the panel learns of abuse in other languages and of a community's own slurs.
+    This is how the panel learns of abuse in other languages and of a community's own slurs. The
+    examples are a bounded :func:`~cabstand.llm.classifier.sample`.
     """
-    length = F.sqrt(F.octet_length("text"))
-    chance = examples.agg(F.try_divide(F.sum(length * F.col("target")), F.sum(length))).first()[0]
+    texts = store(_with_weights(examples.fillna({"text": ""})))
+    length = F.sqrt(F.octet_length("text")) * F.col("weight")
+    chance = texts.agg(F.try_divide(F.sum(length * F.col("target")), F.sum(length))).first()[0]
     if not chance or chance >= _LEAST_PRECISION:
-        return ()
-    texts = examples.fillna({"text": ""})
+        return []
     counts = map_batches(texts, _uses, "term string, toxic double, n double")
     terms = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     ratio = F.expr(
@@ -116,7 +127,26 @@ def induce_terms(examples: DataFrame, most_terms: int = MOST_TERMS) -> tuple[str
     )
     telling = terms.where(f"toxic >= {_LEAST_PRECISION} * n")
     best = telling.where(ratio >= _LEAST_LOG_LIKELIHOOD_RATIO).orderBy(ratio.desc(), "term")
-    return tuple(row.term for row in best.limit(most_terms).collect())
+    return [row.term for row in best.limit(most_terms).collect()]
+
+
+def _with_weights(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` by which near copies count as one text, or all their words would stand out.
+
+    A text has about as many copies as share a typical one of its minwise tokens.
+    """
+    sketch = partial(sketches, _COPY_SHINGLE_WORDS, _COPY_TOKENS)
+    tokens = text_column(examples, lambda texts: sketch(texts).field("tokens"), "binary")
+    width = TOKEN.itemsize
+    each = F.array(*(F.substring("tokens", 1 + n * width, width) for n in range(_COPY_TOKENS)))
+    weights = (
+        examples.select("doc_id", tokens.alias("tokens"))
+        .select("doc_id", F.posexplode(each).alias("number", "token"))
+        .withColumn("copies", F.count("*").over(Window.partitionBy("number", "token")))
+        .groupBy("doc_id")
+        .agg((1 / F.median("copies")).alias("weight"))
+    )
+    return examples.join(F.broadcast(weights), "doc_id")
 
 
 def _terms_of(vocabulary: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -144,7 +174,7 @@ def _uses(examples: Batches) -> Batches:
                 .group_by(["row", "term"], use_threads=False)
                 .aggregate([([], "count_all")])
             )
-            capped = np.minimum(uses["count_all"], _MOST_USES_PER_TEXT)
-            toxic = capped * part["target"].to_numpy()[uses["row"].to_numpy()]
-            sums = (np.bincount(uses["term"], own).astype(float) for own in (toxic, capped))
+            weight, target = (part[name].to_numpy()[uses["row"]] for name in ("weight", "target"))
+            n = weight * np.minimum(uses["count_all"], _MOST_USES_PER_TEXT)
+            sums = (np.bincount(uses["term"], own).astype(float) for own in (n * target, n))
             yield pa.record_batch([encoded.dictionary, *sums], ["term", "toxic", "n"])

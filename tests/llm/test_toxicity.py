@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from cabstand.llm.label_model import LabelModel
+from cabstand.llm.tables import working_tables
 from cabstand.llm.toxicity import ToxicityModel
-from cabstand.llm.voters import Voters
+from cabstand.llm.voters import Voters, induce_terms
 from cabstand.sources.literals import inline_table
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_ids
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, with_ids
 from tests.support.results import rows
 
 LABELS = "doc_id long, toxic int"
@@ -63,6 +64,18 @@ def test_unknown_slurs_are_learned_from_labels_and_found_in_other_documents(spar
     assert flagged == [(n,) for n in range(304, 800, 8)]
 
 
+def test_near_copies_of_one_toxic_text_make_none_of_its_words_a_term(spark):
+    copies = [edited(prose(1000), seed, seed % 6) for seed in range(80)]
+    texts = documents(spark, [*copies, *map(prose, range(300))])
+    examples = texts.selectExpr("*", "double(doc_id < 100) AS target")
+    with working_tables(spark) as store:
+        assert induce_terms(examples, store) == []
+
+
+def test_a_stray_word_in_a_long_text_is_no_vote():
+    assert not Voters().votes(pa.array([f"{prose(1, 5000)} trash"])).any()
+
+
 def test_the_built_in_voters_need_no_labels_and_odd_rows_get_a_score(spark):
     slurs = ["idiot", "vile", "vermin", "moron", "bullshit", "stupid", "scum"]
     texts = [abusive(n, slurs) if n % 8 == 0 else prose(n, 1 + n % 200) for n in range(400)]
