@@ -5,6 +5,7 @@ A folder holds a service's records either as one table, ``{service}_trips.parque
 ``{service}/{stem}.parquet``.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
@@ -31,6 +32,8 @@ _SHARED_TYPES = {
     "airport_fee": "double",
 }
 
+_UP_TO_MONTH = re.compile(r".*_tripdata_[^/]*[.]parquet|.*")
+
 
 def table_path(folder: str, service: Service) -> str:
     """Where a folder keeps the service's records as one table."""
@@ -88,15 +91,17 @@ def month_paths(spark: SparkSession, folder: str, service: Service) -> list[str]
 
 
 def by_schema(spark: SparkSession, paths: Sequence[str]) -> dict[StructType, list[str]]:
-    """The paths of Parquet files, by the schema that they are stored in.
+    """The paths of monthly Parquet files, or of their parts, by the schema of their month.
 
     Stored types drift between months, and Parquet can't be read as a type it wasn't written in.
     Files with the same stored schema are therefore scanned together and then cast.
     """
-    schemas = run_each(spark, lambda path: spark.read.parquet(path).schema, paths)
-    alike = defaultdict(list)
-    for path, schema in zip(paths, schemas, strict=True):
-        alike[schema].append(path)
+    months, alike = defaultdict(list), defaultdict(list)
+    for path in paths:
+        months[_UP_TO_MONTH.match(path)[0]].append(path)
+    schemas = run_each(spark, lambda parts: spark.read.parquet(parts[0]).schema, months.values())
+    for parts, schema in zip(months.values(), schemas, strict=True):
+        alike[schema] += parts
     return alike
 
 

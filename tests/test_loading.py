@@ -4,14 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cabstand import filesystem
-from cabstand.loading import queue
+from cabstand.loading import queries, queue
 from cabstand.loading.database import ingest_months, read_ingested
 from cabstand.loading.intake import take_in
 from cabstand.loading.merge import partitioned_merge, read_merged, staged_merge
 from cabstand.loading.outcomes import LoadError
 from cabstand.loading.publish import backfill, publish_months, read_published
 from cabstand.loading.quarantine import load_with_quarantine
-from cabstand.loading.queries import csv_table_definitions, ingest_csv_to_database
 from cabstand.loading.targets import read_target
 from cabstand.loading.upsert import upsert_trips
 from cabstand.scratch import unique_name
@@ -21,7 +20,7 @@ from cabstand.sinks.catalog import Database
 from cabstand.sinks.jdbc import session_database
 from cabstand.sources.csv_files import read_csv_months
 from cabstand.sources.dataset import read_deliveries
-from cabstand.sources.months import monthly_files
+from cabstand.sources.months import MonthlyFile, monthly_files
 from tests.support.builders import csv_line, land_csv, raw, records, trip
 from tests.support.faults import stop_at
 from tests.support.results import data_files, rows, values
@@ -125,7 +124,7 @@ def test_a_staged_merge_reads_no_stored_month_that_it_does_not_touch(spark, sour
 
 def test_two_ingests_into_one_database_agree(spark, awkward):
     with session_database(spark) as shared, setting(spark, "spark.cabstand.jdbc.url", shared.url):
-        first, second = (rows(ingest_csv_to_database(spark, awkward)) for _ in range(2))
+        first, second = (rows(queries.ingest_csv_to_database(spark, awkward)) for _ in range(2))
     assert first and first == second
 
 
@@ -198,6 +197,14 @@ def test_every_line_is_either_loaded_or_quarantined(spark, awkward, tmp_path):
     assert sorted(loaded + set_aside) == not_blank
 
 
+def test_a_month_fails_a_backfill_exactly_if_it_has_a_line_in_quarantine(spark, awkward):
+    failed = queries.backfill_months(spark, awkward).where("status = 'error'")
+    set_aside = set(values(queries.csv_quarantine(spark, awkward), "file_name"))
+    months = {MonthlyFile(*row) for row in rows(failed, "service_type", "file_year", "file_month")}
+    assert months == set(map(MonthlyFile.named, set_aside))
+    assert months >= set(monthly_files("yellow", 2020, [8, 9, 10, 12]))
+
+
 def test_a_quarantined_month_replaces_only_its_own_lines(spark, source, tmp_path):
     def load(*files):
         return load_with_quarantine(read_csv_months(spark, source, files), str(tmp_path / "out"))
@@ -209,7 +216,7 @@ def test_a_quarantined_month_replaces_only_its_own_lines(spark, source, tmp_path
 
 
 def test_an_inferred_table_definition_can_be_run(spark, awkward):
-    definitions = dict(rows(csv_table_definitions(spark, awkward)))
+    definitions = dict(rows(queries.csv_table_definitions(spark, awkward)))
     spark.sql(definitions["green_tripdata_2020-05.csv.gz"])
     assert spark.table("green_tripdata_2020_05").dtypes == [
         ("trip_type", "bigint"),
