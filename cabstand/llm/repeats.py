@@ -94,16 +94,16 @@ def _with_unique_windows(docs: DataFrame, repeats: Repeats) -> DataFrame:
     passages = rows.selectExpr(*ROW_KEY, "0L AS base", "1L AS copies", "binary(text) AS bytes")
     passages = passages.where(F.length("bytes") >= repeats.depth)
     sort = partial(_unique_windows, repeats.depth)
-    found = []
+    found, key = [], ROW_KEY
     with working_tables(docs.sparkSession) as store:
         for reach in repeats.reaches:
             runs = store(_with_bucket_sizes(store(_distinct_runs(passages, repeats.depth, reach))))
             alone = runs.where("bucket_size = 1 AND copies = 1")
             found.append(alone.selectExpr(*ROW_KEY, "start", "start + n AS stop"))
-            shared = store(_with_bytes(runs.where("bucket_size > 1"), passages, repeats.depth))
+            shared = store(_with_bytes(runs.where("bucket_size > 1"), passages, key, repeats.depth))
             too_large = (F.col("bucket_size") > repeats.bucket_runs) & F.lit(reach > 1)
             found.append(store(map_groups(shared.where(~too_large), "anchor", sort, _UNIQUE)))
-            passages = shared.where(too_large).select(*passages.columns)
+            passages, key = shared.where(too_large).select(*passages.columns), _PASSAGE_KEY
             if passages.isEmpty():
                 break
         unique = lasting_table(_joined_up(union_all(found)))
@@ -123,11 +123,11 @@ def _with_bucket_sizes(runs: DataFrame) -> DataFrame:
     return join_summary(runs, sizes, "anchor", "left").fillna({"bucket_size": 1})
 
 
-def _with_bytes(runs: DataFrame, passages: DataFrame, depth: int) -> DataFrame:
+def _with_bytes(runs: DataFrame, passages: DataFrame, key: list[str], depth: int) -> DataFrame:
     """The runs as passages of their own, each fetched once however often its row is repeated."""
     wanted = F.collect_list(F.struct("start", "n", "copies", "anchor", "bucket_size"))
-    requests = runs.groupBy(*_PASSAGE_KEY).agg(wanted.alias("wanted"))
-    asked = passages.drop("copies").dropDuplicates(_PASSAGE_KEY).join(requests, _PASSAGE_KEY)
+    requests = runs.groupBy(key).agg(wanted.alias("wanted"))
+    asked = passages.drop("copies").dropDuplicates(key).join(requests, key)
     return map_batches(asked, partial(_fetch, depth), _FETCHED)
 
 
