@@ -39,13 +39,13 @@ _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_sc
 class Backoff:
     """The longest n-gram, and the factor for each step back to a shorter one.
 
-    ``block_bytes`` of text make a block and ``shard_ngrams`` a partition of a count table. They
-    bound a task's memory and have no effect on the scores.
+    Up to ``block_bytes`` of text make a block, and ``shard_ngrams`` a partition of a count table.
+    They bound a task's memory and have no effect on the scores.
     """
 
     order: int = 3
     factor: float = 0.4
-    block_bytes: int = 3 << 20
+    block_bytes: int = 5 << 20
     shard_ngrams: int = 500_000
 
     def __post_init__(self) -> None:

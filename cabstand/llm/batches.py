@@ -21,6 +21,8 @@ from cabstand.scratch import scratch_folder, unique_name
 # Working arrays are tens of times as large as their text, and are quickest while they fit a cache.
 SLICE_BYTES = 1 << 19
 
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -31,7 +33,7 @@ def text_column(
 
     The function sees a null text as an empty one.
     """
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = ([column[part] for column in columns] for part in slices(columns[0]))
@@ -42,7 +44,7 @@ def text_column(
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this package, which executors need not have installed."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -62,18 +64,6 @@ def map_groups(
     return map_batches(rows.repartition(key).sortWithinPartitions(key), apply, schema)
 
 
-@cache
-def ship_package(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per session, by way of shared storage."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("cabstand"), "cabstand"):
-            archive.writestr(name, source)
-    address = f"{scratch_folder(spark, 'code')}/{unique_name('cabstand')}.zip"
-    filesystem.write_bytes(spark, address, content.getvalue())
-    spark.sparkContext.addPyFile(filesystem.absolute(spark, address))
-
-
 def slices(values: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each within ``most_bytes`` or else a single row."""
     ends = np.cumsum(byte_lengths(values) + 1)
@@ -146,6 +136,24 @@ def _whole_groups(batches: Batches, key: str) -> Batches:
         yield pa.concat_batches(pending)
 
 
+@cache
+def _prepare(spark: SparkSession) -> None:
+    """Once per session: keep Arrow batches small, and send the library to the executors.
+
+    A batch is held several times over, in Python and outside the JVM's heap, and Spark's default
+    lets one of texts grow to 64 MB. A size that the session has set itself is left alone.
+    """
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, "4m")
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(resources.files("cabstand"), "cabstand"):
+            archive.writestr(name, source)
+    address = f"{scratch_folder(spark, 'code')}/{unique_name('cabstand')}.zip"
+    filesystem.write_bytes(spark, address, content.getvalue())
+    spark.sparkContext.addPyFile(filesystem.absolute(spark, address))
+
+
 def _sources(folder: Traversable, name: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():
