@@ -59,11 +59,12 @@ def watch_raw(
     """
     is_table = filesystem.exists(spark, table_path(folder, service))
     if is_table:
-        watched = filesystem.pattern_of([table_path(folder, service)])
+        watched, names = filesystem.pattern_of([table_path(folder, service)]), "*"
     else:
-        filesystem.make_folder(spark, watched := f"{folder}/{service.name}")
+        watched, names = f"{folder}/{service.name}", "*.parquet"
+        filesystem.make_folder(spark, watched)
     files = _reader(spark, _FILE_SCHEMA, files_per_batch).load(
-        watched, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
+        watched, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names
     )
 
     def read(batch: DataFrame) -> DataFrame:
