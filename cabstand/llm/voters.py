@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.batches import Batches, map_batches, slices, text_column
@@ -114,7 +114,7 @@ def induce_terms(examples: DataFrame, store: Store, most_terms: int = MOST_TERMS
     This is how the panel learns of abuse in other languages and of a community's own slurs. The
     examples are a bounded :func:`~cabstand.llm.classifier.sample`.
     """
-    texts = store(_with_weights(examples.fillna({"text": ""})))
+    texts = _with_weights(examples.fillna({"text": ""}), store)
     length = F.sqrt(F.octet_length("text")) * F.col("weight")
     chance = texts.agg(F.try_divide(F.sum(length * F.col("target")), F.sum(length))).first()[0]
     if not chance or chance >= _LEAST_PRECISION:
@@ -130,7 +130,7 @@ def induce_terms(examples: DataFrame, store: Store, most_terms: int = MOST_TERMS
     return [row.term for row in best.limit(most_terms).collect()]
 
 
-def _with_weights(examples: DataFrame) -> DataFrame:
+def _with_weights(examples: DataFrame, store: Store) -> DataFrame:
     """Add a ``weight`` by which near copies count as one text, or all their words would stand out.
 
     A text has about as many copies as share a typical one of its minwise tokens.
@@ -139,13 +139,10 @@ def _with_weights(examples: DataFrame) -> DataFrame:
     tokens = text_column(examples, lambda texts: sketch(texts).field("tokens"), "binary")
     width = TOKEN.itemsize
     each = F.array(*(F.substring("tokens", 1 + n * width, width) for n in range(_COPY_TOKENS)))
-    weights = (
-        examples.select("doc_id", tokens.alias("tokens"))
-        .select("doc_id", F.posexplode(each).alias("number", "token"))
-        .withColumn("copies", F.count("*").over(Window.partitionBy("number", "token")))
-        .groupBy("doc_id")
-        .agg((1 / F.median("copies")).alias("weight"))
-    )
+    sketched = store(examples.select("doc_id", tokens.alias("tokens")))
+    held = sketched.select("doc_id", F.posexplode(each).alias("number", "token"))
+    shared = held.join(F.broadcast(held.groupBy("number", "token").count()), ["number", "token"])
+    weights = store(shared.groupBy("doc_id").agg((1 / F.median("count")).alias("weight")))
     return examples.join(F.broadcast(weights), "doc_id")
 
 
