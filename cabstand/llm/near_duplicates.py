@@ -145,16 +145,16 @@ def _links(rows: DataFrame, sets: DataFrame, similarity: Similarity, store: Stor
 
     def confirmed(meetings: DataFrame) -> DataFrame:
         compare = partial(_spanning_links, similarity.percent)
-        return store(map_groups(meetings.join(full_sets, "id"), "block", compare, _LINKS))
+        return map_groups(meetings.join(full_sets, "id"), "block", compare, _LINKS)
 
     large = members.where(f"tree < {_JOINING_TREES} AND n_blocks > 1")
     overlapping = large.select("id", _block_of("node"))
-    first_links = confirmed(suspects.select("id", "block").union(overlapping))
+    first_links = store(confirmed(suspects.select("id", "block").union(overlapping)))
     classes = connected_components(first_links).toDF("id", "class")
     classed = suspects.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
     leaves = _leaves(members.select("node", "id").join(classed, "id"), similarity, store)
     screen = partial(_screen, similarity.fewest_agreements)
-    tiles = _tiles(store(_pooled(leaves, similarity)), similarity)
+    tiles = _tiles(_pooled(leaves, similarity), similarity)
     meetings = map_groups(tiles, "tile", screen, "id long, block long")
     return first_links.union(confirmed(meetings.distinct()))
 
@@ -197,7 +197,7 @@ def _leaves(members: DataFrame, similarity: Similarity, store: Store) -> DataFra
     """
     level, leaves = members.withColumn("parent_size", F.lit(None).cast("long")), []
     while True:
-        level = store(_open_nodes(store(level)))
+        level = store(_open_nodes(level))
         is_leaf = F.expr(f"outsiders <= {similarity.node_size} OR (2 * size > parent_size) IS TRUE")
         leaves.append(level.where(is_leaf))
         if level.where(~is_leaf).isEmpty():
