@@ -14,6 +14,10 @@ import numpy as np
 _MOST_STEPS = 300
 _SETTLED = 1e-5
 
+# A labelled document counts as so many others. Else the unlabelled ones can pull a small kind of
+# class 1, such as its texts in one language, into class 0, whose tree fits their votes better.
+_LABEL_WEIGHT = 20
+
 # Every rate is estimated as if this many more documents had shown the rate expected without them.
 _PRIOR_DOCUMENTS = 1.0
 
@@ -41,9 +45,10 @@ class LabelModel:
         At first, more votes only make class 1 likelier: a certain start could never be unlearned.
         """
         guesses = 0.99 - 0.98 * 0.75 ** votes.sum(axis=1)
+        weights = counts * np.where(np.isnan(labels), 1, _LABEL_WEIGHT)
         for _ in range(_MOST_STEPS):
             beliefs = np.where(np.isnan(labels), guesses, labels)
-            model = cls._most_likely(votes.astype(float), counts * [1 - beliefs, beliefs])
+            model = cls._most_likely(votes.astype(float), weights * [1 - beliefs, beliefs])
             before, guesses = guesses, model.posterior(votes)
             if counts @ np.abs(guesses - before) <= _SETTLED * counts.sum():
                 break

@@ -41,6 +41,20 @@ def test_without_labels_the_label_model_finds_accuracies_and_a_copied_voter():
     assert model.posterior(np.array([[0, 0, 0, 0, 0, 1, 1]])) < 0.01
 
 
+def test_a_few_labels_keep_a_small_kind_that_half_the_voters_miss_in_its_class():
+    draw = np.random.default_rng(0)
+    kinds = draw.choice(3, 50_000, p=[0.9, 0.07, 0.03])
+    rates = np.array([[0.001] * 12, [0.7] * 12, [0.0] * 6 + [0.7] * 6])[kinds]
+    votes = (draw.random(rates.shape) < rates).astype(int)
+    labels = np.where(draw.random(len(kinds)) < 0.1, kinds > 0, -1)
+    patterns, counts = np.unique(np.column_stack([labels, votes]), axis=0, return_counts=True)
+    known = np.where(patterns[:, 0] < 0, np.nan, patterns[:, 0])
+
+    model = LabelModel.fit(patterns[:, 1:], counts, known)
+
+    assert np.mean(model.posterior(votes[kinds == 2]) > 0.7) > 0.9
+
+
 def test_lexicons_and_patterns_fire_on_whole_words_only():
     voters = Voters(terms=("zorg", "blip "))
     # The abuse is made up for the test.
