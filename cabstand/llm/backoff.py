@@ -63,7 +63,8 @@ def score_fluency(docs: DataFrame, model: Backoff = Backoff()) -> DataFrame:
 
     Texts are lower-cased and split at white space and ASCII punctuation. A null or empty text has
     the score 0 and no perplexity. Ids play no part, so they may be null or repeated. Copies vouch
-    for each other; remove them first if they should not.
+    for each other; remove them first if they should not. Texts of any length are scored whole,
+    other columns are ignored, and no documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     with working_tables(docs.sparkSession) as store:

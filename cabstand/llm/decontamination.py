@@ -52,6 +52,8 @@ def find_contamination(
 
     A null or empty text has no words, in either table. Each row of ``docs`` gets one row, whatever
     its id. An item that is listed twice counts once, and one without an id hits but is not named.
+    Texts of any length are searched whole, and other columns are ignored. An empty benchmark hits
+    nothing, and no documents give no rows.
     """
     n_words = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("n_words")
     counted = keyed(docs).select(*ROW_KEY, "row.doc_id", n_words)

@@ -51,7 +51,8 @@ def allocate(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     misses its target by half a document at most. The draw depends only on ids, texts and the seed.
 
     A null source is a source, a null text has size 0, and a null id is drawn like any other. Rows
-    that agree in id, text and source draw one key, and are taken or left like one document.
+    that agree in id, text and source draw one key, and are taken or left like one document. Texts
+    of any length count whole, other columns are ignored, and no documents give no rows.
     """
     drawn = lasting_table(_drawn(docs, mix).select("row.doc_id", "source", "size", "key"))
     return _with_copies(drawn, _plan(drawn, mix)).selectExpr(

@@ -100,9 +100,11 @@ class Similarity:
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and the least id that links lead to, ``component_id``.
 
-    Words are separated by ASCII white space, and A-Z is lower-cased. A text with too few words is
-    a single shingle. One without any, or a null one, is linked with nothing, and so is a row
-    without an id, whose component is null. Rows that share an id have the links of all their texts.
+    Words are separated by ASCII white space, and A-Z is lower-cased. A text with too few words is a
+    single shingle. One without any, or a null one, is linked with nothing, and so is a row without
+    an id, whose component is null. Rows that share an id have the links of all their texts. A pair
+    exactly at the limit is linked. Texts of any length are compared whole, other columns are
+    ignored, and no documents give no rows.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     sketch = partial(shingles.sketches, similarity.shingle_words, similarity.n_tokens)

@@ -70,7 +70,8 @@ def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     words or too many repeats; ``odd_chunk_share`` is the part of it in chunks outside their band.
 
     Every row is judged alone, whatever its id and however often it is repeated. A null text is
-    empty; it has no ratio and is too short. Nothing is shuffled.
+    empty; it has no ratio and is too short. Nothing is shuffled. A text beyond the longest band is
+    held to that one, other columns are ignored, and no documents give no rows.
     """
     return docs.select("doc_id", _measures(docs, rules).alias("found")).select("doc_id", "found.*")
 

@@ -65,8 +65,9 @@ def find_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
     else in any text, its own included; no occurrence is spared. ``spans`` are the longest runs of
     such bytes, each from ``start`` up to but without ``stop``, counted from 0.
 
-    A null text is empty. Ids play no part, so they may be null or repeated; a row that occurs
-    twice is a repeat of itself.
+    A null text is empty. Ids play no part, so they may be null or repeated; a row that occurs twice
+    is a repeat of itself. Texts of any length are searched whole, other columns are ignored, and no
+    documents give no rows.
     """
     rows = _with_unique_windows(docs, repeats)
     kind = "n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"

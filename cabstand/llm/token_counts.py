@@ -36,7 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     added; the string of an added token inside a text is one token.
 
     Every row is counted alone, whatever its id and however often it is repeated. A null text is
-    empty, and bytes that are not UTF-8 are tokenized as U+FFFD. Nothing is shuffled.
+    empty, and bytes that are not UTF-8 are tokenized as U+FFFD. Nothing is shuffled. No text is
+    truncated, other columns are ignored, and no documents give no rows.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         merges = Merges.from_json(file.read())

@@ -63,6 +63,8 @@ class ToxicityModel:
         """Per row: ``doc_id`` and a ``score`` from 0 to 1 that depends on the whole text alone.
 
         A null text is scored as an empty one. Ids may be null or repeated. Nothing is shuffled.
+        Other columns are ignored, and no documents give no rows. A model that was fitted on no
+        documents scores 0.5.
         """
         return docs.select("doc_id", probability(self.classifier.log_odds(docs)).alias("score"))
 

@@ -63,7 +63,8 @@ def write_archives(
     it has ``archive_bytes``. Only files of tasks that succeeded are moved into ``folder``.
 
     Null html is an empty payload, and a null id or url is a header left out. A page without an id
-    is revisited by none. Repeated rows give a record each, all of the same type.
+    is revisited by none. Repeated rows give a record each, all of the same type. A page of any size
+    is one record, other columns are ignored, and no pages give no files.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
