@@ -2,6 +2,9 @@
 
 Each stage takes what the one before it kept. The cheap filter comes first, so that junk is not
 deduplicated, and whole near copies go before passages are cut, so that one of each survives.
+
+Every stage works on whole texts of any length, gives no rows for no rows, and carries all other
+columns through unchanged, whatever their names and also where they are null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,18 +20,26 @@ from cabstand.llm.tables import lasting_table, working_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or incompressible; null texts are short."""
+    """Drop documents that are short, repetitive or incompressible.
+
+    Null and empty texts are short. Ids play no part, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, or their id, keep the first."""
+    """Of documents that share 80% of their five-word shingles, or their id, keep the first.
+
+    That is the least id, and of a repeated id one row with the least text. Null and empty texts
+    resemble nothing, and rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 200 bytes that occurs twice, and drop the documents that this empties.
 
+    Null and empty texts stay as they are. Ids play no part, and a repeated row is a repeat.
     ``n_chars`` is counted again, and is null for a null text.
     """
     cut = cut_repeats(docs)
@@ -38,12 +49,19 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or a shorter item.
+
+    Null and empty texts stay. Ids play no part, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet each source's target; ``epoch`` numbers the copies."""
+    """Repeat or leave out documents to meet each source's target.
+
+    ``epoch`` numbers the copies and replaces any column of that name. A null source is a source,
+    null and empty texts have no words, and repeated rows are taken together.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
