@@ -10,6 +10,9 @@ document. A row for every n-gram would weigh many times the corpus, so the relat
 3. A partition sums the cells into its count table, joins each cell to it, and answers with the
    counts from the other blocks, in the order of the cell.
 4. A block puts its answers together and scores its documents.
+
+The partition of a frequent n-gram hears from every block. Where these are too many for one task,
+*bands* of blocks sum their cells first and ask as one, in as many levels as it takes.
 """
 
 import math
@@ -18,12 +21,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.batches import Batches, map_batches, pack, run_starts, slices, unpack
-from cabstand.llm.tables import lasting_table, text_or_empty, working_tables
+from cabstand.llm.batches import (
+    Batches,
+    byte_lengths,
+    map_batches,
+    pack,
+    run_starts,
+    slices,
+    unpack,
+)
+from cabstand.llm.tables import Store, lasting_table, text_or_empty, working_tables
 from cabstand.llm.words import Words, dense_ids, hash_strings, ngram_hashes, places_in_text, plain
 from cabstand.operators.joins import union_all
 
@@ -31,7 +44,7 @@ _BLOCKS = (
     "block long, n_words long, doc_ids array<long>, counts binary, vocabulary binary, ids binary"
 )
 _CELLS = "block long, shard long, ngrams binary, counts binary"
-_ANSWERS = "block long, shard long, order long, kind string, elsewhere binary"
+_ANSWERS = "block long, shard long, width byte, elsewhere binary"
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_score double"
 
 
@@ -39,21 +52,26 @@ _SCORES = "doc_id long, n_words long, n_backed_off long, n_unseen long, log10_sc
 class Backoff:
     """The longest n-gram, and the factor for each step back to a shorter one.
 
-    Up to ``block_bytes`` of text make a block, and ``shard_ngrams`` a partition of a count table.
-    They bound a task's memory and have no effect on the scores.
+    Up to ``block_bytes`` of text make a block, about ``band_blocks`` a band, and ``shard_ngrams``
+    a partition of a count table. They bound a task's memory and have no effect on the scores.
     """
 
     order: int = 3
     factor: float = 0.4
     block_bytes: int = 5 << 20
     shard_ngrams: int = 500_000
+    band_blocks: int = 100_000
 
     def __post_init__(self) -> None:
         if min(self.order, self.factor, self.block_bytes, self.shard_ngrams) <= 0:
             raise ValueError(f"all settings must be positive: {self}")
+        if self.band_blocks < 2:
+            raise ValueError(f"a band needs two blocks or more: {self}")
 
 
-def score_fluency(docs: DataFrame, model: Backoff = Backoff()) -> DataFrame:
+def score_fluency(
+    docs: DataFrame, model: Backoff = Backoff(), trusted: DataFrame | None = None
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the summed ``log10_score`` and the ``perplexity``.
 
     A word scores the count of the longest n-gram ending in it over that of the n-gram's context,
@@ -61,27 +79,56 @@ def score_fluency(docs: DataFrame, model: Backoff = Backoff()) -> DataFrame:
     since a document would otherwise find each of its n-grams. A word that no other row has backs
     off once more and counts as one. ``n_backed_off`` and ``n_unseen`` count these two cases.
 
+    With ``trusted``, a table of any size with a ``text``, all counts are that table's instead. The
+    scores then tell how much a document resembles it, and do not depend on the other documents.
+
     Texts are lower-cased and split at white space and ASCII punctuation. A null or empty text has
     the score 0 and no perplexity. Ids play no part, so they may be null or repeated. Copies vouch
     for each other; remove them first if they should not. Texts of any length are scored whole,
     other columns are ignored, and no documents give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     with working_tables(docs.sparkSession) as store:
-        blocks = store(map_batches(texts, partial(_blocks, model.block_bytes), _BLOCKS))
-        n_words = blocks.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
+        blocks = scored = store(_in_blocks(docs, model, is_counted=trusted is None))
+        if trusted is not None:
+            unnamed = trusted.select(F.lit(None).alias("doc_id"), "text")
+            counted = store(_in_blocks(unnamed, model, is_counted=True))
+            blocks = scored.union(counted.withColumn("block", -1 - F.col("block")))
+        n_blocks, n_words, n_counted = blocks.selectExpr(
+            "count(*)", "zeroifnull(sum(n_words))", "zeroifnull(sum(IF(is_counted, n_words, 0)))"
+        ).first()
         n_shards = max(math.ceil(n_words / model.shard_ngrams), 1)
-        orders = range(1, model.order + 1)
-        answers = union_all(store(_counts_elsewhere(blocks, order, n_shards)) for order in orders)
-        together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        scores = together.applyInArrow(lambda own, got: _score(model, n_words, own, got), _SCORES)
+
+        def counts_elsewhere(order: int) -> DataFrame:
+            cells = map_batches(blocks.drop("doc_ids"), partial(_cells, order, n_shards), _CELLS)
+            answered = _answered(cells, np.uint32, n_blocks, model.band_blocks, store)
+            return store(answered.where("block >= 0")).withColumn("order", F.lit(order))
+
+        answers = union_all(map(counts_elsewhere, range(1, model.order + 1)))
+        both = scored.groupBy("block").cogroup(answers.groupBy("block"))
+        scores = both.applyInArrow(lambda own, got: _score(model, n_counted, own, got), _SCORES)
         perplexity = F.expr("pow(10, try_divide(-log10_score, n_words))")
         return lasting_table(scores.withColumn("perplexity", perplexity))
 
 
-def _counts_elsewhere(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    cells = map_batches(blocks.drop("doc_ids"), partial(_cells, order, n_shards), _CELLS)
-    return cells.groupBy("shard").applyInArrow(lambda shard: _answers(order, shard), _ANSWERS)
+def _in_blocks(docs: DataFrame, model: Backoff, is_counted: bool) -> DataFrame:
+    """The texts as blocks numbered from 0. One that is not counted only asks for counts."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    blocks = map_batches(texts, partial(_blocks, model.block_bytes), _BLOCKS)
+    return blocks.withColumn("is_counted", F.lit(is_counted))
+
+
+def _answered(
+    cells: DataFrame, kind: DTypeLike, n_blocks: int, band_blocks: int, store: Store
+) -> DataFrame:
+    """For each cell, whose counts are of type ``kind``, those of its n-grams in other blocks."""
+    if n_blocks <= band_blocks:
+        return cells.groupBy("shard").applyInArrow(lambda own: _answers(kind, own), _ANSWERS)
+    n_bands = math.ceil(n_blocks / band_blocks)
+    bands = cells.withColumn("band", F.pmod(F.xxhash64("block"), n_bands)).groupBy("shard", "band")
+    sums = bands.applyInArrow(lambda own: _band_cell(kind, own), _CELLS)
+    other_bands = store(_answered(store(sums), np.int64, n_bands, band_blocks, store))
+    both = bands.cogroup(other_bands.groupBy("shard", "block"))
+    return both.applyInArrow(lambda own, outside: _answers(kind, own, outside), _ANSWERS)
 
 
 def _blocks(block_bytes: int, texts: Batches) -> Batches:
@@ -121,41 +168,59 @@ def _cells(order: int, n_shards: int, blocks: Batches) -> Batches:
                 "block": np.full(len(firsts), block["block"]),
                 "shard": shards[firsts],
                 "ngrams": pack(ngrams, sizes),
-                "counts": pack(counts.astype(np.uint32), sizes),
+                "counts": pack(counts.astype(np.uint32) * block["is_counted"], sizes),
             }
             yield pa.record_batch(cells)
 
 
-def _answers(order: int, cells: pa.Table) -> pa.Table:
+def _band_cell(kind: DTypeLike, cells: pa.Table) -> pa.Table:
+    """A band's cells for one shard, summed into one cell with its n-grams in ascending order."""
+    ngrams, entries = np.unique(unpack(cells["ngrams"], np.uint64)[0], return_inverse=True)
+    counts = np.bincount(entries, unpack(cells["counts"], kind)[0]).astype(np.int64)
+    key = {"block": cells["band"][:1], "shard": cells["shard"][:1]}
+    return pa.table(key | {"ngrams": [ngrams.tobytes()], "counts": [counts.tobytes()]})
+
+
+def _answers(kind: DTypeLike, cells: pa.Table, outside: pa.Table | None = None) -> pa.Table:
+    """Join cells to their summed counts. ``outside`` is the answer that their band has had."""
     ngrams, sizes = unpack(cells["ngrams"], np.uint64)
-    counts, entries = unpack(cells["counts"], np.uint32)[0], dense_ids(ngrams)
+    counts, entries = unpack(cells["counts"], kind)[0], dense_ids(ngrams)
     count_table = np.bincount(entries, counts).astype(np.int64)
     elsewhere = count_table[entries] - counts
-    kind = np.min_scalar_type(elsewhere.max())
+    if outside is not None:
+        elsewhere += _counts_in(outside)[np.unique(ngrams, return_inverse=True)[1]]
+    narrowest = np.min_scalar_type(elsewhere.max())
     answers = {
         "block": cells["block"],
         "shard": cells["shard"],
-        "order": pa.repeat(order, len(cells)),
-        "kind": pa.repeat(kind.name, len(cells)),
-        "elsewhere": pack(elsewhere.astype(kind), sizes),
+        "width": np.full(len(cells), narrowest.itemsize, np.int8),
+        "elsewhere": pack(elsewhere.astype(narrowest), sizes),
     }
     return pa.table(answers)
 
 
+def _counts_in(answers: pa.Table) -> np.ndarray:
+    """The counts of some answers end to end; each stores its own in ``width`` bytes apiece."""
+    widths, cells = answers["width"].to_numpy(), answers["elsewhere"]
+    width_of_count = np.repeat(widths, byte_lengths(cells) // widths)
+    counts = np.empty(len(width_of_count), np.int64)
+    for width in np.unique(widths):
+        counts[width_of_count == width] = unpack(cells.filter(widths == width), f"u{width}")[0]
+    return counts
+
+
 def _score(model: Backoff, n_words: int, stored: pa.Table, answers: pa.Table) -> pa.Table:
     (block,) = stored.to_pylist()
     words, lengths = _unfold(block)
     places, rows = places_in_text(lengths), np.repeat(np.arange(len(lengths)), lengths)
-    cells = answers.sort_by("shard").to_pylist()
-    context = np.maximum(n_words - lengths, 1)[rows]
+    context = np.maximum(n_words - lengths * block["is_counted"], 1)[rows]
     scores = model.factor / context
     is_unseen = backed_off = np.ones(len(words), bool)
     for order in range(1, model.order + 1):
         fits = places >= order - 1
-        own = (np.frombuffer(c["elsewhere"], c["kind"]) for c in cells if c["order"] == order)
-        elsewhere = np.concatenate([np.zeros(0), *own])
+        elsewhere = _counts_in(answers.filter(pc.equal(answers["order"], order)).sort_by("shard"))
         ngrams, counts = ngram_hashes(words, places, order), np.zeros(len(words))
-        counts[fits] = _in_other_rows(ngrams[fits], rows[fits], elsewhere)
+        counts[fits] = _in_other_rows(ngrams[fits], rows[fits], elsewhere, block["is_counted"])
         if order == 1:
             is_unseen = counts == 0
         else:
@@ -174,10 +239,14 @@ def _score(model: Backoff, n_words: int, stored: pa.Table, answers: pa.Table) ->
     return pa.table(sums)
 
 
-def _in_other_rows(ngrams: np.ndarray, rows: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+def _in_other_rows(
+    ngrams: np.ndarray, rows: np.ndarray, elsewhere: np.ndarray, is_counted: bool
+) -> np.ndarray:
     """For each n-gram of a block, its count in the corpus without the document it stands in."""
     _, entries, in_block = np.unique(ngrams, return_inverse=True, return_counts=True)
     counts = elsewhere[entries]
+    if not is_counted:
+        return counts
     again = np.flatnonzero(in_block[entries] > 1)
     pairs = dense_ids(rows[again] * len(in_block) + entries[again])
     counts[again] += in_block[entries[again]] - np.bincount(pairs)[pairs]

@@ -80,14 +80,24 @@ def components(texts: Texts, n: int, percent: int) -> list[tuple]:
     return [(number, len(own), least[number]) for number, own in enumerate(sets)]
 
 
-def backoff_scores(texts: Texts, order: int, factor: float) -> list[tuple]:
-    """Each text's words, back-offs, unseen words and score under the counts of all the others."""
-    split = [tuple(words_of(re.sub(r"[!-/:-@\[-`{-~]", " ", (t or "").lower()))) for t in texts]
-    own = [Counter(g for n in range(1, order + 1) for g in grams(words, n)) for words in split]
-    corpus, results = sum(own, Counter()), []
-    for words, counts in zip(split, own):
-        others = corpus - counts
-        others[()] = max(sum(map(len, split)) - len(words), 1)
+def backoff_scores(
+    texts: Texts, order: int, factor: float, trusted: Texts | None = None
+) -> list[tuple]:
+    """Each text's words, back-offs, unseen words and score under the trusted or the other texts."""
+
+    def split(text: str | None) -> tuple[str, ...]:
+        return tuple(words_of(re.sub(r"[!-/:-@\[-`{-~]", " ", (text or "").lower())))
+
+    def counted(some: Texts) -> Counter:
+        orders = range(1, order + 1)
+        counts = Counter(g for words in map(split, some) for n in orders for g in grams(words, n))
+        counts[()] = sum(len(split(text)) for text in some)
+        return counts
+
+    corpus, results = counted(texts if trusted is None else trusted), []
+    for text in texts:
+        words, others = split(text), corpus - counted([text] if trusted is None else [])
+        others[()] = max(others[()], 1)
         total, backed_off, unseen = 0.0, 0, 0
         for end in range(1, len(words) + 1):
             gram, weight = words[max(end - order, 0) : end], 1.0

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from cabstand.llm import backoff
 from cabstand.llm.backoff import Backoff, score_fluency
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_ids
@@ -14,7 +17,12 @@ SCORES = ("doc_id", "n_words", "n_backed_off", "n_unseen", "log10_score")
 
 @pytest.mark.parametrize(
     "model",
-    [Backoff(), Backoff(order=1), Backoff(4, 0.25, block_bytes=300, shard_ngrams=2000)],
+    [
+        Backoff(),
+        Backoff(order=1),
+        Backoff(4, 0.25, block_bytes=300, shard_ngrams=2000),
+        Backoff(2, block_bytes=100, shard_ngrams=8000, band_blocks=4),
+    ],
 )
 def test_scores_are_those_of_plain_counting(spark, model):
     draw = random.Random(1)
@@ -25,6 +33,29 @@ def test_scores_are_those_of_plain_counting(spark, model):
     assert found == [pytest.approx((number, *own)) for number, own in enumerate(expected)]
 
 
+@pytest.mark.parametrize("model", [Backoff(), Backoff(2, block_bytes=100, band_blocks=8)])
+def test_a_trusted_corpus_alone_gives_the_counts(spark, model):
+    draw = random.Random(2)
+    some = [" ".join(draw.choices("aaabbcdE", k=draw.randrange(30))) for _ in range(40)]
+    texts = [*ODD_TEXTS, *some[:25], prose(1), prose(1), prose(2)]
+    trusted = [*ODD_TEXTS, *some[20:], prose(2), "a " * 300]
+    found = score_fluency(documents(spark, texts), model, documents(spark, trusted).select("text"))
+    expected = brute_force.backoff_scores(texts, model.order, model.factor, trusted)
+    assert rows(found, *SCORES) == [pytest.approx((n, *own)) for n, own in enumerate(expected)]
+
+
+def test_an_empty_trusted_corpus_has_seen_no_word(spark):
+    found = score_fluency(documents(spark, ["a b", "a b"]), Backoff(order=1), documents(spark, []))
+    assert rows(found, "n_words", "n_unseen") == [(2, 2), (2, 2)]
+
+
+def test_a_band_counts_beyond_32_bits():
+    cell = {"band": 0, "shard": 0, "ngrams": bytes(8), "counts": np.uint32(2**31).tobytes()}
+    band = backoff._band_cell(np.uint32, pa.Table.from_pylist([cell] * 4))
+    answers = backoff._answers(np.int64, pa.concat_tables([band] * 3))
+    assert backoff._counts_in(answers).tolist() == [2**34] * 3
+
+
 def test_shuffled_words_are_more_perplexing_than_usual_ones(spark):
     usual = "the cat sat on the mat and the dog lay by the door"
     texts = [usual, " ".join(sorted(usual.split())), *(f"{usual} {n}" for n in range(5))]
