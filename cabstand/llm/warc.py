@@ -90,7 +90,9 @@ def write_archives(
     return names
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, split_bytes: int | None = None, report_damage: bool = False
+) -> DataFrame:
     """One row per record of the ``.warc.gz`` files at ``path``: a file, a folder or a pattern.
 
     Files are cut into ranges of ``split_bytes`` without any index. A task looks through its range
@@ -99,8 +101,11 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     busy, up to ``SPLIT_BYTES``.
 
     A row has the record's ``file`` and ``offset``, its main ``headers`` by name and all in lower
-    case, and its ``payload``, which is empty for a revisit. An empty file or folder has no rows. A
-    damaged file fails the job, with its name and the offset.
+    case, and its ``payload``, which is empty for a revisit. An empty file or folder has no rows.
+
+    A damaged file fails the job, with its name and the offset. With ``report_damage`` the job reads
+    on, and each damaged stretch is a row of the ``record_type`` "damaged", whose headers give the
+    ``damage`` and the ``damaged-bytes``. Faults less than 64 KB apart make one stretch.
     """
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
     files = listing.select(F.col("_metadata.file_path").alias("file"), "length").where("length > 0")
@@ -111,7 +116,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     n_tasks = max(math.ceil(total / max(step, _LEAST_SPLIT_BYTES)), min(n_files, total >> 20), 1)
     splits = files.select("file", "length", starts.alias("start")).repartition(n_tasks)
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
-    return map_batches(splits, partial(_read_splits, step, schema), _RECORDS)
+    return map_batches(splits, partial(_read_splits, step, report_damage, schema), _RECORDS)
 
 
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
@@ -183,10 +188,10 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}').urn}>"
 
 
-def _read_splits(split_bytes: int, schema: pa.Schema, batches: Batches) -> Batches:
+def _read_splits(step: int, report_damage: bool, schema: pa.Schema, batches: Batches) -> Batches:
     rows, held = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for record in _records_of(split_bytes=split_bytes, **split):
+        for record in _records_of(step, report_damage, **split):
             rows.append(_row(split["file"], record))
             held += len(record.block) + record.end - record.start
             if held >= _BATCH_BYTES:
@@ -196,11 +201,14 @@ def _read_splits(split_bytes: int, schema: pa.Schema, batches: Batches) -> Batch
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _records_of(file: str, length: int, start: int, split_bytes: int) -> Iterator[Record]:
+def _records_of(
+    step: int, report_damage: bool, file: str, length: int, start: int
+) -> Iterator[Record]:
     system, path = _arrow_path(file)
     with system.open_input_file(path) as stream:
+        archive = Archive(stream, length, report_damage)
         try:
-            yield from Archive(stream, length).records(start, min(start + split_bytes, length))
+            yield from archive.records(start, min(start + step, length))
         except DamagedArchive as error:
             raise DamagedArchive(f"{file}: {error}") from error
 

@@ -1,5 +1,6 @@
 """WARC 1.1 records, each in a gzip member of its own, and finding them from any byte offset."""
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -9,6 +10,12 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _VERSION_PREFIX = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
+_FOLD = re.compile(r"\r\n[ \t]+")
+
+# Some servers end the lines of their messages with a bare line feed.
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"\ntransfer-encoding:[^\n]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 
 # Deflate stores bytes verbatim in blocks of at most this size.
 _LONGEST_STORED_BLOCK = 65535
@@ -32,10 +39,13 @@ class Record:
 
     @property
     def payload(self) -> bytes:
-        """The block without the head of the HTTP message, if it holds one."""
-        if self.headers.get("content-type", "").startswith("application/http"):
-            return self.block.partition(_BLANK_LINE)[2]
-        return self.block
+        """The block, or the body of the HTTP message in it, with its chunks put together."""
+        if not self.headers.get("content-type", "").startswith("application/http"):
+            return self.block
+        if not (gap := _HTTP_HEAD_END.search(self.block)):
+            return b""
+        body = self.block[gap.end() :]
+        return _joined_chunks(body) if _CHUNKED.search(self.block, 0, gap.start()) else body
 
 
 def gzip_member(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
@@ -48,35 +58,36 @@ def gzip_member(headers: Mapping[str, object], block: bytes, level: int) -> byte
 
 
 class Archive:
-    """An open ``.warc.gz`` file of ``size`` bytes, of which one stretch is held in memory."""
+    """An open ``.warc.gz`` file of ``size`` bytes, of which one stretch is held in memory.
+
+    Damage raises :class:`DamagedArchive`. With ``report_damage`` it is instead a record of the type
+    ``damaged``, which reaches to the next offset where records provably begin again.
+    """
 
-    def __init__(self, file: BinaryIO, size: int) -> None:
-        self._file, self._size = file, size
+    def __init__(self, file: BinaryIO, size: int, report_damage: bool = False) -> None:
+        self._file, self._size, self._report_damage = file, size, report_damage
         self._held_from, self._held = 0, b""
 
     def records(self, start: int, stop: int) -> Iterator[Record]:
         """The records that begin in a range of bytes, read to their end wherever that lies.
 
-        Ranges that cover a file yield each record once. Damage raises :class:`DamagedArchive` in
-        the range before it, as the range behind may take it for the middle of a record.
+        Ranges that cover a file yield each record once. A range cannot tell the last few records
+        before some damage from a payload, so those and the damage fall to the range before it.
         """
         offset = self._first_boundary(start, stop) if start else 0
-        if offset is None:
-            return
-        while offset < min(stop, self._size):
-            record = self._record_at(offset)
+        while offset < self._size and (offset < stop or not self._is_boundary(offset)):
+            try:
+                record = self._record_at(offset)
+            except DamagedArchive as error:
+                if not self._report_damage:
+                    raise
+                record = self._damage_at(offset, str(error))
             yield record
             offset = record.end
-        self._follow_chain(offset)
 
-    def _first_boundary(self, start: int, stop: int) -> int | None:
-        for offset in self._magic_offsets(start, stop):
-            try:
-                self._follow_chain(offset)
-            except DamagedArchive:
-                continue
-            return offset
-        return None
+    def _first_boundary(self, start: int, stop: int) -> int:
+        """The first offset of a range at which a record provably begins, or else the file's end."""
+        return next(filter(self._is_boundary, self._magic_offsets(start, stop)), self._size)
 
     def _magic_offsets(self, start: int, stop: int) -> Iterator[int]:
         for first in range(start, stop, _INFLATE_BYTES):
@@ -85,21 +96,29 @@ class Archive:
             while (found := data.find(_GZIP_MAGIC, found + 1)) >= 0:
                 yield first + found
 
-    def _follow_chain(self, start: int) -> None:
-        """Require records back to back, for longer than a stored block or up to the end.
+    def _is_boundary(self, start: int) -> bool:
+        """Whether records follow back to back, for longer than a stored block or up to the end.
 
         A payload may itself be an archive whose members show verbatim in the file and decode well.
         But they can only do so within one stored block, and never up to the file's end.
         """
         offset = start
-        while offset < self._size and offset - start <= _LONGEST_STORED_BLOCK:
-            offset = self._record_at(offset).end
+        try:
+            while offset < self._size and offset - start <= _LONGEST_STORED_BLOCK:
+                offset = self._record_at(offset).end
+        except DamagedArchive:
+            return False
+        return True
+
+    def _damage_at(self, start: int, reason: str) -> Record:
+        end = self._first_boundary(start + 1, self._size)
+        headers = {"warc-type": "damaged", "damage": reason, "damaged-bytes": str(end - start)}
+        return Record(start, end, headers, b"")
 
     def _record_at(self, start: int) -> Record:
         content, end = self._inflate(start)
         head, _, rest = content.partition(_BLANK_LINE)
-        fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
-        headers = {name.lower(): value.strip() for name, _, value in fields}
+        headers = _headers(head.decode(errors="replace"))
         length = headers.get("content-length", "")
         if not (length.isdecimal() and rest[int(length) :] == _BLANK_LINE):
             raise DamagedArchive(f"the member at byte {start} is not one whole record")
@@ -125,3 +144,24 @@ class Archive:
             self._file.seek(offset)
             self._held_from, self._held = offset, self._file.read(_READ_BYTES)
         return self._held[offset - self._held_from : stop - self._held_from]
+
+
+def _headers(head: str) -> dict[str, str]:
+    """The fields below the version line, unfolded; the values of a repeated one are listed."""
+    headers: dict[str, str] = {}
+    for line in _FOLD.sub(" ", head).split("\r\n")[1:]:
+        name, _, value = line.partition(":")
+        name, value = name.lower(), value.strip()
+        headers[name] = value if headers.get(name, value) == value else f"{headers[name]}, {value}"
+    return headers
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """The data of a chunked body. One that the crawler has joined or cut off stays as it is."""
+    chunks, offset = [], 0
+    while line := _CHUNK_SIZE.match(body, offset):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        offset = line.end() + size
+        chunks.append(body[line.end() : offset])
+    return body

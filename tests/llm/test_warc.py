@@ -3,13 +3,14 @@
 import gzip
 import io
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PythonException
 
 from cabstand import filesystem
 from cabstand.llm.warc import read_archives, resolve_revisits, write_archives
-from cabstand.llm.warc_format import Archive, DamagedArchive, gzip_member
+from cabstand.llm.warc_format import Archive, DamagedArchive, Record, gzip_member
 from cabstand.sources.literals import inline_table
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support.faults import stop_at
@@ -23,12 +24,14 @@ def member(number: int, block: bytes, level: int = 6) -> bytes:
     return gzip_member({"WARC-Type": "resource", "Number": number}, block, level)
 
 
+def records_by_ranges(content: bytes, step: int, report_damage: bool = False) -> list[Record]:
+    archive = Archive(io.BytesIO(content), len(content), report_damage)
+    starts = range(0, len(content), step)
+    return [record for start in starts for record in archive.records(start, start + step)]
+
+
 def numbers_by_ranges(content: bytes, step: int) -> list[int]:
-    return [
-        int(record.headers["number"])
-        for start in range(0, len(content), step)
-        for record in Archive(io.BytesIO(content), len(content)).records(start, start + step)
-    ]
+    return [int(record.headers["number"]) for record in records_by_ranges(content, step)]
 
 
 @pytest.mark.parametrize("step", [1, 2, 97, 10_000])
@@ -58,6 +61,47 @@ def test_damage_is_never_skipped_in_silence(step, place):
         numbers_by_ranges(bytes(content), step)
 
 
+@pytest.mark.parametrize("step", [500, 30_000, 70_001, 10**6])
+@pytest.mark.parametrize(
+    ("broken", "lost"),
+    [([0], [0]), ([99], [99]), ([15, 60], [15, 60]), ([40, 43], [40, 41, 42, 43])],
+)
+def test_reported_damage_accounts_for_every_byte_once(step, broken, lost):
+    noise = random.Random(2).randbytes
+    members = [member(number, noise(2000)) for number in range(100)]
+    content, starts = bytearray(b"".join(members)), list(accumulate(map(len, members), initial=0))
+    # Some members are corrupted on purpose.
+    for number in broken:
+        content[starts[number] + 20 * number] ^= 0xFF
+
+    records = records_by_ranges(bytes(content), step, report_damage=True)
+
+    assert [0, *(own.end for own in records)] == [*(own.start for own in records), len(content)]
+    whole = [int(own.headers["number"]) for own in records if own.headers["warc-type"] != "damaged"]
+    assert whole == [number for number in range(100) if number not in lost]
+
+
+@pytest.mark.parametrize(
+    ("rest", "payload"),
+    [
+        (b"\nServer: old\n\nbody\r\n\r\nend", b"body\r\n\r\nend"),
+        (b"\r\ntransfer-encoding: Chunked\r\n\r\n2;x\r\na\n\r\n3\r\n0\r\n\r\n0\r\n", b"a\n0\r\n"),
+        (b"\r\nTransfer-Encoding: chunked\r\n\r\nface\nis joined", b"face\nis joined"),
+        (b"\r\n\r\n0\r\n\nTransfer-Encoding: chunked", b"0\r\n\nTransfer-Encoding: chunked"),
+        (b"\r\nServer: terse\r\n", b""),
+    ],
+)
+def test_a_payload_is_the_body_however_the_server_sent_it(rest, payload):
+    record = Record(0, 0, {"content-type": "application/http"}, b"HTTP/1.1 200 OK" + rest)
+    assert record.payload == payload
+
+
+def test_folded_and_repeated_headers_lose_nothing():
+    head = b"WARC/1.0\r\nNote: one\r\n\t two: 2\r\nTo: <a>\r\nto: <b>\r\nContent-Length: 0"
+    (record,) = records_by_ranges(gzip.compress(head + b"\r\n" * 4), 1000)
+    assert record.headers == {"note": "one two: 2", "to": "<a>, <b>", "content-length": "0"}
+
+
 def test_pages_come_back_whole_from_many_files_and_ranges(spark, tmp_path):
     folder, large = str(tmp_path / "näme with space"), "é" * 500
     pages = [
@@ -104,3 +148,11 @@ def test_a_cut_off_file_fails_the_job_by_name(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(member(0, b"a") + member(1, b"b")[:-5])
     with pytest.raises(PythonException, match="cut.warc.gz: the member at byte"):
         values(read_archives(spark, str(tmp_path)), "offset")
+
+
+def test_a_cut_off_file_can_be_reported_beside_its_whole_records(spark, tmp_path):
+    whole = member(0, b"a")
+    (tmp_path / "cut.warc.gz").write_bytes(whole + member(1, b"b")[:30])
+    records = read_archives(spark, str(tmp_path), split_bytes=20, report_damage=True)
+    found = rows(records, "offset", "record_type", "headers['damaged-bytes']", "payload")
+    assert found == [(0, "resource", None, b"a"), (len(whole), "damaged", "30", b"")]
