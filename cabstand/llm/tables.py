@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand import filesystem
 from cabstand.scratch import scratch_folder, unique_name, working_folder
 from cabstand.session import setting
 
@@ -33,6 +34,13 @@ def lasting_table(rows: DataFrame) -> DataFrame:
     return _written(rows, f"{scratch_folder(rows.sparkSession, 'result')}/rows")
 
 
+def publish(rows: DataFrame, folder: str, name: str) -> None:
+    """Write the new table ``name`` into ``folder``, where it appears whole or not at all."""
+    with working_folder(rows.sparkSession, folder) as staging:
+        _written(rows, f"{staging}/{name}")
+        filesystem.rename(rows.sparkSession, f"{staging}/{name}", f"{folder}/{name}")
+
+
 def text_or_empty() -> Column:
     """The column ``text`` with the empty string for null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
