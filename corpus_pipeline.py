@@ -5,18 +5,26 @@ deduplicated, and whole near copies go before passages are cut, so that one of e
 
 Every stage works on whole texts of any length, gives no rows for no rows, and carries all other
 columns through unchanged, whatever their names and also where they are null.
+
+Run it with ``python corpus_pipeline.py --source FOLDER --output FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand import filesystem
 from cabstand.llm.decontamination import drop_contaminated
 from cabstand.llm.mixing import mix_sources
 from cabstand.llm.near_duplicates import drop_near_duplicates
 from cabstand.llm.quality_rules import drop_low_quality
 from cabstand.llm.queries import TRAINING_MIX, read_table
 from cabstand.llm.repeats import cut_repeats
-from cabstand.llm.tables import lasting_table, working_tables
+from cabstand.llm.tables import lasting_table, publish, working_tables
+from cabstand.operators.joins import union_all
+from cabstand.session import get_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +90,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return lasting_table(mix(spark, docs, sf_dir))
+
+
+def build(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result as ``{output}/{stage}.parquet``.
+
+    A stage whose table is there already is not run again, so a job that was stopped goes on where
+    it was; give other documents a new folder. The result has a row for the input and for each
+    stage, in order: the ``documents`` and ``text_bytes`` that are left after it.
+    """
+    docs = read_table(spark, source, "documents")
+    sizes = [_size(0, "input", docs)]
+    for step, (name, stage) in enumerate(STAGES, 1):
+        if not filesystem.exists(spark, f"{output}/{name}.parquet"):
+            publish(stage(spark, docs, source), output, f"{name}.parquet")
+        docs = read_table(spark, output, name)
+        sizes.append(_size(step, name, docs))
+    return union_all(sizes).orderBy("step")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build the training mix, and show what each stage has left."""
+    parser = argparse.ArgumentParser("corpus_pipeline", description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or get_session()
+    build(spark, options.source, options.output).show(truncate=False)
+
+
+def _size(step: int, stage: str, docs: DataFrame) -> DataFrame:
+    return docs.select(
+        F.lit(step).alias("step"),
+        F.lit(stage).alias("stage"),
+        F.count("*").alias("documents"),
+        F.zeroifnull(F.sum(F.octet_length("text"))).alias("text_bytes"),
+    )
+
+
+if __name__ == "__main__":
+    main()
