@@ -3,9 +3,12 @@
 import pytest
 
 import corpus_pipeline
+from cabstand import filesystem
 from cabstand.sources.literals import inline_table
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns
+from tests.support.faults import stop_at
+from tests.support.results import data_files, rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 QUOTED, QUESTION = prose(50, 60), prose(51, 15)
@@ -55,3 +58,22 @@ def test_a_stage_takes_an_empty_table_and_rows_of_nulls(spark, folder, name, sta
     passed = stage(spark, nulls, folder)
     assert passed.dtypes[:5] == nulls.dtypes
     assert passed.count() == (0 if name in ("quality_rules", "source_mix") else 2)
+
+
+def test_a_stopped_build_goes_on_after_its_last_whole_stage(spark, folder, tmp_path, monkeypatch):
+    filters = [corpus_pipeline.STAGES[0], corpus_pipeline.STAGES[3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", filters)
+    texts, output = [prose(1), f"{prose(2)} {QUESTION}", "short"], tmp_path / "mix"
+    table(spark, dict(enumerate(texts))).write.parquet(f"{folder}/documents.parquet")
+    with stop_at(filesystem, "rename", call=2):
+        corpus_pipeline.main(["--source", folder, "--output", str(output)])
+    finished = data_files(output)
+    assert {name.partition("/")[0] for name in finished} == {"quality_rules.parquet"}
+
+    sizes = corpus_pipeline.build(spark, folder, str(output))
+
+    assert finished < data_files(output)
+    assert rows(sizes) == [
+        (step, stage, 3 - step, len("".join(texts[: 3 - step]).encode()))
+        for step, stage in enumerate(["input", "quality_rules", "decontamination"])
+    ]
