@@ -65,16 +65,16 @@ def score_quality(docs: DataFrame, log_odds: Column, host: Column, path: Column)
     probability, ``host_prior`` the share of good documents that the host's other paths suggest,
     and ``path_prior`` the same after seeing the path's other documents too.
 
-    A null host or path is the empty one, and null evidence is even odds. Ids play no part, so they
-    may be null or repeated; each row is one document of its site. Other columns are ignored, and no
-    documents give no rows.
+    A null host or path is the empty one, and evidence that is null or not a number is even odds.
+    Ids play no part, so they may be null or repeated; each row is one document of its site. Other
+    columns are ignored, and no documents give no rows.
     """
     evidence = lasting_table(
         docs.select(
             "doc_id",
             F.coalesce(host.cast("string"), F.lit("")).alias("host"),
             F.coalesce(path.cast("string"), F.lit("")).alias("path"),
-            F.zeroifnull(log_odds.cast("double")).alias("log_odds"),
+            F.nanvl(F.zeroifnull(log_odds.cast("double")), F.lit(0.0)).alias("log_odds"),
         )
     ).withColumn("text_score", probability(F.col("log_odds")))
     sums = lasting_table(_sums_by_path(evidence))

@@ -83,3 +83,9 @@ def test_the_classifier_takes_odd_texts_and_labels(spark):
     for known in (labels, labels.limit(0)):
         found = docs.select(fit_quality_classifier(docs, known).log_odds(docs))
         assert np.isfinite(found.collect()).all()
+
+
+def test_evidence_that_is_not_a_number_spoils_no_score(spark):
+    docs = spark.range(3).selectExpr("id AS doc_id", "array(2, double('NaN'), -2)[id] AS odds")
+    scores = score_quality(docs, F.col("odds"), host=F.lit("host"), path=F.col("doc_id"))
+    assert rows(scores, "doc_id", "round(score, 2)") == [(0, 0.88), (1, 0.5), (2, 0.12)]
