@@ -41,6 +41,10 @@ class Matching:
     window_words: int = 10
     broadcast_windows: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if min(self.window_words, self.broadcast_windows) < 1:
+            raise ValueError(f"both settings must be positive: {self}")
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()

@@ -72,3 +72,8 @@ def test_either_table_may_be_empty(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
     found = find_contamination(documents(spark, ["two words"]), benchmark.limit(0))
     assert rows(found) == [(0, 2, 0, [], [])]
+
+
+def test_a_window_without_words_is_refused_rather_than_hitting_nothing():
+    with pytest.raises(ValueError):
+        Matching(window_words=0)
