@@ -5,15 +5,17 @@ lists compress far better, and encoded or random data hardly at all. A whole doc
 either behind a normal average, so its chunks are held to the same bands.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 
-from cabstand.llm.batches import as_bytes, struct_of, text_column
+from cabstand.llm.batches import Batches, as_bytes, map_batches, slices, struct_of, text_column
+from cabstand.llm.tables import text_or_empty
 from cabstand.llm.words import Words, dense_ids
 
 _SYMBOLS = b"#*$%&|<>"
@@ -23,6 +25,9 @@ _NO_WORD_CHARACTER = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
 _REPEAT_WINDOW = 3
 
+# For fitting, a ratio is counted in thousandths of the middle of the band at its length.
+_BAND_STEPS = 1000
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "base_failed boolean, kept boolean, compression_ratio double, odd_chunk_share double, "
@@ -53,12 +58,23 @@ class QualityRules:
         (65536, 0.15, 0.58),
     )
 
-    def side_of_band(self, lengths: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-        """-1 where a ratio lies below its band, 1 above, else 0; too few bytes have no band."""
+    def __post_init__(self) -> None:
+        lengths = [0, *(length for length, _, _ in self.bands)]
+        if self.chunk_bytes < 1 or not self.bands or lengths != sorted(set(lengths)):
+            raise ValueError(f"need a positive chunk size and bands of rising length: {self}")
+        if any(least >= greatest for _, least, greatest in self.bands):
+            raise ValueError(f"a band's least ratio must lie below its greatest: {self}")
+
+    def limits(self, lengths: ArrayLike) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest ratio allowed at each length."""
         known, least, greatest = np.transpose(self.bands)
         limit = partial(np.interp, np.log(np.maximum(lengths, 1)), np.log(known))
-        side = (ratios > limit(greatest)).astype(int) - (ratios < limit(least))
-        return side * (lengths >= known[0])
+        return limit(least), limit(greatest)
+
+    def side_of_band(self, lengths: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+        """-1 where a ratio lies below its band, 1 above, else 0; too few bytes have no band."""
+        least, greatest = self.limits(lengths)
+        return ((ratios > greatest).astype(int) - (ratios < least)) * (lengths >= self.bands[0][0])
 
 
 def measure_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -81,6 +97,38 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return docs.where(_measures(docs, rules)["kept"])
 
 
+def fit_bands(
+    docs: DataFrame, rules: QualityRules = QualityRules(), tail: float = 0.01, margin: float = 0.1
+) -> QualityRules:
+    """The rules with their bands drawn around the ratios of all texts of ``docs`` and their chunks.
+
+    Use this for a script or a kind of text that the default bands do not suit. Each part counts for
+    the band nearest to its length. The share ``tail`` of them is left out at either end, and the
+    limits are then widened by the share ``margin``. Ratios are counted in a histogram of fixed
+    size. A band with fewer than ``1 / tail`` parts follows its neighbours; if none has so many, as
+    in an empty table, the rules stay as they are.
+
+    Null and empty texts do not count, repeated rows count again, and other columns are ignored.
+    """
+    if not (0 < tail < 0.5 and 0 < margin < 1):
+        raise ValueError("the tail must lie between 0 and 0.5, and the margin between 0 and 1")
+    texts = docs.select(text_or_empty().alias("text"))
+    places = map_batches(texts, partial(_places_in_bands, rules), "band long, step long")
+    histogram = places.groupBy("band", "step").count().toArrow()
+    numbers, steps, counts = (column.to_numpy() for column in histogram.columns)
+    filled = np.flatnonzero(np.bincount(numbers, counts) * tail >= 1)
+    if not len(filled):
+        return rules
+    quantiles = partial(np.quantile, q=[tail, 1 - tail], method="inverted_cdf")
+    ends = [quantiles(steps[numbers == band], weights=counts[numbers == band]) for band in filled]
+    lengths = [length for length, _, _ in rules.bands]
+    least, greatest = (
+        (np.interp(range(len(lengths)), filled, own) * _step_at(rules, lengths) * factor).tolist()
+        for own, factor in zip(np.transpose(ends), (1 - margin, 1 + margin))
+    )
+    return replace(rules, bands=tuple(zip(lengths, least, greatest)))
+
+
 def repeat_words(words: Words) -> np.ndarray:
     """Per text, the words in three-word windows that occur in it at least twice."""
     size = len(words.vocabulary)
@@ -142,9 +190,29 @@ def _compress(rules: QualityRules, parts: list[bytes]) -> tuple[np.ndarray, np.n
     return lengths, packed / np.maximum(lengths, 1)
 
 
-def _odd_chunk_bytes(rules: QualityRules, raw: list[bytes], lengths: np.ndarray) -> np.ndarray:
+def _chunks(rules: QualityRules, raw: list[bytes]) -> list[bytes]:
     step = rules.chunk_bytes
-    chunks = [text[start : start + step] for text in raw for start in range(0, len(text), step)]
-    rows = np.repeat(np.arange(len(raw)), -(-lengths // step))
-    sizes, ratios = _compress(rules, chunks)
+    return [text[start : start + step] for text in raw for start in range(0, len(text), step)]
+
+
+def _odd_chunk_bytes(rules: QualityRules, raw: list[bytes], lengths: np.ndarray) -> np.ndarray:
+    rows = np.repeat(np.arange(len(raw)), -(-lengths // rules.chunk_bytes))
+    sizes, ratios = _compress(rules, _chunks(rules, raw))
     return np.bincount(rows, sizes * (rules.side_of_band(sizes, ratios) != 0), len(raw))
+
+
+def _step_at(rules: QualityRules, lengths: ArrayLike) -> np.ndarray:
+    return np.mean(rules.limits(lengths), axis=0) / _BAND_STEPS
+
+
+def _places_in_bands(rules: QualityRules, texts: Batches) -> Batches:
+    """For each text and chunk that has a ``band``, its ratio as a whole ``step``."""
+    known = np.array([length for length, _, _ in rules.bands])
+    midpoints = np.sqrt(known[:-1] * known[1:])
+    for batch in texts:
+        for part in slices(batch["text"]):
+            raw = as_bytes(batch["text"][part])
+            parts = [text for text in raw if len(text) > rules.chunk_bytes] + _chunks(rules, raw)
+            lengths, ratios = _compress(rules, [own for own in parts if len(own) >= known[0]])
+            steps = np.rint(ratios / _step_at(rules, lengths)).astype(np.int64)
+            yield pa.record_batch({"band": np.searchsorted(midpoints, lengths), "step": steps})

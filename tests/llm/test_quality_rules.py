@@ -3,7 +3,9 @@
 import base64
 import random
 
-from cabstand.llm.quality_rules import drop_low_quality, measure_quality
+import pytest
+
+from cabstand.llm.quality_rules import QualityRules, drop_low_quality, fit_bands, measure_quality
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, with_ids
 from tests.support.results import plan_of, rows
@@ -62,3 +64,27 @@ def test_tables_without_rows_or_without_words_are_measured(spark):
     assert measure_quality(documents(spark, [])).isEmpty()
     found = measure_quality(documents(spark, [None]))
     assert rows(found) == [(0, 0, 0, 0, 0, 0, True, False, None, 0, "too_short")]
+
+
+def test_fitted_bands_keep_unseen_texts_of_their_kind_and_reject_others(spark):
+    def log(seed: int) -> str:
+        draw = random.Random(seed)
+        codes = (draw.randrange(10**5) for _ in range(draw.randrange(60, 150)))
+        return " ".join(f"the-meter-of-cab-{code}-was-read-at-the-stand" for code in codes)
+
+    known = with_clashing_columns(documents(spark, [*ODD_TEXTS, prose(1), *map(log, range(200))]))
+    unseen = documents(spark, [prose(2), *map(log, range(200, 220))])
+    assert rows(drop_low_quality(unseen), "doc_id") == [(0,)]
+    kept = drop_low_quality(unseen, fit_bands(known, tail=0.02))
+    assert rows(kept, "doc_id") == [(number,) for number in range(1, 21)]
+
+
+@pytest.mark.parametrize("texts", [[], [None, prose(1)]])
+def test_too_few_texts_leave_the_bands_as_they_are(spark, texts):
+    assert fit_bands(documents(spark, texts)) == QualityRules()
+
+
+@pytest.mark.parametrize("bands", [(), ((64, 0.9, 0.5),), ((64, 0.1, 0.9), (32, 0.1, 0.9))])
+def test_bands_that_are_missing_or_out_of_order_are_refused(bands):
+    with pytest.raises(ValueError):
+        QualityRules(bands=bands)
