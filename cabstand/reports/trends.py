@@ -15,6 +15,7 @@ from cabstand.plans.staging import DEFAULT_YEARS, Years
 from cabstand.sources.literals import service_calendar
 
 _DAY = 24 * 60 * 60
+_SLOT = 10 * 60
 
 
 def revenue_growth(fact: DataFrame) -> DataFrame:
@@ -81,6 +82,10 @@ def peak_concurrency(fact: DataFrame) -> DataFrame:
 
     A trip counts from its pickup until just before its dropoff. Trips are cut at midnight, so each
     day starts from zero and is summed on its own, over at most one net change per second.
+
+    The starts and ends are dealt out by ten-minute slot before they are netted, so a task holds
+    only its share of the calendar's seconds, however many trips there are. Each slot finds its own
+    peak, which is then raised by what the day's earlier slots left under way.
     """
     spans = fact.select(
         "service_type",
@@ -89,18 +94,30 @@ def peak_concurrency(fact: DataFrame) -> DataFrame:
     )
     days = f"sequence(floor(start / {_DAY}), floor((stop - 1) / {_DAY}))"
     begins, ends = f"greatest(start - day * {_DAY}, 0)", f"least(stop - day * {_DAY}, {_DAY})"
+    day, slot = ("day", "service_type"), ("day", "service_type", "slot")
+    # Without a number, Spark would merge these partitions, which are far smaller on disk.
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     changes = (
         spans.selectExpr("*", f"explode({days}) AS day")
-        .selectExpr("*", f"stack(2, {begins}, 1, {ends}, -1) AS (second, step)")
-        .groupBy("day", "service_type", "second")
+        .selectExpr(*day, f"stack(2, {begins}, 1, {ends}, -1) AS (second, step)")
+        .withColumn("slot", F.expr(f"second DIV {_SLOT}"))
+        .repartition(tasks, *slot)
+        .groupBy(*slot, "second")
         .agg(F.sum("step").alias("step"))
     )
-    under_way = F.sum("step").over(Window.partitionBy("day", "service_type").orderBy("second"))
+    rise = F.sum("step").over(Window.partitionBy(*slot).orderBy("second"))
+    slots = (
+        changes.withColumn("rise", rise)
+        .groupBy(*slot)
+        .agg(F.sum("step").alias("step"), _first_peak("rise"))
+        .select(*slot, "step", "peak.rise", "peak.second")
+    )
+    carried = F.sum("step").over(Window.partitionBy(*day).orderBy("slot")) - F.col("step")
     trip_date = F.date_from_unix_date(F.col("day").cast("int"))
     return (
-        changes.withColumn("under_way", under_way)
-        .groupBy("day", "service_type")
-        .agg(F.expr("max(struct(under_way, -second AS earliness, second))").alias("peak"))
+        slots.withColumn("under_way", carried + F.col("rise"))
+        .groupBy(*day)
+        .agg(_first_peak("under_way"))
         .select(
             "service_type",
             trip_date.alias("trip_date"),
@@ -108,3 +125,7 @@ def peak_concurrency(fact: DataFrame) -> DataFrame:
             clock_time(F.col("day") * _DAY + F.col("peak.second")).alias("peak_time"),
         )
     )
+
+
+def _first_peak(level: str) -> Column:
+    return F.expr(f"max(struct({level}, -second AS earliness, second))").alias("peak")

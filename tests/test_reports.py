@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from statistics import median_low
 
 import pytest
@@ -12,6 +12,7 @@ from cabstand.reports import expected_sql, queries, trends
 from tests.support import brute_force
 from tests.support.builders import fact, trip
 from tests.support.results import rows, run_in_duckdb
+from tests.support.shuffles import shuffled_rows
 
 ROUTE = "pickup_location_id, dropoff_location_id"
 
@@ -79,6 +80,13 @@ def test_a_trip_counts_past_midnight_but_not_at_its_dropoff(spark):
     ]
 
 
+def test_a_busy_day_comes_together_as_one_row_per_slot(spark):
+    pickups = [datetime(2020, 3, 5) + timedelta(seconds=7 * number) for number in range(3000)]
+    peaks = trends.peak_concurrency(fact(spark, *(trip(str(at), 7000) for at in pickups)))
+    assert rows(peaks) == [("yellow", date(2020, 3, 5), 1000, pickups[999])]
+    assert shuffled_rows(peaks)[-1] <= 24 * 6
+
+
 def test_no_earlier_month_stands_in_for_a_missing_one(spark):
     totals = {"2019-01": 10, "2019-12": 20, "2020-01": 30, "2020-03": 40}
     trips = fact(spark, *(trip(f"{m}-01 08:00:00", total_amount=t) for m, t in totals.items()))
