@@ -31,13 +31,25 @@ def possibly_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     however many keys there are: beyond some ten million it only lets more rows through. The key
     columns must have the same types on both sides.
     """
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    words = others.select(key_hash).groupBy(F.expr(_FILTER_WORD).alias("filter_word"))
-    bloom = words.agg(F.bit_or(F.expr(_FILTER_BITS)).alias("filter_bits"))
-    is_set = F.expr(f"filter_word = {_FILTER_WORD} AND ({_FILTER_BITS}) & ~filter_bits = 0")
-    return rows.select("*", key_hash).join(F.broadcast(bloom), is_set, "left_semi").drop("key_hash")
+    return _join_filter(rows, others, keys, "left_semi")
+
+
+def flag_possibly_in(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str
+) -> DataFrame:
+    """All rows, with a ``flag`` on those that are :func:`possibly_in`; equal keys agree in it."""
+    joined = _join_filter(rows, others, keys, "left")
+    return joined.withColumn(flag, F.isnotnull("filter_word")).drop("filter_word", "filter_bits")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def _join_filter(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    words = others.select(key_hash).groupBy(F.expr(_FILTER_WORD).alias("filter_word"))
+    bloom = words.agg(F.bit_or(F.expr(_FILTER_BITS)).alias("filter_bits"))
+    is_set = F.expr(f"filter_word = {_FILTER_WORD} AND ({_FILTER_BITS}) & ~filter_bits = 0")
+    return rows.select("*", key_hash).join(F.broadcast(bloom), is_set, how).drop("key_hash")

@@ -1,14 +1,14 @@
 """Records that are, or are taken for, the same trip."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.amounts import exact_sum
+from cabstand.functions.amounts import decimal_sum, exact_sum
 from cabstand.functions.file_names import file_month_number
 from cabstand.functions.keys import priced_fingerprint, trip_fingerprint
 from cabstand.functions.times import clock_seconds
 from cabstand.operators.components import connected_components
-from cabstand.operators.joins import join_summary
+from cabstand.operators.joins import flag_possibly_in, join_summary
 from cabstand.plans.fact import KEY_BY_VARIETY, ROUTE, TRIP_KEY
 from cabstand.scratch import materialize
 from cabstand.services import SERVICE_NAMES
@@ -62,16 +62,24 @@ def compare_merge_keys(records: DataFrame) -> DataFrame:
 
     The 'trip' fingerprint skips later corrections, and the 'priced' one stores them as further
     trips. The difference in rows and revenue is what the choice between the two merges costs.
+
+    Equal fingerprints have equal times, so both merges store a record whose times no other file
+    has. Such records are totalled under their file's name, and only the others by fingerprint.
     """
-    keys = F.create_map(
-        F.lit("trip"), trip_fingerprint(TRIP_KEY), F.lit("priced"), priced_fingerprint(TRIP_KEY)
-    )
+
+    def id_by(fingerprint: Column) -> Column:
+        own_file = F.col("source_file").cast("binary")
+        return F.when(F.col("may_recur"), F.unhex(fingerprint)).otherwise(own_file)
+
+    trip, priced = id_by(trip_fingerprint(TRIP_KEY)), id_by(priced_fingerprint(TRIP_KEY))
+    keys = F.create_map(F.lit("trip"), trip, F.lit("priced"), priced)
     merge = ("service_type", "fingerprint")
     is_first = F.col("file") == F.min("file").over(Window.partitionBy("id", *merge))
     return (
-        records.select("*", F.explode(keys).alias("fingerprint", "id"))
+        _with_may_recur(records)
+        .select("*", F.explode(keys).alias("fingerprint", "id"))
         .groupBy("id", *merge, file_month_number().alias("file"))
-        .agg(F.count("*").alias("copies"), exact_sum("total_amount").alias("total"))
+        .agg(F.count("*").alias("copies"), decimal_sum("total_amount").alias("total"))
         .withColumn("is_first", is_first)
         .withColumn("stored_total", F.when(F.col("is_first"), F.col("total")))
         .groupBy(*merge)
@@ -120,6 +128,18 @@ def near_duplicates(trips: DataFrame, seconds: int = 10) -> DataFrame:
     )
 
 
+def _with_may_recur(records: DataFrame) -> DataFrame:
+    """Flag the records whose times are in several files of their service, and a few more.
+
+    Like the fingerprints, the hash skips a missing time, whichever of the two that is.
+    """
+    seconds = map(clock_seconds, ("pickup_datetime", "dropoff_datetime"))
+    timed = records.withColumn("times", F.xxhash64("service_type", *seconds))
+    file = file_month_number()
+    spread = timed.groupBy("times").agg((F.min(file) < F.max(file)).alias("recurs"))
+    return flag_possibly_in(timed, spread.where("recurs"), ["times"], "may_recur")
+
+
 def _with_possible_partner(timed: DataFrame, seconds: int) -> DataFrame:
     """Leave out the trips that provably have no link, which is nearly all of them.
 

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.plans.sql import lookup_models, trip_models
-from cabstand.quality import checks, expected_sql, queries
+from cabstand.quality import checks, duplicates, expected_sql, queries
 from cabstand.quality.suite import QualityError, require_no_errors, run_checks
 from cabstand.scratch import materialize
 from cabstand.services import SERVICES
 from cabstand.sources.literals import inline_table
 from cabstand.sources.lookups import LOOKUP_SCHEMAS
 from tests.support.awkward import TRIPS
-from tests.support.builders import fact, raw, raw_table, trip
+from tests.support.builders import fact, raw, raw_table, records, trip
 from tests.support.results import assert_matches_sql, rows
+from tests.support.shuffles import shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +105,31 @@ def test_the_schema_report_and_the_profile_show_what_is_really_stored(spark, tmp
     report = queries.raw_schema_report(spark, str(tmp_path))
     assert [row.column_count for row in sorted(report.collect())] == [22, 17]
     assert queries.raw_column_profile(spark, str(tmp_path)).count() == 22 + 17
+
+
+def test_comparing_merge_keys_shuffles_only_the_fingerprints_that_may_recur(spark):
+    once = [trip(seconds=seconds) for seconds in range(3000)]
+    again = [trip(file="2020-04"), trip(file="2020-05", fare_amount=11, total_amount=13)]
+    compared = duplicates.compare_merge_keys(records(spark, *once, *again))
+    assert rows(compared) == [
+        ("yellow", "priced", 3001, 1, 36013.0),
+        ("yellow", "trip", 3000, 2, 36000.0),
+    ]
+    assert sum(shuffled_bytes(compared)) < 50 * len(once)
+
+
+def test_different_records_whose_texts_run_together_alike_count_as_skipped(spark):
+    time = datetime(2020, 3, 9)
+    alike = records(
+        spark,
+        trip(None, pickup_datetime=time),
+        trip(None, dropoff_datetime=time, file="2020-04"),
+        trip(pulocationid=1, dolocationid=23),
+        trip(pulocationid=12, dolocationid=3, file="2020-04"),
+        trip(seconds=60, dolocationid=1, fare_amount=23),
+        trip(seconds=60, dolocationid=12, fare_amount=3, file="2020-04"),
+    )
+    assert rows(duplicates.compare_merge_keys(alike)) == [
+        ("yellow", "priced", 3, 3, 36.0),
+        ("yellow", "trip", 4, 2, 48.0),
+    ]
