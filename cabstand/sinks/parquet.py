@@ -11,8 +11,9 @@ from cabstand.scratch import scratch_folder
 from cabstand.session import tune_for_partitioned_tables
 from cabstand.sources.literals import inline_table
 
-# Spark gathers and splits whole shuffle buckets. With this many, few partitions share one.
-_FEWEST_BUCKETS = 2000
+# Spark gathers and splits whole shuffle buckets, so the more there are, the fewer partitions share
+# one. But beyond this many, a task no longer streams its rows out: it holds them all to sort them.
+_BUCKETS = 200
 
 
 def arrange(
@@ -36,8 +37,7 @@ def arrange(
         ranged = spread.repartitionByRange(*partition_by, *cluster_by, "source_task")
         rows = ranged.drop("source_task")
     elif partition_by:
-        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), _FEWEST_BUCKETS)
-        rows = rows.hint("rebalance", buckets, *partition_by)
+        rows = rows.hint("rebalance", _BUCKETS, *partition_by)
     elif cluster_by:
         rows = rows.hint("rebalance", *cluster_by)
     return rows.sortWithinPartitions(*order) if order else rows

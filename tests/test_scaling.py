@@ -25,6 +25,7 @@ from cabstand.sources.trips import read_records, split_by_file
 from cabstand.warehouse.layouts import RawTable
 from tests.support.builders import csv_line, land_csv
 from tests.support.results import data_files, plan_of
+from tests.support.shuffles import shuffles_of
 
 ROWS = 90_000
 
@@ -62,6 +63,14 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, tmp_path):
     assert len(data_files(tmp_path / "t/is_hot=true")) >= 3
 
 
+@pytest.mark.parametrize("partitions", ["40", "4000"])
+def test_rows_are_streamed_to_their_partitions_without_being_held(miniature, skewed, partitions):
+    miniature.conf.set("spark.sql.shuffle.partitions", partitions)
+    (shuffle,) = shuffles_of(arrange(skewed, ["key"]))
+    handle = shuffle.shuffleDependency().shuffleHandle()
+    assert handle.getClass().getSimpleName() == "BypassMergeSortShuffleHandle"
+
+
 def test_a_much_repeated_row_of_a_clustered_table_is_written_by_several_tasks(miniature, tmp_path):
     many = miniature.range(1, 10 * ROWS, numPartitions=12)
     same = many.selectExpr("int(sign(id)) AS day", "day AS vendor")
