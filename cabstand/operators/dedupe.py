@@ -5,6 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.joins import flag_possibly_in
+
 
 def least_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], never_null: Collection[str] = ()
@@ -22,3 +24,16 @@ def least_per_key(
     )
     least = rows.groupBy(*keys).agg(F.expr(f"min(struct({ranking}))").alias("least"))
     return least.select(*keys, *(f"least.{name}" for name in order_by))
+
+
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are surely alone with their key, and the others; null keys are equal.
+
+    Only a hash of each key is shuffled. The second part has all rows of every repeated key, and a
+    few whose hash merely resembles one, so only that part needs to be deduplicated.
+    """
+    hashed = rows.withColumn("hashed_key", F.xxhash64(*keys))
+    repeated = hashed.groupBy("hashed_key").count().where("count > 1")
+    flagged = flag_possibly_in(hashed, repeated, ["hashed_key"], "may_repeat")
+    alone, others = flagged.where("NOT may_repeat"), flagged.where("may_repeat")
+    return alone.select(*rows.columns), others.select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.codes import store_and_fwd_description, trip_type_description
 from cabstand.functions.keys import surrogate_key
 from cabstand.functions.times import duration_minutes_sql, month_start
-from cabstand.operators.dedupe import least_per_key
+from cabstand.operators.dedupe import least_per_key, split_off_repeats
 from cabstand.plans.staging import exactly_typed_sql
 from cabstand.services import GREEN, YELLOW
 from cabstand.sinks.parquet import arrange
@@ -81,7 +81,17 @@ def distinct_trips(valid: DataFrame, *columns: str) -> DataFrame:
         trips = _least_service_and_total(records)
     else:
         trips = least_per_key(records, KEY_BY_VARIETY, deciding, _FILLED_IN_VALID_RECORDS)
-    return trips.selectExpr(*TRIP_KEY, f"{duration_minutes_sql()} AS trip_duration", *columns)
+    return _key_duration_and(trips, *columns)
+
+
+def sifted_trips(records: DataFrame, *columns: str) -> DataFrame:
+    """:func:`distinct_trips` that shuffles whole records only where their trip may have several.
+
+    In return the records are read more than once, so they should come straight from files.
+    """
+    renamed = records.withColumnRenamed("payment_type", "payment_type_id")
+    alone, rivals = split_off_repeats(renamed, TRIP_KEY)
+    return _key_duration_and(alone, *columns).unionByName(distinct_trips(rivals, *columns))
 
 
 def fact_trips(valid: DataFrame) -> DataFrame:
@@ -90,13 +100,17 @@ def fact_trips(valid: DataFrame) -> DataFrame:
 
 
 def arranged_fact(valid: DataFrame) -> DataFrame:
-    """The whole fact with its ``pickup_month``, in the partitions and order in which it is stored.
+    """The whole fact of valid records, :func:`as_stored_fact`."""
+    return as_stored_fact(distinct_trips(valid, *PREFERENCE))
+
+
+def as_stored_fact(trips: DataFrame) -> DataFrame:
+    """Trips as fact rows with their ``pickup_month``, in the stored partitions and order.
 
     The id, the descriptions and the decimals double a row's size, so they are added last, after
     the rows have been shuffled and sorted.
     """
-    trips = with_pickup_month(distinct_trips(valid, *PREFERENCE))
-    arranged = arrange(trips, FACT_PARTITIONING, FACT_CLUSTERING)
+    arranged = arrange(with_pickup_month(trips), FACT_PARTITIONING, FACT_CLUSTERING)
     return with_fact_columns(arranged, *FACT_PARTITIONING)
 
 
@@ -115,6 +129,10 @@ def with_fact_columns(trips: DataFrame, *carried: str) -> DataFrame:
     return trips.withColumns(derived).selectExpr(*map(exactly_typed_sql, FACT_COLUMNS), *carried)
 
 
+def _key_duration_and(trips: DataFrame, *columns: str) -> DataFrame:
+    return trips.selectExpr(*TRIP_KEY, f"{duration_minutes_sql()} AS trip_duration", *columns)
+
+
 def _least_service_and_total(records: DataFrame) -> DataFrame:
     """The winner's first two columns from a flag and two numbers, which need no sorting."""
     is_green = F.col("service_type") == GREEN.name

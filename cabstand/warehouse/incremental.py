@@ -14,12 +14,13 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.amounts import exact_sum
 from cabstand.functions.times import year_and_month
+from cabstand.operators.joins import possibly_in
 from cabstand.plans.fact import (
     FACT_PARTITIONING,
     PREFERENCE,
     TRIP_KEY,
-    arranged_fact,
-    distinct_trips,
+    as_stored_fact,
+    sifted_trips,
     with_pickup_month,
 )
 from cabstand.plans.marts import (
@@ -45,20 +46,26 @@ class Update:
     table: DataFrame
 
 
-def merge_into_fact(valid: DataFrame, folder: str) -> Update:
+@dataclass(frozen=True)
+class TripUpdate(Update):
+    """An update of a table of trips, with the key and pickup month of each ``incoming`` record."""
+
+    incoming: DataFrame
+
+
+def merge_into_fact(valid: DataFrame, folder: str) -> TripUpdate:
     """Merge valid records into the fact under ``folder``, which may not exist yet.
 
     A stored trip competes with new records by the same rule as in a full build. The outcome
     equals a full build in whatever order the records come, and merging them again changes nothing.
     """
-    return _merge(valid, f"{folder}/fact_trips", PREFERENCE, arranged_fact)
+    return _merge(valid, f"{folder}/fact_trips", PREFERENCE, as_stored_fact)
 
 
-def merge_into_counted_trips(valid: DataFrame, folder: str) -> Update:
+def merge_into_counted_trips(valid: DataFrame, folder: str) -> TripUpdate:
     """:func:`merge_into_fact` for a much smaller table, with only what the monthly mart reads."""
 
-    def counted(records: DataFrame) -> DataFrame:
-        trips = distinct_trips(records, *MONTH_MART_INPUTS)
+    def counted(trips: DataFrame) -> DataFrame:
         return arrange(with_pickup_month(trips), FACT_PARTITIONING)
 
     return _merge(valid, f"{folder}/counted_trips", MONTH_MART_INPUTS, counted)
@@ -78,24 +85,29 @@ def read_month_mart(spark: SparkSession, folder: str) -> DataFrame:
     return read_current(spark, f"{folder}/mart_month_revenue", schema, MART_PARTITIONING)
 
 
-def fact_changes(fact: Update) -> DataFrame:
-    """Per pickup month: trips before and after an update, how many are new or have a new total."""
-    before = fact.previous.selectExpr("pickup_month", "trip_id", "total_amount AS old_total")
+def fact_changes(fact: TripUpdate) -> DataFrame:
+    """Per pickup month: trips before and after an update, how many are new or have a new total.
+
+    A merge removes no trip, so what a month gained was inserted. A total can change only where a
+    record came for a month that was stored already, so only those trips are compared.
+    """
+    before = fact.previous.groupBy("pickup_month").agg(F.count("*").alias("replaced"))
+    late = fact.incoming.join(F.broadcast(before), "pickup_month", "left_semi")
+    old, new = (possibly_in(trips, late, TRIP_KEY) for trips in (fact.previous, _rewritten(fact)))
     changed = (
-        _rewritten(fact)
-        .join(before, ["trip_id", "pickup_month"], "left")
+        new.join(old.selectExpr("trip_id", "total_amount AS old_total"), "trip_id")
         .groupBy("pickup_month")
-        .agg(
-            F.count_if(F.isnull("old_total")).alias("inserted"),
-            F.count_if(F.col("old_total") != F.col("total_amount")).alias("repriced"),
-        )
+        .agg(F.count_if(F.col("old_total") != F.col("total_amount")).alias("repriced"))
     )
     after = fact.table.groupBy("pickup_month").agg(
         F.count("*").alias("trips_after"), exact_sum("total_amount").alias("revenue_after")
     )
+    is_rewritten = F.col("pickup_month").isin(list(fact.months))
     return (
-        after.join(changed, "pickup_month", "left")
-        .fillna(0, ["inserted", "repriced"])
+        after.join(before, "pickup_month", "left")
+        .join(changed, "pickup_month", "left")
+        .fillna(0, ["replaced", "repriced"])
+        .withColumn("inserted", F.when(is_rewritten, F.expr("trips_after - replaced")).otherwise(0))
         .select(
             *year_and_month("pickup_month"),
             (F.col("trips_after") - F.col("inserted")).alias("trips_before"),
@@ -134,18 +146,20 @@ def mart_changes(mart: Update) -> DataFrame:
 
 def _merge(
     valid: DataFrame, table: str, columns: Sequence[str], build: Callable[[DataFrame], DataFrame]
-) -> Update:
-    """``build`` the touched months of a table of trips from their stored rows and the new ones."""
+) -> TripUpdate:
+    """``build`` the touched months of a table from the trips of their stored and new rows."""
     spark = valid.sparkSession
     competing = (*TRIP_KEY, *map(lightly_typed_sql, columns))
     incoming = valid.withColumnRenamed("payment_type", "payment_type_id").selectExpr(*competing)
-    schema = build(incoming).schema
-    months = partitions_of(with_pickup_month(incoming), FACT_PARTITIONING)
+    schema = build(sifted_trips(incoming, *columns)).schema
+    keys = with_pickup_month(incoming.select(*TRIP_KEY))
+    months = partitions_of(keys, FACT_PARTITIONING)
     stored = open_for_update(spark, table, schema, FACT_PARTITIONING)
     rivals = only_partitions(stored, FACT_PARTITIONING, months).selectExpr(*competing)
-    previous = replace_partitions(build(incoming.unionByName(rivals)), table, FACT_PARTITIONING)
+    trips = sifted_trips(incoming.unionByName(rivals), *columns)
+    previous = replace_partitions(build(trips), table, FACT_PARTITIONING)
     merged = read_current(spark, table, schema, FACT_PARTITIONING)
-    return Update([month for (month,) in months], previous, merged)
+    return TripUpdate([month for (month,) in months], previous, merged, keys)
 
 
 def _rewritten(trips: Update) -> DataFrame:

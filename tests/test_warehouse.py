@@ -18,6 +18,7 @@ from cabstand.reports import queries as reports
 from cabstand.scratch import unique_name
 from cabstand.services import YELLOW
 from cabstand.sinks.catalog import Database
+from cabstand.sinks.swap import replace_partitions
 from cabstand.sources.months import MonthlyFile
 from cabstand.warehouse import expected_sql, incremental, queries
 from cabstand.warehouse.audit import audit_warehouse
@@ -27,6 +28,7 @@ from cabstand.warehouse.star_schema import MODEL_LAYERS, StarSchema
 from tests.support.builders import csv_line, fact, land_csv, land_parquet, raw, records, trip
 from tests.support.faults import stop_at
 from tests.support.results import assert_matches_sql, data_files, rows, values
+from tests.support.shuffles import shuffled_bytes, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +143,25 @@ def test_a_stopped_and_repeated_merge_equals_a_full_build(spark, tmp_path):
     assert data_files(tmp_path / "fact_trips/pickup_month=2019-01-01") == january
 
 
+def test_a_late_record_moves_its_months_stored_trips_only_once(spark, tmp_path, monkeypatch):
+    stored = [trip("2019-01-01 08:00:00"), *(trip(seconds=60 + n) for n in range(3000))]
+    late = [trip(total_amount=5), trip(seconds=61, total_amount=99), *[trip(vendorid=None)] * 2]
+    incremental.merge_into_fact(valid_records(records(spark, *stored)), str(tmp_path))
+    sizes = []
+
+    def measure_and_replace(table, *place):
+        sizes.extend(shuffled_bytes(table))
+        return replace_partitions(table, *place)
+
+    monkeypatch.setattr(incremental, "replace_partitions", measure_and_replace)
+    update = incremental.merge_into_fact(valid_records(records(spark, *late)), str(tmp_path))
+    changes = incremental.fact_changes(update)
+
+    assert rows(changes) == [(2019, 1, 1, 0, 0, 1, 12.0), (2020, 3, 3000, 1, 1, 3001, 36005.0)]
+    assert sum(sizes) < 1.3 * max(sizes)
+    assert sum(shuffled_rows(changes)) < len(stored) / 10
+
+
 def test_a_mart_row_is_deleted_when_its_only_trip_changes_service(spark, tmp_path):
     land_parquet(tmp_path, trip(), trip(service="green", file="2020-11", total_amount=20))
     assert rows(queries.mart_incremental_refresh(spark, str(tmp_path))) == [
